@@ -44,7 +44,7 @@ def feature_columns() -> Column:
 
 def spread_features(array: str) -> list[str]:
     """SQL that turns an array in model order back into the feature columns."""
-    return [f"{array}[{index}] AS {name}" for index, name in enumerate(FEATURES)]
+    return [f"get({array}, {index}) AS {name}" for index, name in enumerate(FEATURES)]
 
 
 def feature_name(index: Column) -> Column:

@@ -70,5 +70,5 @@ def percentage(part: Column, whole: Column) -> Column:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact division of whole numbers that rounds down, also below zero."""
+    """Exact floor division of whole numbers, like Python's ``//``."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))

@@ -8,6 +8,7 @@ from flowgauge.functions.flows import forward_packets
 from flowgauge.operators.projection import compute_once
 from flowgauge.operators.stats import total
 from flowgauge.schema import FLOW_COLUMNS, TEXT_RECORD
+from flowgauge.sources.lines import read_lines
 from flowgauge.storage import cached, partition_numbers, read_or_empty, replace_partitions
 
 _ORIGIN = ("line_id", "file_name", "line_no", "status")
@@ -69,6 +70,10 @@ class FullLoad:
         with_flow_columns(records).write.mode("overwrite").parquet(f"{self.output}/flows")
         _rejects(records).write.mode("overwrite").parquet(f"{self.output}/rejects")
 
+    def run_on_files(self, location: str) -> None:
+        """Load the CSV files at a location."""
+        self.run(read_lines(self.spark, location))
+
     def flows(self) -> DataFrame:
         """The stored records, with their origin and status."""
         return read_or_empty(self.spark, f"{self.output}/flows", _RECORDS)
@@ -110,6 +115,10 @@ class IncrementalLoad:
             )
             replace_partitions(log, f"{self.output}/load_log", "run")
 
+    def run_on_files(self, location: str) -> None:
+        """Load the new ones among the CSV files at a location."""
+        self.run(read_lines(self.spark, location, skip=self.log()))
+
     def flows(self) -> DataFrame:
         """The loaded records, with the file they came from."""
         return self._read("flows", _RECORDS)

@@ -32,7 +32,7 @@ def backfill(
     if DAY % interval_seconds:
         raise SettingsError("a backfill needs an interval that divides a day")
     recomputed = checkpoint(tracker_rows(messages, address, interval_seconds))
-    stored = table.read_partitions(table.partitions_of(recomputed))
+    stored = table.read(table.partitions_of(recomputed))
     covered = recomputed.select(F.col("time").alias("interval"))
     kept = (
         stored.withColumn("interval", interval_start(F.unix_seconds("time"), interval_seconds))

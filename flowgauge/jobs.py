@@ -5,15 +5,16 @@ Findings are reported through :mod:`logging` at level INFO, which the command li
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.ingest.typed_flows import read_typed_flows
 from flowgauge.ml import evaluation, logistic
 from flowgauge.ml.examples import usable_flows, with_split
 from flowgauge.ml.models import load_model, save_model
-from flowgauge.reports import address as address_report
-from flowgauge.reports.address import AddressRequest
+from flowgauge.operators.projection import use_all_cores
+from flowgauge.reports.address import AddressRequest, first_flows, requested_flows, summary
+from flowgauge.session import log_rows
 from flowgauge.settings import INTERVAL_SECONDS, require
 from flowgauge.sources.flows import read_flows
 from flowgauge.sources.topics import open_topic
@@ -31,24 +32,20 @@ def report_address(
 ) -> DataFrame:
     """Show the first flows of a request and their statistics, and return the statistics' row.
 
-    ``location`` holds CSV exports, the text flow table or the typed one. One scan gives both the
-    preview and the figures.
+    ``location`` holds CSV exports, the text flow table or the typed one.
     """
     require(input=location)
-    is_typed = any(name.startswith("day=") for name in children(spark, location))
-    flows = read_typed_flows(spark, location) if is_typed else read_flows(spark, location, file_format)
+    if any(name.startswith("day=") for name in children(spark, location)):
+        flows = read_typed_flows(spark, location)
+    else:
+        flows = read_flows(spark, location, file_format)
+    chosen = requested_flows(flows, request)
     if log.isEnabledFor(logging.INFO):
-        figures = Observation()
-        chosen = address_report.requested_flows(flows, request)
-        observed = chosen.select("flow_id", *address_report.PREVIEW_COLUMNS, "packets").observe(
-            figures, *address_report.summary_columns()
-        )
-        preview = address_report.first_flows(observed).select(*address_report.PREVIEW_COLUMNS)
-        for row in [preview.columns, *preview.collect()]:
-            log.info(" | ".join(map(str, row)))
-        log.info("%s", request)
-        log.info(", ".join(f"{name}={value}" for name, value in figures.get.items()))
-    return address_report.address_summary(flows, request)
+        with cached(chosen):
+            log_rows(log, first_flows(chosen).orderBy("position").drop("flow_id", "position"))
+            log.info("%s", request)
+            log_rows(log, summary(chosen, request))
+    return summary(chosen, request)
 
 
 def train(
@@ -73,7 +70,8 @@ def train(
 def replay(spark: SparkSession, location: str, topic: str, file_format: str | None = None) -> int:
     """Publish all flows to a topic or folder as JSON messages, and return how many were sent."""
     require(input=location, topic=topic)
-    return publish_flows(read_flows(spark, location, file_format), open_topic(topic))
+    flows = use_all_cores(read_flows(spark, location, file_format), "flow_id")
+    return publish_flows(flows, open_topic(topic))
 
 
 def consume[Job: StreamJob](job: Job, source: str, every_seconds: int | None = None) -> Job:

@@ -22,26 +22,33 @@ _COMPONENTS = (
     "component INT, n_features INT, eigenvalue DOUBLE, explained_pct DOUBLE, "
     "cumulative_pct DOUBLE, loadings ARRAY<DOUBLE>"
 )
-_CLUSTERS = "flow_id BIGINT, cluster_no INT, distance DOUBLE"
 
+# K-means stops once no centre moves further than this many deviations.
+_SETTLED_CENTRE_MOVE = 0.02
 
-def _standardise(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Add the features as a ``scaled`` vector of mean 0 and sample deviation 1; tell which vary."""
+
+def _standardise(rows: DataFrame, width: int) -> tuple[int, np.ndarray, DataFrame]:
+    """Count the rows and tell which of their ``width`` features vary.
+
+    If any do, the rows come back with a ``scaled`` vector of mean 0 and sample deviation 1.
+    """
+    n_rows = rows.count()
+    if n_rows < 2:
+        return n_rows, np.zeros(width, dtype=bool), rows
     vectors = with_vector(rows)
     scaler = StandardScaler(inputCol="vector", outputCol="scaled", withMean=True).fit(vectors)
-    return scaler.transform(vectors), scaler.std.toArray() > 0
+    return n_rows, scaler.std.toArray() > 0, scaler.transform(vectors)
 
 
-def _correlate(examples: DataFrame, values: Column, width: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """The number of rows, which variables vary, and the Pearson matrix, which is valid for those.
+def _correlate(rows: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of rows, which features vary, and the Pearson matrix, valid for those that do.
 
     The executors reduce the rows to one ``width`` by ``width`` matrix; only that is fetched.
     """
-    with cached(examples.select(values.alias("features"))) as rows:
-        n_rows = rows.count()
-        if n_rows < 2:
-            return n_rows, np.zeros(width, dtype=bool), np.identity(width)
-        scaled, varies = _standardise(rows)
+    with cached(rows):
+        n_rows, varies, scaled = _standardise(rows, width)
+        if not varies.any():
+            return n_rows, varies, np.identity(width)
         (matrix,) = Correlation.corr(scaled, "scaled").first()
     # Dropping the last digits makes a copy correlate at exactly 1.
     return n_rows, varies, matrix.toArray().round(14).clip(-1, 1)
@@ -51,7 +58,7 @@ def correlations(examples: DataFrame) -> DataFrame:
     """The correlation of every pair among the features and the label; null if one is constant."""
     names = (*FEATURES, "label")
     values = F.array_append("features", F.col("label").cast("float"))
-    n_flows, varies, matrix = _correlate(examples, values, len(names))
+    n_flows, varies, matrix = _correlate(examples.select(values.alias("features")), len(names))
     rows = [
         (names[a], names[b], n_flows, matrix[a, b] if varies[a] and varies[b] else None)
         for a, b in combinations(range(len(names)), 2)
@@ -61,7 +68,7 @@ def correlations(examples: DataFrame) -> DataFrame:
 
 def principal_components(examples: DataFrame, n_components: int = 10) -> DataFrame:
     """The leading eigenvalues and eigenvectors of the varying features' correlation matrix."""
-    _, varies, matrix = _correlate(examples, F.col("features"), len(FEATURES))
+    _, varies, matrix = _correlate(examples.select("features"), len(FEATURES))
     n_features = int(varies.sum())
     eigenvalues, eigenvectors = np.linalg.eigh(matrix[np.ix_(varies, varies)])
     leading = np.argsort(-eigenvalues)[:n_components]
@@ -74,27 +81,37 @@ def principal_components(examples: DataFrame, n_components: int = 10) -> DataFra
     return local_frame(examples.sparkSession, rows, _COMPONENTS)
 
 
+def _distance(left: Column, right: Column) -> Column:
+    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+
 def behaviour_clusters(examples: DataFrame, k: int = 8, max_iterations: int = 40) -> DataFrame:
     """Each flow's k-means cluster and its distance to that cluster's mean.
 
     Features are compressed by a signed logarithm, since their tails would otherwise decide the
     clusters alone, and then scaled to population deviation 1.
     """
-    spark = examples.sparkSession
     compressed = F.transform("features", lambda x: F.signum(x) * F.log1p(F.abs(x)))
     with cached(examples.select("flow_id", compressed.alias("features"))) as rows:
-        n_rows = rows.count()
-        if n_rows == 0:
-            return local_frame(spark, [], _CLUSTERS)
-        scaled, _ = _standardise(rows)
+        n_rows, varies, scaled = _standardise(rows, len(FEATURES))
+        if not varies.any():
+            return rows.selectExpr("flow_id", "0 AS cluster_no", "0D AS distance")
         k_means = KMeans(
-            featuresCol="scaled", predictionCol="cluster_no", k=k, maxIter=max_iterations, seed=SEED
+            featuresCol="scaled",
+            predictionCol="cluster_no",
+            k=k,
+            maxIter=max_iterations,
+            tol=_SETTLED_CENTRE_MOVE,
+            seed=SEED,
+        )
+        placed = k_means.fit(scaled).transform(scaled)
+        point = F.col("scaled")
+        centres = placed.groupBy("cluster_no").agg(Summarizer.mean(point).alias("centre"))
+        distance = _distance(vector_to_array(point), vector_to_array(F.col("centre")))
+        to_population_scale = math.sqrt(n_rows / (n_rows - 1))
+        return checkpoint(
+            placed.join(F.broadcast(centres), "cluster_no").select(
+                "flow_id", "cluster_no", (distance * to_population_scale).alias("distance")
+            )
         )
-        placed = k_means.setTol(0.02).fit(scaled).transform(scaled)
-        centre = vector_to_array(Summarizer.mean(F.col("scaled"))).alias("centre")
-        centres = F.broadcast(placed.groupBy("cluster_no").agg(centre))
-        squares = F.zip_with(vector_to_array(F.col("scaled")), "centre", lambda x, c: (x - c) * (x - c))
-        to_population_scale = math.sqrt(n_rows / max(n_rows - 1, 1))
-        distance = to_population_scale * F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
-        measured = placed.join(centres, "cluster_no")
-        return checkpoint(measured.select("flow_id", "cluster_no", distance.alias("distance")))

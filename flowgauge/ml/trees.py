@@ -48,7 +48,10 @@ def traffic_type_forest(examples: DataFrame, n_trees: int = 12, max_depth: int =
         if train.isEmpty():
             predicted = split.withColumn("prediction", F.lit(None))
         else:
-            indexed = train.withColumn("label", F.array_position(types, F.col("label2")) - 1)
+            # Declaring the classes fixes their indexes and saves the pass that would count them.
+            classes = {"ml_attr": {"type": "nominal", "vals": list(TRAFFIC_TYPES)}}
+            index = F.array_position(types, F.col("label2")) - 1
+            indexed = train.select("features", index.alias("label", metadata=classes))
             forest = RandomForestClassifier(
                 featuresCol="vector", numTrees=n_trees, maxDepth=max_depth, seed=SEED
             ).fit(with_vector(indexed))

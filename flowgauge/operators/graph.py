@@ -1,21 +1,28 @@
 """Graph algorithms on frames of ``src`` and ``dst``.
 
-Every iteration ends in shared storage, so lineage stays short and a lost executor costs one step.
-Hubs never gather in one task: neighbours are reduced by partial aggregation, and joins run between
-plain stored tables, where adaptive execution splits skewed partitions.
+Iterations end in shared storage, so lineage stays short and a lost executor costs one step. Hubs
+never gather in one task: neighbours are reduced by partial aggregation, and joins run between
+stored tables, where adaptive execution splits skewed partitions.
 """
 
+from collections.abc import Mapping
 from functools import reduce
-from itertools import count
+from itertools import batched, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.operators.stats import total
-from flowgauge.storage import cached, spool, spool_and_count, spool_and_measure
+from flowgauge.session import local_frame
+from flowgauge.storage import cached, checkpoint, spool
 
-_EDGES_PER_SHARD = 1_000_000
-_LEVELS_PER_TABLE = 16
+EDGES_PER_TASK = 1_000_000
+_STEPS_PER_STRIDE = 5
+
+
+def _stride(n_edges: int, edges_per_task: int) -> int:
+    """How many steps to take between writes. On few edges, a write costs more than a step."""
+    return _STEPS_PER_STRIDE if n_edges <= edges_per_task else 1
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -27,14 +34,12 @@ def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Give each node the leader with the lowest hash among itself and its neighbours."""
-    winner = F.least(
-        *(
-            F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
-            for end in ("src", "dst")
-        )
+    lots = (
+        F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
+        for end in ("src", "dst")
     )
-    offers = links.select(F.explode(F.array("src", "dst")).alias("node"), winner.alias("winner"))
-    return offers.groupBy("node").agg(F.min("winner")["node"].alias("leader"))
+    offers = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*lots).alias("best"))
+    return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -52,43 +57,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = spool(_undirected(edges))
     elections = []
     for seed in count():
-        leaders = spool(_elect_leaders(links, seed))
+        leaders = checkpoint(_elect_leaders(links, seed))
         elections.append(leaders)
         contracted = _rename(_rename(links, "src", leaders), "dst", leaders)
-        links, n_links = spool_and_count(_undirected(contracted.where("src != dst")))
-        if n_links == 0:
+        links = spool(_undirected(contracted.where("src != dst")))
+        if links.isEmpty():
             break
 
-    roots = spool(reduce(lambda later, earlier: _rename(earlier, "leader", later), elections[::-1]))
+    roots = elections.pop()
+    while elections:
+        roots = _rename(elections.pop(), "leader", roots)
+    roots = checkpoint(roots)
     groups = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(spool(groups), "leader").drop("leader")
+    return roots.join(checkpoint(groups), "leader").drop("leader")
 
 
-def shortest_hops(edges: DataFrame, origin: str) -> DataFrame:
-    """Each ``node`` that ``origin`` reaches, its fewest ``hops``, and the lowest node it is ``via``.
+def _explore(edges: DataFrame, frontier: DataFrame, distances: range) -> DataFrame:
+    """The nodes within some hops of a frontier, each with its least distance and lowest way in."""
+    levels = []
+    for hops in distances:
+        steps = edges.join(frontier.select(F.col("node").alias("src")), "src")
+        frontier = steps.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
+        way = F.struct(F.lit(hops).alias("hops"), "via")
+        levels.append(frontier.select("node", way.alias("way")))
+    ways = reduce(DataFrame.union, levels)
+    return ways.groupBy("node").agg(F.min("way").alias("way")).select("node", "way.*")
 
-    A breadth-first search with one iteration per hop, in which only the frontier is written.
-    """
-    edges = spool(edges.select("src", "dst").distinct())
-    frontier = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(origin).alias("node"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
-    )
-    reached = frontier
-    for hops in count(1):
-        steps = edges.join(frontier.select(F.col("node").alias("src")), "src", "left_semi")
-        neighbours = steps.groupBy(F.col("dst").alias("node")).agg(
-            F.lit(hops).alias("hops"), F.min("src").alias("via")
-        )
-        frontier, n_new = spool_and_count(neighbours.join(reached, "node", "left_anti"))
-        if n_new == 0:
-            break
-        reached = reached.unionByName(frontier)
-        if hops % _LEVELS_PER_TABLE == 0:
-            reached = spool(reached)
-    return reached
 
+def shortest_hops(edges: DataFrame, origin: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` that ``origin`` reaches, its fewest ``hops``, and the lowest node it is ``via``.
 
-def _degrees(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    A breadth-first search that drops the edges into every node it reaches, so the long thin tail of
+    a search runs on what little is left.
+    """
+    columns = "node STRING, hops INT, via STRING"
+    frontier = local_frame(edges.sparkSession, [(origin, 0, None)], columns)
+    reached = [frontier]
+    remaining = edges.where(F.col("dst") != origin).select("src", "dst").distinct()
+    depth = 0
+    while not frontier.isEmpty():
+        remaining = spool(remaining)
+        stride = _stride(remaining.count(), edges_per_task)
+        found = spool(_explore(remaining, frontier, range(depth + 1, depth + stride + 1)))
+        reached.append(found)
+        depth += stride
+        frontier = found.where(F.col("hops") == depth)
+        remaining = remaining.join(found.select(F.col("node").alias("dst")), "dst", "left_anti")
+    return reduce(DataFrame.union, reached)
+
+
+def _degrees(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Per node, the weight it receives and sends, and how many shards its outgoing edges need."""
     sent = edges.select(F.col("src").alias("node"), F.col("weight").alias("sent"))
     received = edges.select(F.col("dst").alias("node"), F.col("weight").alias("received"))
@@ -98,12 +116,12 @@ def _degrees(edges: DataFrame, edges_per_shard: int) -> DataFrame:
         .agg(
             total("received").alias("weight_in"),
             total("sent").alias("weight_out"),
-            (F.floor(F.count("sent") / edges_per_shard) + 1).alias("n_shards"),
+            (F.floor(F.count("sent") / edges_per_task) + 1).alias("n_shards"),
         )
     )
 
 
-def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _transitions(edges: DataFrame, nodes: DataFrame, n_partitions: int) -> DataFrame:
     """Edges with their share of the source's weight, laid out once for all iterations."""
     sources = nodes.select(F.col("node").alias("src"), "weight_out", "n_shards")
     shares = edges.join(sources, "src").select(
@@ -113,35 +131,57 @@ def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         (F.col("weight") / F.col("weight_out")).alias("share"),
     )
     addressed = shares.join(nodes.select("node", "n_shards"), "node")
-    return addressed.repartition("src", "shard").sortWithinPartitions("src", "shard")
+    return addressed.repartition(n_partitions, "src", "shard").sortWithinPartitions("src", "shard")
+
+
+def _walk_on(transitions: DataFrame, walkers: DataFrame) -> DataFrame:
+    """Move every node's ``mass`` one step along its edges. Mass at a dead end is lost."""
+    shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
+    senders = walkers.select(F.col("node").alias("src"), shard, "mass")
+    arrivals = transitions.join(senders, ["src", "shard"]).groupBy("node", "n_shards")
+    return arrivals.agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
+
+
+def _length_weights(surviving: Mapping[int, float], iterations: int, damping: float) -> list[float]:
+    """How much walks of each length count, given the mass that survives walks of that length.
+
+    In every iteration all walks grow by a step, and the score that they lose starts a new one.
+    """
+    weights = [1.0]
+    for _ in range(iterations):
+        longer = [damping * weight for weight in weights]
+        kept = sum(weight * surviving.get(length, 0) for length, weight in enumerate(longer, start=1))
+        weights = [1 - kept, *longer]
+    return weights
 
 
 def page_rank(
-    edges: DataFrame,
-    iterations: int = 20,
-    damping: float = 0.85,
-    edges_per_shard: int = _EDGES_PER_SHARD,
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Each ``node`` with its ``weight_in`` and PageRank ``score``, from distinct weighted edges.
 
-    Nodes without outgoing edges spread their score over all nodes. Edges are partitioned once and
-    stay put, with a hub's edges cut into shards; only scores move.
+    Score that is damped away or meets a dead end is spread over all nodes again. So the result is a
+    weighted sum of where walks of each length from an even start end up, and the weights can be
+    settled afterwards instead of by a global sum in every iteration. Edges are partitioned once and
+    stay put, with a hub's edges cut into shards; only the walkers move.
     """
     edges = spool(edges)
-    nodes, n_nodes = spool_and_count(_degrees(edges, edges_per_shard))
-    n_nodes = max(n_nodes, 1)
-
-    # A score is `floor`, equal for all nodes, plus the damped `inflow` along edges.
-    floor = 1 / n_nodes
-    inflows = nodes.limit(0).select("node", "n_shards", F.lit(0.0).alias("inflow"))
-    gain = damping * F.coalesce("inflow", F.lit(0.0))
-    shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
-    with cached(_transitions(edges, nodes)) as transitions:
-        for _ in range(iterations):
-            senders = inflows.select(F.col("node").alias("src"), shard, "inflow")
-            passed = transitions.join(senders, ["src", "shard"], "left").groupBy("node", "n_shards")
-            inflow = F.sum(F.col("share") * (floor + gain)).alias("inflow")
-            inflows, along_edges = spool_and_measure(passed.agg(inflow), total("inflow"))
-            floor = (1 - damping * along_edges) / n_nodes
-    scored = nodes.join(inflows, ["node", "n_shards"], "left")
-    return scored.select("node", "weight_in", (floor + gain).alias("score"))
+    nodes = spool(_degrees(edges, edges_per_task))
+    n_edges, n_nodes = edges.count(), nodes.count()
+
+    walkers = nodes.select("node", "n_shards", F.lit(1 / max(n_nodes, 1)).alias("mass"))
+    walks = [walkers.withColumn("length", F.lit(0))]
+    with cached(_transitions(edges, nodes, n_edges // edges_per_task + 1)) as transitions:
+        for lengths in batched(range(1, iterations + 1), _stride(n_edges, edges_per_task)):
+            steps = []
+            for length in lengths:
+                walkers = _walk_on(transitions, walkers)
+                steps.append(walkers.withColumn("length", F.lit(length)))
+            walks.append(spool(reduce(DataFrame.union, steps)))
+            walkers = walks[-1].where(F.col("length") == lengths[-1])
+
+    ends = reduce(DataFrame.union, walks)
+    surviving = dict(ends.groupBy("length").sum("mass").collect())
+    weight = F.lit(_length_weights(surviving, iterations, damping))[F.col("length")]
+    scores = ends.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
+    return nodes.select("node", "weight_in").join(scores, "node")

@@ -1,4 +1,4 @@
-"""Adding costly columns."""
+"""Helpers for costly per-row work."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     record = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(record)))
+
+
+def use_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal out a freshly read table by ``key`` if it is too small to give every core a split.
+
+    A large table is left as it is, so this never shuffles much.
+    """
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(n_cores, key) if table.select(key).rdd.getNumPartitions() < n_cores else table

@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.flows import tunnel_label
 from flowgauge.ml import examples, structure
+from flowgauge.operators.projection import use_all_cores
 from flowgauge.reports import features
 from flowgauge.sources.tables import read_table
 
 
+def _flows_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "flows"), "flow_id")
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and feature vector of every flow that has no missing or unreadable feature."""
     return examples.complete_vectors(read_table(spark, data_dir, "flows"))
@@ -26,17 +31,17 @@ def label_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What converting each feature from text loses, and so why flows get skipped."""
-    return features.cast_audit(read_table(spark, data_dir, "flows"))
+    return features.cast_audit(_flows_on_all_cores(spark, data_dir))
 
 
 def feature_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's statistics for tunnelled and other flows, to see which separate them."""
-    return features.stats_by_class(read_table(spark, data_dir, "flows"))
+    return features.stats_by_class(_flows_on_all_cores(spark, data_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every feature, to see ranges and tails."""
-    return features.quantiles(read_table(spark, data_dir, "flows"))
+    return features.quantiles(_flows_on_all_cores(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge import jobs
+from flowgauge.operators.projection import use_all_cores
 from flowgauge.operators.topk import latest_per_key
 from flowgauge.reports import address, estimates, health, network, packets, requests, traffic
 from flowgauge.settings import TRACKED_ADDRESS
@@ -126,4 +127,5 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that messages really have, to spot schema drift."""
-    return health.schema_profile(read_table(spark, data_dir, "flow_messages"))
+    messages = read_table(spark, data_dir, "flow_messages")
+    return health.schema_profile(use_all_cores(messages, "message_id"))

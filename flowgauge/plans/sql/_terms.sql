@@ -125,10 +125,12 @@ message_scores AS (
     SELECT id AS message_id, * EXCLUDE (origin, id) FROM scores WHERE origin = 'message'
 ),
 
--- The monitor's two tables for the live stream, and the stored tracker table.
+-- The monitor's two tables for the live stream, and the stored tracker table. Casting by way of
+-- text lets a figure that overflows 32 bits become infinite.
 live_tracker AS (
-    SELECT time, src_ip AS ip_address, max(packets)::FLOAT AS max, min(packets)::FLOAT AS min,
-           avg(packets)::FLOAT AS avg, stddev_pop(packets)::FLOAT AS std
+    SELECT time, src_ip AS ip_address,
+           max(packets)::VARCHAR::FLOAT AS max, min(packets)::VARCHAR::FLOAT AS min,
+           avg(packets)::VARCHAR::FLOAT AS avg, stddev_pop(packets)::VARCHAR::FLOAT AS std
     FROM deliveries
     WHERE src_ip = '10.152.152.11' AND packets IS NOT NULL
     GROUP BY ALL

@@ -10,8 +10,8 @@ ranked AS (
     GROUP BY ALL
 ),
 tracked AS (
-    SELECT interval_no, max(packets)::FLOAT AS max, min(packets)::FLOAT AS min,
-           avg(packets)::FLOAT AS avg, stddev_pop(packets)::FLOAT AS std
+    SELECT interval_no, max(packets)::VARCHAR::FLOAT AS max, min(packets)::VARCHAR::FLOAT AS min,
+           avg(packets)::VARCHAR::FLOAT AS avg, stddev_pop(packets)::VARCHAR::FLOAT AS std
     FROM paced
     WHERE src_ip = '10.152.152.11'
     GROUP BY ALL

@@ -3,7 +3,7 @@
 import datetime as dt
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge import settings
@@ -39,6 +39,9 @@ class AddressRequest:
         settings.require(**asdict(self))
         self.midnights()
 
+    def __str__(self) -> str:
+        return f"{self.traffic_type} flows of {self.address}, {self.start_date} to {self.end_date}"
+
     def midnights(self) -> tuple[dt.datetime, dt.datetime]:
         """The two ends of the range."""
         return _midnight(self.start_date), _midnight(self.end_date)
@@ -51,25 +54,22 @@ def requested_flows(flows: DataFrame, request: AddressRequest) -> DataFrame:
     which only the requested days are read.
     """
     start, end = request.midnights()
-    chosen = flows.where(
-        (F.col("src_ip") == request.address) & (F.col("label2") == request.traffic_type)
-    )
     if dict(flows.dtypes)["flow_time"] == "string":
         in_range = flow_epoch().between(start.timestamp(), end.timestamp())
-        return chosen.where(in_range).withColumn("packets", forward_packets())
-    in_range = F.col("day").between(start.date(), end.date()) & F.col("flow_time").between(start, end)
-    return chosen.where(in_range).withColumn("packets", finite(F.col("total_fwd_packet").cast("double")))
-
-
-def summary_columns() -> list[Column]:
-    """The aggregates of a report: the number of flows and the statistics of their packets."""
-    return [F.count("*").alias("n_flows"), *describe("packets")]
-
-
-def address_summary(flows: DataFrame, request: AddressRequest) -> DataFrame:
-    """The report's single row, from one scan. Without flows it holds 0 and nulls."""
+        packets = forward_packets()
+    else:
+        on_days = F.col("day").between(start.date(), end.date())
+        in_range = on_days & F.col("flow_time").between(start, end)
+        packets = finite(F.col("total_fwd_packet").cast("double"))
+    matches = (F.col("src_ip") == request.address) & (F.col("label2") == request.traffic_type)
+    chosen = flows.where(matches & in_range)
+    return chosen.select("flow_id", *PREVIEW_COLUMNS, packets.alias("packets"))
+
+
+def summary(chosen: DataFrame, request: AddressRequest) -> DataFrame:
+    """The count and packet statistics of the requested flows in one row; 0 and nulls if none."""
     address = F.lit(request.address).alias("ip_address")
-    return requested_flows(flows, request).agg(address, *summary_columns())
+    return chosen.agg(address, F.count("*").alias("n_flows"), *describe("packets"))
 
 
 def first_flows(chosen: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:

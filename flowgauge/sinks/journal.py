@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import floor_div
@@ -84,21 +84,18 @@ class Journal:
         self.time = time
         self.period_seconds = period_seconds
 
-    def append(self, rows: DataFrame, batch_id: int) -> Span | None:
-        """Store a batch's rows and return their span, or ``None`` if there are none."""
-        observation = Observation()
-        filed = rows.observe(observation, *self._span_aggregates()).withColumns(
-            {"period": self._period(), "batch": F.lit(batch_id)}
-        )
-        replace_partitions(filed, self.location, "period", "batch")
-        span = self._span(**observation.get)
-        if span:
-            self._periods.update(span.periods)
-        return span
-
     def span_of(self, rows: DataFrame) -> Span | None:
         """The span that ``rows`` would take in the journal, or ``None`` if there are none."""
-        return self._span(*rows.agg(*self._span_aggregates()).first())
+        second = F.unix_seconds(self.time)
+        ends_and_periods = rows.agg(F.min(second), F.max(second), F.collect_set(self._period()))
+        first, last, periods = ends_and_periods.first()
+        return Span(first, last + 1, frozenset(periods), self.period_seconds) if periods else None
+
+    def append(self, rows: DataFrame, batch_id: int, span: Span) -> None:
+        """Store a batch's rows. They must lie in the periods of ``span`` or in stored ones."""
+        filed = rows.withColumns({"period": self._period(), "batch": F.lit(batch_id)})
+        replace_partitions(filed.hint("rebalance", "period"), self.location, "period", "batch")
+        self._periods.update(span.periods)
 
     def read(self, span: Span | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``: all, or those of a span or of earlier batches."""
@@ -122,11 +119,8 @@ class Journal:
         start = min(periods) * length if periods else second
         return Span(start, second, periods, length)
 
-    def unseen(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """The messages that no earlier batch stored. Copies share their time, so it limits the search."""
-        span = self.span_of(messages)
-        if span is None:
-            return messages
+    def unseen(self, messages: DataFrame, batch_id: int, span: Span) -> DataFrame:
+        """The messages that no earlier batch stored. Copies share a time, so only ``span`` is read."""
         return messages.join(self.read(span, before_batch=batch_id), "message_id", "left_anti")
 
     def extent(self, before_batch: int) -> tuple[int, int] | None:
@@ -161,13 +155,3 @@ class Journal:
 
     def _period(self) -> Column:
         return floor_div(F.unix_seconds(self.time), self.period_seconds)
-
-    def _span_aggregates(self) -> list[Column]:
-        second = F.unix_seconds(self.time)
-        periods = F.collect_set(self._period())
-        return [F.min(second).alias("first"), F.max(second).alias("last"), periods.alias("periods")]
-
-    def _span(self, first: int | None, last: int | None, periods: list[int]) -> Span | None:
-        if first is None:
-            return None
-        return Span(first, last + 1, frozenset(periods), self.period_seconds)

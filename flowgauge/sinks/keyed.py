@@ -100,14 +100,13 @@ class KeyedTable:
         if has_files:
             spark.catalog.recoverPartitions(self.name)
 
-    def read(self) -> DataFrame:
-        """The stored rows, with the declared columns."""
-        return self.spark.table(self.name).drop(self.spec.partition.name)
-
-    def read_partitions(self, partitions: Sequence) -> DataFrame:
-        """The stored rows of some partitions."""
+    def read(self, partitions: Sequence | None = None) -> DataFrame:
+        """The stored rows with the declared columns: all, or those of some partitions."""
         name = self.spec.partition.name
-        return self.spark.table(self.name).where(F.col(name).isin(list(partitions))).drop(name)
+        rows = self.spark.table(self.name)
+        if partitions is not None:
+            rows = rows.where(F.col(name).isin(list(partitions)))
+        return rows.drop(name)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that ``rows`` fall in."""
@@ -123,7 +122,7 @@ class KeyedTable:
             with cached(rows):
                 self.upsert(rows, self.partitions_of(rows))
         elif partitions:
-            stored = self.read_partitions(partitions).withColumn("_is_new", F.lit(False))
+            stored = self.read(partitions).withColumn("_is_new", F.lit(False))
             both = stored.unionByName(self._conform(rows).withColumn("_is_new", F.lit(True)))
             precedence = F.struct(*filter(None, [self.spec.version, "_is_new"]))
             self.overwrite_partitions(latest_per_key(both, self.spec.key, precedence))

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from flowgauge.storage import spool
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
     """Every line of the files at ``location``, with ``line_id``, ``file_name`` and ``line_no``.
 
     A large file is read by many tasks. Each numbers the lines of its own block, and the sizes of
-    the blocks before it turn those numbers into positions in the file.
+    the blocks before it turn those numbers into positions in the file. Files that ``skip`` lists by
+    ``file_name`` are left out.
     """
-    lines = spool(
-        spark.read.text(location).select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
-        )
+    text = spark.read.text(location).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
+    lines = spool(text if skip is None else text.join(skip, "file_name", "left_anti"))
     blocks = lines.groupBy("file_name", "block").agg(
         F.max("line_id").alias("last_id"), F.count("*").alias("n_lines")
     )

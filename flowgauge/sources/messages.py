@@ -88,7 +88,7 @@ def with_payload(flows: DataFrame) -> DataFrame:
     The time and the features become JSON numbers, or null if they are no finite decimal numbers.
     """
     numeric = ["flow_time", *FEATURES]
-    values = {name: f"_numbers[{index}]" for index, name in enumerate(numeric)}
+    values = {name: f"get(_numbers, {index})" for index, name in enumerate(numeric)}
     members = (f"{values.get(name, name)} AS `{header}`" for name, header in zip(FLOW_COLUMNS, HEADERS))
     record = F.expr(f"struct({', '.join(members)})")
     numbers = finite_double_array(F.expr(f"array({', '.join(numeric)})"))

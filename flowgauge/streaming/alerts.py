@@ -13,7 +13,9 @@ from flowgauge.ml.examples import usable_messages
 from flowgauge.ml.models import LinearModel
 from flowgauge.operators.ordered import running_min, running_sum, with_running
 from flowgauge.operators.topk import latest_per_key
-from flowgauge.sinks.journal import PERIOD_SECONDS, Journal
+from flowgauge.session import together
+from flowgauge.sinks.journal import PERIOD_SECONDS, Journal, Span
+from flowgauge.storage import cached
 from flowgauge.streaming.base import StreamJob
 
 _VERDICTS = "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, flagged BOOLEAN"
@@ -102,19 +104,30 @@ class TunnelAlerts(StreamJob):
         return usable.select("message_id", "received_at", "src_ip", flagged)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.verdicts.append(batch.distinct(), batch_id)
-        if touched is None:
-            return
-        arrived = self.verdicts.read(touched).where(F.col("batch") == batch_id)
-        sources = arrived.select("src_ip").distinct()
-        restart = min(touched.periods) * PERIOD_SECONDS
-
-        recent = self.verdicts.read(self.verdicts.since(restart)).join(sources, "src_ip", "left_semi")
-        earlier = self.streaks.read(self.streaks.until(restart)).join(sources, "src_ip", "left_semi")
+        with cached(batch):
+            touched = self.verdicts.span_of(batch)
+            if touched is None:
+                return
+            restart = min(touched.periods) * PERIOD_SECONDS
+            chained = _chain(self._links_since(restart, batch, batch_id), self.min_length)
+            streaks = chained.where(F.unix_seconds("last_at") >= restart)
+            together(
+                self.spark,
+                lambda: self.verdicts.append(batch.distinct(), batch_id, touched),
+                lambda: self.streaks.append(streaks, batch_id, touched),
+            )
+
+    def _links_since(self, restart: int, batch: DataFrame, batch_id: int) -> DataFrame:
+        """For the batch's sources: the streak each stood at by ``restart``, and all verdicts since."""
+        sources = batch.select("src_ip").distinct()
+
+        def stored(journal: Journal, span: Span) -> DataFrame:
+            return journal.read(span, before_batch=batch_id).join(sources, "src_ip", "left_semi")
+
+        earlier = stored(self.streaks, self.streaks.until(restart))
         standing = latest_per_key(earlier, ["src_ip"], F.struct("last_at", "last_id", "batch"))
-        links = standing.drop("batch").unionByName(_as_streaks(recent.drop("batch").distinct()))
-        streaks = _chain(links, self.min_length).where(F.unix_seconds("last_at") >= restart)
-        self.streaks.append(streaks, batch_id)
+        recent = stored(self.verdicts, self.verdicts.since(restart)).drop("batch")
+        return standing.drop("batch").unionByName(_as_streaks(recent.unionByName(batch).distinct()))
 
     def results(self) -> DataFrame:
         """One row per alert, those of streaks that are still open included."""

@@ -1,55 +1,64 @@
 """Archiving the live stream as a typed table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.flows import spread_features
 from flowgauge.functions.numbers import all_finite, finite
-from flowgauge.functions.times import HOUR
+from flowgauge.functions.times import utc_day
 from flowgauge.schema import FLOAT_FEATURES
-from flowgauge.session import in_parallel
-from flowgauge.sinks.journal import Journal
 from flowgauge.sources.messages import decode_all
-from flowgauge.storage import cached
+from flowgauge.storage import cached, read_or_empty, replace_partitions
 from flowgauge.streaming.base import StreamJob
 
 _ORIGIN = ("message_id", "shard_id", "shard_offset", "received_at")
 _ORIGIN_SCHEMA = "message_id BIGINT, shard_id BIGINT, shard_offset BIGINT, received_at TIMESTAMP"
-_DECODED = (
-    f"{_ORIGIN_SCHEMA}, src_ip STRING, dst_ip STRING, flow_time DOUBLE, {FLOAT_FEATURES}, "
-    "label1 STRING, label2 STRING"
+_FIELDS_SCHEMA = (
+    f"src_ip STRING, dst_ip STRING, flow_time DOUBLE, {FLOAT_FEATURES}, label1 STRING, label2 STRING"
 )
-_REJECTED = f"{_ORIGIN_SCHEMA}, payload STRING"
 
 
 class MessageArchive(StreamJob):
-    """Puts every delivery in one of two tables: ``decoded_flows``, or ``quarantine`` with its text."""
+    """Puts every delivery in one of two tables: ``decoded_flows``, or ``quarantine`` with its text.
 
-    name = "message_archive"
+    Both are partitioned by day of arrival and by batch, so a retried batch replaces its own rows.
+    """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.flows = Journal(spark, f"{output}/decoded_flows", _DECODED, "received_at", HOUR)
-        self.quarantine = Journal(spark, f"{output}/quarantine", _REJECTED, "received_at", HOUR)
+    name = "message_archive"
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        fields = decode_all(messages, "src_ip", "dst_ip", "flow_time", "features", "label1", "label2")
+        fields = ("src_ip", "dst_ip", "flow_time", "features", "label1", "label2")
         features = F.col("features")
         cleaned = F.when(all_finite(features), features).otherwise(F.transform(features, finite))
         rejected_text = F.when(~F.col("decoded"), F.col("payload"))
-        return fields.withColumns({"features": cleaned, "payload": rejected_text})
+        decoded = decode_all(messages, *fields)
+        return decoded.withColumns({"features": cleaned, "payload": rejected_text})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        columns = ("src_ip", "dst_ip", "flow_time", *spread_features("features"), "label1", "label2")
+        fields = ("src_ip", "dst_ip", "flow_time", *spread_features("features"), "label1", "label2")
+        partitions = {"day": utc_day(F.unix_seconds("received_at")), "batch": F.lit(batch_id)}
         with cached(batch):
-            parts = {
-                self.flows: batch.where("decoded").selectExpr(*_ORIGIN, *columns),
-                self.quarantine: batch.where("NOT decoded").select(*_ORIGIN, "payload"),
+            tables = {
+                "decoded_flows": batch.where("decoded").selectExpr(*_ORIGIN, *fields),
+                "quarantine": batch.where("NOT decoded").select(*_ORIGIN, "payload"),
             }
-            in_parallel(self.spark, lambda table: table.append(parts[table], batch_id), parts)
+            for name, rows in tables.items():
+                replace_partitions(rows.withColumns(partitions), f"{self.output}/{name}", *partitions)
+
+    def flows(self) -> DataFrame:
+        """The decoded messages with their 81 typed fields."""
+        return self._read("decoded_flows", _FIELDS_SCHEMA)
+
+    def quarantine(self) -> DataFrame:
+        """The messages that could not be decoded, with shard, offset and raw payload."""
+        return self._read("quarantine", "payload STRING")
 
     def results(self) -> DataFrame:
         """The rows of both tables, told apart by a ``status`` of ``decoded`` or ``rejected``."""
-        decoded = self.flows.read().withColumn("status", F.lit("decoded"))
-        rejected = self.quarantine.read().withColumn("status", F.lit("rejected"))
-        return decoded.unionByName(rejected, allowMissingColumns=True).drop("batch")
+        decoded = self.flows().withColumn("status", F.lit("decoded"))
+        rejected = self.quarantine().withColumn("status", F.lit("rejected"))
+        return decoded.unionByName(rejected, allowMissingColumns=True)
+
+    def _read(self, name: str, columns: str) -> DataFrame:
+        schema = f"{_ORIGIN_SCHEMA}, {columns}, day DATE, batch BIGINT"
+        return read_or_empty(self.spark, f"{self.output}/{name}", schema).drop("batch")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import interval_start
+from flowgauge.session import together
 from flowgauge.settings import INTERVAL_SECONDS, require
-from flowgauge.sinks.journal import Journal, Span
+from flowgauge.sinks.journal import Journal
 from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.topics import Topic
+from flowgauge.storage import cached
 
 
 def arrival_window(seconds: int) -> Column:
@@ -115,30 +117,41 @@ class RunningAggregate(StreamJob):
 
 
 class JournalledTable(StreamJob):
-    """A table whose rows are rebuilt from a journal wherever a batch has added to that journal."""
+    """A table whose rows are rebuilt from a journal wherever a batch adds to that journal.
 
-    def __init__(self, spark: SparkSession, output: str, spec: TableSpec, entries: str) -> None:
+    A row draws on the ``entries`` of its own time and of the ``reach_seconds`` after it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, spec: TableSpec, entries: str, reach_seconds: int = 0
+    ) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, spec, output)
         self.journal = Journal(spark, f"{self.state_folder}/journal", entries, "time")
+        self.reach_seconds = reach_seconds
 
     @abstractmethod
     def summarise(self, batch: DataFrame) -> DataFrame:
         """The journal entries for a batch, reduced as far as the result allows."""
 
     @abstractmethod
-    def rebuild(self, affected: Span) -> DataFrame:
-        """The table's rows in a span, from the journal."""
-
-    def affected(self, touched: Span) -> Span:
-        """The span of the rows that new entries can change."""
-        return touched
+    def rebuild(self, entries: DataFrame) -> DataFrame:
+        """The table's rows for the given entries."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.journal.append(self.summarise(batch), batch_id)
-        if touched:
-            affected = self.affected(touched)
-            self.table.upsert(self.rebuild(affected), affected.days())
+        with cached(self.summarise(batch)) as arrived:
+            touched = self.journal.span_of(arrived)
+            if touched is None:
+                return
+            affected = touched.widen(before=self.reach_seconds)
+            earlier = self.journal.read(affected.widen(after=self.reach_seconds), batch_id)
+            rebuilt = self.rebuild(earlier.drop("batch").unionByName(arrived))
+            complete = rebuilt.where(affected.holds(F.col(self.table.spec.partition.column)))
+            together(
+                self.spark,
+                lambda: self.journal.append(arrived, batch_id, touched),
+                lambda: self.table.upsert(complete, affected.days()),
+            )
 
     def results(self) -> DataFrame:
         return self.table.read()

@@ -12,8 +12,9 @@ from flowgauge.ml.evaluation import model_id
 from flowgauge.ml.examples import is_usable, labelled_messages, usable_messages
 from flowgauge.ml.models import LinearModel, load_models
 from flowgauge.operators.stats import total
+from flowgauge.session import log_rows
 from flowgauge.settings import INTERVAL_SECONDS, require_positive
-from flowgauge.sinks.journal import Journal, Span
+from flowgauge.sinks.journal import Journal
 from flowgauge.sinks.keyed import ByDay, TableSpec
 from flowgauge.storage import cached
 from flowgauge.streaming.base import (
@@ -70,9 +71,7 @@ class IntervalAccuracy(RunningAggregate):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.table.upsert(batch, self.table.partitions_of(batch))
-            if log.isEnabledFor(logging.INFO):
-                for row in batch.where("n_scored > 0").orderBy("time").toLocalIterator():
-                    log.info("%s: %d predictions, accuracy %.2f%%", row.time, row.n_scored, row.accuracy_pct)
+            log_rows(log, batch.select("time", "n_scored", "accuracy_pct").orderBy("time"))
 
     def results(self) -> DataFrame:
         return self.table.read().drop("n_positive")
@@ -134,8 +133,8 @@ class VersionAccuracy(JournalledTable):
             .dropna(subset="model_id")
         )
 
-    def rebuild(self, affected: Span) -> DataFrame:
-        minutes = self.journal.read(affected).groupBy("model_id", F.col("time").alias("minute_start"))
+    def rebuild(self, entries: DataFrame) -> DataFrame:
+        minutes = entries.groupBy("model_id", F.col("time").alias("minute_start"))
         return minutes.agg(F.sum("n_scored").alias("n_scored"), F.sum("n_correct").alias("n_correct"))
 
     def results(self) -> DataFrame:
@@ -163,7 +162,8 @@ class Predictions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.dropDuplicates(["message_id"])) as scored:
-            self.table.append(self.table.unseen(scored, batch_id), batch_id)
+            if span := self.table.span_of(scored):
+                self.table.append(self.table.unseen(scored, batch_id, span), batch_id, span)
 
     def results(self) -> DataFrame:
         return self.table.read().drop("batch")

@@ -1,6 +1,7 @@
 """The traffic monitor: packet statistics of one address and the busiest sources, per interval."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import Self
@@ -17,7 +18,7 @@ from flowgauge.operators.stats import (
     partial_stats,
 )
 from flowgauge.operators.topk import podium, top_per_group
-from flowgauge.session import in_parallel, local_frame
+from flowgauge.session import local_frame, log_rows, together
 from flowgauge.settings import INTERVAL_SECONDS, require, require_positive
 from flowgauge.sinks.journal import PERIOD_SECONDS, Journal, Span, days_between
 from flowgauge.sinks.keyed import KeyedTable
@@ -63,8 +64,11 @@ def popularity_rows(counts: DataFrame, times: DataFrame) -> DataFrame:
     return ranks.groupBy("time").agg(*podium("src_ip", "n_flows"))
 
 
-def _side_by_side(popularity: KeyedTable, tracker: KeyedTable) -> DataFrame:
-    return popularity.read().join(tracker.read().drop("ip_address"), "time", "left")
+def _side_by_side(
+    popularity: KeyedTable, tracker: KeyedTable | None, days: Sequence | None = None
+) -> DataFrame:
+    rows = popularity.read(days)
+    return rows.join(tracker.read(days).drop("ip_address"), "time", "left") if tracker else rows
 
 
 class AddressTracker(RunningAggregate):
@@ -123,31 +127,40 @@ class Monitor(StreamJob):
         return decode(messages, "src_ip", "packets")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = _source_counts(batch, arrival_interval(self.interval_seconds), self.address)
-        touched = self.counts.append(arrived, batch_id)
-        if touched is None:
-            log.info("Batch %d held no readable message", batch_id)
-            return
-        self._covered = self._covered or self.counts.extent(before_batch=batch_id)
-        updates = [self._update_popularity, self._update_tracker] if self.tracker else [self._update_popularity]
-        in_parallel(self.spark, lambda update: update(touched), updates)
+        interval = arrival_interval(self.interval_seconds)
+        with cached(_source_counts(batch, interval, self.address)) as arrived:
+            touched = self.counts.span_of(arrived)
+            if touched is None:
+                log.info("Batch %d held no readable message", batch_id)
+                return
+            self._covered = self._covered or self.counts.extent(before_batch=batch_id)
+            parts = self.counts.read(touched, batch_id).drop("batch").unionByName(arrived)
+            together(
+                self.spark,
+                lambda: self.counts.append(arrived, batch_id, touched),
+                lambda: self._update_popularity(parts, touched),
+                lambda: self._update_tracker(parts, touched),
+            )
         ends = (*(self._covered or ()), touched.start, touched.end - 1)
         self._covered = min(ends), max(ends)
+        if log.isEnabledFor(logging.INFO):
+            written = _side_by_side(self.popularity, self.tracker, touched.days())
+            log_rows(log, written.where(touched.holds(F.col("time"))).orderBy("time"))
 
     def results(self) -> DataFrame:
         """The popularity rows, each with the tracker's figures for its time if there is a tracker."""
-        return _side_by_side(self.popularity, self.tracker) if self.tracker else self.popularity.read()
+        return _side_by_side(self.popularity, self.tracker)
 
     def message_counts(self) -> DataFrame:
         """The number of counted messages in each interval that has any."""
         return self.counts.read().groupBy("time").agg(F.sum("n_flows").alias("n_messages"))
 
-    def _update_tracker(self, touched: Span) -> None:
-        parts = self.counts.read(touched).where(F.col("src_ip") == self.address)
-        self.tracker.upsert(_as_tracker_rows(merge_stats(parts, ["time"]), self.address), touched.days())
+    def _update_tracker(self, parts: DataFrame, touched: Span) -> None:
+        if self.tracker:
+            stats = merge_stats(parts.where(F.col("src_ip") == self.address), ["time"])
+            self.tracker.upsert(_as_tracker_rows(stats, self.address), touched.days())
 
-    def _update_popularity(self, touched: Span) -> None:
-        parts = self.counts.read(touched)
+    def _update_popularity(self, parts: DataFrame, touched: Span) -> None:
         counts = parts.groupBy("time", "src_ip").agg(F.sum("n_flows").alias("n_flows"))
         stretches = self._newly_covered(touched)
         starts = reduce(
@@ -198,11 +211,13 @@ class WallClockMonitor(StreamJob):
             times = batch.where("is_heartbeat").select("time")
             days = self.popularity.partitions_of(times)
             counts = _source_counts(batch.where("NOT is_heartbeat"), F.col("time"), self.address)
-            updates = {
-                self.popularity: popularity_rows(counts, times),
-                self.tracker: _as_tracker_rows(counts, self.address),
-            }
-            in_parallel(self.spark, lambda table: table.upsert(updates[table], days), updates)
+            popular, tracked = popularity_rows(counts, times), _as_tracker_rows(counts, self.address)
+            together(
+                self.spark,
+                lambda: self.popularity.upsert(popular, days),
+                lambda: self.tracker.upsert(tracked, days),
+                lambda: log_rows(log, popular.join(tracked, "time", "left")),
+            )
 
     def results(self) -> DataFrame:
         """The popularity rows, each with the tracker's figures for its time."""

@@ -26,10 +26,13 @@ class NewSources(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            unseen = self.sightings.unseen(arrived, batch_id)
+            span = self.sightings.span_of(arrived)
+            if span is None:
+                return
+            unseen = self.sightings.unseen(arrived, batch_id, span)
             # Narrowing the known sources first lets a small batch scan them without a shuffle.
             familiar = self.known.join(arrived.select("src_ip").distinct(), "src_ip", "left_semi")
-            self.sightings.append(unseen.join(familiar, "src_ip", "left_anti"), batch_id)
+            self.sightings.append(unseen.join(familiar, "src_ip", "left_anti"), batch_id, span)
 
     def results(self) -> DataFrame:
         """One row per new source, with its earliest message and its number of messages."""

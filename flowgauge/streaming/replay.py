@@ -3,7 +3,7 @@
 import logging
 import time
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import floor_div
@@ -12,7 +12,7 @@ from flowgauge.operators.ordered import number_rows
 from flowgauge.settings import MESSAGES_PER_SECOND, require_positive
 from flowgauge.sources.messages import with_payload
 from flowgauge.sources.topics import Topic
-from flowgauge.storage import spool_and_measure
+from flowgauge.storage import spool
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +32,10 @@ def _as_messages(flows: DataFrame, message_id: Column, received_at: Column) -> D
 
 def publish_flows(flows: DataFrame, topic: Topic) -> int:
     """Publish one JSON message per flow, keyed by ``flow_id``, and return how many were sent."""
-    sent = Observation()
-    messages = _as_messages(flows, F.col("flow_id"), F.current_timestamp())
-    topic.publish(messages.observe(sent, F.count("*").alias("n")))
-    log.info("Sent %d messages", sent.get["n"])
-    return sent.get["n"]
+    topic.publish(_as_messages(flows, F.col("flow_id"), F.current_timestamp()))
+    n_sent = flows.count()
+    log.info("Sent %d messages", n_sent)
+    return n_sent
 
 
 class PacedReplay:
@@ -100,7 +99,8 @@ class PacedReplay:
 
     def _send_when_due(self, messages: DataFrame, last: int) -> None:
         # Stored in order, the outbox lets each step skip all files but the ones it sends.
-        outbox, first = spool_and_measure(messages, F.min("message_id"))
+        outbox = spool(messages)
+        (first,) = outbox.agg(F.min("message_id")).first()
         if first is None:
             return
         step = -(-self.rate // REPORT_EVERY) * REPORT_EVERY

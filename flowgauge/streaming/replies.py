@@ -74,7 +74,8 @@ class ReplyMatcher(StreamJob):
             )
             matched = with_first_reply(messages, self.within_seconds)
         improved = ~F.least("reply", "stored").eqNullSafe(F.col("stored"))
-        self.findings.append(matched.where(F.col("is_new") | improved).select(*_MESSAGE, "reply"), batch_id)
+        news = matched.where(F.col("is_new") | improved).select(*_MESSAGE, "reply")
+        self.findings.append(news, batch_id, touched)
 
     def results(self) -> DataFrame:
         delay = micros_between(F.col("received_at"), F.col("reply.received_at"))

@@ -83,11 +83,13 @@ class SourceSessions(StreamJob):
             if ends is None:
                 return
             # A piece starts less than one gap before its end, and reaches one gap further back.
-            recent = self.changes.read(self.changes.since(ends.start - 2 * self.gap_seconds), batch_id)
+            in_reach = self.changes.since(ends.start - 2 * self.gap_seconds)
+            recent = self.changes.read(in_reach, before_batch=batch_id)
             reachable = _standing(recent.join(pieces, "src_ip", "left_semi"))
             sessions = join_pieces(reachable.unionByName(pieces), self.gap_seconds)
             withdrawn = reachable.withColumn("stands", F.lit(False))
-            self.changes.append(withdrawn.unionByName(sessions.withColumn("stands", F.lit(True))), batch_id)
+            changes = withdrawn.unionByName(sessions.withColumn("stands", F.lit(True)))
+            self.changes.append(changes, batch_id, ends)
 
     def results(self) -> DataFrame:
         return _standing(self.changes.read())

@@ -15,7 +15,6 @@ from flowgauge.operators.stats import (
 )
 from flowgauge.operators.topk import top_per_group
 from flowgauge.settings import INTERVAL_SECONDS, SettingsError
-from flowgauge.sinks.journal import Span
 from flowgauge.sinks.keyed import ByDay, ByHash, TableSpec
 from flowgauge.sources.messages import decode, decode_all
 from flowgauge.storage import spool
@@ -143,8 +142,8 @@ class WatchlistTracker(JournalledTable):
         groups = batch.groupBy(arrival_interval(self.interval_seconds), "ip_address")
         return groups.agg(*partial_stats()).join(self.watched, "ip_address", "left_semi")
 
-    def rebuild(self, affected: Span) -> DataFrame:
-        merged = merge_stats(self.journal.read(affected), ["time", "ip_address"])
+    def rebuild(self, entries: DataFrame) -> DataFrame:
+        merged = merge_stats(entries, ["time", "ip_address"])
         return merged.withColumnRenamed("n_flows", "n_messages")
 
 
@@ -164,10 +163,10 @@ class SlidingTopSources(JournalledTable):
             raise SettingsError("the window must be a multiple of the slide")
         columns = "window_start TIMESTAMP, position INT, src_ip STRING, n_messages BIGINT"
         spec = TableSpec(self.name, columns, ("window_start", "position"), ByDay("window_start"))
-        super().__init__(spark, output, spec, entries="time TIMESTAMP, src_ip STRING, count BIGINT")
+        entries = "time TIMESTAMP, src_ip STRING, count BIGINT"
+        super().__init__(spark, output, spec, entries, reach_seconds=window_seconds - slide_seconds)
         self.window_seconds = window_seconds
         self.slide_seconds = slide_seconds
-        self.overlap_seconds = window_seconds - slide_seconds
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "src_ip")
@@ -175,18 +174,10 @@ class SlidingTopSources(JournalledTable):
     def summarise(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(arrival_interval(self.slide_seconds), "src_ip").count()
 
-    def affected(self, touched: Span) -> Span:
-        return touched.widen(before=self.overlap_seconds)
-
-    def rebuild(self, affected: Span) -> DataFrame:
-        panes = self.journal.read(affected.widen(after=self.overlap_seconds))
+    def rebuild(self, entries: DataFrame) -> DataFrame:
         window = F.window("time", f"{self.window_seconds} seconds", f"{self.slide_seconds} seconds")
-        counts = (
-            with_window_start(panes.withColumn("window", window), "window_start")
-            .where(affected.holds(F.col("window_start")))
-            .groupBy("window_start", "src_ip")
-            .agg(F.sum("count").alias("n_messages"))
-        )
+        windows = entries.groupBy(window, "src_ip").agg(F.sum("count").alias("n_messages"))
+        counts = with_window_start(windows, "window_start")
         return top_per_group(counts, ["window_start"], "src_ip", "n_messages")
 
 
@@ -210,8 +201,8 @@ class DistinctTraffic(JournalledTable):
     def summarise(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy(arrival_interval(self.interval_seconds), "message_id", "packets").count()
 
-    def rebuild(self, affected: Span) -> DataFrame:
-        messages = self.journal.read(affected).groupBy("time", "message_id", "packets")
+    def rebuild(self, entries: DataFrame) -> DataFrame:
+        messages = entries.groupBy("time", "message_id", "packets")
         return (
             messages.agg(F.sum("count").alias("n_deliveries"))
             .groupBy("time")
