@@ -18,6 +18,7 @@ from flowgauge import jobs, settings
 from flowgauge.ingest import tracker, typed_flows
 from flowgauge.ingest.address_stats import AddressStats
 from flowgauge.ingest.csv_load import FullLoad, IncrementalLoad
+from flowgauge.ml.models import load_model
 from flowgauge.plans import features, loads, models, reports, streams
 from flowgauge.reports.address import AddressRequest
 from flowgauge.session import build_session
@@ -25,10 +26,40 @@ from flowgauge.sinks.keyed import KeyedTable
 from flowgauge.sinks.monitor_tables import IP_TRACKER
 from flowgauge.sources.flows import FORMATS, read_flows
 from flowgauge.sources.topics import open_topic
+from flowgauge.streaming import traffic
+from flowgauge.streaming.alerts import TunnelAlerts
+from flowgauge.streaming.archive import MessageArchive
+from flowgauge.streaming.classifier import Predictions, VersionAccuracy
+from flowgauge.streaming.learning import OnlineLearner
 from flowgauge.streaming.monitor import WallClockMonitor
+from flowgauge.streaming.newcomers import NewSources
 from flowgauge.streaming.replay import PacedReplay
+from flowgauge.streaming.replies import ReplyMatcher
+from flowgauge.streaming.sessions import SourceSessions
+
+# Each job with the option that gives its further input, if it needs any, and how to load that.
+STREAM_JOBS = {
+    job_type.name: (job_type, option, load)
+    for job_type, option, load in [
+        (MessageArchive, None, None),
+        (ReplyMatcher, None, None),
+        (SourceSessions, None, None),
+        (traffic.DistinctTraffic, None, None),
+        (traffic.EventTimeStats, None, None),
+        (traffic.MinuteEstimates, None, None),
+        (traffic.SlidingTopSources, None, None),
+        (traffic.SourceTotals, None, None),
+        (traffic.WatchlistTracker, "input", lambda spark, location: spark.read.parquet(location)),
+        (NewSources, "input", read_flows),
+        (OnlineLearner, "model", load_model),
+        (Predictions, "model", load_model),
+        (TunnelAlerts, "model", load_model),
+        (VersionAccuracy, "model", lambda spark, location: location),
+    ]
+}
 
 OPTIONS = {
+    "job": {"help": "which streaming job to run", "choices": sorted(STREAM_JOBS)},
     "input": {"help": "file or folder to read"},
     "format": {"help": "format of the input; by default told by its names", "choices": FORMATS},
     "output": {"help": "folder for the tables and the saved progress"},
@@ -39,6 +70,7 @@ OPTIONS = {
     "start_date": {"help": "day/month/year", "default": settings.START_DATE},
     "end_date": {"help": "day/month/year; only its midnight counts", "default": settings.END_DATE},
     "interval": {"help": "seconds per interval", "type": int, "default": settings.INTERVAL_SECONDS},
+    "every": {"help": "seconds between batches", "type": int, "default": settings.INTERVAL_SECONDS},
     "namespace": {"help": "catalog namespace of the tables"},
     "rate": {"help": "messages per second", "type": int, "default": settings.MESSAGES_PER_SECOND},
     "start_epoch": {"help": "due time of the first message", "type": int, "default": 0},
@@ -105,6 +137,17 @@ def _classify(spark: SparkSession, args: Namespace) -> None:
     jobs.classify(spark, args.topic, args.output, args.model, args.interval, not args.once)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the further streaming jobs on a topic."""
+    job_type, option, load = STREAM_JOBS[args.job]
+    if option:
+        settings.require(**{option: getattr(args, option)})
+        job = job_type(spark, args.output, load(spark, getattr(args, option)))
+    else:
+        job = job_type(spark, args.output)
+    jobs.consume(job, args.topic, None if args.once else args.every)
+
+
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Publish flows as JSON messages, as fast as possible."""
     jobs.replay(spark, args.input, args.topic, args.format)
@@ -130,7 +173,8 @@ def _store_typed(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_stats(spark: SparkSession, args: Namespace) -> None:
     """Fold a delivery of flows into stored statistics per address."""
-    AddressStats(spark, args.output).merge(read_flows(spark, args.input, args.format), args.delivery)
+    flows = read_flows(spark, args.input, args.format)
+    AddressStats(spark, args.output).merge(flows, args.delivery)
 
 
 def find_plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -168,6 +212,7 @@ COMMANDS = {
     "backfill": Command(_backfill, ["topic", "output", "address"], ["interval", "namespace"]),
     "train": Command(_train, ["input", "model"], ["format"]),
     "classify": Command(_classify, ["topic", "output", "model"], ["interval", "once"]),
+    "stream": Command(_stream, ["job", "topic", "output"], ["model", "input", "every", "once"]),
     "replay": Command(_replay, ["input", "topic"], ["format"]),
     "paced-replay": Command(
         _paced_replay, ["input", "topic"], ["rate", "start_epoch", "no_wait", "format"]

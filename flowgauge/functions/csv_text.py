@@ -14,15 +14,21 @@ _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
+
+
+def _unless_empty(field: Column) -> Column:
+    return F.when(field != "", field)
 
 
 def csv_fields(line: Column) -> Column:
-    """The untrimmed fields of a line, or null if it misuses double quotes.
+    """The untrimmed fields of a line, with null for empty ones; null if it misuses double quotes.
 
     Quotes may enclose a whole field, with ``""`` for a quote inside. A backslash is ordinary.
     """
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
+    fields = F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_WELL_FORMED), F.transform(quoted_fields, _unquote)
     )
+    return F.transform(fields, _unless_empty)

@@ -42,11 +42,6 @@ def feature_columns() -> Column:
     return F.expr(f"array({', '.join(FEATURES)})")
 
 
-def spread_features(array: str) -> list[str]:
-    """SQL that turns an array in model order back into the feature columns."""
-    return [f"get({array}, {index}) AS {name}" for index, name in enumerate(FEATURES)]
-
-
 def feature_name(index: Column) -> Column:
     """The column name of the feature at a position in model order, counted from 0."""
     return F.split(F.lit(",".join(FEATURES)), ",")[index]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.csv_text import csv_fields
 from flowgauge.functions.flows import forward_packets
-from flowgauge.operators.projection import compute_once
+from flowgauge.operators.projection import as_columns, compute_once
 from flowgauge.operators.stats import total
 from flowgauge.schema import FLOW_COLUMNS, TEXT_RECORD
 from flowgauge.sources.lines import read_lines
@@ -40,8 +40,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def with_flow_columns(split: DataFrame) -> DataFrame:
     """Turn ``fields`` into the 81 declared text columns. Empty and missing fields are null."""
-    columns = (f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(FLOW_COLUMNS))
-    return split.selectExpr(*_ORIGIN, *columns)
+    return split.select(*_ORIGIN, as_columns("fields", FLOW_COLUMNS))
 
 
 def well_formed_records(lines: DataFrame) -> DataFrame:

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.functions.flows import feature_columns, spread_features, valid_flow_epoch
+from flowgauge.functions.flows import feature_columns, valid_flow_epoch
 from flowgauge.functions.numbers import all_finite, count_present, finite, float32_array
 from flowgauge.functions.times import utc_day
+from flowgauge.operators.projection import as_columns
 from flowgauge.operators.stats import total
 from flowgauge.schema import FEATURES, TYPED_FLOWS
 from flowgauge.storage import read_or_empty, replace_partitions
 
 
 def to_typed(flows: DataFrame) -> DataFrame:
-    """Text flows with a timestamp, 32-bit features and their UTC ``day``; bad values become null."""
+    """Text flows with a timestamp, 32-bit features and a UTC ``day``; bad values become null."""
     parsed = flows.withColumns({"texts": feature_columns(), "epoch": valid_flow_epoch()})
     converted = parsed.withColumns(
         {
@@ -22,7 +23,7 @@ def to_typed(flows: DataFrame) -> DataFrame:
         }
     )
     identity = ("flow_id", "src_ip", "dst_ip", "flow_time")
-    return converted.selectExpr(*identity, *spread_features("features"), "label1", "label2", "day")
+    return converted.select(*identity, as_columns("features", FEATURES), "label1", "label2", "day")
 
 
 def store_by_day(typed: DataFrame, location: str) -> None:

@@ -61,14 +61,14 @@ def _with_verdicts(examples: DataFrame, models: Sequence[LinearModel]) -> DataFr
 def evaluate(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     """Per model, its confusion counts, accuracy and the ROC area of its hard predictions."""
     records = (
-        [model_id(model), *confusion(F.col("verdicts")[index])] for index, model in enumerate(models)
+        [model_id(model), *confusion(F.col("verdicts")[at])] for at, model in enumerate(models)
     )
     counts = one_row_each(_with_verdicts(examples, models), records)
     return counts.withColumns({"accuracy_pct": accuracy_pct(), "hard_auc": hard_auc()})
 
 
 def compare_versions(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Per model after the first, the verdicts of its predecessor that it changes, fixes or breaks."""
+    """Per model after the first, its predecessor's verdicts that it changes, fixes or breaks."""
     if len(models) < 2:
         return local_frame(examples.sparkSession, [], _CHANGES)
 
@@ -100,7 +100,8 @@ def roc_areas(examples: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
         .agg(F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives"))
     )
     ranked = with_running(levels, ["model_id"], ["margin"], up_to=running_sum("negatives"))
-    every_model = local_frame(examples.sparkSession, [(m.model_id,) for m in models], "model_id BIGINT")
+    ids = [(model.model_id,) for model in models]
+    every_model = local_frame(examples.sparkSession, ids, "model_id BIGINT")
     pairs_won = F.sum(F.col("positives") * (F.col("up_to") - F.col("negatives") / 2))
     all_pairs = F.sum("positives").cast("double") * F.sum("negatives")
     return (
@@ -131,7 +132,22 @@ def sweep_thresholds(examples: DataFrame, model: LinearModel) -> DataFrame:
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(1), F.lit(99))))
         .groupBy("threshold_pct")
         .agg(*confusion(flagged, weight=F.col("count")))
-        .withColumns({"precision_pct": percentage(tp, tp + fp), "recall_pct": percentage(tp, tp + fn)})
+        .withColumn("precision_pct", percentage(tp, tp + fp))
+        .withColumn("recall_pct", percentage(tp, tp + fn))
+    )
+
+
+def calibration(examples: DataFrame, model: LinearModel, n_bands: int = 10) -> DataFrame:
+    """Per equal band of probability, the share of tunnelled flows as predicted and as observed."""
+    band = F.least(F.floor(F.col("probability") * n_bands) + 1, F.lit(n_bands))
+    return (
+        model.score(examples)
+        .groupBy(band.cast("int").alias("band"))
+        .agg(
+            F.count("*").alias("n_scored"),
+            (100 * F.avg("probability")).alias("predicted_pct"),
+            (100 * F.avg("label")).alias("observed_pct"),
+        )
     )
 
 
@@ -151,7 +167,7 @@ def errors_by_type_and_day(examples: DataFrame, model: LinearModel) -> DataFrame
 
 
 def sources_flagged(examples: DataFrame, model: LinearModel) -> DataFrame:
-    """The sources with flows that the model takes for tunnelled, with their volume and time span."""
+    """The sources with flows that the model takes for tunnelled, with volume and time span."""
     flagged = F.col("prediction") == 1
     packets = F.col("features")[FEATURES.index("total_fwd_packet")]
     evidence = model.score(examples).select(

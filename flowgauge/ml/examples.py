@@ -17,7 +17,8 @@ _LOTS = 1_000_000
 
 
 def _with_features(flows: DataFrame, features: Column) -> DataFrame:
-    texts = flows.withColumns({"_texts": feature_columns(), "label": tunnel_label()}).drop(*FEATURES)
+    labelled = flows.withColumn("label", tunnel_label())
+    texts = labelled.withColumn("_texts", feature_columns()).drop(*FEATURES)
     return compute_once(texts, features=features).drop("_texts")
 
 

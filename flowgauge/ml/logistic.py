@@ -15,7 +15,7 @@ from flowgauge.functions.flows import flow_day
 from flowgauge.ml.evaluation import confusion, hard_auc, one_row_each
 from flowgauge.ml.examples import with_fold, with_vector
 from flowgauge.ml.models import LinearModel
-from flowgauge.operators.stats import total
+from flowgauge.operators.stats import deviation, total
 from flowgauge.schema import FEATURES
 from flowgauge.session import in_parallel, local_frame
 from flowgauge.storage import cached
@@ -23,19 +23,35 @@ from flowgauge.storage import cached
 STRENGTH = 0.02
 L1_SHARE = 0.8
 MAX_ITERATIONS = 100
+TOLERANCE = 1e-6
 CANDIDATE_STRENGTHS = (Decimal("0.002"), Decimal("0.02"), Decimal("0.2"))
 
+# Trial models are only counted with, never saved. This ends within about 0.02% of the least loss,
+# in less than half the passes over the data.
+_TRIAL_TOLERANCE = 1e-3
+_MIN_ROWS_PER_TASK = 50_000
+
 # With one class only, the best intercept is infinite. This one is finite and just as certain.
 _CERTAIN = 40.0
 
 
-def fit(train: DataFrame, strength: float = STRENGTH, weight: Column | None = None) -> LinearModel:
+def fit(
+    train: DataFrame,
+    strength: float = STRENGTH,
+    weight: Column | float = 1.0,
+    tolerance: float = TOLERANCE,
+) -> LinearModel:
     """Minimise mean log loss plus an elastic-net penalty on the standardised features' weights.
 
     ``train`` is read several times, so it should be cached. Without rows, all weights are 0.
     """
-    if train.isEmpty():
+    rows = train.select("label", "features", F.lit(weight).alias("weight"))
+    n_tasks = math.ceil(rows.count() / _MIN_ROWS_PER_TASK)
+    if n_tasks == 0:
         return LinearModel(0.0, (0.0,) * len(FEATURES))
+    # Every iteration starts a task per partition, so nearly empty partitions are merged first.
+    if n_tasks < rows.rdd.getNumPartitions():
+        rows = rows.repartition(n_tasks)
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
@@ -43,7 +59,8 @@ def fit(train: DataFrame, strength: float = STRENGTH, weight: Column | None = No
         maxIter=MAX_ITERATIONS,
         regParam=strength,
         elasticNetParam=L1_SHARE,
-    ).fit(with_vector(train).withColumn("weight", F.lit(1.0) if weight is None else weight))
+        tol=tolerance,
+    ).fit(with_vector(rows))
     intercept = regression.intercept
     if math.isinf(intercept):
         intercept = math.copysign(_CERTAIN, intercept)
@@ -66,7 +83,8 @@ def list_weights(examples: DataFrame) -> DataFrame:
     with cached(examples.select("label", "features")) as train:
         values = train.select("label", F.posexplode("features").alias("index", "value"))
         spread = values.groupBy("index").agg(
-            F.stddev_samp("value").alias("std"), (F.min("label") < F.max("label")).alias("both_labels")
+            deviation("value", F.stddev_samp).alias("std"),
+            (F.min("label") < F.max("label")).alias("both_labels"),
         )
         spreads = spread.collect()
         model = fit(train) if spreads and spreads[0].both_labels else None
@@ -99,7 +117,8 @@ def cross_validate(
 
         def fit_and_count(trial: tuple[Decimal, int]) -> list[Column]:
             strength, fold = trial
-            model = fit(dealt.where(F.col("fold") != fold), float(strength))
+            others = dealt.where(F.col("fold") != fold)
+            model = fit(others, float(strength), tolerance=_TRIAL_TOLERANCE)
             return [
                 F.lit(strength).cast(strength_type).alias("strength"),
                 F.lit(fold).alias("fold"),
@@ -137,7 +156,7 @@ def daily_backtest(examples: DataFrame, parallel_fits: int = 8) -> DataFrame:
 
         def with_accuracy(trial: tuple) -> tuple:
             date, _, n_test, _ = trial
-            model = fit(dated.where(day < date))
+            model = fit(dated.where(day < date), tolerance=_TRIAL_TOLERANCE)
             correct = dated.where((day == date) & (model.prediction() == F.col("label")))
             return *trial, 100 * correct.count() / n_test
 

@@ -70,10 +70,11 @@ def to_models(versions: DataFrame) -> list[LinearModel]:
 
 
 def load_models(spark: SparkSession, location: str) -> list[LinearModel]:
-    """All versions in a model table, or the logistic regression that ends a saved Spark ML model."""
+    """All versions in a model table, or the logistic regression that ends a Spark ML pipeline."""
     if "stages" in children(spark, location):
         regression = PipelineModel.load(location).stages[-1]
-        return [LinearModel(regression.intercept, tuple(regression.coefficients.toArray().tolist()))]
+        weights = tuple(regression.coefficients.toArray().tolist())
+        return [LinearModel(regression.intercept, weights)]
     models = to_models(read_or_empty(spark, location, MODELS))
     if not models:
         raise SettingsError(f"no model is saved at {location}")

@@ -40,7 +40,7 @@ def tunnel_tree(examples: DataFrame, max_depth: int = 5) -> DataFrame:
 
 
 def traffic_type_forest(examples: DataFrame, n_trees: int = 12, max_depth: int = 8) -> DataFrame:
-    """Learn the known traffic types on the training split and predict one for each of their flows."""
+    """Learn the known traffic types on the training split, and predict them for all their flows."""
     types = F.lit(list(TRAFFIC_TYPES))
     known = with_split(examples.where(F.col("label2").isin(*TRAFFIC_TYPES)))
     with cached(known.select("flow_id", "label2", "split", "features")) as split:

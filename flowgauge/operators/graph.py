@@ -38,7 +38,8 @@ def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(end, F.lit(seed)).alias("lot"), F.col(end).alias("node"))
         for end in ("src", "dst")
     )
-    offers = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*lots).alias("best"))
+    either_end = F.explode(F.array("src", "dst")).alias("node")
+    offers = links.select(either_end, F.least(*lots).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("leader"))
 
 
@@ -68,7 +69,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while elections:
         roots = _rename(elections.pop(), "leader", roots)
     roots = checkpoint(roots)
-    groups = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    groups = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return roots.join(checkpoint(groups), "leader").drop("leader")
 
 
@@ -85,7 +88,7 @@ def _explore(edges: DataFrame, frontier: DataFrame, distances: range) -> DataFra
 
 
 def shortest_hops(edges: DataFrame, origin: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Each ``node`` that ``origin`` reaches, its fewest ``hops``, and the lowest node it is ``via``.
+    """Each ``node`` that ``origin`` reaches, in how few ``hops``, and ``via`` which lowest node.
 
     A breadth-first search that drops the edges into every node it reaches, so the long thin tail of
     a search runs on what little is left.
@@ -150,13 +153,16 @@ def _length_weights(surviving: Mapping[int, float], iterations: int, damping: fl
     weights = [1.0]
     for _ in range(iterations):
         longer = [damping * weight for weight in weights]
-        kept = sum(weight * surviving.get(length, 0) for length, weight in enumerate(longer, start=1))
+        kept = sum(weight * surviving.get(steps, 0) for steps, weight in enumerate(longer, start=1))
         weights = [1 - kept, *longer]
     return weights
 
 
 def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_task: int = EDGES_PER_TASK
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
     """Each ``node`` with its ``weight_in`` and PageRank ``score``, from distinct weighted edges.
 

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.operators.stats import total
 from flowgauge.storage import checkpoint
 
 
 def join_with_summary(
-    rows: DataFrame, summary: DataFrame, key: str, size: str, n_hot_keys: int = 20_000
+    rows: DataFrame, summary: DataFrame, key: str, size: str, max_hot_keys: int = 20_000
 ) -> DataFrame:
     """Inner-join ``rows`` with ``summary``, which has one row per key and its row count ``size``.
 
-    The ``n_hot_keys`` largest keys are broadcast, so their rows never move. All others go through
-    a shuffle, in which no key can hold more than one ``n_hot_keys``-th of the rows.
+    A key is hot if it holds more than one in ``max_hot_keys`` of the rows, so there are fewer than
+    ``max_hot_keys`` of them. Their summaries are broadcast and their rows never move. All other
+    keys go through a shuffle, which none of them is large enough to skew.
     """
     summary = checkpoint(summary)
-    hot = F.broadcast(summary.orderBy(F.desc(size), key).limit(n_hot_keys))
+    (n_rows,) = summary.agg(total(size)).first()
+    hot = F.broadcast(summary.where(F.col(size) * max_hot_keys > n_rows))
     others = rows.join(hot, key, "left_anti").join(summary, key)
     return rows.join(hot, key).unionByName(others)

@@ -1,5 +1,7 @@
 """Helpers for costly per-row work."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,20 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
+def as_columns(array: str, names: Sequence[str]) -> Column:
+    """For a ``select``: the items of an array column as named columns, null beyond its end.
+
+    One expression per column would compile to a method too large for the JVM to optimise.
+    """
+    items = ", ".join(f"get(items, {index}) AS {name}" for index, name in enumerate(names))
+    return F.inline(F.expr(f"transform(array({array}), items -> struct({items}))"))
+
+
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     """Deal out a freshly read table by ``key`` if it is too small to give every core a split.
 
     A large table is left as it is, so this never shuffles much.
     """
     n_cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(n_cores, key) if table.select(key).rdd.getNumPartitions() < n_cores else table
+    n_splits = table.select(key).rdd.getNumPartitions()
+    return table.repartition(n_cores, key) if n_splits < n_cores else table

@@ -1,6 +1,6 @@
 """Maximum, minimum, mean and population deviation: in one pass, or merged from partial results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +11,14 @@ PACKET_STATS_SCHEMA = ", ".join(f"{name} DOUBLE" for name in PACKET_STATS)
 PARTIAL_STATS_SCHEMA = f"n_flows BIGINT, n_measured BIGINT, {PACKET_STATS_SCHEMA}"
 
 
+def deviation(value: Column | str, measure: Callable = F.stddev_pop) -> Column:
+    """A standard deviation that is exactly 0 for a constant; merging partitions can leave 1e-17."""
+    return F.when(F.max(value) == F.min(value), 0 * measure(value)).otherwise(measure(value))
+
+
 def describe(value: Column | str, suffix: str = "packets") -> list[Column]:
     """The aggregates ``max_<suffix>``, ``min_<suffix>``, ``avg_<suffix>`` and ``std_<suffix>``."""
-    aggregates = (F.max(value), F.min(value), F.avg(value), F.stddev_pop(value))
+    aggregates = (F.max(value), F.min(value), F.avg(value), deviation(value))
     return [column.alias(f"{name}_{suffix}") for name, column in zip(STATS, aggregates)]
 
 
@@ -38,7 +43,7 @@ def merge_stats(partials: DataFrame, keys: Sequence[str], *others: Column) -> Da
     same_key = Window.partitionBy(*keys)
     overall = F.try_divide(F.sum(weight * mean).over(same_key), F.sum(weight).over(same_key))
     squares = weight * (F.col("std_packets") ** 2 + (mean - F.col("overall_mean")) ** 2)
-    deviation = F.sqrt(F.try_divide(F.sum(squares), F.sum(weight)))
+    spread = F.sqrt(F.try_divide(F.sum(squares), F.sum(weight)))
     highest, lowest = F.max("max_packets"), F.min("min_packets")
     return (
         partials.withColumn("overall_mean", overall)
@@ -49,7 +54,7 @@ def merge_stats(partials: DataFrame, keys: Sequence[str], *others: Column) -> Da
             highest.alias("max_packets"),
             lowest.alias("min_packets"),
             F.max("overall_mean").alias("avg_packets"),
-            F.when(highest == lowest, 0.0).otherwise(deviation).alias("std_packets"),
+            F.when(highest == lowest, 0.0).otherwise(spread).alias("std_packets"),
             *others,
         )
     )

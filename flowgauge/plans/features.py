@@ -59,7 +59,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten principal components of the features and the variance that they carry."""
-    return structure.principal_components(examples.usable_flows(read_table(spark, data_dir, "flows")))
+    flows = read_table(spark, data_dir, "flows")
+    return structure.principal_components(examples.usable_flows(flows))
 
 
 def cluster_flows(spark: SparkSession, data_dir: str) -> DataFrame:

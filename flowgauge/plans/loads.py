@@ -49,7 +49,8 @@ def address_stats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store statistics per address for the history, then fold the CSV delivery into them."""
     stats = AddressStats(spark, scratch_folder(spark, "address_stats"))
     stats.merge(read_table(spark, data_dir, "flows"), delivery="history")
-    stats.merge(well_formed_records(read_table(spark, data_dir, "capture_lines")), delivery="capture")
+    lines = read_table(spark, data_dir, "capture_lines")
+    stats.merge(well_formed_records(lines), delivery="capture")
     return stats.read().drop("n_measured")
 
 
@@ -66,6 +67,7 @@ def tracker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``ip_tracker`` after a repair from retained messages, with each row's origin."""
     table = KeyedTable(spark, IP_TRACKER, scratch_folder(spark, "tracker_backfill"))
     tracker.apply_writes(table, read_table(spark, data_dir, "tracker_writes"))
-    recomputed = tracker.backfill(table, read_table(spark, data_dir, "flow_messages"), TRACKED_ADDRESS)
+    messages = read_table(spark, data_dir, "flow_messages")
+    recomputed = tracker.backfill(table, messages, TRACKED_ADDRESS)
     origins = recomputed.select("time", F.lit("recomputed").alias("origin"))
     return table.read().join(origins, "time", "left").fillna({"origin": "stored"})

@@ -65,7 +65,8 @@ def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current classifier's verdict on every usable flow."""
     model = _current(spark, data_dir)
     scored = model.score(_examples(spark, data_dir))
-    return scored.select("flow_id", evaluation.model_id(model), "label", "probability", "prediction")
+    version = evaluation.model_id(model)
+    return scored.select("flow_id", version, "label", "probability", "prediction")
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +89,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.sweep_thresholds(_examples(spark, data_dir), _current(spark, data_dir))
 
 
+def classifier_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the current classifier's probabilities can be taken at face value."""
+    return evaluation.calibration(_examples(spark, data_dir), _current(spark, data_dir))
+
+
 def accuracy_by_traffic_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic types and days on which the current classifier errs."""
     return evaluation.errors_by_type_and_day(_examples(spark, data_dir), _current(spark, data_dir))

@@ -8,7 +8,7 @@ from flowgauge.operators.topk import latest_per_key
 from flowgauge.reports import address, estimates, health, network, packets, requests, traffic
 from flowgauge.settings import TRACKED_ADDRESS
 from flowgauge.sources.tables import read_table, table_path
-from flowgauge.storage import spool
+from flowgauge.storage import scratch_folder
 
 
 def address_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,12 @@ def address_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 flows behind the address report."""
-    flows = read_table(spark, data_dir, "flows")
-    return address.first_flows(address.requested_flows(flows, address.AddressRequest()))
+    return address.first_flows(address_flows(spark, data_dir))
+
+
+def address_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All flows behind the address report, for handing on as evidence."""
+    return address.requested_flows(read_table(spark, data_dir, "flows"), address.AddressRequest())
 
 
 def request_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,11 @@ def source_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rank_sources(read_table(spark, data_dir, "flows"))
 
 
+def top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popularity row for the whole history: its three busiest sources."""
+    return traffic.overall_podium(read_table(spark, data_dir, "flows"))
+
+
 def hourly_top_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity report rebuilt from history, per traffic type and hour."""
     return traffic.hourly_podiums(read_table(spark, data_dir, "flows"))
@@ -87,8 +96,10 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weekly_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and seven-day distinct sources per traffic type, from stored daily sketches."""
-    stored = spool(estimates.daily_source_sketches(read_table(spark, data_dir, "flows")))
-    return estimates.weekly_sources(stored)
+    location = scratch_folder(spark, "source_sketches")
+    sketches = estimates.daily_source_sketches(read_table(spark, data_dir, "flows"))
+    estimates.store_sketches(sketches, location)
+    return estimates.weekly_sources(estimates.read_sketches(spark, location))
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +123,8 @@ def _popularity_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each address held each of the three ranks that the monitor stored."""
-    return health.leaderboard(latest_per_key(_popularity_log(spark, data_dir), ["time"], "write_id"))
+    popularity = latest_per_key(_popularity_log(spark, data_dir), ["time"], "write_id")
+    return health.leaderboard(popularity)
 
 
 def monitor_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ dated_requests AS (
     SELECT *, midnights[1] AS start_epoch, midnights[2] AS end_epoch
     FROM (
         SELECT *,
-               [CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') AND d NOT LIKE '%/0000'
+               [CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                      AND d NOT LIKE '%/0000'
                      THEN epoch(try_strptime(d, '%d/%m/%Y'))::BIGINT END
                 FOR d IN [start_date, end_date]] AS midnights
         FROM report_requests
@@ -66,7 +67,8 @@ texts AS NOT MATERIALIZED (
            [flow_time] || $feature_columns AS numeric_texts
     FROM flows
     UNION ALL
-    SELECT 'message', message_id, texts['Src IP'], texts['Dst IP'], texts['Label1'], texts['Label2'],
+    SELECT 'message', message_id,
+           texts['Src IP'], texts['Dst IP'], texts['Label1'], texts['Label2'],
            [texts[key] FOR key IN ['Timestamp'] || $feature_headers]
     FROM object_texts
     UNION ALL
@@ -88,7 +90,7 @@ records AS NOT MATERIALIZED (
            list_count(features) = 76 AS usable
     FROM (
         SELECT *,
-               [CASE WHEN regexp_full_match(t, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+               [CASE WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                      THEN TRY_CAST(t AS DOUBLE) END
                 FOR t IN numeric_texts] AS numbers
         FROM texts
@@ -148,7 +150,9 @@ live_popularity AS (
             SELECT unnest(generate_series(min(time), max(time), INTERVAL 2 SECONDS)) AS time
             FROM deliveries
         )
-        LEFT JOIN (SELECT time, src_ip, count(*)::INT AS n FROM deliveries GROUP BY ALL) USING (time)
+        LEFT JOIN (
+            SELECT time, src_ip, count(*)::INT AS n FROM deliveries GROUP BY ALL
+        ) USING (time)
         GROUP BY time
     )
 ),

@@ -2,7 +2,7 @@ WITH in_force AS (
     SELECT message_id, model_id, prediction
     FROM messages JOIN message_scores USING (message_id)
     WHERE saved_micros <= micros
-    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY saved_micros DESC, model_id DESC) = 1
+    QUALIFY 1 = rank() OVER (PARTITION BY message_id ORDER BY saved_micros DESC, model_id DESC)
 ),
 per_minute AS (
     SELECT model_id, date_trunc('minute', received_at) AS minute_start,

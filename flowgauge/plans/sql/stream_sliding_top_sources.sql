@@ -3,7 +3,8 @@ SELECT window_start,
            AS position,
        src_ip, count(*) AS n_messages
 FROM (
-    SELECT make_timestamp((micros // 10000000 - unnest(range(6))) * 10000000) AS window_start, src_ip
+    SELECT make_timestamp((micros // 10000000 - unnest(range(6))) * 10000000) AS window_start,
+           src_ip
     FROM deliveries
 )
 GROUP BY window_start, src_ip

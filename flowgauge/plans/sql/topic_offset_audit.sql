@@ -6,7 +6,8 @@ SELECT shard_id, count(*) AS n_rows,
        greatest(max(step) - 1, 0) AS longest_gap
 FROM (
     SELECT shard_id, shard_offset,
-           shard_offset - lag(shard_offset) OVER (PARTITION BY shard_id ORDER BY shard_offset) AS step
+           shard_offset - lag(shard_offset) OVER (PARTITION BY shard_id ORDER BY shard_offset)
+               AS step
     FROM flow_messages
 )
 GROUP BY shard_id

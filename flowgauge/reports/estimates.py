@@ -1,11 +1,12 @@
 """Estimates from summaries of bounded size, where exact answers would shuffle every value."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.sketches import distinct_estimate, distinct_sketch
 from flowgauge.functions.times import utc_day
 from flowgauge.reports.traffic import timed_flows
+from flowgauge.storage import read_or_empty, replace_partitions
 
 
 def distinct_destinations(flows: DataFrame) -> DataFrame:
@@ -45,8 +46,18 @@ def daily_source_sketches(flows: DataFrame) -> DataFrame:
     )
 
 
+def store_sketches(sketches: DataFrame, location: str) -> None:
+    """Store daily sketches, replacing those of the same days and keeping the others."""
+    replace_partitions(sketches, location, "day")
+
+
+def read_sketches(spark: SparkSession, location: str) -> DataFrame:
+    """The stored daily sketches."""
+    return read_or_empty(spark, location, "label2 STRING, n_flows BIGINT, sources BINARY, day DATE")
+
+
 def weekly_sources(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Distinct sources per day and over the ``days`` that end with it, from daily sketches alone."""
+    """Distinct sources per day and over the ``days`` ending with it, from daily sketches alone."""
     is_own_day = F.col("age") == 0
 
     def estimate(sketch: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.flows import feature_columns, feature_name, tunnel_label
 from flowgauge.functions.numbers import finite, float32_array, is_finite
-from flowgauge.operators.stats import describe
+from flowgauge.operators.stats import describe, deviation
 from flowgauge.schema import FEATURES
 
 # Keeps the rank error of a quantile below 0.1% of the values.
@@ -19,7 +19,8 @@ _QUANTILE_ACCURACY = 1_000
 
 
 def _by_feature(values: Column | str) -> Column:
-    return F.posexplode(values).alias("index", "value")
+    # For an inner explode, the optimizer adds a filter on the array that parses it a second time.
+    return F.posexplode_outer(values).alias("index", "value")
 
 
 def _for_every_feature(results: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def drift(baseline: DataFrame, live: DataFrame) -> DataFrame:
             .agg(
                 F.count("*").alias(f"n_{side}"),
                 F.avg("value").alias(f"{side}_mean"),
-                F.stddev_pop("value").alias(f"{side}_std"),
+                deviation("value").alias(f"{side}_std"),
             )
         )
 

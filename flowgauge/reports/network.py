@@ -22,7 +22,8 @@ def linked_groups(flows: DataFrame) -> DataFrame:
 def influence(flows: DataFrame) -> DataFrame:
     """Each address with the flows it receives and its PageRank, weighted by flows."""
     weighted = _edges(flows).groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    return graph.page_rank(weighted).withColumnsRenamed({"node": "address", "weight_in": "n_flows_in"})
+    ranked = graph.page_rank(weighted)
+    return ranked.withColumnsRenamed({"node": "address", "weight_in": "n_flows_in"})
 
 
 def reach(flows: DataFrame, origin: str) -> DataFrame:

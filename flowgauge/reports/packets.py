@@ -22,7 +22,7 @@ def _measured(flows: DataFrame) -> DataFrame:
 
 
 def exact_percentiles(flows: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Per source, the smallest packet counts that the given percentages of its flows stay within."""
+    """Per source, the smallest packet counts that given percentages of its flows stay within."""
     histogram = _measured(flows).groupBy("src_ip", "packets").agg(F.count("*").alias("n"))
     cumulated = with_running(
         histogram,
@@ -50,7 +50,7 @@ def outlying_flows(flows: DataFrame, threshold: float = 3.0) -> DataFrame:
     suspects = (
         measured.groupBy("src_ip")
         .agg(*partial_stats())
-        .where((z_score("max_packets") > threshold) & (F.col("max_packets") > F.col("min_packets")))
+        .where(z_score("max_packets") > threshold)
     )
     # Rounding keeps floating-point noise from lifting a flow that lies exactly on the threshold.
     return (
@@ -86,7 +86,8 @@ def trailing_stats(flows: DataFrame, seconds: int = HOUR) -> DataFrame:
         timed_flows(flows.dropna(subset="src_ip"))
         .withColumn("packets", forward_packets())
         .withColumn("role", F.explode(F.lit([_IN_OWN_BLOCK, _ASKING, _IN_NEXT_BLOCK])))
-        .select("flow_id", "src_ip", "packets", "role", block.alias("block"), offset.alias("offset"))
+        .withColumns({"block": block, "offset": offset})
+        .select("flow_id", "src_ip", "packets", "role", "block", "offset")
     )
     scanned = with_running(
         parts,

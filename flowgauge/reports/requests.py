@@ -15,7 +15,7 @@ _KEYS = ["src_ip", "label2"]
 
 
 def with_date_bounds(requests: DataFrame) -> DataFrame:
-    """Add ``start_epoch``, ``end_epoch`` and a ``status`` of ``ok``, ``reversed`` or ``bad_date``."""
+    """Add ``start_epoch``, ``end_epoch`` and a ``status``: ok, reversed or bad_date."""
     start, end = F.col("start_epoch"), F.col("end_epoch")
     status = F.when(start <= end, "ok").when(start > end, "reversed").otherwise("bad_date")
     return compute_once(

@@ -120,7 +120,7 @@ class Journal:
         return Span(start, second, periods, length)
 
     def unseen(self, messages: DataFrame, batch_id: int, span: Span) -> DataFrame:
-        """The messages that no earlier batch stored. Copies share a time, so only ``span`` is read."""
+        """The messages that no earlier batch stored. Copies share a time, so ``span`` has them."""
         return messages.join(self.read(span, before_batch=batch_id), "message_id", "left_anti")
 
     def extent(self, before_batch: int) -> tuple[int, int] | None:

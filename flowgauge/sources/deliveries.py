@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_deliveries(rows: DataFrame, n_deliveries: int, order: Column | None = None) -> list[DataFrame]:
+def in_deliveries(
+    rows: DataFrame, n_deliveries: int, order: Column | None = None
+) -> list[DataFrame]:
     """Cut rows into consecutive stretches of about equal size along a number that is never null.
 
-    By default the order is that of the rows in their Parquet files. Rows that are equal in the order
+    By default the order is that of the rows in their Parquet files. Rows that tie in the order
     stay together, so there may be fewer stretches than asked for.
     """
     order = F.col("_metadata.row_index") if order is None else order

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowgauge.schema import FLOWS, HEADERS, column_name
+from flowgauge.schema import FLOW_COLUMNS, FLOWS, HEADERS
 from flowgauge.settings import SettingsError
 from flowgauge.storage import children
 
@@ -31,7 +31,7 @@ def read_csv_flows(spark: SparkSession, location: str) -> DataFrame:
     export = spark.read.csv(location, header=True, escape='"', enforceSchema=False)
     present = set(export.columns)
     columns = [
-        (F.col(header) if header in present else F.lit(None).cast("string")).alias(column_name(header))
-        for header in HEADERS
+        (F.col(header) if header in present else F.lit(None).cast("string")).alias(name)
+        for header, name in zip(HEADERS, FLOW_COLUMNS)
     ]
     return export.select(F.monotonically_increasing_id().alias("flow_id"), *columns)

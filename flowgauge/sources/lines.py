@@ -13,13 +13,21 @@ def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None
     the blocks before it turn those numbers into positions in the file. Files that ``skip`` lists by
     ``file_name`` are left out.
     """
-    text = spark.read.text(location).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
+    text = spark.read.text(location)
+    file_name = F.col("_metadata.file_path").alias("file_name")
+    if skip is not None:
+        # Listing the files reads none of them, and a filter on the path then leaves old ones shut.
+        listing = spark.read.format("binaryFile").load(location).select(file_name)
+        new_files = [name for (name,) in listing.join(skip, "file_name", "left_anti").collect()]
+        text = text.where(file_name.isin(new_files))
+    lines = spool(
+        text.select(
+            F.monotonically_increasing_id().alias("line_id"),
+            file_name,
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line_text"),
+        )
     )
-    lines = spool(text if skip is None else text.join(skip, "file_name", "left_anti"))
     blocks = lines.groupBy("file_name", "block").agg(
         F.max("line_id").alias("last_id"), F.count("*").alias("n_lines")
     )

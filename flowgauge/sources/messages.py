@@ -62,7 +62,8 @@ def decode_all(messages: DataFrame, *fields: str) -> DataFrame:
 
 def decode(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages whose payload is one JSON object, with fields as in :func:`decode_all`."""
-    return decode_all(messages, *fields).where("decoded").select("message_id", "received_at", *fields)
+    objects = decode_all(messages, *fields).where("decoded")
+    return objects.select("message_id", "received_at", *fields)
 
 
 def decode_from(messages: DataFrame, address: str, *fields: str) -> DataFrame:
@@ -89,7 +90,8 @@ def with_payload(flows: DataFrame) -> DataFrame:
     """
     numeric = ["flow_time", *FEATURES]
     values = {name: f"get(_numbers, {index})" for index, name in enumerate(numeric)}
-    members = (f"{values.get(name, name)} AS `{header}`" for name, header in zip(FLOW_COLUMNS, HEADERS))
+    headers = dict(zip(FLOW_COLUMNS, HEADERS))
+    members = (f"{values.get(name, name)} AS `{header}`" for name, header in headers.items())
     record = F.expr(f"struct({', '.join(members)})")
     numbers = finite_double_array(F.expr(f"array({', '.join(numeric)})"))
     return (

@@ -92,10 +92,12 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Id and time travel as headers, so that copies stay equal."""
 
     def header(name: str, number: Column) -> Column:
-        return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+        digits = number.cast("string").cast("binary")
+        return F.struct(F.lit(name).alias("key"), digits.alias("value"))
 
     headers = F.array(
-        header("message_id", F.col("message_id")), header("received_at", F.unix_micros("received_at"))
+        header("message_id", F.col("message_id")),
+        header("received_at", F.unix_micros("received_at")),
     )
     return messages.select(
         F.col("message_key").alias("key"), F.col("payload").alias("value"), headers.alias("headers")

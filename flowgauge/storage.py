@@ -59,12 +59,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not named and context.master.partition("[")[0] != "local":
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="flowgauge-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="flowgauge-"))
+    return f"{named or context.getCheckpointDir()}/{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -97,7 +97,7 @@ def read_or_empty(spark: SparkSession, location: str, columns: str) -> DataFrame
 
 
 def replace_partitions(rows: DataFrame, location: str, *partition_by: str) -> None:
-    """Write a Parquet table's partitions that ``rows`` fall in, and leave all others as they are."""
+    """Write the partitions of a Parquet table that ``rows`` fall in, and keep all others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(location)
 

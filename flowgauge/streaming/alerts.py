@@ -68,7 +68,9 @@ def _chain(links: DataFrame, min_length: int) -> DataFrame:
         {name: F.min(name).over(so_far) for name in ("first", "raised_at", "n_before")}
     ).withColumn("n_messages", F.col("n_flagged") - F.col("n_before"))
     raising = numbered.where(length == 1).select(
-        "src_ip", (F.col("n_flagged") - min_length).alias("n_before"), F.col("last_at").alias("raises_at")
+        "src_ip",
+        (F.col("n_flagged") - min_length).alias("n_before"),
+        F.col("last_at").alias("raises_at"),
     )
     is_alert = length >= min_length
     raised_at = F.when(is_alert, F.coalesce("raised_at", "raises_at")).alias("raised_at")
@@ -118,7 +120,7 @@ class TunnelAlerts(StreamJob):
             )
 
     def _links_since(self, restart: int, batch: DataFrame, batch_id: int) -> DataFrame:
-        """For the batch's sources: the streak each stood at by ``restart``, and all verdicts since."""
+        """For the batch's sources: each one's streak as of ``restart``, and all verdicts since."""
         sources = batch.select("src_ip").distinct()
 
         def stored(journal: Journal, span: Span) -> DataFrame:

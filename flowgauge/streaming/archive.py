@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.flows import spread_features
 from flowgauge.functions.numbers import all_finite, finite
 from flowgauge.functions.times import utc_day
-from flowgauge.schema import FLOAT_FEATURES
+from flowgauge.operators.projection import as_columns
+from flowgauge.schema import FEATURES, FLOAT_FEATURES
 from flowgauge.sources.messages import decode_all
 from flowgauge.storage import cached, read_or_empty, replace_partitions
 from flowgauge.streaming.base import StreamJob
@@ -14,7 +14,8 @@ from flowgauge.streaming.base import StreamJob
 _ORIGIN = ("message_id", "shard_id", "shard_offset", "received_at")
 _ORIGIN_SCHEMA = "message_id BIGINT, shard_id BIGINT, shard_offset BIGINT, received_at TIMESTAMP"
 _FIELDS_SCHEMA = (
-    f"src_ip STRING, dst_ip STRING, flow_time DOUBLE, {FLOAT_FEATURES}, label1 STRING, label2 STRING"
+    f"src_ip STRING, dst_ip STRING, flow_time DOUBLE, {FLOAT_FEATURES}, "
+    "label1 STRING, label2 STRING"
 )
 
 
@@ -35,15 +36,17 @@ class MessageArchive(StreamJob):
         return decoded.withColumns({"features": cleaned, "payload": rejected_text})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fields = ("src_ip", "dst_ip", "flow_time", *spread_features("features"), "label1", "label2")
+        features = as_columns("features", FEATURES)
+        fields = ("src_ip", "dst_ip", "flow_time", features, "label1", "label2")
         partitions = {"day": utc_day(F.unix_seconds("received_at")), "batch": F.lit(batch_id)}
         with cached(batch):
             tables = {
-                "decoded_flows": batch.where("decoded").selectExpr(*_ORIGIN, *fields),
+                "decoded_flows": batch.where("decoded").select(*_ORIGIN, *fields),
                 "quarantine": batch.where("NOT decoded").select(*_ORIGIN, "payload"),
             }
             for name, rows in tables.items():
-                replace_partitions(rows.withColumns(partitions), f"{self.output}/{name}", *partitions)
+                placed = rows.withColumns(partitions)
+                replace_partitions(placed, f"{self.output}/{name}", *partitions)
 
     def flows(self) -> DataFrame:
         """The decoded messages with their 81 typed fields."""

@@ -66,7 +66,9 @@ class StreamJob(ABC):
     def start(self, topic: Topic, every_seconds: int | None = INTERVAL_SECONDS) -> StreamingQuery:
         """Take a batch every few seconds; with ``None``, only until the topic's present end."""
         trigger = (
-            {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+            {"processingTime": f"{every_seconds} seconds"}
+            if every_seconds
+            else {"availableNow": True}
         )
         return (
             self.prepare(topic.stream(self.spark))
@@ -123,7 +125,12 @@ class JournalledTable(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, spec: TableSpec, entries: str, reach_seconds: int = 0
+        self,
+        spark: SparkSession,
+        output: str,
+        spec: TableSpec,
+        entries: str,
+        reach_seconds: int = 0,
     ) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, spec, output)

@@ -135,7 +135,7 @@ class VersionAccuracy(JournalledTable):
 
     def rebuild(self, entries: DataFrame) -> DataFrame:
         minutes = entries.groupBy("model_id", F.col("time").alias("minute_start"))
-        return minutes.agg(F.sum("n_scored").alias("n_scored"), F.sum("n_correct").alias("n_correct"))
+        return minutes.agg(*(F.sum(name).alias(name) for name in ("n_scored", "n_correct")))
 
     def results(self) -> DataFrame:
         so_far = Window.partitionBy("model_id").orderBy("minute_start")
@@ -152,7 +152,8 @@ class Predictions(StreamJob):
         super().__init__(spark, output)
         self.model = model
         columns = (
-            "message_id BIGINT, received_at TIMESTAMP, label INT, probability DOUBLE, prediction INT"
+            "message_id BIGINT, received_at TIMESTAMP, "
+            "label INT, probability DOUBLE, prediction INT"
         )
         self.table = Journal(spark, f"{output}/{self.name}", columns, "received_at")
 

@@ -32,7 +32,8 @@ def learn(model: LinearModel, examples: DataFrame, n_examples: int, inertia: int
     no learning rate and no scaling of the features. A batch of ``inertia`` examples takes half the
     step, and smaller batches are shrunk further, so that a few flows cannot upset the model.
     """
-    residuals = with_vector(examples).withColumn("target", 4 * (F.col("label") - model.probability()))
+    target = 4 * (F.col("label") - model.probability())
+    residuals = with_vector(examples).withColumn("target", target)
     step = LinearRegression(
         featuresCol="vector", labelCol="target", solver="normal", regParam=inertia / n_examples
     ).fit(residuals)
@@ -68,7 +69,10 @@ class OnlineLearner(StreamJob):
         current = self._model_before(batch_id)
         with cached(batch):
             scores = batch.agg(
-                F.count("*"), accuracy(current), F.avg(_log_loss(current)), accuracy(self.initial_model)
+                F.count("*"),
+                accuracy(current),
+                F.avg(_log_loss(current)),
+                accuracy(self.initial_model),
             ).first()
             n_scored = scores[0]
             if n_scored == 0:
@@ -87,7 +91,8 @@ class OnlineLearner(StreamJob):
         return history.select(F.col("batch").alias("batch_id"), *scores, "model_id")
 
     def _model_before(self, batch_id: int) -> LinearModel:
-        earlier = [n for n in partition_numbers(self.spark, self.model_location, "batch") if n < batch_id]
+        learned = partition_numbers(self.spark, self.model_location, "batch")
+        earlier = [number for number in learned if number < batch_id]
         if not earlier:
             return self.initial_model
         return load_model(self.spark, f"{self.model_location}/batch={earlier[-1]}")

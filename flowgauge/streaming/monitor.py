@@ -41,7 +41,8 @@ _POLL_SECONDS = 0.05
 
 def _as_tracker_rows(stats: DataFrame, address: str) -> DataFrame:
     values = (F.col(stat).cast("float").alias(name) for stat, name in zip(PACKET_STATS, STATS))
-    return stats.dropna(subset="max_packets").select("time", F.lit(address).alias("ip_address"), *values)
+    measured = stats.dropna(subset="max_packets")
+    return measured.select("time", F.lit(address).alias("ip_address"), *values)
 
 
 def tracker_rows(messages: DataFrame, address: str, interval_seconds: int) -> DataFrame:
@@ -59,7 +60,7 @@ def _source_counts(decoded: DataFrame, time: Column, address: str | None) -> Dat
 
 def popularity_rows(counts: DataFrame, times: DataFrame) -> DataFrame:
     """Rows of ``popularity`` from counts per time and source, and padding for quiet ``times``."""
-    leaders = top_per_group(counts.select("time", "src_ip", "n_flows"), ["time"], "src_ip", "n_flows")
+    leaders = top_per_group(counts, ["time"], "src_ip", "n_flows")
     ranks = leaders.unionByName(times, allowMissingColumns=True)
     return ranks.groupBy("time").agg(*podium("src_ip", "n_flows"))
 
@@ -148,7 +149,7 @@ class Monitor(StreamJob):
             log_rows(log, written.where(touched.holds(F.col("time"))).orderBy("time"))
 
     def results(self) -> DataFrame:
-        """The popularity rows, each with the tracker's figures for its time if there is a tracker."""
+        """The popularity rows, with the tracker's figures beside them if there is a tracker."""
         return _side_by_side(self.popularity, self.tracker)
 
     def message_counts(self) -> DataFrame:
@@ -202,7 +203,8 @@ class WallClockMonitor(StreamJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         beats = self.spark.readStream.format("rate-micro-batch")
         heartbeat = beats.options(rowsPerBatch=1, numPartitions=1).load().select("value")
-        mixed = decode(messages, "src_ip", "packets").unionByName(heartbeat, allowMissingColumns=True)
+        decoded = decode(messages, "src_ip", "packets")
+        mixed = decoded.unionByName(heartbeat, allowMissingColumns=True)
         is_heartbeat = F.col("value").isNotNull().alias("is_heartbeat")
         return mixed.select(F.current_timestamp().alias("time"), is_heartbeat, "src_ip", "packets")
 
@@ -211,7 +213,8 @@ class WallClockMonitor(StreamJob):
             times = batch.where("is_heartbeat").select("time")
             days = self.popularity.partitions_of(times)
             counts = _source_counts(batch.where("NOT is_heartbeat"), F.col("time"), self.address)
-            popular, tracked = popularity_rows(counts, times), _as_tracker_rows(counts, self.address)
+            popular = popularity_rows(counts, times)
+            tracked = _as_tracker_rows(counts, self.address)
             together(
                 self.spark,
                 lambda: self.popularity.upsert(popular, days),

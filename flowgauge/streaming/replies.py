@@ -27,7 +27,8 @@ def with_first_reply(messages: DataFrame, within_seconds: int) -> DataFrame:
     """
 
     def role(asker: str, answerer: str, asks: bool) -> Column:
-        return F.struct(F.col(asker).alias("asker"), F.col(answerer).alias("answerer"), F.lit(asks).alias("asks"))
+        pair = F.col(asker).alias("asker"), F.col(answerer).alias("answerer")
+        return F.struct(*pair, F.lit(asks).alias("asks"))
 
     roles = F.array(role("src_ip", "dst_ip", asks=True), role("dst_ip", "src_ip", asks=False))
     candidate = F.when(~F.col("asks"), F.struct("received_at", "message_id"))

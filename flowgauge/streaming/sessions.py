@@ -47,7 +47,7 @@ def session_pieces(decoded: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions from pieces or earlier sessions that overlap or lie at most ``gap_seconds`` apart."""
+    """Sessions from pieces and sessions that overlap or lie at most ``gap_seconds`` apart."""
     in_order = Window.partitionBy("src_ip").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     silence = micros_between(reached, F.col("started_at"))
@@ -56,7 +56,8 @@ def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
 
 
 def _standing(changes: DataFrame) -> DataFrame:
-    latest = latest_per_key(changes, ["src_ip", "started_at", "ended_at"], F.struct("batch", "stands"))
+    session = ["src_ip", "started_at", "ended_at"]
+    latest = latest_per_key(changes, session, F.struct("batch", "stands"))
     return latest.where("stands").drop("stands", "batch")
 
 

@@ -199,7 +199,8 @@ class DistinctTraffic(JournalledTable):
         return decode_all(messages, "packets").select("message_id", "received_at", "packets")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return batch.groupBy(arrival_interval(self.interval_seconds), "message_id", "packets").count()
+        interval = arrival_interval(self.interval_seconds)
+        return batch.groupBy(interval, "message_id", "packets").count()
 
     def rebuild(self, entries: DataFrame) -> DataFrame:
         messages = entries.groupBy("time", "message_id", "packets")

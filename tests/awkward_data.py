@@ -54,7 +54,8 @@ def _flow(rng: random.Random, epoch: float) -> dict:
     features["total_fwd_packet"] = str(int(rng.paretovariate(1.1)))
     features["idle_mean"] = "0.1"
     if rng.random() < 0.3:
-        features[rng.choice(["total_fwd_packet", "flow_bytes_s", "idle_min"])] = rng.choice(ODD_NUMBERS)
+        odd_number = rng.choice(ODD_NUMBERS)
+        features[rng.choice(["total_fwd_packet", "flow_bytes_s", "idle_min"])] = odd_number
     return flow(
         src_ip=_address(rng),
         dst_ip=_address(rng),
@@ -96,7 +97,7 @@ def _messages(rng: random.Random) -> list[tuple]:
 
     arrivals = [arrival() for _ in range(330 + len(ODD_PAYLOADS))]
     texts = [*ODD_PAYLOADS, *map(ordinary, arrivals[len(ODD_PAYLOADS) :])]
-    # A source with long pauses: its streak spans several periods, and its sessions end on the limit.
+    # A source with long pauses: its streak spans several periods and its sessions end at the limit.
     for seconds in (-1_300, -1_270, -1_239.999, -700, -10, 20, 1_300):
         arrivals.append(seconds)
         texts.append(payload(flow(src_ip="slow", flow_duration=500)))
@@ -113,10 +114,11 @@ def _lines(rng: random.Random) -> list[tuple]:
     header = ",".join(HEADERS)
     whole = csv_line(flow())
     odd = [
-        *("", "   ", "\t", header, "status: ok", "#comment", whole + ",extra", whole[:60], "," * 80),
+        *("", "   ", "\t", header, "status: ok", "#comment"),
+        *(whole + ",extra", whole[:60], "," * 80),
         *('"cut off', 'a"b' + whole, '"a"b' + whole, ' "a",' + whole, '"""",""', whole + ',"x'),
     ]
-    files = {"header only.csv": [header], "Big.csv": [header], "big.csv": [whole], "c.csv": [header]}
+    files = {"no rows.csv": [header], "Big.csv": [header], "big.csv": [whole], "c.csv": [header]}
     texts = [csv_line(_flow(rng, MIDNIGHT), rng.random() < 0.1) for _ in range(120)]
     for text in [*texts, *odd, csv_line(flow(src_ip="only in the delivery"))]:
         files[rng.choice(["Big.csv", "Big.csv", "big.csv", "c.csv"])].append(text)
@@ -153,8 +155,9 @@ def _tracker_writes(rng: random.Random) -> list[tuple]:
 
 
 def _popularity_writes(rng: random.Random) -> list[tuple]:
+    counts = [None, 0, 1, 2**31 - 1]
     rows = [
-        (write_id, time, *(_address(rng) for _ in range(3)), *rng.choices([None, 0, 1, 2**31 - 1], k=3))
+        (write_id, time, *(_address(rng) for _ in range(3)), *rng.choices(counts, k=3))
         for write_id, time in enumerate(_write_times(rng))
     ]
     rng.shuffle(rows)

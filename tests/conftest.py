@@ -6,7 +6,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from flowgauge.session import build_session
-from tests.awkward_data import write_awkward_tables
+from flowgauge.sources.tables import TABLES
+from tests.awkward_data import awkward_rows, write_awkward_tables
+from tests.builders import write_table
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +58,16 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data folder with saved models but no traffic yet."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, columns in TABLES.items():
+        rows = awkward_rows(name) if name == "saved_models" else []
+        write_table(folder / f"{name}.parquet", columns, rows)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Threads for a module's slow cases, which mostly wait for small Spark jobs."""

@@ -49,7 +49,7 @@ def test_a_bad_date_is_refused(run, export, capsys):
     assert "no day/month/year date" in capsys.readouterr().err
 
 
-def test_the_report_is_the_same_from_csv_and_from_the_typed_table(run, export, tmp_path, monkeypatch):
+def test_the_report_is_the_same_from_csv_and_typed_flows(run, export, tmp_path, monkeypatch):
     monkeypatch.setenv("FLOWGAUGE_ADDRESS", TRACKED_ADDRESS)
     run("store-typed", input=export, output=tmp_path / "typed")
     for location in (export, tmp_path / "typed"):
@@ -75,6 +75,8 @@ def test_from_an_export_to_a_model_and_a_monitored_stream(spark, run, export, tm
     run("monitor", "--once", topic=topic, output=output, address=TRACKED_ADDRESS)
     assert spark.read.parquet(str(output / "popularity")).first().value1 == 35
     assert spark.read.parquet(str(output / "ip_tracker")).first()["max"] == 4
+    run("stream", "--once", job="predictions", topic=topic, output=output, model=model)
+    assert spark.read.parquet(str(output / "predictions")).count() == 35
 
 
 def test_a_plan_runs_by_name(spark, run, tiny_dir, tmp_path):

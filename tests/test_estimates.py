@@ -29,7 +29,8 @@ def _has_rank(value, values, percent, tolerance):
 def test_null_and_empty_destinations(spark):
     pairs = [("a", ""), ("a", "x"), ("a", "X"), ("a", "x"), ("b", None), (None, "x")]
     flows = flow_frame(spark, [flow(src_ip=src, dst_ip=dst) for src, dst in pairs])
-    assert rows_of(estimates.distinct_destinations(flows)) == [(None, 1, 1), ("a", 4, 3), ("b", 1, 0)]
+    result = rows_of(estimates.distinct_destinations(flows))
+    assert result == [(None, 1, 1), ("a", 4, 3), ("b", 1, 0)]
 
 
 def test_distinct_destinations_are_near_and_ignore_repeats(spark):

@@ -30,13 +30,15 @@ def test_decimal_numbers(apply):
 
 
 def test_other_text_is_no_number(apply):
-    texts = [None, "", "NaN", "Infinity", "1d", "2F", "0x1p3", "1_0", "\t4", "5\n", "1,5", "1e", "٣"]
+    texts = [None, "", "NaN", "Infinity", "1d", "2F", "0x1p3", "1_0"]
+    texts += ["\t4", "5\n", "1,5", "1e", "٣"]
     assert apply(numbers.decimal_number, texts) == [None] * len(texts)
 
 
 def test_floats_keep_nan_and_infinity_and_round_once(apply):
     # Rounded to a double first, the last text would end up on the float below.
-    values = apply(numbers.float32, [" nAn ", "-INF", "4.2E39", "+NaN", "0.1", "16777217.0000000001"])
+    texts = [" nAn ", "-INF", "4.2E39", "+NaN", "0.1", "16777217.0000000001"]
+    values = apply(numbers.float32, texts)
     assert math.isnan(values[0])
     assert values[1:] == [-math.inf, math.inf, None, np.float32(0.1), 16_777_218]
 
@@ -61,8 +63,10 @@ def test_floor_div_is_exact(apply):
 
 def test_dates(apply):
     valid = {"23/02/2016": 1_456_185_600, "23/2/2016": 1_456_185_600, "1/1/0001": -62_135_596_800}
-    invalid = [None, "", "30/02/2016", "1/1/0000", "1/1/16", " 1/1/2016", "1/1/2016\n", "2016-01-01"]
-    assert apply(times.midnight_epoch, [*valid, *invalid]) == [*valid.values(), *[None] * len(invalid)]
+    invalid = [None, "", "30/02/2016", "1/1/0000", "1/1/16"]
+    invalid += [" 1/1/2016", "1/1/2016\n", "2016-01-01"]
+    cases = valid | dict.fromkeys(invalid)
+    assert apply(times.midnight_epoch, cases) == list(cases.values())
 
 
 def test_the_last_instant_of_a_day_stays_in_it(apply):
@@ -77,8 +81,8 @@ def test_only_exact_labels_are_tunnels(apply):
 
 def test_csv_fields(apply):
     cases = {
-        "a, b ,,": ["a", " b ", "", ""],
-        '"a,b","say ""hi""","",c\\': ["a,b", 'say "hi"', "", "c\\"],
+        "a, b ,,": ["a", " b ", None, None],
+        '"a,b","say ""hi""","",c\\': ["a,b", 'say "hi"', None, "c\\"],
         '"' + 'x""' * 50_000 + '"': ['x"' * 50_000],
         'a"b': None,
         '"a"b': None,

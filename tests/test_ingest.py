@@ -37,7 +37,8 @@ def test_a_full_load_stores_all_columns_and_can_be_rerun(spark, tmp_path):
     load = csv_load.FullLoad(spark, str(tmp_path / "out"))
     for _ in range(2):
         load.run_on_files(str(tmp_path / "in"))
-    assert rows_of(load.flows().where("status = 'ok'").select(*FLOW_COLUMNS)) == [tuple(record.values())]
+    well_formed = load.flows().where("status = 'ok'").select(*FLOW_COLUMNS)
+    assert rows_of(well_formed) == [tuple(record.values())]
     assert load.flows().count() == 3
     assert rows_of(load.rejects().select("line_no", "status", "line_text")) == [
         (4, "short", "status: ok"),
@@ -73,7 +74,8 @@ def test_rewriting_a_day_leaves_the_others(spark, tmp_path):
 
     store(MIDNIGHT - 0.25, MIDNIGHT, MIDNIGHT + 1, "no time")
     store(MIDNIGHT + 5)
-    assert rows_of(typed_flows.read_typed_flows(spark, str(tmp_path)).select("day", "flow_time")) == [
+    stored = typed_flows.read_typed_flows(spark, str(tmp_path))
+    assert rows_of(stored.select("day", "flow_time")) == [
         (None, None),
         (dt.date(2016, 2, 23), at(-0.25)),
         (dt.date(2016, 2, 24), at(5)),
@@ -82,7 +84,8 @@ def test_rewriting_a_day_leaves_the_others(spark, tmp_path):
 
 def test_a_delivery_counts_once_whenever_it_is_merged_again(spark, tmp_path):
     def flows(**packets):
-        return flow_frame(spark, [flow(src_ip=src, total_fwd_packet=n) for src, n in packets.items()])
+        records = [flow(src_ip=source, total_fwd_packet=n) for source, n in packets.items()]
+        return flow_frame(spark, records)
 
     stats = AddressStats(spark, str(tmp_path))
     assert stats.merge(flows(a="1", b="1"), "2016/02/23 a+b:%")
@@ -98,7 +101,8 @@ def test_a_delivery_counts_once_whenever_it_is_merged_again(spark, tmp_path):
 
 def test_writes_and_backfills_can_be_repeated(spark, tmp_path):
     table = KeyedTable(spark, IP_TRACKER, str(tmp_path))
-    writes = [(n, at(second), "old", 9, 9, 9, 9) for n, second in enumerate([-0.001, 0.5, 1.999, 2])]
+    seconds = [-0.001, 0.5, 1.999, 2]
+    writes = [(number, at(second), "old", 9, 9, 9, 9) for number, second in enumerate(seconds)]
     messages = local_frame(spark, [message(1, 1, total_fwd_packet=4)], MESSAGES)
     for _ in range(2):
         tracker.apply_writes(table, local_frame(spark, writes, TRACKER_WRITES))

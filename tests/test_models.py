@@ -69,7 +69,8 @@ def test_a_spark_ml_pipeline_loads_and_scores_the_same(spark, examples, tmp_path
 
 def test_the_split_ignores_partitioning(spark):
     ids = spark.range(500).withColumnRenamed("id", "flow_id")
-    assert rows_of(with_split(ids)) == rows_of(with_split(ids.repartition(3).orderBy(F.desc("flow_id"))))
+    reordered = ids.repartition(3).orderBy(F.desc("flow_id"))
+    assert rows_of(with_split(ids)) == rows_of(with_split(reordered))
 
 
 def test_a_single_version_has_nothing_to_differ_from(examples):
@@ -83,7 +84,8 @@ def test_online_learning_fixes_a_bad_model_and_learns_each_batch_once(spark, tmp
     topic = FolderTopic(str(tmp_path / "topic"), max_files_per_batch=1)
 
     def learner():
-        return OnlineLearner(spark, str(tmp_path / "out"), LinearModel(1.0, NO_WEIGHTS, 4), inertia=20)
+        flags_everything = LinearModel(1.0, NO_WEIGHTS, model_id=4)
+        return OnlineLearner(spark, str(tmp_path / "out"), flags_everything, inertia=20)
 
     write_table(tmp_path / "topic" / "1.parquet", MESSAGES, rows[:150])
     learner().catch_up(topic)
@@ -108,7 +110,8 @@ def test_a_running_classifier_takes_up_a_new_version(spark, tmp_path):
         rows = [message(number, just_after, label1="Tor")]
         write_table(tmp_path / "topic" / f"{number}.parquet", MESSAGES, rows)
         job.catch_up(topic)
-    assert rows_of(job.results().select("model_id", "n_scored", "n_correct")) == [(1, 1, 0), (2, 1, 1)]
+    counts = job.results().select("model_id", "n_scored", "n_correct")
+    assert rows_of(counts) == [(1, 1, 0), (2, 1, 1)]
 
 
 DEGENERATE = {

@@ -23,7 +23,8 @@ def _publish(tmp_path, name, *rows):
 def test_a_monitor_keeps_older_rows_and_replaces_those_of_its_own_times(spark, tmp_path):
     output = str(tmp_path / "out")
     older = [(at(second), "old", "", "", 99, 0, 0) for second in (-60, 0)]
-    KeyedTable(spark, POPULARITY, output, "traffic").upsert(local_frame(spark, older, POPULARITY.columns))
+    table = KeyedTable(spark, POPULARITY, output, "traffic")
+    table.upsert(local_frame(spark, older, POPULARITY.columns))
     monitor = Monitor(spark, output, interval_seconds=5, namespace="traffic")
     monitor.catch_up(_publish(tmp_path, "unreadable", (0, 0, 0, at(-30), None, "heartbeat")))
     monitor.catch_up(_publish(tmp_path, "first", message(1, 4.999, src_ip="a")))
@@ -54,7 +55,11 @@ def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, tmp_path):
 
 def test_the_wall_clock_monitor_stamps_batches_and_pads_idle_ones(spark, tmp_path):
     topic = _publish(
-        tmp_path, "all", message(1, 0), message(2, 900, total_fwd_packet=3), message(3, 5, src_ip=None)
+        tmp_path,
+        "all",
+        message(1, 0),
+        message(2, 900, total_fwd_packet=3),
+        message(3, 5, src_ip=None),
     )
     before = dt.datetime.now(dt.UTC)
     job = WallClockMonitor(spark, str(tmp_path / "out"), TRACKED_ADDRESS).catch_up(topic)

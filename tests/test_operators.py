@@ -23,7 +23,14 @@ from tests.builders import rows_of
 
 def test_deviation_is_that_of_the_population(spark):
     values = local_frame(spark, [(1,), (2,), (4,), (None,)], "packets DOUBLE")
-    assert values.agg(*describe("packets")).first() == pytest.approx((4, 1, 7 / 3, 1.247219128924647))
+    stats = values.agg(*describe("packets")).first()
+    assert stats == pytest.approx((4, 1, 7 / 3, 1.247219128924647))
+
+
+def test_a_constant_has_no_deviation_across_partitions(spark):
+    rows = spark.range(20_000, numPartitions=3).repartition(7)
+    stats = rows.groupBy(F.floor(F.sqrt("id"))).agg(*describe(F.lit(0.1)))
+    assert rows_of(stats.select("std_packets").distinct()) == [(0,)]
 
 
 def test_merged_statistics_equal_direct_ones(spark):
@@ -32,9 +39,10 @@ def test_merged_statistics_equal_direct_ones(spark):
         "far from zero": [1e12 + step for step in range(9)],
         "partly null": [None, 3.0, None, None, 5.0],
     }
-    rows = [(key, at % 3, value) for key, values in groups.items() for at, value in enumerate(values)]
+    rows = [(key, at % 3, value) for key in groups for at, value in enumerate(groups[key])]
     frame = local_frame(spark, [*rows, (None, 0, None)], "key STRING, part INT, packets DOUBLE")
-    unmeasured, *merged = rows_of(merge_stats(frame.groupBy("key", "part").agg(*partial_stats()), ["key"]))
+    partials = frame.groupBy("key", "part").agg(*partial_stats())
+    unmeasured, *merged = rows_of(merge_stats(partials, ["key"]))
     assert unmeasured == (None, 1, 0, None, None, None, None)
     for key, *figures in merged:
         known = [value for value in groups[key] if value is not None]
@@ -43,7 +51,8 @@ def test_merged_statistics_equal_direct_ones(spark):
 
 
 def test_podium_breaks_ties_and_pads(spark):
-    counts = [(1, "b", 2), (1, "a", 2), (1, None, 2), (1, "z", 5), (2, None, 1), (3, "", 4), (3, "a", 1)]
+    counts = [(1, "b", 2), (1, "a", 2), (1, None, 2), (1, "z", 5)]
+    counts += [(2, None, 1), (3, "", 4), (3, "a", 1)]
     frame = local_frame(spark, counts, "group INT, item STRING, n INT")
     ranked = top_per_group(frame, ["group"], "item", "n")
     assert rows_of(ranked.groupBy("group").agg(*podium("item", "n"))) == [
@@ -66,7 +75,9 @@ def test_running_aggregates_carry_across_slices(request, session, partition_by):
     keys = ["hot"] * 10 + [None] * 5 + list("abc")
     rows = [(order, rng.choice(keys), rng.choice([None, *range(-9, 9)])) for order in range(400)]
     frame = local_frame(
-        request.getfixturevalue(session), rng.sample(rows, len(rows)), "at INT, key STRING, value INT"
+        request.getfixturevalue(session),
+        rng.sample(rows, len(rows)),
+        "at INT, key STRING, value INT",
     )
     result = with_running(
         frame,
@@ -120,7 +131,8 @@ def test_range_statistics_equal_a_scan_of_each_range(spark, reach):
     for key, low, high in ranges:
         inside = [value for owner, place, value in points if owner == key and low <= place <= high]
         if inside:
-            expected[low, high] = pytest.approx((len(inside), max(inside), statistics.pstdev(inside)))
+            figures = len(inside), max(inside), statistics.pstdev(inside)
+            expected[low, high] = pytest.approx(figures)
     found = result.select("low", "high", "n_flows", "max_packets", "std_packets")
     assert {row[:2]: row[2:] for row in rows_of(found)} == expected
 
@@ -129,6 +141,6 @@ def test_join_covers_broadcast_and_shuffled_keys_once(spread_spark):
     keys = list("aaaaaabbccdef")
     rows = local_frame(spread_spark, list(enumerate(keys)), "id INT, key STRING")
     summary = rows.where("key != 'f'").groupBy("key").count()
-    joined = join_with_summary(rows, summary, "key", size="count", n_hot_keys=2)
+    joined = join_with_summary(rows, summary, "key", size="count", max_hot_keys=4)
     expected = [(key, at, keys.count(key)) for at, key in enumerate(keys[:-1])]
     assert rows_of(joined) == expected

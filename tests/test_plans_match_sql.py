@@ -6,12 +6,16 @@ from flowgauge.cli import find_plan
 from flowgauge.plans import sql
 from tests.compare import assert_same_table, run_sql
 
-CASES = [(data, name) for data in ("ordinary", "awkward") for name in sql.names()]
+CASES = [(data, name) for data in ("ordinary", "awkward", "empty") for name in sql.names()]
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, spread_spark, tiny_dir, awkward_dir, pool, selected):
-    setups = {"ordinary": (spark, tiny_dir), "awkward": (spread_spark, awkward_dir)}
+def outcomes(spark, spread_spark, tiny_dir, awkward_dir, empty_dir, pool, selected):
+    setups = {
+        "ordinary": (spark, tiny_dir),
+        "awkward": (spread_spark, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
 
     def run(data, name):
         session, data_dir = setups[data]

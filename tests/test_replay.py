@@ -53,7 +53,8 @@ def test_a_resumed_replay_equals_an_unbroken_one(spark, flows, tmp_path):
         resumed = PacedReplay(flows, topic, rate=40, start_epoch=MIDNIGHT)
         resumed.send(wait=False)
         assert rows_of(topic.read(spark)) == expected
-        assert rows_of(resumed.progress_reports()) == [(100, 250, 547, 2_475), (200, 250, 847, 4_975)]
+        reports = rows_of(resumed.progress_reports())
+        assert reports == [(100, 250, 547, 2_475), (200, 250, 847, 4_975)]
 
 
 def test_a_waiting_replay_never_sends_early(spark, flows, tmp_path, caplog):
@@ -61,7 +62,8 @@ def test_a_waiting_replay_never_sends_early(spark, flows, tmp_path, caplog):
 
     class WatchedTopic(FolderTopic):
         def publish(self, messages):
-            steps.append((time.monotonic(), *messages.agg(F.min("message_id"), F.max("message_id")).first()))
+            sent_at = time.monotonic()
+            steps.append((sent_at, *messages.agg(F.min("message_id"), F.max("message_id")).first()))
             super().publish(messages)
 
     replay = PacedReplay(flows, WatchedTopic(str(tmp_path)), rate=50)

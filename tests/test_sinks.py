@@ -50,8 +50,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_rows_outlive_the_catalog(spark, tmp_path):
-    KeyedTable(spark, SPEC, str(tmp_path), "before").upsert(local_frame(spark, [(at(0), 1, "a")], COLUMNS))
-    KeyedTable(spark, SPEC, str(tmp_path), "after").upsert(local_frame(spark, [(at(1), 1, "b")], COLUMNS))
+    for namespace, row in {"before": (at(0), 1, "a"), "after": (at(1), 1, "b")}.items():
+        KeyedTable(spark, SPEC, str(tmp_path), namespace).upsert(local_frame(spark, [row], COLUMNS))
     assert rows_of(spark.sql("SELECT note FROM after.notes")) == [("a",), ("b",)]
     with pytest.raises(SettingsError, match="not stored in"):
         KeyedTable(spark, SPEC, str(tmp_path / "elsewhere"), "after")

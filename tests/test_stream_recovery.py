@@ -67,7 +67,7 @@ def _deliveries(table):
     deliveries = [[], [], []]
     for row in awkward_rows(table):
         time = row[time_at]
-        chances = [0, 1, 0] if time < at(-30) else [1, 1, 0] if time < at(0) else [time < at(30), 1, 1]
+        chances = [at(-30) <= time < at(30), 1, time >= at(0)]
         rng.choices(deliveries, chances)[0].append(row)
     return deliveries
 
@@ -80,7 +80,8 @@ def outcomes(spark, awkward_dir, tmp_path_factory, pool, selected):
         topic = FolderTopic(str(folder / "topic"), TABLES[table])
 
         def new_job():
-            return job_type(spark, str(folder / "out"), *(get(spark, awkward_dir) for get in settings))
+            values = (setting(spark, awkward_dir) for setting in settings)
+            return job_type(spark, str(folder / "out"), *values)
 
         first, second, third = _deliveries(table)
         write_table(folder / "topic" / "1.parquet", TABLES[table], first)
@@ -90,7 +91,8 @@ def outcomes(spark, awkward_dir, tmp_path_factory, pool, selected):
         write_table(folder / "topic" / "3.parquet", TABLES[table], third)
         return new_job().catch_up(topic).results().toArrow()
 
-    return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in selected("name")}
+    folders = {name: tmp_path_factory.mktemp(name) for name in selected("name")}
+    return {name: pool.submit(run, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", JOBS)

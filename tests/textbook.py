@@ -55,7 +55,8 @@ def fit_multinomial(features, labels, strength=0.02):
 
 def objective(probabilities, labels, scaled_weights, strength=0.02):
     loss = -np.log(np.where(labels == 1, probabilities, 1 - probabilities)).mean()
-    penalty = L1_SHARE * np.abs(scaled_weights).sum() + (1 - L1_SHARE) / 2 * (scaled_weights**2).sum()
+    l1, squared_l2 = np.abs(scaled_weights).sum(), (scaled_weights**2).sum()
+    penalty = L1_SHARE * l1 + (1 - L1_SHARE) / 2 * squared_l2
     return loss + strength * penalty
 
 
@@ -77,7 +78,8 @@ def gini_tree_hits(features, labels, depth):
     impurity[ordered[:-1] == ordered[1:]] = np.inf
     row, column = np.unravel_index(impurity.argmin(), impurity.shape)
     goes_left = features[:, column] <= ordered[row, column]
-    return sum(gini_tree_hits(features[side], labels[side], depth - 1) for side in (goes_left, ~goes_left))
+    sides = goes_left, ~goes_left
+    return sum(gini_tree_hits(features[side], labels[side], depth - 1) for side in sides)
 
 
 def squared_distances(points, centres):
@@ -94,5 +96,5 @@ def k_means_cost(points, k, seed):
     members = None
     while not np.array_equal(members, nearest := squared_distances(points, centres).argmin(axis=1)):
         members = nearest
-        centres = np.array([points[members == number].mean(axis=0) for number in np.unique(members)])
+        centres = np.array([points[members == at].mean(axis=0) for at in np.unique(members)])
     return squared_distances(points, centres).min(axis=1).sum()
