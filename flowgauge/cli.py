@@ -72,6 +72,7 @@ OPTIONS = {
     "interval": {"help": "seconds per interval", "type": int, "default": settings.INTERVAL_SECONDS},
     "every": {"help": "seconds between batches", "type": int, "default": settings.INTERVAL_SECONDS},
     "namespace": {"help": "catalog namespace of the tables"},
+    "copy_to": {"help": "namespace in another catalog whose tables get every row too"},
     "rate": {"help": "messages per second", "type": int, "default": settings.MESSAGES_PER_SECOND},
     "start_epoch": {"help": "due time of the first message", "type": int, "default": 0},
     "delivery": {"help": "name under which a delivery is merged at most once"},
@@ -101,13 +102,20 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _monitor(spark: SparkSession, args: Namespace) -> None:
     """Fill ip_tracker and popularity from a topic."""
     jobs.monitor(
-        spark, args.topic, args.output, args.address, args.interval, args.namespace, not args.once
+        spark,
+        args.topic,
+        args.output,
+        args.address,
+        args.interval,
+        args.namespace,
+        args.copy_to,
+        follow=not args.once,
     )
 
 
 def _clock_monitor(spark: SparkSession, args: Namespace) -> None:
     """Fill ip_tracker and popularity by the wall clock, one row per batch."""
-    job = WallClockMonitor(spark, args.output, args.address, args.namespace)
+    job = WallClockMonitor(spark, args.output, args.address, args.namespace, args.copy_to)
     jobs.consume(job, args.topic, None if args.once else args.interval)
 
 
@@ -203,9 +211,11 @@ COMMANDS = {
     "report": Command(
         _report, ["input", "address"], ["traffic_type", "start_date", "end_date", "format"]
     ),
-    "monitor": Command(_monitor, ["topic", "output", "address"], ["interval", "namespace", "once"]),
+    "monitor": Command(
+        _monitor, ["topic", "output", "address"], ["interval", "namespace", "copy_to", "once"]
+    ),
     "clock-monitor": Command(
-        _clock_monitor, ["topic", "output", "address"], ["interval", "namespace", "once"]
+        _clock_monitor, ["topic", "output", "address"], ["interval", "namespace", "copy_to", "once"]
     ),
     "track": Command(_track, ["topic", "output", "address"], ["interval", "once"]),
     "popularity": Command(_popularity, ["topic", "output"], ["interval", "once"]),

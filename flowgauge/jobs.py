@@ -16,9 +16,9 @@ from flowgauge.operators.projection import use_all_cores
 from flowgauge.reports.address import AddressRequest, first_flows, requested_flows, summary
 from flowgauge.session import log_rows
 from flowgauge.settings import INTERVAL_SECONDS, require
-from flowgauge.sources.flows import read_flows
+from flowgauge.sources.flows import detect_format, read_flows
 from flowgauge.sources.topics import open_topic
-from flowgauge.storage import cached, checkpoint, children
+from flowgauge.storage import cached, checkpoint
 from flowgauge.streaming.base import StreamJob
 from flowgauge.streaming.classifier import IntervalAccuracy
 from flowgauge.streaming.monitor import AddressTracker, Monitor
@@ -35,7 +35,8 @@ def report_address(
     ``location`` holds CSV exports, the text flow table or the typed one.
     """
     require(input=location)
-    if any(name.startswith("day=") for name in children(spark, location)):
+    file_format = file_format or detect_format(spark, location)
+    if file_format == "typed":
         flows = read_typed_flows(spark, location)
     else:
         flows = read_flows(spark, location, file_format)
@@ -116,11 +117,12 @@ def monitor(
     address: str,
     interval_seconds: int = INTERVAL_SECONDS,
     namespace: str | None = None,
+    copy_to: str | None = None,
     follow: bool = False,
 ) -> Monitor:
     """Fill both ``ip_tracker`` and ``popularity`` from one topic, continuing any earlier run."""
     require(source=source, output=output, address=address, interval_seconds=interval_seconds)
-    job = Monitor(spark, output, address, interval_seconds, namespace)
+    job = Monitor(spark, output, address, interval_seconds, namespace, copy_to)
     return consume(job, source, interval_seconds if follow else None)
 
 

@@ -50,7 +50,7 @@ def fit(
     if n_tasks == 0:
         return LinearModel(0.0, (0.0,) * len(FEATURES))
     # Every iteration starts a task per partition, so nearly empty partitions are merged first.
-    if n_tasks < rows.rdd.getNumPartitions():
+    if 2 * n_tasks <= rows.rdd.getNumPartitions():
         rows = rows.repartition(n_tasks)
     regression = LogisticRegression(
         featuresCol="vector",

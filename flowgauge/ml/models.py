@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowgauge.schema import FEATURES, MODELS
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
-from flowgauge.storage import children, read_or_empty
+from flowgauge.storage import exists, read_or_empty
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,13 @@ def to_models(versions: DataFrame) -> list[LinearModel]:
     return sorted(models, key=lambda model: model.model_id)
 
 
+def _is_pipeline(spark: SparkSession, location: str) -> bool:
+    return exists(spark, f"{location}/stages")
+
+
 def load_models(spark: SparkSession, location: str) -> list[LinearModel]:
     """All versions in a model table, or the logistic regression that ends a Spark ML pipeline."""
-    if "stages" in children(spark, location):
+    if _is_pipeline(spark, location):
         regression = PipelineModel.load(location).stages[-1]
         weights = tuple(regression.coefficients.toArray().tolist())
         return [LinearModel(regression.intercept, weights)]
@@ -92,7 +96,7 @@ def save_model(spark: SparkSession, model: LinearModel, location: str) -> Linear
     It is added as the next version in a single new file. A scoring job that starts meanwhile finds
     either the old model or the new one, and earlier versions remain for comparison.
     """
-    if "stages" in children(spark, location):
+    if _is_pipeline(spark, location):
         raise SettingsError(f"{location} holds a Spark ML model; save to a model table instead")
     earlier = to_models(read_or_empty(spark, location, MODELS))
     saved = model.as_version(earlier[-1].model_id + 1 if earlier else 1)

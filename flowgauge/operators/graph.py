@@ -7,7 +7,7 @@ stored tables, where adaptive execution splits skewed partitions.
 
 from collections.abc import Mapping
 from functools import reduce
-from itertools import batched, count
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,8 @@ from flowgauge.operators.stats import total
 from flowgauge.session import local_frame
 from flowgauge.storage import cached, checkpoint, spool
 
-EDGES_PER_TASK = 1_000_000
-_STEPS_PER_STRIDE = 5
-
-
-def _stride(n_edges: int, edges_per_task: int) -> int:
-    """How many steps to take between writes. On few edges, a write costs more than a step."""
-    return _STEPS_PER_STRIDE if n_edges <= edges_per_task else 1
+EDGES_PER_TASK = 100_000
+_HOPS_PER_STRIDE = 8
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -75,35 +70,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(checkpoint(groups), "leader").drop("leader")
 
 
-def _explore(edges: DataFrame, frontier: DataFrame, distances: range) -> DataFrame:
-    """The nodes within some hops of a frontier, each with its least distance and lowest way in."""
-    levels = []
-    for hops in distances:
-        steps = edges.join(frontier.select(F.col("node").alias("src")), "src")
-        frontier = steps.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
-        way = F.struct(F.lit(hops).alias("hops"), "via")
-        levels.append(frontier.select("node", way.alias("way")))
-    ways = reduce(DataFrame.union, levels)
-    return ways.groupBy("node").agg(F.min("way").alias("way")).select("node", "way.*")
+def _with_loops(edges: DataFrame) -> DataFrame:
+    """Distinct edges, with a loop at every destination along which it keeps what it has learned."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("src"), "dst").distinct()
+
+
+def _hop(found: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow the edges once, keeping each node's least distance and lowest way in."""
+    stay = F.struct("hops", "via")
+    move = F.struct((F.col("hops") + 1).alias("hops"), F.col("src").alias("via"))
+    way = F.min(F.when(F.col("src") == F.col("dst"), stay).otherwise(move)).alias("way")
+    steps = edges.join(found.withColumnRenamed("node", "src"), "src")
+    return steps.groupBy(F.col("dst").alias("node")).agg(way).select("node", "way.*")
 
 
 def shortest_hops(edges: DataFrame, origin: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` that ``origin`` reaches, in how few ``hops``, and ``via`` which lowest node.
 
     A breadth-first search that drops the edges into every node it reaches, so the long thin tail of
-    a search runs on what little is left.
+    a search runs on what little is left. A write then costs more than a hop, and several hops are
+    taken between writes.
     """
     columns = "node STRING, hops INT, via STRING"
     frontier = local_frame(edges.sparkSession, [(origin, 0, None)], columns)
     reached = [frontier]
-    remaining = edges.where(F.col("dst") != origin).select("src", "dst").distinct()
+    remaining = _with_loops(edges.where(F.col("dst") != origin))
     depth = 0
     while not frontier.isEmpty():
         remaining = spool(remaining)
-        stride = _stride(remaining.count(), edges_per_task)
-        found = spool(_explore(remaining, frontier, range(depth + 1, depth + stride + 1)))
+        for _ in range(_HOPS_PER_STRIDE if remaining.count() <= edges_per_task else 1):
+            frontier = _hop(frontier, remaining)
+            depth += 1
+        found = spool(frontier)
         reached.append(found)
-        depth += stride
         frontier = found.where(F.col("hops") == depth)
         remaining = remaining.join(found.select(F.col("node").alias("dst")), "dst", "left_anti")
     return reduce(DataFrame.union, reached)
@@ -141,8 +140,9 @@ def _walk_on(transitions: DataFrame, walkers: DataFrame) -> DataFrame:
     """Move every node's ``mass`` one step along its edges. Mass at a dead end is lost."""
     shard = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard")
     senders = walkers.select(F.col("node").alias("src"), shard, "mass")
-    arrivals = transitions.join(senders, ["src", "shard"]).groupBy("node", "n_shards")
-    return arrivals.agg(F.sum(F.col("share") * F.col("mass")).alias("mass"))
+    arrivals = transitions.join(senders.hint("merge"), ["src", "shard"])
+    mass = F.sum(F.col("share") * F.col("mass")).alias("mass")
+    return arrivals.groupBy("node", "n_shards").agg(mass)
 
 
 def _length_weights(surviving: Mapping[int, float], iterations: int, damping: float) -> list[float]:
@@ -173,18 +173,15 @@ def page_rank(
     """
     edges = spool(edges)
     nodes = spool(_degrees(edges, edges_per_task))
-    n_edges, n_nodes = edges.count(), nodes.count()
+    most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = min(edges.count() // edges_per_task + 1, most_partitions)
 
-    walkers = nodes.select("node", "n_shards", F.lit(1 / max(n_nodes, 1)).alias("mass"))
+    walkers = nodes.select("node", "n_shards", F.lit(1 / max(nodes.count(), 1)).alias("mass"))
     walks = [walkers.withColumn("length", F.lit(0))]
-    with cached(_transitions(edges, nodes, n_edges // edges_per_task + 1)) as transitions:
-        for lengths in batched(range(1, iterations + 1), _stride(n_edges, edges_per_task)):
-            steps = []
-            for length in lengths:
-                walkers = _walk_on(transitions, walkers)
-                steps.append(walkers.withColumn("length", F.lit(length)))
-            walks.append(spool(reduce(DataFrame.union, steps)))
-            walkers = walks[-1].where(F.col("length") == lengths[-1])
+    with cached(_transitions(edges, nodes, n_partitions)) as transitions:
+        for length in range(1, iterations + 1):
+            walkers = checkpoint(_walk_on(transitions, walkers))
+            walks.append(walkers.withColumn("length", F.lit(length)))
 
     ends = reduce(DataFrame.union, walks)
     surviving = dict(ends.groupBy("length").sum("mass").collect())

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.session import local_frame
@@ -28,6 +28,16 @@ class Running:
     backward: bool
     inclusive: bool
 
+    def over(
+        self, value: Column | str, group: Sequence[str], order_by: Sequence[str], inclusive: bool
+    ) -> Column:
+        """The aggregate of ``value`` as an ordinary window function."""
+        # Spark needs quadratic time for frames that end at the last row, so the order is reversed.
+        order = map(F.desc if self.backward else F.asc, order_by)
+        window = Window.partitionBy(*group).orderBy(*order)
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        return self.aggregate(value).over(frame)
+
 
 def running_sum(value: Column | str, *, backward: bool = False, inclusive: bool = True) -> Running:
     """The sum so far; null while there has been no value."""
@@ -49,22 +59,13 @@ def add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _frame(
-    partition_by: Sequence[str], order_by: Sequence[str], backward: bool, inclusive: bool
-) -> WindowSpec:
-    # Spark evaluates frames that end at the last row in quadratic time, so the order is reversed.
-    order = map(F.desc if backward else F.asc, order_by)
-    window = Window.partitionBy(*partition_by).orderBy(*order)
-    return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
 def _carried_in(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
     """What other slices add to each group that spans several: at most two rows per slice."""
     totals = sliced.groupBy(_SLICE, *keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
     carried = [
-        running.aggregate(name).over(_frame(keys, [_SLICE], running.backward, False)).alias(name)
+        running.over(name, keys, [_SLICE], inclusive=False).alias(name)
         for name, running in columns.items()
     ]
     n_slices = F.count("*").over(Window.partitionBy(*keys)).alias("_n_slices")
@@ -83,21 +84,20 @@ def with_running(
     ranged = rows.repartitionByRange(*partition_by, *order_by)
     sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
     keys = [_SLICE, *partition_by]
-    scanned = sliced.withColumns(
-        {
-            name: running.aggregate(running.value).over(
-                _frame(keys, order_by, running.backward, running.inclusive)
-            )
-            for name, running in columns.items()
-        }
-    )
-    if sliced.rdd.getNumPartitions() <= 1:
-        return scanned.drop(_SLICE)
+    within_slice = {
+        name: running.over(running.value, keys, order_by, running.inclusive)
+        for name, running in columns.items()
+    }
+    n_slices = sliced.rdd.getNumPartitions()
+    if n_slices <= 1:
+        return sliced.withColumns(within_slice).drop(_SLICE)
 
     carried = F.col("_carried")
     same_group = [F.col(key).eqNullSafe(carried[key]) for key in keys]
     return (
-        scanned.join(F.broadcast(_carried_in(sliced, partition_by, columns)), same_group, "left")
+        sliced.repartitionById(n_slices, _SLICE)
+        .withColumns(within_slice)
+        .join(F.broadcast(_carried_in(sliced, partition_by, columns)), same_group, "left")
         .withColumns(
             {name: running.combine(F.col(name), carried[name]) for name, running in columns.items()}
         )

@@ -26,10 +26,10 @@ def as_columns(array: str, names: Sequence[str]) -> Column:
 
 
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal out a freshly read table by ``key`` if it is too small to give every core a split.
+    """Deal out a freshly read table by ``key`` if its splits would leave most cores idle.
 
     A large table is left as it is, so this never shuffles much.
     """
     n_cores = table.sparkSession.sparkContext.defaultParallelism
     n_splits = table.select(key).rdd.getNumPartitions()
-    return table.repartition(n_cores, key) if n_splits < n_cores else table
+    return table.repartition(n_cores, key) if 2 * n_splits <= n_cores else table

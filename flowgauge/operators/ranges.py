@@ -50,7 +50,9 @@ def range_stats(
     """
     shifts = F.explode(F.lit(list(range(0, max(longest, 1).bit_length(), _BITS_PER_LEVEL))))
     cells = points.groupBy(*keys, "position").agg(*partial_stats())
-    levelled = cells.withColumn("shift", shifts).withColumn(
+    # Spark moves this join below the aggregation only if the keys are few enough to broadcast.
+    wanted = cells.join(ranges.select(*keys).distinct(), list(keys), "left_semi")
+    levelled = wanted.withColumn("shift", shifts).withColumn(
         "block", _shift_right(F.col("position"), F.col("shift"))
     )
     blocks = merge_stats(levelled, [*keys, "shift", "block"]).withColumn(

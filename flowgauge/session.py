@@ -63,5 +63,6 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 def log_rows(log: logging.Logger, rows: DataFrame) -> None:
     """Log a short result at level INFO, one line per row. Costs nothing if nobody listens."""
     if log.isEnabledFor(logging.INFO):
-        for row in rows.select(*(F.col(name).cast("string") for name in rows.columns)).collect():
+        texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
+        for row in texts.toLocalIterator():
             log.info("%s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

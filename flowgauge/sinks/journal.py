@@ -112,13 +112,6 @@ class Journal:
         end = (max(periods) + 1) * length if periods else second
         return Span(second, end, periods, length)
 
-    def until(self, second: int) -> Span:
-        """The span from the start of the journal to before an epoch second."""
-        length = self.period_seconds
-        periods = frozenset(period for period in self._periods if period * length < second)
-        start = min(periods) * length if periods else second
-        return Span(start, second, periods, length)
-
     def unseen(self, messages: DataFrame, batch_id: int, span: Span) -> DataFrame:
         """The messages that no earlier batch stored. Copies share a time, so ``span`` has them."""
         return messages.join(self.read(span, before_batch=batch_id), "message_id", "left_anti")

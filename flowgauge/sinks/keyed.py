@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from flowgauge.functions.times import utc_day
 from flowgauge.operators.topk import latest_per_key
 from flowgauge.settings import SettingsError
-from flowgauge.storage import cached, exists, qualified
+from flowgauge.storage import cached, children, make_folder, qualified
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,22 @@ class KeyedTable:
 
     The namespace and the table are created if they are missing, and rows already in the folder are
     kept. Without a ``namespace``, one is named after the folder.
+
+    ``copy_to`` names a namespace of another catalog, such as a Cassandra keyspace, whose table of
+    the same name is sent every upserted row too. That store must itself replace rows by key.
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, folder: str, namespace: str | None = None
+        self,
+        spark: SparkSession,
+        spec: TableSpec,
+        folder: str,
+        namespace: str | None = None,
+        copy_to: str | None = None,
     ) -> None:
         self.spark = spark
         self.spec = spec
+        self.copy_name = copy_to and f"{copy_to}.{_identifier(spec.name)}"
         self.schema = StructType.fromDDL(spec.columns)
         folder = qualified(spark, folder)
         namespace = namespace or f"flows_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
@@ -85,10 +94,10 @@ class KeyedTable:
     def _create_if_missing(self, namespace: str, folder: str) -> None:
         spark, partition = self.spark, self.spec.partition
         location = f"{folder}/{self.spec.name}"
-        has_files = exists(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
         if qualified(spark, unquote(spark.catalog.getDatabase(namespace).locationUri)) != folder:
             raise SettingsError(f"the namespace {namespace} is not stored in {folder}")
+        make_folder(spark, location)
         spark.sql(
             f"""
             CREATE TABLE IF NOT EXISTS {self.name}
@@ -97,7 +106,7 @@ class KeyedTable:
             PARTITIONED BY ({partition.name}) LOCATION {_literal(location)}
             """
         )
-        if has_files:
+        if any(children(spark, location)):
             spark.catalog.recoverPartitions(self.name)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
@@ -126,6 +135,9 @@ class KeyedTable:
             both = stored.unionByName(self._conform(rows).withColumn("_is_new", F.lit(True)))
             precedence = F.struct(*filter(None, [self.spec.version, "_is_new"]))
             self.overwrite_partitions(latest_per_key(both, self.spec.key, precedence))
+            if self.copy_name:
+                reordered = self._conform(rows).select(self.spark.table(self.copy_name).columns)
+                reordered.write.insertInto(self.copy_name)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in.

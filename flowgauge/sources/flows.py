@@ -7,19 +7,25 @@ from flowgauge.schema import FLOW_COLUMNS, FLOWS, HEADERS
 from flowgauge.settings import SettingsError
 from flowgauge.storage import children
 
-FORMATS = ("csv", "parquet")
+FORMATS = ("csv", "parquet", "typed")
+
+
+def detect_format(spark: SparkSession, location: str) -> str:
+    """One of the :data:`FORMATS`, told by the name of a location and of its first entry."""
+    first = next(children(spark, location), location.rpartition("/")[2]).lower()
+    if first.startswith("day="):
+        return "typed"
+    return "csv" if ".csv" in first else "parquet"
 
 
 def read_flows(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
-    """Flows as ``flow_id`` and 81 text columns. By default, file names tell the format."""
-    if file_format is None:
-        names = [location.rstrip("/").rpartition("/")[2], *children(spark, location)]
-        file_format = "csv" if any(".csv" in name.lower() for name in names) else "parquet"
-    if file_format not in FORMATS:
-        raise SettingsError(f"unknown format {file_format!r}; use one of {', '.join(FORMATS)}")
+    """Flows as ``flow_id`` and 81 text columns, from CSV files or a Parquet table."""
+    file_format = file_format or detect_format(spark, location)
     if file_format == "csv":
         return read_csv_flows(spark, location)
-    return spark.read.schema(FLOWS).parquet(location)
+    if file_format == "parquet":
+        return spark.read.schema(FLOWS).parquet(location)
+    raise SettingsError(f"this job reads flows as csv or parquet text columns, not {file_format}")
 
 
 def read_csv_flows(spark: SparkSession, location: str) -> DataFrame:

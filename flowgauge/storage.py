@@ -38,12 +38,20 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def children(spark: SparkSession, location: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist yet."""
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless it exists."""
     file_system, path = _locate(spark, location)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    file_system.mkdirs(path)
+
+
+def children(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names in a folder that Spark does not hide, fetched lazily; for a file, its own name."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path):
+        for status in file_system.listStatus(path):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
 
 def partition_numbers(spark: SparkSession, location: str, column: str) -> list[int]:

@@ -1,92 +1,98 @@
-"""Alerts on streaks: runs of consecutive messages from one source that the classifier flags.
-
-A streak row describes a source as of one message (``last_at``, ``last_id``): how many flagged
-messages in a row it had sent by then, which was the first, and when the alert was raised. A single
-message is a streak of one or of none, so stored streaks and new messages can be chained alike.
-"""
+"""Alerts on streaks: runs of consecutive messages from one source that the classifier flags."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.numbers import floor_div
+from flowgauge.functions.times import MINUTE
 from flowgauge.ml.examples import usable_messages
 from flowgauge.ml.models import LinearModel
-from flowgauge.operators.ordered import running_min, running_sum, with_running
-from flowgauge.operators.topk import latest_per_key
+from flowgauge.operators.ordered import running_sum, with_running
 from flowgauge.session import together
-from flowgauge.sinks.journal import PERIOD_SECONDS, Journal, Span
+from flowgauge.sinks.journal import Journal
 from flowgauge.storage import cached
-from flowgauge.streaming.base import StreamJob
+from flowgauge.streaming.base import StreamJob, arrival_interval
 
-_VERDICTS = "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, flagged BOOLEAN"
-_STREAKS = (
-    "src_ip STRING, last_at TIMESTAMP, last_id BIGINT, n_messages BIGINT, "
-    "first STRUCT<received_at: TIMESTAMP, message_id: BIGINT>, raised_at TIMESTAMP"
+_VERDICTS = (
+    "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, flagged BOOLEAN, time TIMESTAMP"
+)
+_PIECES = (
+    "src_ip STRING, time TIMESTAMP, n_breaks_before BIGINT, is_last BOOLEAN, n_messages BIGINT, "
+    "ended_at TIMESTAMP, opening ARRAY<STRUCT<received_at: TIMESTAMP, message_id: BIGINT>>"
 )
 
 
-def _period(time: str) -> Column:
-    return floor_div(F.unix_seconds(time), PERIOD_SECONDS)
+def _at_edge() -> Column:
+    """Whether a piece touches its minute's start or end, and so may continue in another minute."""
+    return (F.col("n_breaks_before") == 0) | F.col("is_last")
 
 
-def _as_streaks(verdicts: DataFrame) -> DataFrame:
-    return verdicts.select(
-        "src_ip",
-        F.col("received_at").alias("last_at"),
-        F.col("message_id").alias("last_id"),
-        F.col("flagged").cast("bigint").alias("n_messages"),
-        F.when(F.col("flagged"), F.struct("received_at", "message_id")).alias("first"),
-        F.lit(None).cast("timestamp").alias("raised_at"),
+def streak_pieces(verdicts: DataFrame, min_length: int) -> DataFrame:
+    """Each source's streaks within each minute ``time``, if long enough or at the minute's edge.
+
+    Every unflagged message is a break that starts a new, perhaps empty, piece. ``opening`` holds a
+    piece's first ``min_length`` messages. No source or streak is gathered in one task.
+    """
+    order = ["received_at", "message_id"]
+    is_break = (~F.col("flagged")).cast("int")
+    numbered = with_running(
+        verdicts,
+        partition_by=["src_ip", "time"],
+        order_by=order,
+        n_breaks_before=running_sum(is_break),
+        n_breaks_after=running_sum(is_break, backward=True, inclusive=False),
+    )
+    piece = ["src_ip", "time", "n_breaks_before"]
+    pieces = numbered.groupBy(*piece).agg(
+        (F.count_if(F.col("n_breaks_after") > 0) == 0).alias("is_last"),
+        F.count_if("flagged").alias("n_messages"),
+        F.max("received_at").alias("ended_at"),
+    )
+    openings = (
+        numbered.where("flagged")
+        .withColumn("place", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+        .where(F.col("place") <= min_length)
+        .groupBy(*piece)
+        .agg(F.collect_list(F.struct(*order)).alias("opening"))
     )
+    kept = pieces.where((F.col("n_messages") >= min_length) | _at_edge())
+    return kept.join(openings, piece, "left")
 
 
-def _chain(links: DataFrame, min_length: int) -> DataFrame:
-    """Chain each source's streak rows in order, keeping per period those that raise or end it.
+def alerts_from(pieces: DataFrame, min_length: int) -> DataFrame:
+    """One row per streak of at least ``min_length`` messages.
 
-    Running sums number the runs and the flagged messages, so a run's length is a difference and the
-    message that raises its alert is found by number. No source or run is gathered in one task.
+    Only pieces at the edges have to be chained, and a source has at most two of them per minute.
     """
-    length = F.col("n_messages")
-    numbered = with_running(
-        links,
-        partition_by=["src_ip"],
-        order_by=["last_at", "last_id"],
-        run=running_sum((length == 0).cast("int")),
-        n_flagged=running_sum(length),
-        next_at=running_min("last_at", backward=True, inclusive=False),
-    )
-    pieces = numbered.groupBy("src_ip", "run", _period("last_at").alias("period")).agg(
-        F.max(F.struct("last_at", "last_id")).alias("last"),
-        F.min("first").alias("first"),
-        F.min("raised_at").alias("raised_at"),
-        F.min(F.col("n_flagged") - length).alias("n_before"),
-        F.max("n_flagged").alias("n_flagged"),
-        F.bool_or(~_period("next_at").eqNullSafe(_period("last_at"))).alias("ends_period"),
+    in_order = Window.partitionBy("src_ip").orderBy("time", "n_breaks_before")
+    chained = (
+        pieces.where(_at_edge())
+        .withColumn("streak", F.count_if(F.col("n_breaks_before") > 0).over(in_order))
+        .groupBy("src_ip", "streak")
+        .agg(
+            F.sum("n_messages").alias("n_messages"),
+            F.max("ended_at").alias("ended_at"),
+            F.flatten(F.collect_list("opening")).alias("opening"),
+        )
+        .drop("streak")
     )
-    so_far = Window.partitionBy("src_ip", "run").orderBy("period")
-    runs = pieces.withColumns(
-        {name: F.min(name).over(so_far) for name in ("first", "raised_at", "n_before")}
-    ).withColumn("n_messages", F.col("n_flagged") - F.col("n_before"))
-    raising = numbered.where(length == 1).select(
+    streaks = chained.unionByName(pieces.where(~_at_edge()).select(*chained.columns))
+    opening = F.sort_array("opening")
+    return streaks.where(F.col("n_messages") >= min_length).select(
+        opening[0]["message_id"].alias("first_message_id"),
         "src_ip",
-        (F.col("n_flagged") - min_length).alias("n_before"),
-        F.col("last_at").alias("raises_at"),
-    )
-    is_alert = length >= min_length
-    raised_at = F.when(is_alert, F.coalesce("raised_at", "raises_at")).alias("raised_at")
-    return (
-        runs.where(is_alert | F.col("ends_period"))
-        .join(raising, ["src_ip", "n_before"], "left")
-        .select("src_ip", "last.*", "n_messages", "first", raised_at)
+        opening[0]["received_at"].alias("started_at"),
+        opening[min_length - 1]["received_at"].alias("raised_at"),
+        "ended_at",
+        "n_messages",
     )
 
 
 class TunnelAlerts(StreamJob):
     """Raises an alert when a source sends ``min_length`` flagged messages in a row.
 
-    A late message can lengthen or break a streak. So a batch chains its sources' verdicts anew from
-    the start of its earliest period, continuing from the streak each source stood at by then. The
-    latest batch to write a source's period replaces what earlier ones wrote there.
+    A late message can lengthen or break a streak. So the job keeps every verdict, and a batch cuts
+    the streaks anew in those minutes of a source that it adds to. Its pieces then replace the ones
+    that earlier batches stored there.
     """
 
     name = "tunnel_alerts"
@@ -97,50 +103,32 @@ class TunnelAlerts(StreamJob):
         super().__init__(spark, output)
         self.model = model
         self.min_length = min_length
-        self.verdicts = Journal(spark, f"{self.state_folder}/verdicts", _VERDICTS, "received_at")
-        self.streaks = Journal(spark, f"{output}/streaks", _STREAKS, "last_at")
+        self.verdicts = Journal(spark, f"{self.state_folder}/verdicts", _VERDICTS, "time")
+        self.pieces = Journal(spark, f"{output}/streak_pieces", _PIECES, "time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         flagged = (self.model.prediction() == 1).alias("flagged")
+        minute = arrival_interval(MINUTE)
         usable = usable_messages(messages, "src_ip").dropna(subset="src_ip")
-        return usable.select("message_id", "received_at", "src_ip", flagged)
+        return usable.select("message_id", "received_at", "src_ip", flagged, minute)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             touched = self.verdicts.span_of(batch)
             if touched is None:
                 return
-            restart = min(touched.periods) * PERIOD_SECONDS
-            chained = _chain(self._links_since(restart, batch, batch_id), self.min_length)
-            streaks = chained.where(F.unix_seconds("last_at") >= restart)
+            minutes = batch.select("src_ip", "time").distinct()
+            earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
+            verdicts = earlier.join(minutes, minutes.columns, "left_semi").unionByName(batch)
+            pieces = streak_pieces(verdicts.distinct(), self.min_length)
             together(
                 self.spark,
                 lambda: self.verdicts.append(batch.distinct(), batch_id, touched),
-                lambda: self.streaks.append(streaks, batch_id, touched),
+                lambda: self.pieces.append(pieces, batch_id, touched),
             )
 
-    def _links_since(self, restart: int, batch: DataFrame, batch_id: int) -> DataFrame:
-        """For the batch's sources: each one's streak as of ``restart``, and all verdicts since."""
-        sources = batch.select("src_ip").distinct()
-
-        def stored(journal: Journal, span: Span) -> DataFrame:
-            return journal.read(span, before_batch=batch_id).join(sources, "src_ip", "left_semi")
-
-        earlier = stored(self.streaks, self.streaks.until(restart))
-        standing = latest_per_key(earlier, ["src_ip"], F.struct("last_at", "last_id", "batch"))
-        recent = stored(self.verdicts, self.verdicts.since(restart)).drop("batch")
-        return standing.drop("batch").unionByName(_as_streaks(recent.unionByName(batch).distinct()))
-
     def results(self) -> DataFrame:
-        """One row per alert, those of streaks that are still open included."""
-        written = self.streaks.read().withColumn("period", _period("last_at"))
-        newest = written.groupBy("src_ip", "period").agg(F.max("batch").alias("batch"))
-        alerts = written.dropna(subset="raised_at").join(newest, newest.columns, "left_semi")
-        return latest_per_key(alerts, ["first"], "n_messages").select(
-            F.col("first.message_id").alias("first_message_id"),
-            "src_ip",
-            F.col("first.received_at").alias("started_at"),
-            "raised_at",
-            F.col("last_at").alias("ended_at"),
-            "n_messages",
-        )
+        """The alerts as of the last batch, those of streaks that are still open included."""
+        stored = self.pieces.read()
+        newest = stored.groupBy("src_ip", "time").agg(F.max("batch").alias("batch"))
+        return alerts_from(stored.join(newest, newest.columns, "left_semi"), self.min_length)

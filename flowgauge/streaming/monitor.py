@@ -112,14 +112,17 @@ class Monitor(StreamJob):
         address: str | None = None,
         interval_seconds: int = INTERVAL_SECONDS,
         namespace: str | None = None,
+        copy_to: str | None = None,
         period_seconds: int = PERIOD_SECONDS,
     ) -> None:
         super().__init__(spark, output)
         require_positive(interval_seconds=interval_seconds)
         self.address = address
         self.interval_seconds = interval_seconds
-        self.popularity = KeyedTable(spark, POPULARITY, output, namespace)
-        self.tracker = KeyedTable(spark, IP_TRACKER, output, namespace) if address else None
+        self.popularity = KeyedTable(spark, POPULARITY, output, namespace, copy_to)
+        self.tracker = (
+            KeyedTable(spark, IP_TRACKER, output, namespace, copy_to) if address else None
+        )
         entries = f"time TIMESTAMP, src_ip STRING, {PARTIAL_STATS_SCHEMA}"
         self.counts = Journal(spark, f"{self.state_folder}/counts", entries, "time", period_seconds)
         self._covered: tuple[int, int] | None = None
@@ -192,13 +195,18 @@ class WallClockMonitor(StreamJob):
     name = "wall_clock_monitor"
 
     def __init__(
-        self, spark: SparkSession, output: str, address: str, namespace: str | None = None
+        self,
+        spark: SparkSession,
+        output: str,
+        address: str,
+        namespace: str | None = None,
+        copy_to: str | None = None,
     ) -> None:
         require(output=output, address=address)
         super().__init__(spark, output)
         self.address = address
-        self.popularity = KeyedTable(spark, POPULARITY, output, namespace)
-        self.tracker = KeyedTable(spark, IP_TRACKER, output, namespace)
+        self.popularity = KeyedTable(spark, POPULARITY, output, namespace, copy_to)
+        self.tracker = KeyedTable(spark, IP_TRACKER, output, namespace, copy_to)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         beats = self.spark.readStream.format("rate-micro-batch")

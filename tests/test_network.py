@@ -75,7 +75,7 @@ CASES = {
     "groups": (lambda spark: network.linked_groups(_flows(spark, LINKS + UNNAMED)), _components()),
     "reach": (lambda spark: network.reach(_flows(spark, LINKS + UNNAMED), "hub"), _reach("hub")),
     "reach hop by hop while edges are many": (
-        lambda spark: graph.shortest_hops(_weighted(spark), "outside", edges_per_task=12),
+        lambda spark: graph.shortest_hops(_weighted(spark), "outside", edges_per_task=22),
         _reach("outside"),
     ),
     "influence with a hub in shards": (

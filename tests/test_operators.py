@@ -98,11 +98,11 @@ def test_running_aggregates_carry_across_slices(request, session, partition_by):
     assert rows_of(result) == [expected(*row) for row in rows]
 
 
-def test_a_hot_group_is_scanned_by_several_tasks(spread_spark):
+def test_a_hot_group_is_scanned_in_even_slices(spread_spark):
     rows = spread_spark.range(5_000).withColumn("key", F.lit("hot"))
     scanned = with_running(rows, ["key"], ["id"], n=running_sum(F.lit(1)))
     sizes = scanned.groupBy(F.spark_partition_id()).agg(F.count("n").alias("size"))
-    assert sizes.agg(F.max("size")).first()[0] < 3_500
+    assert sizes.agg(F.max("size")).first()[0] < 1_500
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 300])

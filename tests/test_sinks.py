@@ -49,6 +49,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(at(0), 1, "safe")]
 
 
+def test_upserted_rows_are_copied_by_name_to_another_store(spark, tmp_path):
+    spark.sql("CREATE DATABASE elsewhere")
+    spark.sql("CREATE TABLE elsewhere.notes (note STRING, time TIMESTAMP) USING json")
+    table = KeyedTable(spark, SPEC, str(tmp_path), copy_to="spark_catalog.elsewhere")
+    for row in [(at(0), 1, "a"), (at(1), 1, "b")]:
+        table.upsert(local_frame(spark, [row], COLUMNS))
+    assert rows_of(spark.table("elsewhere.notes")) == [("a", at(0)), ("b", at(1))]
+
+
 def test_rows_outlive_the_catalog(spark, tmp_path):
     for namespace, row in {"before": (at(0), 1, "a"), "after": (at(1), 1, "b")}.items():
         KeyedTable(spark, SPEC, str(tmp_path), namespace).upsert(local_frame(spark, [row], COLUMNS))
