@@ -35,7 +35,16 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Master and cluster sizing come from ``spark-submit`` or ``overrides``."""
     settings = {**TUNING, **(overrides or {})}
-    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+    if runs_locally(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # With Spark's default of 200, one machine cannot finish a batch every 2 seconds.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the session has no executors besides its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.schema import MESSAGES
-from flowgauge.settings import require
-from flowgauge.storage import is_file, read_or_empty
+from flowgauge.settings import SettingsError, require
+from flowgauge.storage import exists, is_file, read_or_empty
 
 _OFFSET_BITS = 48
 
@@ -41,6 +41,8 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, past and future, as a streaming frame."""
         path = self.location
+        if not exists(spark, path):
+            raise SettingsError(f"no topic at {path}; create the folder or publish to it first")
         if is_file(spark, path):
             # The file source takes a folder or a pattern, so a file is named by a pattern.
             folder, slash, name = path.rpartition("/")

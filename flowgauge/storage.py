@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowgauge.session import local_frame
+from flowgauge.session import local_frame, runs_locally
 from flowgauge.settings import SettingsError
 
 
@@ -69,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not named and context.master.partition("[")[0] != "local":
+        if not named and not runs_locally(spark):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="flowgauge-"))
     return f"{named or context.getCheckpointDir()}/{context.applicationId}"
