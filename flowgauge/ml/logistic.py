@@ -20,6 +20,7 @@ from flowgauge.schema import FEATURES
 from flowgauge.session import in_parallel, local_frame
 from flowgauge.storage import cached
 
+# The classifier's settings: the penalty's strength, its L1 share, and when the solver stops.
 STRENGTH = 0.02
 L1_SHARE = 0.8
 MAX_ITERATIONS = 100

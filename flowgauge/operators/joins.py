@@ -1,4 +1,4 @@
-"""Joining rows with a per-key summary when a few keys hold most of the rows."""
+"""Joins in which a few keys may hold most of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from flowgauge.storage import checkpoint
 def join_with_summary(
     rows: DataFrame, summary: DataFrame, key: str, size: str, max_hot_keys: int = 20_000
 ) -> DataFrame:
-    """Inner-join ``rows`` with ``summary``, which has one row per key and its row count ``size``.
+    """Inner-join ``rows`` with ``summary``, which has a row for every key with its ``size``.
 
     A key is hot if it holds more than one in ``max_hot_keys`` of the rows, so there are fewer than
     ``max_hot_keys`` of them. Their summaries are broadcast and their rows never move. All other
@@ -21,3 +21,12 @@ def join_with_summary(
     hot = F.broadcast(summary.where(F.col(size) * max_hot_keys > n_rows))
     others = rows.join(hot, key, "left_anti").join(summary, key)
     return rows.join(hot, key).unionByName(others)
+
+
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``other``.
+
+    Adaptive execution splits a hot key only if both sides come straight from the join's own
+    shuffle, so the distinct keys are dealt out anew instead of staying partitioned.
+    """
+    return rows.join(other.select(*keys).distinct().hint("rebalance"), keys, "left_semi")

@@ -47,14 +47,12 @@ def outlying_flows(flows: DataFrame, threshold: float = 3.0) -> DataFrame:
         return F.try_divide(F.col(packets) - F.col("avg_packets"), F.col("std_packets"))
 
     measured = _measured(flows.dropna(subset="src_ip")).select("flow_id", "src_ip", "packets")
-    suspects = (
-        measured.groupBy("src_ip")
-        .agg(*partial_stats())
-        .where(z_score("max_packets") > threshold)
-    )
-    # Rounding keeps floating-point noise from lifting a flow that lies exactly on the threshold.
+    sources = measured.groupBy("src_ip").agg(*partial_stats())
+    # The first filter reaches the summaries. Rounding in the second keeps floating-point noise from
+    # lifting a flow that lies exactly on the threshold.
     return (
-        join_with_summary(measured, suspects, "src_ip", size="n_flows")
+        join_with_summary(measured, sources, "src_ip", size="n_flows")
+        .where(z_score("max_packets") > threshold)
         .withColumn("z_score", z_score("packets"))
         .where(F.round("z_score", 6) > threshold)
         .select("flow_id", "src_ip", "packets", "avg_packets", "std_packets", "z_score")

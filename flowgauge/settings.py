@@ -1,9 +1,12 @@
 """Default settings of the jobs, and the check that required ones are given."""
 
+# What the address report and the tracker look at unless they are told otherwise.
 TRACKED_ADDRESS = "10.152.152.11"
 TRAFFIC_TYPE = "P2P"
 START_DATE = "23/02/2016"
 END_DATE = "24/02/2016"
+
+# The length of a stream interval, the pace of a replay, and the seed of all random choices.
 INTERVAL_SECONDS = 2
 MESSAGES_PER_SECOND = 100
 SEED = 1337

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowgauge.functions.times import MINUTE
 from flowgauge.ml.examples import usable_messages
 from flowgauge.ml.models import LinearModel
+from flowgauge.operators.joins import with_keys_of
 from flowgauge.operators.ordered import running_sum, with_running
 from flowgauge.session import together
 from flowgauge.sinks.journal import Journal
@@ -117,9 +118,8 @@ class TunnelAlerts(StreamJob):
             touched = self.verdicts.span_of(batch)
             if touched is None:
                 return
-            minutes = batch.select("src_ip", "time").distinct()
             earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
-            verdicts = earlier.join(minutes, minutes.columns, "left_semi").unionByName(batch)
+            verdicts = with_keys_of(earlier, batch, ["src_ip", "time"]).unionByName(batch)
             pieces = streak_pieces(verdicts.distinct(), self.min_length)
             together(
                 self.spark,

@@ -39,7 +39,7 @@ def arrival_interval(seconds: int) -> Column:
 class StreamJob(ABC):
     """A job that consumes a topic and keeps its tables and its progress in the folder ``output``.
 
-    A new job on the same folder continues where the last one stopped.
+    A new job with the same folder and settings continues where the last one stopped.
     """
 
     name: ClassVar[str]

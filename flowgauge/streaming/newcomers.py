@@ -3,47 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.session import together
 from flowgauge.sinks.journal import Journal
 from flowgauge.sources.messages import decode
 from flowgauge.storage import cached, spool
 from flowgauge.streaming.base import StreamJob
 
-_SIGHTINGS = "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, dst_ip STRING"
+_COUNTED = "message_id BIGINT, received_at TIMESTAMP"
+_SIGHTINGS = (
+    "src_ip STRING, first_seen TIMESTAMP, first_message_id BIGINT, first_dst_ip STRING, "
+    "n_messages BIGINT"
+)
+
+
+def _as_sightings(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        "src_ip",
+        F.col("received_at").alias("first_seen"),
+        F.col("message_id").alias("first_message_id"),
+        F.col("dst_ip").alias("first_dst_ip"),
+        F.lit(1).alias("n_messages"),
+    )
+
+
+def _per_source(sightings: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("first_seen", "first_message_id", "first_dst_ip"))
+    return (
+        sightings.groupBy("src_ip")
+        .agg(earliest.alias("earliest"), F.sum("n_messages").alias("n_messages"))
+        .select("src_ip", "earliest.*", "n_messages")
+    )
 
 
 class NewSources(StreamJob):
-    """Records, once each, the messages of sources that no flow in ``history`` was sent by."""
+    """Records the sources that no flow in ``history`` was sent by, counting each message once.
+
+    A batch is reduced to one row per source before it meets the history, so a busy source cannot
+    skew that join.
+    """
 
     name = "new_sources"
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame) -> None:
         super().__init__(spark, output)
         self.known = spool(history.select("src_ip").dropna().distinct())
-        self.sightings = Journal(spark, f"{output}/sightings", _SIGHTINGS, "received_at")
+        self.counted = Journal(spark, f"{self.state_folder}/counted", _COUNTED, "received_at")
+        self.sightings = Journal(spark, f"{output}/sightings", _SIGHTINGS, "first_seen")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "src_ip", "dst_ip").dropna(subset="src_ip")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            span = self.sightings.span_of(arrived)
+            span = self.counted.span_of(arrived)
             if span is None:
                 return
-            unseen = self.sightings.unseen(arrived, batch_id, span)
+            unseen = self.counted.unseen(arrived, batch_id, span)
+            ids = unseen.select("message_id", "received_at")
             # Narrowing the known sources first lets a small batch scan them without a shuffle.
             familiar = self.known.join(arrived.select("src_ip").distinct(), "src_ip", "left_semi")
-            self.sightings.append(unseen.join(familiar, "src_ip", "left_anti"), batch_id, span)
+            new = _per_source(_as_sightings(unseen)).join(familiar, "src_ip", "left_anti")
+            together(
+                self.spark,
+                lambda: self.counted.append(ids, batch_id, span),
+                lambda: self.sightings.append(new, batch_id, span),
+            )
 
     def results(self) -> DataFrame:
         """One row per new source, with its earliest message and its number of messages."""
-        sighting = F.struct(
-            F.col("received_at").alias("first_seen"),
-            F.col("message_id").alias("first_message_id"),
-            F.col("dst_ip").alias("first_dst_ip"),
-        )
-        return (
-            self.sightings.read()
-            .groupBy("src_ip")
-            .agg(F.min(sighting).alias("earliest"), F.count("*").alias("n_messages"))
-            .select("src_ip", "earliest.*", "n_messages")
-        )
+        return _per_source(self.sightings.read())

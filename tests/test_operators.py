@@ -140,7 +140,7 @@ def test_range_statistics_equal_a_scan_of_each_range(spark, reach):
 def test_join_covers_broadcast_and_shuffled_keys_once(spread_spark):
     keys = list("aaaaaabbccdef")
     rows = local_frame(spread_spark, list(enumerate(keys)), "id INT, key STRING")
-    summary = rows.where("key != 'f'").groupBy("key").count()
+    summary = rows.groupBy("key").count()
     joined = join_with_summary(rows, summary, "key", size="count", max_hot_keys=4)
-    expected = [(key, at, keys.count(key)) for at, key in enumerate(keys[:-1])]
+    expected = [(key, at, keys.count(key)) for at, key in enumerate(keys)]
     assert rows_of(joined) == expected
