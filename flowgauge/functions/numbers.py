@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Spark's cast also takes Java spellings such as "1d" and "0x1p3". Limited to these characters,
 # it takes decimal numbers only.
-_DECIMAL_CHARACTERS = r"\A[0-9eE+. -]*+\z"
+_DECIMAL_CHARACTERS = r"\A[0-9eE+. -]*\z"
 _NAN_OR_INFINITY = r"(?i)\A *+(?:nan|[+-]?inf(?:inity)?) *+\z"
 
 

@@ -62,24 +62,31 @@ class LinearModel:
         return replace(self, model_id=model_id, saved_at_micros=time.time_ns() // 1_000)
 
 
-def to_models(versions: DataFrame) -> list[LinearModel]:
-    """The rows of a model table by rising version. They grow with releases, not with traffic."""
-    rows = versions.select("intercept", "weights", "model_id", F.unix_micros("saved_at")).collect()
-    models = (LinearModel(intercept, tuple(weights), *rest) for intercept, weights, *rest in rows)
-    return sorted(models, key=lambda model: model.model_id)
-
-
 def _is_pipeline(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/stages")
 
 
-def load_models(spark: SparkSession, location: str) -> list[LinearModel]:
-    """All versions in a model table, or the logistic regression that ends a Spark ML pipeline."""
+def _versions(spark: SparkSession, location: str, current_only: bool) -> list[LinearModel]:
     if _is_pipeline(spark, location):
         regression = PipelineModel.load(location).stages[-1]
         weights = tuple(regression.coefficients.toArray().tolist())
         return [LinearModel(regression.intercept, weights)]
-    models = to_models(read_or_empty(spark, location, MODELS))
+    table = read_or_empty(spark, location, MODELS)
+    if current_only:
+        table = table.orderBy(F.desc("model_id")).limit(1)
+    rows = table.select("intercept", "weights", "model_id", F.unix_micros("saved_at")).collect()
+    models = (LinearModel(intercept, tuple(weights), *rest) for intercept, weights, *rest in rows)
+    return sorted(models, key=lambda model: model.model_id)
+
+
+def load_models(
+    spark: SparkSession, location: str, current_only: bool = False
+) -> list[LinearModel]:
+    """The saved models by rising version. They are few: they grow with releases, not with traffic.
+
+    ``location`` holds a model table, or a Spark ML pipeline that ends in a logistic regression.
+    """
+    models = _versions(spark, location, current_only)
     if not models:
         raise SettingsError(f"no model is saved at {location}")
     return models
@@ -87,7 +94,8 @@ def load_models(spark: SparkSession, location: str) -> list[LinearModel]:
 
 def load_model(spark: SparkSession, location: str) -> LinearModel:
     """The current model at a location: the version with the highest number."""
-    return load_models(spark, location)[-1]
+    (current,) = load_models(spark, location, current_only=True)
+    return current
 
 
 def save_model(spark: SparkSession, model: LinearModel, location: str) -> LinearModel:
@@ -98,7 +106,7 @@ def save_model(spark: SparkSession, model: LinearModel, location: str) -> Linear
     """
     if _is_pipeline(spark, location):
         raise SettingsError(f"{location} holds a Spark ML model; save to a model table instead")
-    earlier = to_models(read_or_empty(spark, location, MODELS))
-    saved = model.as_version(earlier[-1].model_id + 1 if earlier else 1)
+    earlier = _versions(spark, location, current_only=True)
+    saved = model.as_version(earlier[0].model_id + 1 if earlier else 1)
     local_frame(spark, [saved.as_row()], MODELS).write.mode("append").parquet(location)
     return saved

@@ -109,6 +109,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[Da
     """Number all rows from 1 in the given order; also returns how many there are.
 
     The rows cross one shuffle and stay sorted, which suits wide rows that are sent on in order.
+    Only one count per slice is fetched and broadcast.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     sliced = checkpoint(

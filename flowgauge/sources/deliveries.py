@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 def in_deliveries(
     rows: DataFrame, n_deliveries: int, order: Column | None = None
 ) -> list[DataFrame]:
-    """Cut rows into consecutive stretches of about equal size along a number that is never null.
+    """Cut rows into consecutive stretches of about equal size along a non-null whole number.
 
     By default the order is that of the rows in their Parquet files. Rows that tie in the order
     stay together, so there may be fewer stretches than asked for.
     """
     order = F.col("_metadata.row_index") if order is None else order
-    fractions = [step / n_deliveries for step in range(1, n_deliveries + 1)]
-    (ends,) = rows.select(order.alias("order")).agg(F.percentile_approx("order", fractions)).first()
-    cuts = sorted(set(ends or []))[:-1]
+    fractions = [step / n_deliveries for step in range(n_deliveries + 1)]
+    (marks,) = rows.select(order.alias("at")).agg(F.percentile_approx("at", fractions)).first()
+    lowest, *inner, highest = marks or (0, 0)
+    cuts = sorted({min(mark, highest - 1) for mark in inner if lowest < highest})
     if not cuts:
         return [rows]
     middle = [(order > low) & (order <= high) for low, high in pairwise(cuts)]

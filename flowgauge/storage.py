@@ -86,13 +86,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def spool(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new table, by default in the shared folder, and read them back.
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read in part.
     """
     spark = rows.sparkSession
-    location = scratch_folder(spark, "spool")
+    location = f"{folder or shared_folder(spark)}/spool-{uuid.uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 

@@ -46,7 +46,7 @@ class NewSources(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame) -> None:
         super().__init__(spark, output)
-        self.known = spool(history.select("src_ip").dropna().distinct())
+        self.known = spool(history.select("src_ip").dropna().distinct(), self.state_folder)
         self.counted = Journal(spark, f"{self.state_folder}/counted", _COUNTED, "received_at")
         self.sightings = Journal(spark, f"{output}/sightings", _SIGHTINGS, "first_seen")
 

@@ -132,7 +132,7 @@ class WatchlistTracker(JournalledTable):
         columns = f"{key}, n_messages BIGINT, {PACKET_STATS_SCHEMA}"
         spec = TableSpec(self.name, columns, ("time", "ip_address"), ByDay("time"))
         super().__init__(spark, output, spec, entries=f"{key}, {PARTIAL_STATS_SCHEMA}")
-        self.watched = spool(watchlist.select("ip_address").dropna().distinct())
+        self.watched = spool(watchlist.select("ip_address").dropna().distinct(), self.state_folder)
         self.interval_seconds = interval_seconds
 
     def prepare(self, messages: DataFrame) -> DataFrame:
