@@ -1,23 +1,16 @@
-"""Fitting, tuning and backtesting the tunnel classifier: elastic-net logistic regression."""
+"""Fitting the tunnel classifier: elastic-net logistic regression."""
 
 import math
-from collections.abc import Sequence
-from decimal import Decimal
-from itertools import product
-from statistics import fmean
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from flowgauge.functions.flows import flow_day
-from flowgauge.ml.evaluation import confusion, hard_auc, one_row_each
-from flowgauge.ml.examples import with_fold, with_vector
+from flowgauge.ml.examples import with_vector
 from flowgauge.ml.models import LinearModel
 from flowgauge.operators.stats import deviation, total
 from flowgauge.schema import FEATURES
-from flowgauge.session import in_parallel, local_frame
+from flowgauge.session import local_frame
 from flowgauge.storage import cached
 
 # The classifier's settings: the penalty's strength, its L1 share, and when the solver stops.
@@ -25,11 +18,7 @@ STRENGTH = 0.02
 L1_SHARE = 0.8
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
-CANDIDATE_STRENGTHS = (Decimal("0.002"), Decimal("0.02"), Decimal("0.2"))
 
-# Trial models are only counted with, never saved. This ends within about 0.02% of the least loss,
-# in less than half the passes over the data.
-_TRIAL_TOLERANCE = 1e-3
 _MIN_ROWS_PER_TASK = 50_000
 
 # With one class only, the best intercept is infinite. This one is finite and just as certain.
@@ -98,69 +87,3 @@ def list_weights(examples: DataFrame) -> DataFrame:
         examples.sparkSession, rows, "term STRING, position INT, feature_std DOUBLE, weight DOUBLE"
     )
     return listed.withColumn("scaled_weight", F.col("weight") * F.col("feature_std"))
-
-
-def cross_validate(
-    examples: DataFrame,
-    strengths: Sequence[Decimal] = CANDIDATE_STRENGTHS,
-    n_folds: int = 3,
-    parallel_fits: int = 9,
-) -> DataFrame:
-    """Confusion counts per penalty strength and held-out fold.
-
-    ``chosen`` marks the strength with the best mean ``hard_auc``; ties go to the strongest penalty.
-    """
-    spark = examples.sparkSession
-    decimals = max(0, *(-strength.as_tuple().exponent for strength in strengths))
-    strength_type = DecimalType(len(str(int(max(strengths)))) + decimals, decimals)
-    trials = list(product(strengths, range(1, n_folds + 1)))
-    with cached(with_fold(examples, n_folds).select("fold", "label", "features")) as dealt:
-
-        def fit_and_count(trial: tuple[Decimal, int]) -> list[Column]:
-            strength, fold = trial
-            others = dealt.where(F.col("fold") != fold)
-            model = fit(others, float(strength), tolerance=_TRIAL_TOLERANCE)
-            return [
-                F.lit(strength).cast(strength_type).alias("strength"),
-                F.lit(fold).alias("fold"),
-                *confusion(F.when(F.col("fold") == fold, model.prediction())),
-            ]
-
-        records = in_parallel(spark, fit_and_count, trials, parallel_fits)
-        measured = one_row_each(dealt, records).withColumn("hard_auc", hard_auc())
-        results = measured.collect()
-
-    def merit(strength: Decimal) -> tuple[float, Decimal]:
-        areas = [row.hard_auc for row in results if row.strength == strength]
-        return fmean([area for area in areas if area is not None] or [0.0]), strength
-
-    listed = local_frame(spark, results, measured.schema.toDDL())
-    return listed.withColumn("chosen", F.col("strength") == max(strengths, key=merit))
-
-
-def daily_backtest(examples: DataFrame, parallel_fits: int = 8) -> DataFrame:
-    """For each UTC day, the accuracy of a model fitted on all earlier days.
-
-    Days whose past lacks one of the labels have no row. The calendar bounds the number of fits.
-    """
-    spark = examples.sparkSession
-    day = F.col("day")
-    with cached(examples.select(flow_day().alias("day"), "label", "features").dropna()) as dated:
-        calendar = sorted(dated.groupBy(day).agg(F.count("*"), F.sum("label")).collect())
-        trials = []
-        n_train = n_train_positive = 0
-        for date, n_test, n_positive in calendar:
-            if 0 < n_train_positive < n_train:
-                trials.append((date, n_train, n_test, n_positive))
-            n_train += n_test
-            n_train_positive += n_positive
-
-        def with_accuracy(trial: tuple) -> tuple:
-            date, _, n_test, _ = trial
-            model = fit(dated.where(day < date), tolerance=_TRIAL_TOLERANCE)
-            correct = dated.where((day == date) & (model.prediction() == F.col("label")))
-            return *trial, 100 * correct.count() / n_test
-
-        rows = in_parallel(spark, with_accuracy, trials, parallel_fits)
-    columns = "day DATE, n_train BIGINT, n_test BIGINT, n_positive BIGINT, accuracy_pct DOUBLE"
-    return local_frame(spark, rows, columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge import jobs
-from flowgauge.ml import evaluation, logistic, trees
+from flowgauge.ml import evaluation, logistic, selection, trees
 from flowgauge.ml.examples import usable_flows, with_split
 from flowgauge.ml.models import LinearModel, load_model, load_models
 from flowgauge.sources.tables import read_table, table_path
@@ -53,12 +53,12 @@ def classifier_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choice of the penalty strength by three-fold cross-validation."""
-    return logistic.cross_validate(_examples(spark, data_dir))
+    return selection.cross_validate(_examples(spark, data_dir))
 
 
 def classifier_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a classifier retrained every night would have done on each day."""
-    return logistic.daily_backtest(_examples(spark, data_dir))
+    return selection.daily_backtest(_examples(spark, data_dir))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from flowgauge.functions.times import DAY
 from flowgauge.session import local_frame
 from flowgauge.storage import exists, partition_numbers, replace_partitions
 
-PERIOD_SECONDS = 600
+# A batch lists every earlier batch of the periods it touches: at most 60 at one per 2 seconds.
+PERIOD_SECONDS = 120
 
 
 @dataclass(frozen=True)

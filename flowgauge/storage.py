@@ -72,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not named and not runs_locally(spark):
             raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="flowgauge-"))
-    return f"{named or context.getCheckpointDir()}/{context.applicationId}"
+    return f"{named or context.getCheckpointDir()}/flowgauge-{context.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

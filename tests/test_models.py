@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from flowgauge.ml import evaluation, logistic, structure, trees
+from flowgauge.ml import evaluation, logistic, selection, structure, trees
 from flowgauge.ml.examples import usable_flows, with_split, with_vector
 from flowgauge.ml.models import LinearModel, load_model, load_models, save_model
 from flowgauge.schema import FEATURES, MESSAGES
@@ -125,8 +125,8 @@ LEARNERS = {
     "tree": trees.tunnel_tree,
     "types": trees.traffic_type_forest,
     "weights": logistic.list_weights,
-    "tuning": logistic.cross_validate,
-    "backtest": logistic.daily_backtest,
+    "tuning": selection.cross_validate,
+    "backtest": selection.daily_backtest,
     "correlations": structure.correlations,
     "components": structure.principal_components,
     "clusters": structure.behaviour_clusters,
