@@ -4,6 +4,7 @@ Findings are reported through :mod:`logging` at level INFO, which the command li
 """
 
 import logging
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from flowgauge.streaming.replay import publish_flows
 
 log = logging.getLogger(__name__)
 
+Job = TypeVar("Job", bound=StreamJob)
+
 
 def report_address(
     spark: SparkSession, location: str, request: AddressRequest, file_format: str | None = None
@@ -59,12 +62,17 @@ def train(
     require(input=location, model=model_location)
     examples = with_split(usable_flows(read_flows(spark, location, file_format)))
     with cached(examples.select("flow_id", "label", "split", "features")) as split:
-        save_model(spark, logistic.fit(split.where(F.col("split") == "train")), model_location)
-        model = load_model(spark, model_location)
+        model = logistic.fit(split.where(F.col("split") == "train"))
+        if model is logistic.UNTRAINED:
+            log.warning("%s has no usable flows to train on, so no model is saved", location)
+        else:
+            save_model(spark, model, model_location)
+            model = load_model(spark, model_location)
+            log.info("Saved model %d", model.model_id)
         scored = checkpoint(model.score(split).drop("features"))
     counts = scored.where(F.col("split") == "test").agg(*evaluation.confusion(F.col("prediction")))
     area, accuracy = counts.select(evaluation.hard_auc(), evaluation.accuracy_pct()).first()
-    log.info("Saved model %d; test hard_auc=%s, accuracy_pct=%s", model.model_id, area, accuracy)
+    log.info("On the test flows: hard_auc=%s, accuracy_pct=%s", area, accuracy)
     return scored.withColumn("test_hard_auc", F.lit(area).cast("double"))
 
 
@@ -75,7 +83,7 @@ def replay(spark: SparkSession, location: str, topic: str, file_format: str | No
     return publish_flows(flows, open_topic(topic))
 
 
-def consume[Job: StreamJob](job: Job, source: str, every_seconds: int | None = None) -> Job:
+def consume(job: Job, source: str, every_seconds: int | None = None) -> Job:
     """Run a streaming job up to the present end of a topic, or for good at the given pace."""
     if every_seconds is None:
         return job.catch_up(open_topic(source))

@@ -19,6 +19,9 @@ L1_SHARE = 0.8
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-6
 
+# What is left without any rows to learn from: even odds for every flow.
+UNTRAINED = LinearModel(0.0, (0.0,) * len(FEATURES))
+
 _MIN_ROWS_PER_TASK = 50_000
 
 # With one class only, the best intercept is infinite. This one is finite and just as certain.
@@ -33,12 +36,12 @@ def fit(
 ) -> LinearModel:
     """Minimise mean log loss plus an elastic-net penalty on the standardised features' weights.
 
-    ``train`` is read several times, so it should be cached. Without rows, all weights are 0.
+    ``train`` is read several times, so it should be cached.
     """
     rows = train.select("label", "features", F.lit(weight).alias("weight"))
     n_tasks = math.ceil(rows.count() / _MIN_ROWS_PER_TASK)
     if n_tasks == 0:
-        return LinearModel(0.0, (0.0,) * len(FEATURES))
+        return UNTRAINED
     # Every iteration starts a task per partition, so nearly empty partitions are merged first.
     if 2 * n_tasks <= rows.rdd.getNumPartitions():
         rows = rows.repartition(n_tasks)

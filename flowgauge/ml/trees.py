@@ -53,7 +53,12 @@ def traffic_type_forest(examples: DataFrame, n_trees: int = 12, max_depth: int =
             index = F.array_position(types, F.col("label2")) - 1
             indexed = train.select("features", index.alias("label", metadata=classes))
             forest = RandomForestClassifier(
-                featuresCol="vector", numTrees=n_trees, maxDepth=max_depth, seed=SEED
+                featuresCol="vector",
+                numTrees=n_trees,
+                maxDepth=max_depth,
+                # Many features are constant, so the default of 9 per node can miss all useful ones.
+                featureSubsetStrategy="onethird",
+                seed=SEED,
             ).fit(with_vector(indexed))
             predicted = forest.transform(with_vector(split))
         predicted_type = types[F.col("prediction").cast("int")].alias("predicted_type")

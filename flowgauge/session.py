@@ -4,6 +4,7 @@ import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 # These affect speed and housekeeping only: results are the same in any session.
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,7 +58,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def in_parallel[T, R](
+def in_parallel(
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8
 ) -> list[R]:
     """Submit independent Spark work side by side, so that small jobs do not idle the cluster."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from flowgauge.functions.times import utc_day
 from flowgauge.operators.topk import latest_per_key
 from flowgauge.settings import SettingsError
-from flowgauge.storage import cached, children, make_folder, qualified
+from flowgauge.storage import cached, children, make_folder, newest_first, qualified
 
 
 @dataclass(frozen=True)
@@ -108,6 +108,19 @@ class KeyedTable:
         )
         if any(children(spark, location)):
             spark.catalog.recoverPartitions(self.name)
+        self._restore_staged_partitions(location)
+
+    def _restore_staged_partitions(self, location: str) -> None:
+        """Bring back partitions that a killed application left only in Spark's staging folder.
+
+        Spark ends an overwrite by deleting each old partition and then moving the new one in.
+        """
+        for marker in newest_first(self.spark, f"{location}/.spark-staging-*/_SUCCESS"):
+            staging = marker.removesuffix("/_SUCCESS")
+            lost = set(children(self.spark, staging)) - set(children(self.spark, location))
+            if lost:
+                folders = (f"{staging}/{name}" for name in lost)
+                self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(*folders))
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
         """The stored rows with the declared columns: all, or those of some partitions."""

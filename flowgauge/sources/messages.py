@@ -25,7 +25,8 @@ def _payload_keys(field: str) -> list[StructField]:
 
 
 def _feature_values(record: str) -> Column:
-    return F.expr(f"array({', '.join(f'{record}.`{header}`' for header in FEATURE_HEADERS)})")
+    values = ", ".join(f"{record}.`{header}`" for header in FEATURE_HEADERS)
+    return F.expr(f"array({values})")
 
 
 def _field_value(field: str) -> Column:
@@ -46,7 +47,7 @@ def decode_all(messages: DataFrame, *fields: str) -> DataFrame:
     ``packets`` (finite doubles), and ``features`` (32-bit floats, which include the packets). Only
     those asked for are converted. A bad value gives null and affects no other.
 
-    Numbers are first read as JSON numbers, which is twice as fast as going through text. Payloads
+    Numbers are first read as JSON numbers, which is far faster than going through text. Payloads
     that this fails for, mostly because they quote their numbers, are read again as text.
     """
     keys = [key for field in fields for key in _payload_keys(field)]

@@ -54,6 +54,13 @@ def children(spark: SparkSession, location: str) -> Iterator[str]:
                 yield name
 
 
+def newest_first(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, by falling time of their last change."""
+    file_system, path = _locate(spark, pattern)
+    matches = sorted(file_system.globStatus(path) or [], key=lambda s: -s.getModificationTime())
+    return [status.getPath().toString() for status in matches]
+
+
 def partition_numbers(spark: SparkSession, location: str, column: str) -> list[int]:
     """The values of a table's leading whole-number partition column, in ascending order."""
     prefix = f"{column}="

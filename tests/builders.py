@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from flowgauge.schema import FEATURES, FLOW_COLUMNS, FLOWS, HEADERS
 from flowgauge.session import local_frame
 from flowgauge.settings import TRACKED_ADDRESS
+from flowgauge.sources.tables import TABLES
 
 # The midnight that begins 24 February 2016.
 MIDNIGHT = 1_456_272_000
@@ -79,6 +80,12 @@ def write_table(path: Path, columns: str, rows: list[tuple]) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def write_empty_tables(folder: Path) -> None:
+    """Make a data folder in which every table exists."""
+    for name, columns in TABLES.items():
+        write_table(folder / f"{name}.parquet", columns, [])
+
+
 def rows_of(frame) -> list[tuple]:
     """A frame's rows as tuples in ascending order, nulls first, with times in UTC."""
     rows = (tuple(record.values()) for record in frame.toArrow().to_pylist())

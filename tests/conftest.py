@@ -5,10 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from flowgauge.schema import MODELS
 from flowgauge.session import build_session
-from flowgauge.sources.tables import TABLES
 from tests.awkward_data import awkward_rows, write_awkward_tables
-from tests.builders import write_table
+from tests.builders import write_empty_tables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -66,9 +66,8 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A data folder with saved models but no traffic yet."""
     folder = tmp_path_factory.mktemp("empty")
-    for name, columns in TABLES.items():
-        rows = awkward_rows(name) if name == "saved_models" else []
-        write_table(folder / f"{name}.parquet", columns, rows)
+    write_empty_tables(folder)
+    write_table(folder / "saved_models.parquet", MODELS, awkward_rows("saved_models"))
     return str(folder)
 
 

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.cli import find_plan
 from flowgauge.plans import features, sql
 from flowgauge.reports import estimates
 from flowgauge.schema import FEATURES, MESSAGES
@@ -12,7 +14,7 @@ from flowgauge.session import local_frame
 from flowgauge.sources.topics import FolderTopic
 from flowgauge.streaming.traffic import MinuteEstimates
 from tests.builders import MIDNIGHT, at, flow, flow_frame, rows_of, write_table
-from tests.compare import run_sql
+from tests.compare import assert_same_table, run_sql
 
 
 def _is_near(estimate, truth):
@@ -26,6 +28,31 @@ def _has_rank(value, values, percent, tolerance):
     return below < up_to and below <= highest + 1 and up_to >= lowest - 1
 
 
+# With as few distinct values as the awkward tables hold, the estimates are exact.
+EXACT_COUNTS = {
+    "approx_distinct_destinations": """
+        SELECT src_ip, count(*) AS n_flows, count(DISTINCT dst_ip) AS approx_destinations
+        FROM flows GROUP BY ALL""",
+    "approx_heavy_sources": """
+        SELECT src_ip, count(*) AS approx_flows, (SELECT count(src_ip) FROM flows) AS n_total
+        FROM flows WHERE src_ip IS NOT NULL GROUP BY src_ip""",
+    "approx_weekly_sources": """
+        SELECT label2, day, count(*) AS n_flows, count(DISTINCT src_ip) AS approx_day_sources
+        FROM read_flows WHERE src_ip IS NOT NULL AND day IS NOT NULL GROUP BY ALL""",
+    "stream_approx_sources": """
+        SELECT date_trunc('minute', received_at) AS minute_start, count(*) AS n_messages,
+               count(DISTINCT src_ip) AS approx_sources
+        FROM deliveries GROUP BY ALL""",
+}
+
+
+@pytest.mark.parametrize("name", EXACT_COUNTS)
+def test_small_sets_are_counted_exactly(spark, awkward_dir, name):
+    exact = run_sql(sql.with_terms(EXACT_COUNTS[name]), awkward_dir)
+    estimated = find_plan(name)(spark, awkward_dir).toArrow()
+    assert_same_table(estimated.select(exact.column_names), exact)
+
+
 def test_null_and_empty_destinations(spark):
     pairs = [("a", ""), ("a", "x"), ("a", "X"), ("a", "x"), ("b", None), (None, "x")]
     flows = flow_frame(spark, [flow(src_ip=src, dst_ip=dst) for src, dst in pairs])

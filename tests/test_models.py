@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from flowgauge import jobs
 from flowgauge.ml import evaluation, logistic, selection, structure, trees
 from flowgauge.ml.examples import usable_flows, with_split, with_vector
 from flowgauge.ml.models import LinearModel, load_model, load_models, save_model
@@ -46,6 +47,12 @@ def test_saving_replaces_the_current_model_exactly(spark, tmp_path):
     assert (saved.model_id, saved.weights) == (2, weights)
 
 
+def test_training_on_nothing_keeps_the_current_model(spark, empty_dir, tmp_path):
+    current = save_model(spark, LinearModel(1.0, NO_WEIGHTS), str(tmp_path))
+    assert jobs.train(spark, f"{empty_dir}/flows.parquet", str(tmp_path)).isEmpty()
+    assert load_model(spark, str(tmp_path)) == current
+
+
 def test_a_missing_model_is_a_clear_error(spark, tmp_path):
     with pytest.raises(SettingsError, match="no model is saved"):
         load_model(spark, str(tmp_path / "nothing"))

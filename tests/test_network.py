@@ -7,9 +7,13 @@ from itertools import pairwise
 import pytest
 
 from flowgauge.operators import graph
-from flowgauge.reports import network
+from flowgauge.plans import reports
+from flowgauge.schema import FLOWS
 from flowgauge.session import local_frame
-from tests.builders import flow, flow_frame, rows_of
+from flowgauge.settings import TRACKED_ADDRESS
+from tests.builders import flow, flow_rows, rows_of, write_table
+
+HUB = TRACKED_ADDRESS
 
 
 def _links():
@@ -17,17 +21,17 @@ def _links():
     rng = random.Random(3)
     chain = [f"chain {number}" for number in rng.sample(range(100), 14)]
     return [
-        *(("hub", f"leaf {rng.randrange(20)}") for _ in range(60)),
+        *((HUB, f"leaf {rng.randrange(20)}") for _ in range(60)),
         *((f"leaf {rng.randrange(20)}", f"far {rng.randrange(5)}") for _ in range(15)),
-        *pairwise(["hub", *chain, "hub"]),
+        *pairwise([HUB, *chain, HUB]),
         *pairwise(["Ring", "ring", "ring ", "Ring"]),
-        *(("alone", "alone"), ("hub", "hub"), ("outside", "hub")),
+        *(("alone", "alone"), (HUB, HUB), ("outside", HUB)),
     ]
 
 
 LINKS = _links()
 NODES = sorted({node for link in LINKS for node in link})
-UNNAMED = [(None, "ghost"), ("ghost", ""), ("", "hub")]
+UNNAMED = [(None, "ghost"), ("ghost", ""), ("", HUB)]
 
 
 def _components():
@@ -61,40 +65,50 @@ def _page_rank(iterations):
     return [(node, flows_in[node], pytest.approx(scores[node], rel=1e-10)) for node in NODES]
 
 
-def _flows(spark, links):
-    return flow_frame(spark, [flow(src_ip=src, dst_ip=dst) for src, dst in links])
+def _plan(plan, links):
+    def run(spark, folder):
+        flows = [flow(src_ip=src, dst_ip=dst) for src, dst in links + UNNAMED]
+        write_table(folder / "flows.parquet", FLOWS, flow_rows(flows))
+        return plan(spark, str(folder))
+
+    return run
+
 
+def _algorithm(algorithm, **settings):
+    def run(spark, _):
+        rows = [(*link, weight) for link, weight in Counter(LINKS).items()]
+        edges = local_frame(spark, rows, "src STRING, dst STRING, weight BIGINT")
+        return algorithm(edges, **settings)
 
-def _weighted(spark):
-    rows = [(*link, weight) for link, weight in Counter(LINKS).items()]
-    return local_frame(spark, rows, "src STRING, dst STRING, weight BIGINT")
+    return run
 
 
 CASES = {
-    "influence": (lambda spark: network.influence(_flows(spark, LINKS + UNNAMED)), _page_rank(20)),
-    "groups": (lambda spark: network.linked_groups(_flows(spark, LINKS + UNNAMED)), _components()),
-    "reach": (lambda spark: network.reach(_flows(spark, LINKS + UNNAMED), "hub"), _reach("hub")),
+    "influence": (_plan(reports.address_influence, LINKS), _page_rank(20)),
+    "components": (_plan(reports.address_components, LINKS), _components()),
+    "reach": (_plan(reports.tracked_address_reach, LINKS), _reach(HUB)),
     "reach hop by hop while edges are many": (
-        lambda spark: graph.shortest_hops(_weighted(spark), "outside", edges_per_task=22),
+        _algorithm(graph.shortest_hops, origin="outside", edges_per_task=22),
         _reach("outside"),
     ),
     "influence with a hub in shards": (
-        lambda spark: graph.page_rank(_weighted(spark), iterations=3, edges_per_task=8),
+        _algorithm(graph.page_rank, iterations=3, edges_per_task=8),
         _page_rank(3),
     ),
-    "no influence": (lambda spark: network.influence(_flows(spark, UNNAMED)), []),
-    "no groups": (lambda spark: network.linked_groups(_flows(spark, UNNAMED)), []),
-    "no reach": (lambda spark: network.reach(_flows(spark, LINKS), "idle"), [("idle", 0, None)]),
+    "influence without links": (_plan(reports.address_influence, []), []),
+    "components without links": (_plan(reports.address_components, []), []),
+    "reach without links": (_plan(reports.tracked_address_reach, []), [(HUB, 0, None)]),
 }
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, pool, selected):
-    def run(name):
+def outcomes(spark, tmp_path_factory, pool, selected):
+    def run(name, folder):
         compute, _ = CASES[name]
-        return rows_of(compute(spark))
+        return rows_of(compute(spark, folder))
 
-    return {name: pool.submit(run, name) for name in selected("name")}
+    folders = {name: tmp_path_factory.mktemp("graph") for name in selected("name")}
+    return {name: pool.submit(run, name, folder) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -11,7 +11,7 @@ from flowgauge.settings import SettingsError
 from flowgauge.sinks.journal import Journal, Span
 from flowgauge.sinks.keyed import ByDay, KeyedTable, TableSpec
 from flowgauge.storage import scratch_folder, shared_folder
-from tests.builders import MIDNIGHT, at, rows_of
+from tests.builders import MIDNIGHT, at, rows_of, write_table
 
 COLUMNS = "time TIMESTAMP, version INT, note STRING"
 SPEC = TableSpec("notes", COLUMNS, ("time",), ByDay("time"))
@@ -49,6 +49,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [(at(0), 1, "safe")]
 
 
+def test_a_partition_is_restored_after_a_kill_between_delete_and_move(spark, tmp_path):
+    KeyedTable(spark, SPEC, str(tmp_path)).upsert(local_frame(spark, [(at(-1), 1, "a")], COLUMNS))
+    # What two killed writes leave behind: one had staged all its files, the other had not.
+    complete, partial = (tmp_path / "notes" / f".spark-staging-{job}" for job in (1, 2))
+    write_table(complete / "day=2016-02-24" / "0.parquet", COLUMNS, [(at(0), 1, "restored")])
+    write_table(complete / "day=2016-02-23" / "0.parquet", COLUMNS, [(at(-1), 1, "stale")])
+    write_table(partial / "day=2016-02-25" / "0.parquet", COLUMNS, [(at(86_400), 1, "partial")])
+    (complete / "_SUCCESS").touch()
+    reopened = KeyedTable(spark, SPEC, str(tmp_path))
+    assert rows_of(reopened.read()) == [(at(-1), 1, "a"), (at(0), 1, "restored")]
+
+
 def test_upserted_rows_are_copied_by_name_to_another_store(spark, tmp_path):
     spark.sql("CREATE DATABASE elsewhere")
     spark.sql("CREATE TABLE elsewhere.notes (note STRING, time TIMESTAMP) USING json")
