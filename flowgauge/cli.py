@@ -71,6 +71,7 @@ OPTIONS = {
     "end_date": {"help": "day/month/year; only its midnight counts", "default": settings.END_DATE},
     "interval": {"help": "seconds per interval", "type": int, "default": settings.INTERVAL_SECONDS},
     "every": {"help": "seconds between batches", "type": int, "default": settings.INTERVAL_SECONDS},
+    "lateness": {"help": "ignore rows later than this, such as '1 day', to bound the state"},
     "namespace": {"help": "catalog namespace of the tables"},
     "copy_to": {"help": "namespace in another catalog whose tables get every row too"},
     "rate": {"help": "messages per second", "type": int, "default": settings.MESSAGES_PER_SECOND},
@@ -121,7 +122,9 @@ def _clock_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Fill ip_tracker only."""
-    jobs.track_address(spark, args.topic, args.output, args.address, args.interval, not args.once)
+    jobs.track_address(
+        spark, args.topic, args.output, args.address, args.interval, not args.once, args.lateness
+    )
 
 
 def _popularity(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +145,9 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Score a topic and report the accuracy per interval."""
-    jobs.classify(spark, args.topic, args.output, args.model, args.interval, not args.once)
+    jobs.classify(
+        spark, args.topic, args.output, args.model, args.interval, not args.once, args.lateness
+    )
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -217,11 +222,11 @@ COMMANDS = {
     "clock-monitor": Command(
         _clock_monitor, ["topic", "output", "address"], ["interval", "namespace", "copy_to", "once"]
     ),
-    "track": Command(_track, ["topic", "output", "address"], ["interval", "once"]),
+    "track": Command(_track, ["topic", "output", "address"], ["interval", "lateness", "once"]),
     "popularity": Command(_popularity, ["topic", "output"], ["interval", "once"]),
     "backfill": Command(_backfill, ["topic", "output", "address"], ["interval", "namespace"]),
     "train": Command(_train, ["input", "model"], ["format"]),
-    "classify": Command(_classify, ["topic", "output", "model"], ["interval", "once"]),
+    "classify": Command(_classify, ["topic", "output", "model"], ["interval", "lateness", "once"]),
     "stream": Command(_stream, ["job", "topic", "output"], ["model", "input", "every", "once"]),
     "replay": Command(_replay, ["input", "topic"], ["format"]),
     "paced-replay": Command(

@@ -52,87 +52,78 @@ def _is_rejected() -> Column:
     return ~F.col("status").isin("ok", "skipped")
 
 
-def _rejects(split: DataFrame) -> DataFrame:
-    return split.where(_is_rejected()).select(*_ORIGIN, "line_text")
-
-
-class FullLoad:
-    """Loads a whole export into the tables ``flows`` and ``rejects`` of a folder."""
+class _LoadTables:
+    """The tables ``flows`` and ``quarantine`` in a folder, with one partition per run."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
 
+    def flows(self) -> DataFrame:
+        """The stored records, with the file and line that they came from."""
+        return self._read("flows", _RECORDS)
+
+    def quarantine(self) -> DataFrame:
+        """The misshapen lines, with file, line number and text."""
+        return self._read("quarantine", _REJECTS)
+
+    def _store(self, split: DataFrame, is_record: Column, run: int) -> None:
+        tables = {
+            "flows": with_flow_columns(split.where(is_record)),
+            "quarantine": split.where(_is_rejected()).select(*_ORIGIN, "line_text"),
+        }
+        for name, rows in tables.items():
+            rows.write.mode("overwrite").parquet(f"{self.output}/{name}/run={run}")
+
+    def _last_logged_run(self) -> int:
+        return max(partition_numbers(self.spark, f"{self.output}/load_log", "run"), default=0)
+
+    def _read(self, name: str, columns: str) -> DataFrame:
+        rows = read_or_empty(self.spark, f"{self.output}/{name}", f"{columns}, run INT")
+        return rows.where(F.col("run") <= self._last_logged_run()).drop("run")
+
+
+class FullLoad(_LoadTables):
+    """Loads a whole export at once. A rerun takes the place of the first and gives the same."""
+
     def run(self, lines: DataFrame) -> None:
-        """Store every record, misshapen or not, and list the misshapen. A rerun gives the same."""
-        records = split_lines(lines).where(F.col("status") != "skipped")
-        with_flow_columns(records).write.mode("overwrite").parquet(f"{self.output}/flows")
-        _rejects(records).write.mode("overwrite").parquet(f"{self.output}/rejects")
+        """Store every record, misshapen or not, and list the misshapen ones."""
+        self._store(split_lines(lines), is_record=F.col("status") != "skipped", run=0)
 
     def run_on_files(self, location: str) -> None:
         """Load the CSV files at a location."""
         self.run(read_lines(self.spark, location))
 
-    def flows(self) -> DataFrame:
-        """The stored records, with their origin and status."""
-        return read_or_empty(self.spark, f"{self.output}/flows", _RECORDS)
-
-    def rejects(self) -> DataFrame:
-        """The misshapen lines, with file, line number and text."""
-        return read_or_empty(self.spark, f"{self.output}/rejects", _REJECTS)
-
 
-class IncrementalLoad:
-    """Loads files as they arrive, each exactly once, into ``flows`` and ``quarantine``.
+class IncrementalLoad(_LoadTables):
+    """Loads the well-formed lines of files as they arrive, each file exactly once.
 
     Every run writes its own partition of the two tables, and then of ``load_log``. Until that last
     step a run does not count: readers ignore its rows, and the next run takes its place.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.spark = spark
-        self.output = output
-
     def run(self, lines: DataFrame) -> None:
         """Load those files of ``lines`` that the log does not list yet. Files must be complete."""
-        run = self._finished_runs() + 1
-        status = F.col("status")
+        run = self._last_logged_run() + 1
+        is_ok = F.col("status") == "ok"
         with cached(split_lines(lines.join(self.log(), "file_name", "left_anti"))) as split:
             if split.isEmpty():
                 return
-            records = with_flow_columns(split)
-            tables = {"flows": records.where(status == "ok"), "quarantine": _rejects(split)}
-            for name, rows in tables.items():
-                rows.write.mode("overwrite").parquet(f"{self.output}/{name}/run={run}")
-            log = records.groupBy("file_name").agg(
+            self._store(split, is_record=is_ok, run=run)
+            per_file = with_flow_columns(split).groupBy("file_name")
+            log = per_file.agg(
                 F.count("*").alias("n_lines"),
-                F.count_if(status == "skipped").alias("n_skipped"),
-                F.count_if(status == "ok").alias("n_loaded"),
+                F.count_if(F.col("status") == "skipped").alias("n_skipped"),
+                F.count_if(is_ok).alias("n_loaded"),
                 F.count_if(_is_rejected()).alias("n_rejected"),
-                total(F.when(status == "ok", forward_packets())).alias("total_packets"),
-                F.lit(run).alias("run"),
+                total(F.when(is_ok, forward_packets())).alias("total_packets"),
             )
-            replace_partitions(log, f"{self.output}/load_log", "run")
+            replace_partitions(log.withColumn("run", F.lit(run)), f"{self.output}/load_log", "run")
 
     def run_on_files(self, location: str) -> None:
         """Load the new ones among the CSV files at a location."""
         self.run(read_lines(self.spark, location, skip=self.log()))
 
-    def flows(self) -> DataFrame:
-        """The loaded records, with the file they came from."""
-        return self._read("flows", _RECORDS)
-
-    def quarantine(self) -> DataFrame:
-        """The rejected lines."""
-        return self._read("quarantine", _REJECTS)
-
     def log(self) -> DataFrame:
         """One load record per file."""
         return self._read("load_log", _LOAD_LOG)
-
-    def _finished_runs(self) -> int:
-        return max(partition_numbers(self.spark, f"{self.output}/load_log", "run"), default=0)
-
-    def _read(self, name: str, columns: str) -> DataFrame:
-        rows = read_or_empty(self.spark, f"{self.output}/{name}", f"{columns}, run INT")
-        return rows.where(F.col("run") <= self._finished_runs()).drop("run")

@@ -13,7 +13,6 @@ from flowgauge.ingest.typed_flows import read_typed_flows
 from flowgauge.ml import evaluation, logistic
 from flowgauge.ml.examples import usable_flows, with_split
 from flowgauge.ml.models import load_model, save_model
-from flowgauge.operators.projection import use_all_cores
 from flowgauge.reports.address import AddressRequest, first_flows, requested_flows, summary
 from flowgauge.session import log_rows
 from flowgauge.settings import INTERVAL_SECONDS, require
@@ -79,8 +78,7 @@ def train(
 def replay(spark: SparkSession, location: str, topic: str, file_format: str | None = None) -> int:
     """Publish all flows to a topic or folder as JSON messages, and return how many were sent."""
     require(input=location, topic=topic)
-    flows = use_all_cores(read_flows(spark, location, file_format), "flow_id")
-    return publish_flows(flows, open_topic(topic))
+    return publish_flows(read_flows(spark, location, file_format), open_topic(topic))
 
 
 def consume(job: Job, source: str, every_seconds: int | None = None) -> Job:
@@ -98,10 +96,11 @@ def track_address(
     address: str,
     interval_seconds: int = INTERVAL_SECONDS,
     follow: bool = False,
+    lateness: str | None = None,
 ) -> AddressTracker:
     """Fill ``ip_tracker`` from a topic. With ``follow``, keep running as messages arrive."""
     require(source=source, output=output, address=address, interval_seconds=interval_seconds)
-    job = AddressTracker(spark, output, address, interval_seconds)
+    job = AddressTracker(spark, output, address, interval_seconds, lateness)
     return consume(job, source, interval_seconds if follow else None)
 
 
@@ -141,8 +140,10 @@ def classify(
     model_location: str,
     interval_seconds: int = INTERVAL_SECONDS,
     follow: bool = False,
+    lateness: str | None = None,
 ) -> IntervalAccuracy:
     """Load the current model, then score a topic and report count and accuracy per interval."""
     require(source=source, output=output, model=model_location, interval_seconds=interval_seconds)
-    job = IntervalAccuracy(spark, output, load_model(spark, model_location), interval_seconds)
+    model = load_model(spark, model_location)
+    job = IntervalAccuracy(spark, output, model, interval_seconds, lateness)
     return consume(job, source, interval_seconds if follow else None)

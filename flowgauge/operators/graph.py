@@ -174,7 +174,8 @@ def page_rank(
     edges = spool(edges)
     nodes = spool(_degrees(edges, edges_per_task))
     most_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = min(edges.count() // edges_per_task + 1, most_partitions)
+    # Spark would shuffle a single partition again for every join, so there are at least two.
+    n_partitions = max(2, min(edges.count() // edges_per_task + 1, most_partitions))
 
     walkers = nodes.select("node", "n_shards", F.lit(1 / max(nodes.count(), 1)).alias("mass"))
     walks = [walkers.withColumn("length", F.lit(0))]

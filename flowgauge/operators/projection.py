@@ -1,4 +1,4 @@
-"""Helpers for costly per-row work."""
+"""Projections that are costly or wide."""
 
 from collections.abc import Sequence
 
@@ -23,13 +23,3 @@ def as_columns(array: str, names: Sequence[str]) -> Column:
     """
     items = ", ".join(f"get(items, {index}) AS {name}" for index, name in enumerate(names))
     return F.inline(F.expr(f"transform(array({array}), items -> struct({items}))"))
-
-
-def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal out a freshly read table by ``key`` if its splits would leave most cores idle.
-
-    A large table is left as it is, so this never shuffles much.
-    """
-    n_cores = table.sparkSession.sparkContext.defaultParallelism
-    n_splits = table.select(key).rdd.getNumPartitions()
-    return table.repartition(n_cores, key) if 2 * n_splits <= n_cores else table

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowgauge.functions.flows import tunnel_label
 from flowgauge.ml import examples, structure
-from flowgauge.operators.projection import use_all_cores
 from flowgauge.reports import features
 from flowgauge.sources.tables import read_table
 
 
-def _flows_on_all_cores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "flows"), "flow_id")
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return examples.usable_flows(read_table(spark, data_dir, "flows"))
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,38 +30,35 @@ def label_frequency_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What converting each feature from text loses, and so why flows get skipped."""
-    return features.cast_audit(_flows_on_all_cores(spark, data_dir))
+    return features.cast_audit(read_table(spark, data_dir, "flows"))
 
 
 def feature_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's statistics for tunnelled and other flows, to see which separate them."""
-    return features.stats_by_class(_flows_on_all_cores(spark, data_dir))
+    return features.stats_by_class(read_table(spark, data_dir, "flows"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every feature, to see ranges and tails."""
-    return features.quantiles(_flows_on_all_cores(spark, data_dir))
+    return features.quantiles(read_table(spark, data_dir, "flows"))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of the live traffic has moved from the training flows."""
-    return features.drift(
-        examples.usable_flows(read_table(spark, data_dir, "flows")),
-        examples.usable_messages(read_table(spark, data_dir, "flow_messages")),
-    )
+    live = examples.usable_messages(read_table(spark, data_dir, "flow_messages"))
+    return features.drift(_examples(spark, data_dir), live)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the features and the label, to find redundant and predictive ones."""
-    return structure.correlations(examples.usable_flows(read_table(spark, data_dir, "flows")))
+    return structure.correlations(_examples(spark, data_dir))
 
 
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten principal components of the features and the variance that they carry."""
-    flows = read_table(spark, data_dir, "flows")
-    return structure.principal_components(examples.usable_flows(flows))
+    return structure.principal_components(_examples(spark, data_dir))
 
 
 def cluster_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow's behaviour profile, one of eight, and how unusual the flow is for it."""
-    return structure.behaviour_clusters(examples.usable_flows(read_table(spark, data_dir, "flows")))
+    return structure.behaviour_clusters(_examples(spark, data_dir))

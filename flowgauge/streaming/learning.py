@@ -10,7 +10,7 @@ from flowgauge.ml.examples import usable_messages, with_vector
 from flowgauge.ml.models import LinearModel, load_model
 from flowgauge.schema import MODELS
 from flowgauge.session import local_frame
-from flowgauge.storage import cached, partition_numbers, read_or_empty, replace_partitions
+from flowgauge.storage import cached, exists, read_or_empty, replace_partitions
 from flowgauge.streaming.base import StreamJob
 
 _COLUMNS = (
@@ -91,8 +91,8 @@ class OnlineLearner(StreamJob):
         return history.select(F.col("batch").alias("batch_id"), *scores, "model_id")
 
     def _model_before(self, batch_id: int) -> LinearModel:
-        learned = partition_numbers(self.spark, self.model_location, "batch")
-        earlier = [number for number in learned if number < batch_id]
-        if not earlier:
-            return self.initial_model
-        return load_model(self.spark, f"{self.model_location}/batch={earlier[-1]}")
+        for earlier in reversed(range(batch_id)):
+            location = f"{self.model_location}/batch={earlier}"
+            if exists(self.spark, location):
+                return load_model(self.spark, location)
+        return self.initial_model

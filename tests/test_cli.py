@@ -7,7 +7,7 @@ import pytest
 from flowgauge.cli import main
 from flowgauge.schema import HEADERS
 from flowgauge.settings import TRACKED_ADDRESS
-from tests.builders import MIDNIGHT, csv_line, flow
+from tests.builders import MIDNIGHT, csv_line, flow, rows_of
 
 
 @pytest.fixture
@@ -79,6 +79,29 @@ def test_from_an_export_to_a_model_and_a_monitored_stream(spark, run, export, tm
     assert spark.read.parquet(str(output / "predictions")).count() == 35
 
 
+def test_the_single_table_commands(spark, run, export, tmp_path):
+    topic, output = tmp_path / "topic", tmp_path / "out"
+    assert run("replay", input=export, topic=topic) == ["Sent 35 messages"]
+    run("popularity", "--once", topic=topic, output=output)
+    run("track", "--once", topic=topic, output=output, address=TRACKED_ADDRESS)
+    run("backfill", topic=topic, output=output, address=TRACKED_ADDRESS)
+    run("merge-stats", input=export, output=output / "stats", delivery="first")
+    run("load", input=export, output=output)
+
+    def stored(table, column):
+        return rows_of(spark.read.parquet(str(output / table)).select(column))
+
+    assert stored("popularity", "value1") == stored("stats", "n_flows") == [(35,)]
+    assert stored("ip_tracker", "max") == [(4,)]
+    assert stored("quarantine", "status") == [("long",)] * 35
+
+
+def test_a_missing_topic_is_refused(run, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run("stream", job="source_sessions", topic=tmp_path / "nowhere", output=tmp_path)
+    assert "no topic at" in capsys.readouterr().err
+
+
 def test_a_plan_runs_by_name(spark, run, tiny_dir, tmp_path):
     run("run", plan="address_report", data=tiny_dir, output=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).first().ip_address == TRACKED_ADDRESS

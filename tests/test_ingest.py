@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowgauge.ingest import csv_load, tracker, typed_flows
 from flowgauge.ingest.address_stats import AddressStats
@@ -11,6 +12,7 @@ from flowgauge.session import local_frame
 from flowgauge.settings import TRACKED_ADDRESS
 from flowgauge.sinks.keyed import KeyedTable
 from flowgauge.sinks.monitor_tables import IP_TRACKER
+from flowgauge.sources.deliveries import in_deliveries
 from flowgauge.sources.lines import read_lines
 from tests.builders import MIDNIGHT, at, csv_line, flow, flow_frame, message, rows_of
 
@@ -40,7 +42,7 @@ def test_a_full_load_stores_all_columns_and_can_be_rerun(spark, tmp_path):
     well_formed = load.flows().where("status = 'ok'").select(*FLOW_COLUMNS)
     assert rows_of(well_formed) == [tuple(record.values())]
     assert load.flows().count() == 3
-    assert rows_of(load.rejects().select("line_no", "status", "line_text")) == [
+    assert rows_of(load.quarantine().select("line_no", "status", "line_text")) == [
         (4, "short", "status: ok"),
         (5, "broken", '"cut off'),
     ]
@@ -113,3 +115,18 @@ def test_writes_and_backfills_can_be_repeated(spark, tmp_path):
         (at(0), TRACKED_ADDRESS, 4, 4, 4, 0),
         (at(2), "old", 9, 9, 9, 9),
     ]
+
+
+@pytest.mark.parametrize(
+    ("values", "expected"),
+    [
+        ([4, 1, 3, 2], [[1, 2], [3, 4]]),
+        ([1, 9, 9, 9, 9], [[1], [9, 9, 9, 9]]),
+        ([5, 5], [[5, 5]]),
+        ([], [[]]),
+    ],
+)
+def test_deliveries_hold_every_row_once(spark, values, expected):
+    rows = local_frame(spark, [(value,) for value in values], "id BIGINT")
+    deliveries = in_deliveries(rows, 2, order=F.col("id"))
+    assert [[value for (value,) in rows_of(delivery)] for delivery in deliveries] == expected
