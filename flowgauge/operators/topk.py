@@ -20,6 +20,14 @@ def top_per_group(
     return counts.withColumn("position", F.row_number().over(ranking)).where(F.col("position") <= k)
 
 
+def top_overall(counts: DataFrame, item: str, count: str, k: int = PODIUM_SIZE) -> DataFrame:
+    """Like :func:`top_per_group` over all rows. Each partition sends only its best ``k``."""
+    entry = F.struct((-F.col(count)).alias("order"), item, count)
+    leaders = counts.orderBy(entry).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+    placed = leaders.select(F.posexplode("all").alias("index", "entry"))
+    return placed.select(f"entry.{item}", f"entry.{count}", (F.col("index") + 1).alias("position"))
+
+
 def podium(item: str, count: str, k: int = PODIUM_SIZE) -> list[Column]:
     """Aggregates that turn ranked rows into ``address1..k`` and ``value1..k``.
 

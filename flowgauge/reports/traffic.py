@@ -9,7 +9,7 @@ from flowgauge.functions.times import HOUR, interval_start, utc_day
 from flowgauge.operators.ordered import running_sum, with_running
 from flowgauge.operators.projection import compute_once
 from flowgauge.operators.stats import describe, partial_stats, total
-from flowgauge.operators.topk import PODIUM_SIZE, podium, top_per_group
+from flowgauge.operators.topk import podium, top_overall, top_per_group
 from flowgauge.session import local_frame
 
 # Names of the levels of the rollup, in the order of their grouping ids.
@@ -69,9 +69,8 @@ def rank_sources(flows: DataFrame) -> DataFrame:
 
 def overall_podium(flows: DataFrame) -> DataFrame:
     """The three busiest sources of all flows, in one row that is padded if there are fewer."""
-    counts = flows.groupBy("src_ip").count()
-    leaders = counts.orderBy(F.desc("count"), "src_ip").limit(PODIUM_SIZE)
-    return top_per_group(leaders, [], "src_ip", "count").agg(*podium("src_ip", "count"))
+    leaders = top_overall(flows.groupBy("src_ip").count(), "src_ip", "count")
+    return leaders.agg(*podium("src_ip", "count"))
 
 
 def hourly_podiums(flows: DataFrame) -> DataFrame:
