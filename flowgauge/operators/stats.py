@@ -13,7 +13,8 @@ PARTIAL_STATS_SCHEMA = f"n_flows BIGINT, n_measured BIGINT, {PACKET_STATS_SCHEMA
 
 def deviation(value: Column | str, measure: Callable = F.stddev_pop) -> Column:
     """A standard deviation that is exactly 0 for a constant; merging partitions can leave 1e-17."""
-    return F.when(F.max(value) == F.min(value), 0 * measure(value)).otherwise(measure(value))
+    is_constant = measure(value).isNotNull() & (F.max(value) == F.min(value))
+    return F.when(is_constant, 0.0).otherwise(measure(value))
 
 
 def describe(value: Column | str, suffix: str = "packets") -> list[Column]:

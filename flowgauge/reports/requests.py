@@ -25,7 +25,7 @@ def with_date_bounds(requests: DataFrame) -> DataFrame:
     ).withColumn("status", status)
 
 
-def _half_day_position(epoch: Column) -> Column:
+def _position(epoch: Column) -> Column:
     """Two positions per day: its first instant, which ends a range, and the rest of it."""
     day = floor_div(F.floor(epoch), DAY)
     return 2 * day + (epoch > day * DAY).cast("int")
@@ -42,8 +42,8 @@ def answer_requests(requests: DataFrame, flows: DataFrame) -> DataFrame:
         (F.col("status") != "bad_date").alias("dates_ok"),
         F.col("ip_address").alias("src_ip"),
         F.col("traffic_type").alias("label2"),
-        _half_day_position(F.col("start_epoch")).alias("low"),
-        _half_day_position(F.col("end_epoch")).alias("high"),
+        _position(F.col("start_epoch")).alias("low"),
+        _position(F.col("end_epoch")).alias("high"),
     )
     ranges = wanted.where("low <= high").select(*_KEYS, "low", "high")
     extent = ranges.agg(F.min("low"), F.max("high"), F.max(F.col("high") - F.col("low") + 1))
@@ -52,7 +52,7 @@ def answer_requests(requests: DataFrame, flows: DataFrame) -> DataFrame:
     points = (
         compute_once(flows, epoch=flow_epoch())
         .where(F.col("epoch").between(lowest // 2 * DAY, highest // 2 * DAY))
-        .withColumns({"position": _half_day_position(F.col("epoch")), "packets": forward_packets()})
+        .withColumns({"position": _position(F.col("epoch")), "packets": forward_packets()})
     )
     # Joined as stored rows, the answers let adaptive execution split a much repeated request.
     answers = checkpoint(range_stats(points, ranges.distinct(), _KEYS, longest))
