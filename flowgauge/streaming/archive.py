@@ -20,7 +20,7 @@ _FIELDS_SCHEMA = (
 
 
 class MessageArchive(StreamJob):
-    """Puts every delivery in one of two tables: ``decoded_flows``, or ``quarantine`` with its text.
+    """Puts every delivery in ``decoded_flows`` or in the quarantine ``rejected_messages``.
 
     Both are partitioned by day of arrival and by batch, so a retried batch replaces its own rows.
     """
@@ -42,7 +42,7 @@ class MessageArchive(StreamJob):
         with cached(batch):
             tables = {
                 "decoded_flows": batch.where("decoded").select(*_ORIGIN, *fields),
-                "quarantine": batch.where("NOT decoded").select(*_ORIGIN, "payload"),
+                "rejected_messages": batch.where("NOT decoded").select(*_ORIGIN, "payload"),
             }
             for name, rows in tables.items():
                 placed = rows.withColumns(partitions)
@@ -54,7 +54,7 @@ class MessageArchive(StreamJob):
 
     def quarantine(self) -> DataFrame:
         """The messages that could not be decoded, with shard, offset and raw payload."""
-        return self._read("quarantine", "payload STRING")
+        return self._read("rejected_messages", "payload STRING")
 
     def results(self) -> DataFrame:
         """The rows of both tables, told apart by a ``status`` of ``decoded`` or ``rejected``."""

@@ -10,6 +10,7 @@ from flowgauge.sinks.monitor_tables import POPULARITY
 from flowgauge.sources.topics import FolderTopic
 from flowgauge.streaming.monitor import AddressTracker, Monitor, WallClockMonitor
 from tests.builders import at, message, rows_of, write_table
+from tests.failures import fail_after_next_batch
 
 PADDING = ("", "", "", 0, 0, 0)
 UNTRACKED = (None,) * 4
@@ -67,3 +68,14 @@ def test_the_wall_clock_monitor_stamps_batches_and_pads_idle_ones(spark, tmp_pat
     assert busy[1:] == (TRACKED_ADDRESS, None, "", 2, 1, 0, 3, 1, 2, 1)
     assert idle and all(row[1:] == PADDING + UNTRACKED for row in idle)
     assert before <= busy[0] < idle[-1][0] <= dt.datetime.now(dt.UTC)
+
+
+def test_a_retried_wall_clock_batch_keeps_its_stamp(spark, tmp_path):
+    def new_job():
+        return WallClockMonitor(spark, str(tmp_path / "out"), TRACKED_ADDRESS)
+
+    topic = _publish(tmp_path, "all", message(1, 0))
+    fail_after_next_batch(new_job(), topic)
+    stored_before = rows_of(new_job().results())
+    assert rows_of(new_job().catch_up(topic).results().where("value1 > 0")) == stored_before
+    assert len(stored_before) == 1
