@@ -12,13 +12,16 @@ from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
 from flowgauge.storage import exists, read_or_empty
 
+# Longer sums are written as a loop, since they would be slow to plan and too large to compile.
+_MOST_SPELLED_OUT_TERMS = 24
+
 
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per unscaled feature.
 
-    Scoring compiles the non-zero weights into the query, so it needs no join, UDF or broadcast and
-    works on tables and streams alike.
+    Scoring compiles the weights into the query, so it needs no join, UDF or broadcast and works on
+    tables and streams alike.
     """
 
     intercept: float
@@ -32,12 +35,14 @@ class LinearModel:
 
     def margin(self) -> Column:
         """The log odds of label 1 for a row's ``features``, summed in doubles in model order."""
-        terms = [
-            f"{float(weight)!r}D * features[{index}]"
-            for index, weight in enumerate(self.weights)
-            if weight
-        ]
-        return F.lit(float(self.intercept)) + F.expr(" + ".join(terms) or "0D")
+        literals = [f"{float(weight)!r}D" for weight in self.weights]
+        used = [index for index, weight in enumerate(self.weights) if weight]
+        if len(used) <= _MOST_SPELLED_OUT_TERMS:
+            total = " + ".join(f"{literals[index]} * features[{index}]" for index in used) or "0D"
+        else:
+            terms = f"zip_with(array({', '.join(literals)}), features, (w, x) -> w * x)"
+            total = f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+        return F.lit(float(self.intercept)) + F.expr(total)
 
     def probability(self) -> Column:
         """The probability of label 1."""

@@ -164,7 +164,7 @@ def _popularity_writes(rng: random.Random) -> list[tuple]:
     return rows
 
 
-def _models(_: random.Random) -> list[tuple]:
+def _models(rng: random.Random) -> list[tuple]:
     def weights(**chosen: float) -> list[float]:
         return [chosen.get(name, 0.0) for name in FEATURES]
 
@@ -172,6 +172,7 @@ def _models(_: random.Random) -> list[tuple]:
         (9, at(-20), -2.03, weights(flow_duration=0.07, total_bwd_packets=-0.001_3)),
         (2, at(-600), 0.0, weights()),
         (4, at(-20), 0.51, weights(total_fwd_packet=-0.25)),
+        (5, at(1_255), -1.0, [rng.gauss(0.004, 0.01) for _ in FEATURES]),
         (7, at(1_270), -3.0, weights(flow_duration=0.125)),
     ]
 
