@@ -1,0 +1,130 @@
+"""SimHash fingerprints of lines and their pigeonhole keys, in generated code only.
+
+The random hyperplanes are sparse: each word votes on the bits of one block, which its hash picks.
+With dense ones, a typo in a line of twenty words flips a tenth of the bits and leaves hardly a block
+whole. Here a word that is added or removed disturbs at most one block, and a replaced one two.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A block is one number: 16 bits of SimHash, and above them how many words voted.
+_BLOCK_BITS = 16
+_BLOCK_MASK = (1 << _BLOCK_BITS) - 1
+
+# Votes are added many at a time. A ballot has a 3-bit counter for each of the 16 bits and one for
+# the voters, so seven ballots can be added. Every fourth counter then goes to a 12-bit lane.
+_BALLOTS_AT_ONCE = 7
+_VOTES = sum(1 << 3 * bit for bit in range(_BLOCK_BITS))
+_VOTER_PLACE = 3 * _BLOCK_BITS
+_LANE_BITS = 12
+_LANE_ONES = sum(1 << _LANE_BITS * lane for lane in range(4))
+
+
+def voters(line: Column) -> Column:
+    """The distinct runs of four or more letters in a line, in lower case.
+
+    Numbers vary within boilerplate and short words are common to unrelated lines, so neither vote.
+    """
+    return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(r"\p{IsAlphabetic}{4,}+"), 0))
+
+
+def _either(values) -> Column:
+    return reduce(lambda one, other: one.bitwiseOR(other), values)
+
+
+def _block(tallies: list[Column], n_voters: Column) -> Column:
+    """The block for four sums of lanes. A tie is broken by a hash of the sums."""
+    casting_votes = F.when(n_voters.bitwiseAND(1) == 0, F.xxhash64(*tallies)).otherwise(0)
+    # With this added, a lane's top bit says whether more than half voted for it. What remains in a
+    # lane is the lead over half, which only grows with the root of the number of voters.
+    handicap = ((1 << _LANE_BITS - 1) - 1 - F.shiftright(n_voters, 1)) * _LANE_ONES
+
+    def majorities(shift: int, lanes: Column) -> Column:
+        casting = F.shiftright(casting_votes, shift).bitwiseAND(_LANE_ONES)
+        top_bits = F.shiftright(lanes + casting + handicap, _LANE_BITS - 1 - shift)
+        return top_bits.bitwiseAND(_LANE_ONES << shift)
+
+    spread = _either(majorities(shift, lanes) for shift, lanes in enumerate(tallies))
+    nibbles = (F.shiftright(spread, lane * (_LANE_BITS - 4)).bitwiseAND(0xF << 4 * lane) for lane in range(4))
+    return _either([F.shiftleft(n_voters, _BLOCK_BITS), *nibbles])
+
+
+@dataclass(frozen=True)
+class BlockSimHash:
+    """Fingerprints of ``n_blocks`` blocks, with a bucket for every two blocks.
+
+    Fingerprints that differ in at most ``n_blocks - 2`` blocks agree on two, and so on a bucket. It
+    is used only if at least ``min_key_words`` words voted on those two, since fewer say too little
+    about a line.
+    """
+
+    n_blocks: int = 5
+    min_key_words: int = 3
+
+    @property
+    def words_for_a_key(self) -> int:
+        """The number of voters from which a line is sure to have a bucket."""
+        return max(8, self.min_key_words * self.n_blocks // 2 + 1)
+
+    def _with_ballots(self, lines: DataFrame) -> DataFrame:
+        """A row for every few ``voters`` from ``start`` on, with their ballots added up by block."""
+        last = F.greatest(F.size("voters") - 1, F.lit(0))
+        starts = F.explode(F.sequence(F.lit(0), last, F.lit(_BALLOTS_AT_ONCE)))
+        words = {f"hash{at}": F.get("voters", F.col("start") + at) for at in range(_BALLOTS_AT_ONCE)}
+        hashes = {name: F.when(word.isNotNull(), F.xxhash64(word)) for name, word in words.items()}
+
+        def ballot(word_hash: Column, block: int) -> Column:
+            filled_in = word_hash.bitwiseAND(_VOTES).bitwiseOR(1 << _VOTER_PLACE)
+            return F.when(F.pmod(word_hash, F.lit(self.n_blocks)) == block, filled_in).otherwise(0)
+
+        ballots = {
+            f"ballots{block}": sum(ballot(F.col(name), block) for name in hashes)
+            for block in range(self.n_blocks)
+        }
+        return lines.withColumn("start", starts).withColumns(hashes).withColumns(ballots)
+
+    def fingerprint(self, lines: DataFrame) -> DataFrame:
+        """Replace ``voters`` by ``blocks``. The other columns identify a line; its repeats merge."""
+        names = [name for name in lines.columns if name != "voters"]
+        counters = {}
+        for block in range(self.n_blocks):
+            ballots = F.col(f"ballots{block}")
+            counters[f"n{block}"] = F.shiftright(ballots, _VOTER_PLACE)
+            for shift in range(4):
+                lanes = F.shiftright(ballots, 3 * shift).bitwiseAND(7 * _LANE_ONES)
+                counters[f"lanes{block}_{shift}"] = lanes
+        sums = self._with_ballots(lines).groupBy(*names).agg(
+            F.count_if(F.col("start") == 0).alias("repeats"),
+            *(F.sum(counter).alias(name) for name, counter in counters.items()),
+        )
+        once = sums.withColumns({name: F.expr(f"coalesce({name} DIV repeats, 0)") for name in counters})
+        blocks = (
+            _block([F.col(f"lanes{block}_{shift}") for shift in range(4)], F.col(f"n{block}"))
+            for block in range(self.n_blocks)
+        )
+        return once.select(*names, F.array(*blocks).alias("blocks"))
+
+    def with_buckets(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``bucket`` of its ``blocks``."""
+        tables = F.lit([list(pair) for pair in combinations(range(self.n_blocks), 2)])
+        one, other = (F.col("blocks")[F.col("pair")[side]] for side in (0, 1))
+        n_one, n_other = F.shiftright(one, _BLOCK_BITS), F.shiftright(other, _BLOCK_BITS)
+        # A key with an empty block has half the bits, so it serves only the lines that may need it.
+        needed = F.when(F.least(n_one, n_other) > 0, self.min_key_words).otherwise(self.words_for_a_key)
+        parts = F.col("table").cast("long"), one.bitwiseAND(_BLOCK_MASK), other.bitwiseAND(_BLOCK_MASK)
+        bucket = reduce(lambda high, low: F.shiftleft(high, _BLOCK_BITS).bitwiseOR(low), parts)
+        return (
+            rows.select("*", F.posexplode(tables).alias("table", "pair"))
+            .where(n_one + n_other >= needed)
+            .select(*rows.columns, bucket.alias("bucket"))
+        )
+
+    def distance(self, left: Column, right: Column) -> Column:
+        """The number of bits in which two fingerprints differ."""
+        changes = (left[block].bitwiseXOR(right[block]) for block in range(self.n_blocks))
+        return sum(F.bit_count(change.bitwiseAND(_BLOCK_MASK)) for change in changes)
