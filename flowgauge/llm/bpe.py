@@ -82,7 +82,8 @@ def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.
 class ByteBpe:
     """A vocabulary of ranked byte strings, with Arrow kernels that encode and decode.
 
-    A token's rank is its id. There are no special tokens: their names are ordinary text.
+    A token's rank is its id. There are no special tokens: their names are ordinary text. What
+    counts as a letter or number follows the Unicode version of the installed ``regex`` package.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):

@@ -152,7 +152,8 @@ def _first_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         allowMissingColumns=True,
     )
     line_nos = F.array_except(F.collect_list("first"), F.collect_list("follower"))
-    return settle(places.groupBy("key").agg(line_nos.alias("line_nos")))
+    # A task holds hardly two lines of one document, so lists are only built after the shuffle.
+    return settle(places.repartition("key").groupBy("key").agg(line_nos.alias("line_nos")))
 
 
 def dedup_lines(

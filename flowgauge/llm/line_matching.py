@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowgauge.llm.columns import let
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]++"
+_SNIPPET = 12
 
 
 def has_words(line: Column) -> Column:
@@ -19,48 +20,55 @@ def normalised(line: Column) -> Column:
     return F.array_join(F.regexp_extract_all(folded, F.lit(_WORD), 0), " ")
 
 
-def _word_by_word_distance(pair: Column) -> Column:
-    """An upper bound on the edit distance of two word lists, which is tight for replaced words."""
-
-    def cost(one: Column, other: Column) -> Column:
-        unequal = F.coalesce(F.levenshtein(one, other), F.length(F.coalesce(one, other)) + 1)
-        return F.when(one == other, 0).otherwise(unequal)
-
-    return F.aggregate(F.zip_with(pair[0], pair[1], cost), F.lit(0), lambda total, more: total + more)
-
-
-def _past_common_end(pair: Column) -> Column:
-    """Two word lists, reversed and without the words that both end in; each keeps a word."""
-
-    def cut(turned: Column) -> Column:
-        equal = F.zip_with(turned[0], turned[1], lambda one, other: one.eqNullSafe(other))
-        first_change = F.nullifzero(F.array_position(equal, False)).cast("int")
-        start = F.least(first_change, F.size(turned[0]), F.size(turned[1]))
-        return F.transform(turned, lambda side: F.slice(side, start, F.size(side)))
-
-    return let(F.transform(pair, lambda side: F.reverse(side)), cut)
-
-
 def allowed_edits(left_length: Column, right_length: Column, min_similarity: float) -> Column:
     """The largest edit distance at which ``1 - distance / longer length`` reaches the bound."""
     longer = F.greatest(left_length, right_length)
     return F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
 
 
-def is_edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether two normalised lines lie within :func:`allowed_edits`, counted in characters.
+def _piecewise_distance(left: Column, right: Column, lengths: Column) -> Column:
+    """An upper bound on the edit distance, which is nearly tight if the edits are scattered.
 
-    The answer is exact, but the quadratic computation comes last: a word-by-word alignment is tried
-    first, and equal starts and ends are cut off.
+    Walking along the left line, both are cut wherever a snippet of it turns up near its expected
+    place on the right. Editing piece by piece is one way to turn one line into the other.
     """
-    allowed = allowed_edits(F.length(left), F.length(right), min_similarity)
+    stride = F.greatest(F.sqrt(lengths[0]).cast("int"), F.lit(3 * _SNIPPET))
+    slack = stride + F.abs(lengths[0] - lengths[1])
+
+    def cut(left_at: Column, right_at: Column, cost: Column) -> Column:
+        return F.struct(left_at.alias("left"), right_at.alias("right"), cost.alias("cost"))
+
+    def advance(last: Column, left_at: Column, right_at: Column) -> Column:
+        one = F.substr(left, last.left, left_at - last.left)
+        other = F.substr(right, last.right, right_at - last.right)
+        return cut(left_at, right_at, last.cost + F.levenshtein(one, other))
+
+    def step(last: Column, at: Column) -> Column:
+        size = at - last.left
+        expected = last.right + size
+        found = F.position(F.substr(left, at, F.lit(_SNIPPET)), right, F.greatest(last.right, expected - slack))
+        resumed = let(
+            found,
+            lambda there: F.when(there.between(1, expected + slack), advance(last, at, there)).otherwise(last),
+        )
+        unchanged = F.substr(left, last.left, size) == F.substr(right, last.right, size)
+        return F.when(unchanged, cut(at, expected, last.cost)).otherwise(resumed)
+
+    return F.aggregate(
+        F.sequence(F.lit(1), F.greatest(lengths[0] - _SNIPPET, F.lit(1)), stride),
+        cut(F.lit(1), F.lit(1), F.lit(0)),
+        step,
+        lambda last: advance(last, lengths[0] + 1, lengths[1] + 1).cost,
+    )
 
-    def within_bound(middles: Column) -> Column:
-        one, other = F.array_join(middles[0], " "), F.array_join(middles[1], " ")
-        return F.call_function("levenshtein", one, other, allowed) >= 0
 
-    def is_close(pair: Column) -> Column:
-        exactly = let(let(_past_common_end(pair), _past_common_end), within_bound)
-        return F.when(_word_by_word_distance(pair) <= allowed, True).otherwise(exactly)
+def is_edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two lines lie within :func:`allowed_edits`, counted in characters.
 
-    return let(F.array(F.split(left, " "), F.split(right, " ")), is_close)
+    The answer is exact, but the quadratic computation is left for when a cheap bound cannot tell.
+    """
+    lengths = F.length(left), F.length(right)
+    allowed = allowed_edits(*lengths, min_similarity)
+    exactly = F.call_function("levenshtein", left, right, allowed) >= 0
+    at_most = let(F.array(*lengths), lambda both: _piecewise_distance(left, right, both))
+    return F.when(at_most <= allowed, True).otherwise(exactly)

@@ -81,13 +81,22 @@ _HEX_RUN = _Detector(
 _DETECTORS = (_ASSIGN, _ACCESS, _HEX, _ARMOURED, _SIGNED, _BASE64_RUN, _HEX_RUN)
 
 
+def _outermost(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Spans by start, without those inside another of their kind, such as the body of armour."""
+    reached = {}
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        if end > reached.get(kind, 0):
+            reached[kind] = end
+            yield kind, start, end
+
+
 def _scan(texts: pa.Array) -> pa.Array:
     """The spans of each text. Only texts in which RE2 sees a candidate become Python strings."""
     found = [[] for _ in range(len(texts))]
     for detector in _DETECTORS:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
             found[row] += detector.spans(texts[row].as_py())
-    return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], pa.list_(_SPAN))
+    return pa.array([list(_outermost(spans)) for spans in found], pa.list_(_SPAN))
 
 
 def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
