@@ -22,29 +22,18 @@ TOLERANCE = 1e-6
 # What is left without any rows to learn from: even odds for every flow.
 UNTRAINED = LinearModel(0.0, (0.0,) * len(FEATURES))
 
-_MIN_ROWS_PER_TASK = 50_000
-
 # With one class only, the best intercept is infinite. This one is finite and just as certain.
 _CERTAIN = 40.0
 
 
-def fit(
-    train: DataFrame,
-    strength: float = STRENGTH,
-    weight: Column | float = 1.0,
-    tolerance: float = TOLERANCE,
-) -> LinearModel:
+def fit(train: DataFrame, strength: float = STRENGTH, weight: Column | float = 1.0) -> LinearModel:
     """Minimise mean log loss plus an elastic-net penalty on the standardised features' weights.
 
     ``train`` is read several times, so it should be cached.
     """
     rows = train.select("label", "features", F.lit(weight).alias("weight"))
-    n_tasks = math.ceil(rows.count() / _MIN_ROWS_PER_TASK)
-    if n_tasks == 0:
+    if rows.isEmpty():
         return UNTRAINED
-    # Every iteration starts a task per partition, so nearly empty partitions are merged first.
-    if 2 * n_tasks <= rows.rdd.getNumPartitions():
-        rows = rows.repartition(n_tasks)
     regression = LogisticRegression(
         featuresCol="vector",
         weightCol="weight",
@@ -52,7 +41,7 @@ def fit(
         maxIter=MAX_ITERATIONS,
         regParam=strength,
         elasticNetParam=L1_SHARE,
-        tol=tolerance,
+        tol=TOLERANCE,
     ).fit(with_vector(rows))
     intercept = regression.intercept
     if math.isinf(intercept):

@@ -18,9 +18,6 @@ from flowgauge.storage import cached
 
 CANDIDATE_STRENGTHS = (Decimal("0.002"), Decimal("0.02"), Decimal("0.2"))
 
-# Trial models are only counted with, never saved. This ends within about 0.02% of the least loss,
-# in less than half the passes over the data.
-_TRIAL_TOLERANCE = 1e-3
 _CACHED_ROWS_PER_CORE = 400_000
 _BACKTEST = "day DATE, n_train BIGINT, n_test BIGINT, n_positive BIGINT, accuracy_pct DOUBLE"
 
@@ -57,7 +54,7 @@ def cross_validate(
         def held_out_counts(trial: tuple[Decimal, int]) -> list[Column]:
             strength, fold = trial
             others = dealt.where(F.col("fold") != fold)
-            model = fit(others, float(strength), tolerance=_TRIAL_TOLERANCE)
+            model = fit(others, float(strength))
             return [
                 F.lit(strength).cast(_decimal_type(strengths)).alias("strength"),
                 F.lit(fold).alias("fold"),
@@ -92,7 +89,7 @@ def daily_backtest(examples: DataFrame) -> DataFrame:
 
         def with_accuracy(trial: tuple) -> tuple:
             date, _, n_test, _ = trial
-            model = fit(dated.where(day < date), tolerance=_TRIAL_TOLERANCE)
+            model = fit(dated.where(day < date))
             correct = dated.where((day == date) & (model.prediction() == F.col("label")))
             return *trial, 100 * correct.count() / n_test
 

@@ -23,9 +23,6 @@ _COMPONENTS = (
     "cumulative_pct DOUBLE, loadings ARRAY<DOUBLE>"
 )
 
-# K-means stops once no centre moves further than this many deviations.
-_SETTLED_CENTRE_MOVE = 0.02
-
 
 def _standardise(rows: DataFrame, width: int) -> tuple[int, np.ndarray, DataFrame]:
     """Count the rows and tell which of their ``width`` features vary.
@@ -102,7 +99,6 @@ def behaviour_clusters(examples: DataFrame, k: int = 8, max_iterations: int = 40
             predictionCol="cluster_no",
             k=k,
             maxIter=max_iterations,
-            tol=_SETTLED_CENTRE_MOVE,
             seed=SEED,
         )
         placed = k_means.fit(scaled).transform(scaled)

@@ -17,7 +17,7 @@ from flowgauge.session import local_frame
 from flowgauge.storage import cached, checkpoint, spool
 
 EDGES_PER_TASK = 100_000
-_HOPS_PER_STRIDE = 8
+_MOST_HOPS_PER_STRIDE = 8
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -84,12 +84,12 @@ def _hop(found: DataFrame, edges: DataFrame) -> DataFrame:
     return steps.groupBy(F.col("dst").alias("node")).agg(way).select("node", "way.*")
 
 
-def shortest_hops(edges: DataFrame, origin: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def shortest_hops(edges: DataFrame, origin: str) -> DataFrame:
     """Each ``node`` that ``origin`` reaches, in how few ``hops``, and ``via`` which lowest node.
 
     A breadth-first search that drops the edges into every node it reaches, so the long thin tail of
-    a search runs on what little is left. A write then costs more than a hop, and several hops are
-    taken between writes.
+    a search runs on what little is left. A write then costs more than a hop, so the deeper the
+    search gets, the more hops it takes between writes.
     """
     columns = "node STRING, hops INT, via STRING"
     frontier = local_frame(edges.sparkSession, [(origin, 0, None)], columns)
@@ -98,7 +98,7 @@ def shortest_hops(edges: DataFrame, origin: str, edges_per_task: int = EDGES_PER
     depth = 0
     while not frontier.isEmpty():
         remaining = spool(remaining)
-        for _ in range(_HOPS_PER_STRIDE if remaining.count() <= edges_per_task else 1):
+        for _ in range(min(depth // 2 + 1, _MOST_HOPS_PER_STRIDE)):
             frontier = _hop(frontier, remaining)
             depth += 1
         found = spool(frontier)

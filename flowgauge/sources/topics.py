@@ -12,6 +12,8 @@ from flowgauge.settings import SettingsError, require
 from flowgauge.storage import exists, is_file, read_or_empty
 
 _OFFSET_BITS = 48
+# By default Spark passes over files that are a week older than the newest, as moved ones can be.
+_ANY_FILE_AGE = "365000d"
 
 
 class Topic(Protocol):
@@ -47,7 +49,7 @@ class FolderTopic:
             # The file source takes a folder or a pattern, so a file is named by a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = spark.readStream.schema(self.columns)
+        reader = spark.readStream.schema(self.columns).option("maxFileAge", _ANY_FILE_AGE)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch).parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:

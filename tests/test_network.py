@@ -87,10 +87,7 @@ CASES = {
     "influence": (_plan(reports.address_influence, LINKS), _page_rank(20)),
     "components": (_plan(reports.address_components, LINKS), _components()),
     "reach": (_plan(reports.tracked_address_reach, LINKS), _reach(HUB)),
-    "reach hop by hop while edges are many": (
-        _algorithm(graph.shortest_hops, origin="outside", edges_per_task=22),
-        _reach("outside"),
-    ),
+    "reach from outside": (_algorithm(graph.shortest_hops, origin="outside"), _reach("outside")),
     "influence with a hub in shards": (
         _algorithm(graph.page_rank, iterations=3, edges_per_task=8),
         _page_rank(3),
