@@ -31,11 +31,11 @@ class Running:
     def over(
         self, value: Column | str, group: Sequence[str], order_by: Sequence[str], inclusive: bool
     ) -> Column:
-        """The aggregate of ``value`` as an ordinary window function."""
+        """The aggregate of ``value`` as an ordinary window function; ties are included together."""
         # Spark needs quadratic time for frames that end at the last row, so the order is reversed.
         order = map(F.desc if self.backward else F.asc, order_by)
         window = Window.partitionBy(*group).orderBy(*order)
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        frame = window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
         return self.aggregate(value).over(frame)
 
 
@@ -60,7 +60,7 @@ def add_present(left: Column, right: Column) -> Column:
 
 
 def _carried_in(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """What other slices add to each group that spans several: at most two rows per slice."""
+    """What other slices add to each group that spans several; a range has at most two such."""
     totals = sliced.groupBy(_SLICE, *keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
@@ -105,6 +105,32 @@ def with_running(
     )
 
 
+def with_running_by_slice(
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    slice_by: Column,
+    order_by: Sequence[str],
+    **columns: Running,
+) -> DataFrame:
+    """Like :func:`with_running`, where the order has natural slices, such as minutes of a time.
+
+    ``slice_by`` must never fall along the order, and is added as ``slice``; no key may be null.
+    Nothing is sampled or checkpointed, and the rows cross one shuffle. They are read a second time
+    for the totals of the slices, which are aggregated before they move.
+    """
+    sliced, keys = rows.withColumn(_SLICE, slice_by), [_SLICE, *partition_by]
+    carried = _carried_in(sliced, partition_by, columns)
+    keyed = carried.select(*(f"_carried.{key}" for key in keys), "_carried")
+    totals = {
+        name: running.combine(
+            running.over(running.value, keys, order_by, running.inclusive), F.col("_carried")[name]
+        )
+        for name, running in columns.items()
+    }
+    scanned = sliced.join(keyed, keys, "left").withColumns(totals)
+    return scanned.drop("_carried").withColumnRenamed(_SLICE, "slice")
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in the given order; also returns how many there are.
 

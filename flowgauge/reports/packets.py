@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.flows import forward_packets
-from flowgauge.functions.times import HOUR
+from flowgauge.functions.times import HOUR, MINUTE
 from flowgauge.operators.joins import join_with_summary
-from flowgauge.operators.ordered import Running, add_present, running_max, running_sum, with_running
+from flowgauge.operators.ordered import (
+    Running,
+    add_present,
+    running_max,
+    running_sum,
+    with_running,
+    with_running_by_slice,
+)
 from flowgauge.operators.projection import compute_once
 from flowgauge.operators.stats import partial_stats
 from flowgauge.reports.traffic import timed_flows
 
-# The three parts that a flow plays in a trailing window, in the order that settles ties.
-_IN_OWN_BLOCK, _ASKING, _IN_NEXT_BLOCK = 0, 1, 2
-
 
 def _measured(flows: DataFrame) -> DataFrame:
     return compute_once(flows, packets=forward_packets()).where(F.col("packets").isNotNull())
@@ -59,8 +63,7 @@ def outlying_flows(flows: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-def _part_of_window(role: int, prefix: str, backward: bool) -> dict[str, Running]:
-    counted = F.col("role") == role
+def _part_of_window(counted: Column, prefix: str, backward: bool) -> dict[str, Running]:
     packets = F.when(counted, F.col("packets"))
     return {
         f"{prefix}_flows": running_sum(counted.cast("int"), backward=backward),
@@ -79,26 +82,28 @@ def trailing_stats(flows: DataFrame, seconds: int = HOUR) -> DataFrame:
     A sliding frame would need quadratic time and one task per source.
     """
     offset = F.col("epoch") % seconds
-    block = F.col("epoch") - offset + F.when(F.col("role") == _IN_NEXT_BLOCK, seconds).otherwise(0)
+    in_own_block = F.col("in_own_block")
+    block = F.col("epoch") - offset + F.when(in_own_block, 0).otherwise(seconds)
     parts = (
         timed_flows(flows.dropna(subset="src_ip"))
         .withColumn("packets", forward_packets())
-        .withColumn("role", F.explode(F.lit([_IN_OWN_BLOCK, _ASKING, _IN_NEXT_BLOCK])))
-        .withColumns({"block": block, "offset": offset})
-        .select("flow_id", "src_ip", "packets", "role", "block", "offset")
+        .withColumn("in_own_block", F.explode(F.lit([True, False])))
+        .withColumns({"block": block.cast("long"), "offset": offset})
+        .select("flow_id", "src_ip", "packets", "in_own_block", "block", "offset")
     )
-    scanned = with_running(
+    scanned = with_running_by_slice(
         parts,
         partition_by=["src_ip", "block"],
-        order_by=["offset", "role", "flow_id"],
-        **_part_of_window(_IN_OWN_BLOCK, "head", backward=False),
-        **_part_of_window(_IN_NEXT_BLOCK, "tail", backward=True),
+        slice_by=F.floor(F.col("offset") / MINUTE),
+        order_by=["offset"],
+        **_part_of_window(in_own_block, "head", backward=False),
+        **_part_of_window(~in_own_block, "tail", backward=True),
     )
 
     def whole(measure: str) -> Column:
         return add_present(F.col(f"head_{measure}"), F.col(f"tail_{measure}"))
 
-    return scanned.where(F.col("role") == _ASKING).select(
+    return scanned.where(in_own_block).select(
         "flow_id",
         "src_ip",
         whole("flows").alias("n_flows"),

@@ -1,6 +1,6 @@
 """Who sends how much: summaries and rankings of sources, destinations and traffic types."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.flows import forward_packets, tunnel_label, valid_flow_epoch
@@ -89,15 +89,15 @@ def hourly_podiums(flows: DataFrame) -> DataFrame:
 
 def top_destinations(flows: DataFrame, k: int = 3) -> DataFrame:
     """Each source's ``k`` most contacted destinations, with their share of its flows."""
-    pairs = (
-        flows.dropna(subset=["src_ip", "dst_ip"])
-        .groupBy("src_ip", "dst_ip")
-        .agg(F.count("*").alias("n_flows"), total(forward_packets()).alias("total_packets"))
+    pairs = flows.dropna(subset=["src_ip", "dst_ip"]).withColumn("packets", forward_packets())
+    # A source's total has no destination and ranks first, so it survives the cut with the best k.
+    with_totals = pairs.groupingSets([["src_ip", "dst_ip"], ["src_ip"]], "src_ip", "dst_ip").agg(
+        F.count("*").alias("n_flows"), total("packets").alias("total_packets")
     )
-    sent = flows.dropna(subset=["src_ip", "dst_ip"]).groupBy("src_ip").count()
-    share = percentage(F.col("n_flows"), F.col("count")).alias("share_pct")
+    share = percentage(F.col("n_flows"), F.max("n_flows").over(Window.partitionBy("src_ip")))
     return (
-        top_per_group(pairs, ["src_ip"], "dst_ip", "n_flows", k)
-        .join(sent, "src_ip")
-        .select("src_ip", "position", "dst_ip", "n_flows", share, "total_packets")
+        top_per_group(with_totals, ["src_ip"], "dst_ip", "n_flows", k + 1)
+        .withColumns({"share_pct": share, "position": F.col("position") - 1})
+        .where("position > 0")
+        .select("src_ip", "position", "dst_ip", "n_flows", "share_pct", "total_packets")
     )
