@@ -5,12 +5,11 @@ Any option with a value can also come from the environment: ``--model`` from ``F
 
 import argparse
 import inspect
-import logging
 import os
-import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +25,7 @@ from flowgauge.sinks.keyed import KeyedTable
 from flowgauge.sinks.monitor_tables import IP_TRACKER
 from flowgauge.sources.flows import FORMATS, read_flows
 from flowgauge.sources.topics import open_topic
+from flowgauge.storage import qualified
 from flowgauge.streaming import traffic
 from flowgauge.streaming.alerts import TunnelAlerts
 from flowgauge.streaming.archive import MessageArchive
@@ -50,7 +50,7 @@ STREAM_JOBS = {
         (traffic.SlidingTopSources, None, None),
         (traffic.SourceTotals, None, None),
         (traffic.WatchlistTracker, "input", lambda spark, location: spark.read.parquet(location)),
-        (NewSources, "input", read_flows),
+        (NewSources, "input", partial(read_flows, columns=["src_ip"], numbered=False)),
         (OnlineLearner, "model", load_model),
         (Predictions, "model", load_model),
         (TunnelAlerts, "model", load_model),
@@ -71,7 +71,6 @@ OPTIONS = {
     "end_date": {"help": "day/month/year; only its midnight counts", "default": settings.END_DATE},
     "interval": {"help": "seconds per interval", "type": int, "default": settings.INTERVAL_SECONDS},
     "every": {"help": "seconds between batches", "type": int, "default": settings.INTERVAL_SECONDS},
-    "lateness": {"help": "ignore rows later than this, such as '1 day', to bound the state"},
     "namespace": {"help": "catalog namespace of the tables"},
     "copy_to": {"help": "namespace in another catalog whose tables get every row too"},
     "rate": {"help": "messages per second", "type": int, "default": settings.MESSAGES_PER_SECOND},
@@ -122,9 +121,7 @@ def _clock_monitor(spark: SparkSession, args: Namespace) -> None:
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Fill ip_tracker only."""
-    jobs.track_address(
-        spark, args.topic, args.output, args.address, args.interval, not args.once, args.lateness
-    )
+    jobs.track_address(spark, args.topic, args.output, args.address, args.interval, not args.once)
 
 
 def _popularity(spark: SparkSession, args: Namespace) -> None:
@@ -145,9 +142,17 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _classify(spark: SparkSession, args: Namespace) -> None:
     """Score a topic and report the accuracy per interval."""
-    jobs.classify(
-        spark, args.topic, args.output, args.model, args.interval, not args.once, args.lateness
-    )
+    jobs.classify(spark, args.topic, args.output, args.model, args.interval, not args.once)
+
+
+def _classify_exports(spark: SparkSession, args: Namespace) -> None:
+    """Send the unsent records of CSV exports to a topic, and classify each once."""
+    jobs.classify_exports(spark, args.input, args.topic, args.model, args.output)
+
+
+def _export_model(spark: SparkSession, args: Namespace) -> None:
+    """Export the current model as a Spark ML pipeline."""
+    jobs.export(spark, args.model, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +174,8 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 def _paced_replay(spark: SparkSession, args: Namespace) -> None:
     """Publish flows in order at a set rate, resuming an earlier replay."""
     flows = read_flows(spark, args.input, args.format)
-    PacedReplay(flows, open_topic(args.topic), args.rate, args.start_epoch).send(not args.no_wait)
+    topic, name = open_topic(args.topic), qualified(spark, args.input)
+    PacedReplay(flows, topic, args.rate, args.start_epoch, name).send(not args.no_wait)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -186,7 +192,8 @@ def _store_typed(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_stats(spark: SparkSession, args: Namespace) -> None:
     """Fold a delivery of flows into stored statistics per address."""
-    flows = read_flows(spark, args.input, args.format)
+    columns = ["src_ip", "total_fwd_packet"]
+    flows = read_flows(spark, args.input, args.format, columns, numbered=False)
     AddressStats(spark, args.output).merge(flows, args.delivery)
 
 
@@ -222,11 +229,13 @@ COMMANDS = {
     "clock-monitor": Command(
         _clock_monitor, ["topic", "output", "address"], ["interval", "namespace", "copy_to", "once"]
     ),
-    "track": Command(_track, ["topic", "output", "address"], ["interval", "lateness", "once"]),
+    "track": Command(_track, ["topic", "output", "address"], ["interval", "once"]),
     "popularity": Command(_popularity, ["topic", "output"], ["interval", "once"]),
     "backfill": Command(_backfill, ["topic", "output", "address"], ["interval", "namespace"]),
     "train": Command(_train, ["input", "model"], ["format"]),
-    "classify": Command(_classify, ["topic", "output", "model"], ["interval", "lateness", "once"]),
+    "classify": Command(_classify, ["topic", "output", "model"], ["interval", "once"]),
+    "classify-exports": Command(_classify_exports, ["input", "topic", "output", "model"]),
+    "export-model": Command(_export_model, ["model", "output"]),
     "stream": Command(_stream, ["job", "topic", "output"], ["model", "input", "every", "once"]),
     "replay": Command(_replay, ["input", "topic"], ["format"]),
     "paced-replay": Command(
@@ -263,8 +272,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = COMMANDS[args.command]
     try:
         settings.require(**{option: getattr(args, option) for option in command.required})
-        logging.basicConfig(stream=sys.stdout, format="%(message)s")
-        logging.getLogger("flowgauge").setLevel(logging.INFO)
         command.run(SparkSession.getActiveSession() or build_session(), args)
     except settings.SettingsError as error:
         parser.error(str(error))

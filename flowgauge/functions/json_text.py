@@ -14,6 +14,8 @@ _OPTIONS = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+_RESPELLED_NUMBER = r'\A(?:0|-?\d++\.\d++(?:E-?\d++)?|"-?Infinity")\z'
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,6 +50,17 @@ def json_object(text: Column, fields: StructType) -> Column:
     return _parse_whole(text, StructType([*fields, StructField(_SEAL, StringType())]))
 
 
+def as_written(value: Column, text: Column, key: str) -> Column:
+    """The string ``value`` that :func:`json_object` gave for ``key``, a number spelled as in the text.
+
+    The parser spells numbers anew, such as 1e3 as 1000.0. A value that may be one is read again from
+    the text with all its numbers in quotes.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    again = _using(quoted, lambda whole: F.from_json(whole, StructType().add(key, StringType()))[key])
+    return _using(value, lambda read: F.when(read.rlike(_RESPELLED_NUMBER), again).otherwise(read))
+
+
 def _last_entry_per_key(members: Column) -> Column:
     keys, entries = F.map_keys(members), F.map_entries(members)
 

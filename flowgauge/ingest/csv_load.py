@@ -8,7 +8,7 @@ from flowgauge.functions.flows import forward_packets
 from flowgauge.operators.projection import as_columns, compute_once
 from flowgauge.operators.stats import total
 from flowgauge.schema import FLOW_COLUMNS, TEXT_RECORD
-from flowgauge.sources.lines import read_lines
+from flowgauge.sources.lines import new_files, read_lines
 from flowgauge.storage import cached, partition_numbers, read_or_empty, replace_partitions
 
 _ORIGIN = ("line_id", "file_name", "line_no", "status")
@@ -88,7 +88,8 @@ class FullLoad(_LoadTables):
 
     def run(self, lines: DataFrame) -> None:
         """Store every record, misshapen or not, and list the misshapen ones."""
-        self._store(split_lines(lines), is_record=F.col("status") != "skipped", run=0)
+        with cached(split_lines(lines)) as split:
+            self._store(split, is_record=F.col("status") != "skipped", run=0)
 
     def run_on_files(self, location: str) -> None:
         """Load the CSV files at a location."""
@@ -122,7 +123,8 @@ class IncrementalLoad(_LoadTables):
 
     def run_on_files(self, location: str) -> None:
         """Load the new ones among the CSV files at a location."""
-        self.run(read_lines(self.spark, location, skip=self.log()))
+        for files in new_files(self.spark, location, self.log()):
+            self.run(read_lines(self.spark, location, only=files))
 
     def log(self) -> DataFrame:
         """One load record per file."""

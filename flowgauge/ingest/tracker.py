@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.functions.times import DAY, interval_start
+from flowgauge.functions.times import HOUR, interval_start
+from flowgauge.operators.spans import span_of
 from flowgauge.operators.stats import PACKET_STATS, STATS
 from flowgauge.operators.topk import latest_per_key
-from flowgauge.settings import INTERVAL_SECONDS, SettingsError
+from flowgauge.settings import INTERVAL_SECONDS
 from flowgauge.sinks.keyed import KeyedTable
 from flowgauge.storage import checkpoint
 from flowgauge.streaming.monitor import tracker_rows
@@ -27,17 +28,15 @@ def backfill(
     """Recompute the intervals that retained messages cover, and return the recomputed rows.
 
     Each replaces every stored row inside its interval, since rows stamped by the wall clock do not
-    fall on an interval's start. Only the days concerned are rewritten; a rerun changes nothing.
+    fall on an interval's start. All other rows stay where they are; a rerun changes nothing.
     """
-    if DAY % interval_seconds:
-        raise SettingsError("a backfill needs an interval that divides a day")
     recomputed = checkpoint(tracker_rows(messages, address, interval_seconds))
-    stored = table.read(table.partitions_of(recomputed))
-    covered = recomputed.select(F.col("time").alias("interval"))
-    kept = (
-        stored.withColumn("interval", interval_start(F.unix_seconds("time"), interval_seconds))
-        .join(covered, "interval", "left_anti")
-        .drop("interval")
-    )
-    table.overwrite_partitions(kept.unionByName(recomputed))
+    if starts := span_of(recomputed, "time", HOUR):
+        replaced = (
+            table.read(starts.widen(after=interval_seconds).holds(F.col("time")))
+            .withColumn("interval", interval_start(F.unix_seconds("time"), interval_seconds))
+            .join(recomputed.select(F.col("time").alias("interval")), "interval", "left_semi")
+            .withColumn("withdrawn", F.lit(True))
+        )
+        table.upsert(recomputed.unionByName(replaced, allowMissingColumns=True))
     return recomputed

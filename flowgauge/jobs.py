@@ -1,9 +1,8 @@
 """Entry points that take locations and settings: what the command line and the plans call.
 
-Findings are reported through :mod:`logging` at level INFO, which the command line prints.
+They print their findings as they go; see :mod:`flowgauge.reporting`.
 """
 
-import logging
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +11,28 @@ from pyspark.sql import functions as F
 from flowgauge.ingest.typed_flows import read_typed_flows
 from flowgauge.ml import evaluation, logistic
 from flowgauge.ml.examples import usable_flows, with_split
-from flowgauge.ml.models import load_model, save_model
-from flowgauge.reports.address import AddressRequest, first_flows, requested_flows, summary
-from flowgauge.session import log_rows
+from flowgauge.ml.models import LinearModel, export_model, load_model, save_model
+from flowgauge.reporting import log, report, report_rows
+from flowgauge.reports.address import (
+    PREVIEW_COLUMNS,
+    AddressRequest,
+    first_flows,
+    requested_flows,
+    summary,
+)
+from flowgauge.schema import FEATURES
+from flowgauge.session import local_frame
 from flowgauge.settings import INTERVAL_SECONDS, require
+from flowgauge.sinks.keyed import KeyedTable
+from flowgauge.sinks.monitor_tables import IP_TRACKER, POPULARITY
 from flowgauge.sources.flows import detect_format, read_flows
+from flowgauge.sources.lines import read_lines
 from flowgauge.sources.topics import open_topic
 from flowgauge.storage import cached, checkpoint
 from flowgauge.streaming.base import StreamJob
-from flowgauge.streaming.classifier import IntervalAccuracy
+from flowgauge.streaming.classifier import IntervalAccuracy, RecordPredictions
 from flowgauge.streaming.monitor import AddressTracker, Monitor
-from flowgauge.streaming.replay import publish_flows
-
-log = logging.getLogger(__name__)
+from flowgauge.streaming.replay import publish_exports, publish_flows
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -41,14 +49,14 @@ def report_address(
     if file_format == "typed":
         flows = read_typed_flows(spark, location)
     else:
-        flows = read_flows(spark, location, file_format)
-    chosen = requested_flows(flows, request)
-    if log.isEnabledFor(logging.INFO):
-        with cached(chosen):
-            log_rows(log, first_flows(chosen).orderBy("position").drop("flow_id", "position"))
-            log.info("%s", request)
-            log_rows(log, summary(chosen, request))
-    return summary(chosen, request)
+        flows = read_flows(spark, location, file_format, PREVIEW_COLUMNS, numbered=False)
+    with cached(requested_flows(flows, request)) as chosen:
+        report_rows(first_flows(chosen).orderBy("position").drop("flow_id", "position"))
+        figures = summary(chosen, request)
+        row = figures.first()
+    log.info("%s", request)
+    report(row.asDict())
+    return local_frame(spark, [row], figures.schema.toDDL())
 
 
 def train(
@@ -59,7 +67,8 @@ def train(
     Returns every flow's split and verdict, scored with the model as it was loaded back.
     """
     require(input=location, model=model_location)
-    examples = with_split(usable_flows(read_flows(spark, location, file_format)))
+    flows = read_flows(spark, location, file_format, [*FEATURES, "label1"])
+    examples = with_split(usable_flows(flows))
     with cached(examples.select("flow_id", "label", "split", "features")) as split:
         model = logistic.fit(split.where(F.col("split") == "train"))
         if model is logistic.UNTRAINED:
@@ -75,6 +84,15 @@ def train(
     return scored.withColumn("test_hard_auc", F.lit(area).cast("double"))
 
 
+def export(spark: SparkSession, model_location: str, export_location: str) -> LinearModel:
+    """Export the current model in Spark ML's own form, in place of any earlier export."""
+    require(model=model_location, output=export_location)
+    model = load_model(spark, model_location)
+    export_model(spark, model, export_location)
+    log.info("Exported model %d", model.model_id)
+    return model
+
+
 def replay(spark: SparkSession, location: str, topic: str, file_format: str | None = None) -> int:
     """Publish all flows to a topic or folder as JSON messages, and return how many were sent."""
     require(input=location, topic=topic)
@@ -85,8 +103,7 @@ def consume(job: Job, source: str, every_seconds: int | None = None) -> Job:
     """Run a streaming job up to the present end of a topic, or for good at the given pace."""
     if every_seconds is None:
         return job.catch_up(open_topic(source))
-    job.start(open_topic(source), every_seconds).awaitTermination()
-    return job
+    return job.follow(open_topic(source), every_seconds)
 
 
 def track_address(
@@ -96,11 +113,10 @@ def track_address(
     address: str,
     interval_seconds: int = INTERVAL_SECONDS,
     follow: bool = False,
-    lateness: str | None = None,
 ) -> AddressTracker:
     """Fill ``ip_tracker`` from a topic. With ``follow``, keep running as messages arrive."""
     require(source=source, output=output, address=address, interval_seconds=interval_seconds)
-    job = AddressTracker(spark, output, address, interval_seconds, lateness)
+    job = AddressTracker(spark, output, address, interval_seconds)
     return consume(job, source, interval_seconds if follow else None)
 
 
@@ -133,6 +149,19 @@ def monitor(
     return consume(job, source, interval_seconds if follow else None)
 
 
+def open_monitor_tables(
+    spark: SparkSession, output: str, catalog: str, namespace: str
+) -> tuple[KeyedTable, KeyedTable]:
+    """``ip_tracker`` and ``popularity``, created if missing, for others to read in a namespace.
+
+    The session's own catalog serves them straight from ``output``. Any other gets every row too.
+    """
+    require(output=output, catalog=catalog, namespace=namespace)
+    role = "namespace" if catalog == "spark_catalog" else "copy_to"
+    target = {role: f"{catalog}.{namespace}"}
+    return tuple(KeyedTable(spark, spec, output, **target) for spec in (IP_TRACKER, POPULARITY))
+
+
 def classify(
     spark: SparkSession,
     source: str,
@@ -140,10 +169,25 @@ def classify(
     model_location: str,
     interval_seconds: int = INTERVAL_SECONDS,
     follow: bool = False,
-    lateness: str | None = None,
 ) -> IntervalAccuracy:
     """Load the current model, then score a topic and report count and accuracy per interval."""
     require(source=source, output=output, model=model_location, interval_seconds=interval_seconds)
     model = load_model(spark, model_location)
-    job = IntervalAccuracy(spark, output, model, interval_seconds, lateness)
+    job = IntervalAccuracy(spark, output, model, interval_seconds)
     return consume(job, source, interval_seconds if follow else None)
+
+
+def classify_exports(
+    spark: SparkSession,
+    exports: str | DataFrame,
+    topic: str,
+    model_location: str,
+    output: str,
+    stop_after: int | None = None,
+) -> RecordPredictions:
+    """Send the unsent records of CSV files, given by location or as lines, and classify the topic."""
+    require(topic=topic, model=model_location, output=output)
+    job = RecordPredictions(spark, output, load_model(spark, model_location))
+    lines = read_lines(spark, exports) if isinstance(exports, str) else exports
+    publish_exports(lines, open_topic(topic), stop_after)
+    return consume(job, topic)

@@ -1,21 +1,36 @@
 """The linear tunnel classifier, and the table of its saved versions."""
 
 import time
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.schema import FEATURES, MODELS
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
-from flowgauge.storage import exists, read_or_empty
+from flowgauge.sinks.keyed import live_folders
+from flowgauge.storage import children, exists, move, qualified, read_or_empty
 
 # Longer sums are written as a loop, since they would be slow to plan and too large to compile.
 _MOST_SPELLED_OUT_TERMS = 24
 
 
+def _weighted_sum(weights: str) -> str:
+    terms = f"zip_with({weights}, features, (w, x) -> w * x)"
+    return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+
+
+def row_margin() -> Column:
+    """The log odds of label 1 for a row that has its own ``intercept`` and ``weights``."""
+    return F.col("intercept") + F.expr(_weighted_sum("weights"))
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and one weight per unscaled feature.
@@ -40,8 +55,7 @@ class LinearModel:
         if len(used) <= _MOST_SPELLED_OUT_TERMS:
             total = " + ".join(f"{literals[index]} * features[{index}]" for index in used) or "0D"
         else:
-            terms = f"zip_with(array({', '.join(literals)}), features, (w, x) -> w * x)"
-            total = f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
+            total = _weighted_sum(f"array({', '.join(literals)})")
         return F.lit(float(self.intercept)) + F.expr(total)
 
     def probability(self) -> Column:
@@ -71,12 +85,19 @@ def _is_pipeline(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/stages")
 
 
-def _versions(spark: SparkSession, location: str, current_only: bool) -> list[LinearModel]:
+def model_table(spark: SparkSession, location: str) -> DataFrame:
+    """The versions in a model table, or the one of a pipeline that ends in a logistic regression."""
     if _is_pipeline(spark, location):
         regression = PipelineModel.load(location).stages[-1]
         weights = tuple(regression.coefficients.toArray().tolist())
-        return [LinearModel(regression.intercept, weights)]
-    table = read_or_empty(spark, location, MODELS)
+        return local_frame(spark, [LinearModel(regression.intercept, weights).as_row()], MODELS)
+    if folders := live_folders(spark, location):
+        return spark.read.schema(MODELS).parquet(folders)
+    return read_or_empty(spark, location, MODELS)
+
+
+def versions_in(table: DataFrame, current_only: bool) -> list[LinearModel]:
+    """The models of a model table by rising version, or only the highest."""
     if current_only:
         table = table.orderBy(F.desc("model_id")).limit(1)
     rows = table.select("intercept", "weights", "model_id", F.unix_micros("saved_at")).collect()
@@ -91,7 +112,7 @@ def load_models(
 
     ``location`` holds a model table, or a Spark ML pipeline that ends in a logistic regression.
     """
-    models = _versions(spark, location, current_only)
+    models = versions_in(model_table(spark, location), current_only)
     if not models:
         raise SettingsError(f"no model is saved at {location}")
     return models
@@ -103,15 +124,40 @@ def load_model(spark: SparkSession, location: str) -> LinearModel:
     return current
 
 
+def export_model(spark: SparkSession, model: LinearModel, location: str) -> None:
+    """Save ``model`` as a ``PipelineModel`` that any Spark job can load, in place of an earlier one.
+
+    It reads the vector ``features`` and adds ``probability`` and ``prediction``. It is written in
+    full before it is moved into place, and the earlier one is kept in ``<location>.exports``.
+    """
+    location = qualified(spark, location)
+    if any(children(spark, location)) and not exists(spark, f"{location}/metadata"):
+        raise SettingsError(f"{location} holds something other than a Spark ML model")
+    # PySpark has no constructor for a regression with given weights, but the JVM class has.
+    regression = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel",
+        f"tunnel_classifier_{model.model_id}",
+        Vectors.dense(model.weights),
+        float(model.intercept),
+    )
+    staged = f"{location}.exports/{uuid.uuid4().hex}"
+    PipelineModel([LogisticRegressionModel(regression)]).save(staged)
+    if exists(spark, location):
+        move(spark, location, f"{staged}-replaced")
+    move(spark, staged, location)
+
+
 def save_model(spark: SparkSession, model: LinearModel, location: str) -> LinearModel:
     """Make ``model`` the current one at a location, replacing any earlier one in that role.
 
     It is added as the next version in a single new file. A scoring job that starts meanwhile finds
-    either the old model or the new one, and earlier versions remain for comparison.
+    either the old model or the new one, and earlier versions remain for comparison. A location that
+    holds a Spark ML pipeline gets a pipeline again.
     """
     if _is_pipeline(spark, location):
-        raise SettingsError(f"{location} holds a Spark ML model; save to a model table instead")
-    earlier = _versions(spark, location, current_only=True)
+        export_model(spark, model, location)
+        return model
+    earlier = versions_in(model_table(spark, location), current_only=True)
     saved = model.as_version(earlier[0].model_id + 1 if earlier else 1)
     local_frame(spark, [saved.as_row()], MODELS).write.mode("append").parquet(location)
     return saved

@@ -1,6 +1,6 @@
 """Joins in which a few keys may hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.operators.stats import total
@@ -23,6 +23,22 @@ def join_with_summary(
     return rows.join(hot, key).unionByName(others)
 
 
+def might_be_among(rows: DataFrame, column: str, max_values: int = 1_000) -> Column:
+    """A filter that passes all values that ``rows`` have in ``column``, for Parquet to skip pages by.
+
+    With more than ``max_values`` of them little could be skipped, and it passes everything.
+    """
+
+    def any_of(some: list) -> Column:
+        # Parquet checks only the range of a long list, but each value of a short one.
+        if len(some) <= 10:
+            return F.col(column).isin(some)
+        return any_of(some[: len(some) // 2]) | any_of(some[len(some) // 2 :])
+
+    found = rows.select(column).distinct().limit(max_values + 1).collect()
+    return any_of([value for (value,) in found]) if len(found) <= max_values else F.lit(True)
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """The ``rows`` whose keys occur in ``other``.
 

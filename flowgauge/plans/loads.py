@@ -1,12 +1,17 @@
 """Loading deliveries and keeping stored tables up to date."""
 
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge import jobs
 from flowgauge.functions.numbers import count_present
 from flowgauge.ingest import tracker, typed_flows
 from flowgauge.ingest.address_stats import AddressStats
 from flowgauge.ingest.csv_load import FullLoad, IncrementalLoad, well_formed_records
+from flowgauge.operators.ordered import number_rows
 from flowgauge.reports.address import PREVIEW_COLUMNS
 from flowgauge.schema import FLOW_COLUMNS
 from flowgauge.settings import TRACKED_ADDRESS
@@ -63,6 +68,22 @@ def tracker_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def monitor_tables_live_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers get that open the monitor's tables between writes and fetch their rows later."""
+    namespace, n_stretches = f"monitor_{uuid.uuid4().hex}", 4
+    output = scratch_folder(spark, "monitor")
+    tables = jobs.open_monitor_tables(spark, output, "spark_catalog", namespace)
+    readers = []
+    for table, log_name in zip(tables, ["tracker_writes", "popularity_writes"]):
+        writes, n_writes = number_rows(read_table(spark, data_dir, log_name), ["write_id"], "number")
+        for stretch in range(1, n_stretches + 1):
+            done, last = (n_writes * step // n_stretches for step in (stretch - 1, stretch))
+            tracker.apply_writes(table, writes.where(F.col("number").between(done + 1, last)))
+            opened = F.lit(table.spec.name).alias("table_name"), F.lit(stretch).alias("opened_after")
+            readers.append(spark.table(f"{namespace}.{table.spec.name}").select(*opened, "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), readers)
+
+
 def tracker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``ip_tracker`` after a repair from retained messages, with each row's origin."""
     table = KeyedTable(spark, IP_TRACKER, scratch_folder(spark, "tracker_backfill"))

@@ -1,12 +1,16 @@
 """Training classifiers, and scoring and judging the saved ones."""
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge import jobs
 from flowgauge.ml import evaluation, logistic, selection, trees
 from flowgauge.ml.examples import usable_flows, with_split
-from flowgauge.ml.models import LinearModel, load_model, load_models
+from flowgauge.ml.models import LinearModel, export_model, load_model, load_models
+from flowgauge.ml.reasons import reasons_for_flags
+from flowgauge.session import local_frame
 from flowgauge.sources.tables import read_table, table_path
 from flowgauge.storage import cached, checkpoint, scratch_folder
 
@@ -61,6 +65,32 @@ def classifier_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.daily_backtest(_examples(spark, data_dir))
 
 
+def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export each saved classifier in turn, and show how plain Spark ML loads and applies it."""
+    location = scratch_folder(spark, "export")
+    probability = vector_to_array("probability")[1]
+    figures = [F.count("*"), F.count_if(F.col("prediction") == 1)]
+    figures += [measure(probability) for measure in (F.min, F.avg, F.max)]
+    rows = []
+    with cached(_examples(spark, data_dir).select("features")) as examples:
+        vectors = examples.withColumn("features", array_to_vector("features"))
+        for model in _versions(spark, data_dir):
+            export_model(spark, model, location)
+            pipeline = PipelineModel.load(location)
+            terms = pipeline.stages[0].intercept, pipeline.stages[0].coefficients.toArray()
+            rows.append((model.model_id, *terms, *pipeline.transform(vectors).agg(*figures).first()))
+    columns = (
+        "model_id BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>, n_scored BIGINT, "
+        "n_flagged BIGINT, min_probability DOUBLE, avg_probability DOUBLE, max_probability DOUBLE"
+    )
+    return local_frame(spark, rows, columns)
+
+
+def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flagged flow, the three features that raise its score most above the average."""
+    return reasons_for_flags(_examples(spark, data_dir), _current(spark, data_dir))
+
+
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current classifier's verdict on every usable flow."""
     model = _current(spark, data_dir)

@@ -232,6 +232,17 @@ def train_then_classify_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(Predictions, spark, data_dir, load_model(spark, model_location)).drop("received_at")
 
 
+def csv_replay_to_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every CSV record, from separate replays of which one stops and is resumed."""
+    folder = scratch_folder(spark, "exports")
+    locations = f"{folder}/topic", _models(data_dir), f"{folder}/tables"
+    exports = in_deliveries(read_table(spark, data_dir, "capture_lines"), 2, F.hash("file_name"))
+    jobs.classify_exports(spark, exports[0], *locations, stop_after=1)
+    for lines in exports:
+        job = jobs.classify_exports(spark, lines, *locations)
+    return job.results()
+
+
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy per batch of a classifier that learns from each batch after scoring it."""
     initial = load_model(spark, _models(data_dir))

@@ -1,6 +1,5 @@
 """A Spark session tuned for these jobs, and small helpers that work with any session."""
 
-import logging
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +8,6 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,11 +69,3 @@ def in_parallel(
 def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent Spark actions, such as writes to different tables, side by side."""
     in_parallel(spark, operator.call, actions)
-
-
-def log_rows(log: logging.Logger, rows: DataFrame) -> None:
-    """Log a short result at level INFO, one line per row. Costs nothing if nobody listens."""
-    if log.isEnabledFor(logging.INFO):
-        texts = rows.select(*(F.col(name).cast("string") for name in rows.columns))
-        for row in texts.toLocalIterator():
-            log.info("%s", ", ".join(f"{name}={value}" for name, value in row.asDict().items()))

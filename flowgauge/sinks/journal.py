@@ -5,67 +5,20 @@ therefore kept here, not on the executors. It is partitioned by period of time,
 only the periods that it touches, and by batch, so a retried batch replaces its first attempt.
 """
 
-import datetime as dt
 from collections.abc import Iterable
-from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import floor_div
-from flowgauge.functions.times import DAY
+from flowgauge.operators.spans import Span, span_of
 from flowgauge.session import local_frame
 from flowgauge.storage import exists, partition_numbers, replace_partitions
 
 # A batch lists every earlier batch of the periods it touches: at most 60 at one per 2 seconds.
 PERIOD_SECONDS = 120
-
-
-@dataclass(frozen=True)
-class Span:
-    """The seconds from ``start`` to before ``end`` that lie in one of ``periods``.
-
-    Listing the periods keeps one very late row from pulling in all the time since.
-    """
-
-    start: int
-    end: int
-    periods: frozenset[int]
-    period_seconds: int
-
-    def widen(self, before: int = 0, after: int = 0) -> Self:
-        """A span that also holds the given seconds before and after any second of this one."""
-        length = self.period_seconds
-        start, end = self.start - before, self.end + after
-        reach = range(-before // length, -(-after // length) + 1)
-        possible = range(start // length, (end - 1) // length + 1)
-        near = (period + step for period in self.periods for step in reach)
-        periods = frozenset(period for period in near if period in possible)
-        return replace(self, start=start, end=end, periods=periods)
-
-    def bounds(self, time: Column) -> Column:
-        """Whether a timestamp lies between the span's ends; Parquet can skip files by this."""
-        start, end = (F.timestamp_seconds(F.lit(second)) for second in (self.start, self.end))
-        return (time >= start) & (time < end)
-
-    def holds(self, time: Column) -> Column:
-        """Whether a timestamp lies in the span."""
-        period = floor_div(F.unix_seconds(time), self.period_seconds)
-        return self.bounds(time) & period.isin(sorted(self.periods))
-
-    def days(self) -> list[dt.date]:
-        """The UTC days that the span's periods overlap."""
-        length = self.period_seconds
-        spans = ((period * length, (period + 1) * length) for period in self.periods)
-        return sorted({day for start, end in spans for day in days_between(start, end)})
-
-
-def days_between(start: int, end: int) -> list[dt.date]:
-    """The UTC days of the epoch seconds from ``start`` to before ``end``."""
-    numbers = range(start // DAY, (end - 1) // DAY + 1) if start < end else ()
-    return [dt.date(1970, 1, 1) + dt.timedelta(days=number) for number in numbers]
+_MOST_PROBES = 16
 
 
 class Journal:
@@ -87,32 +40,28 @@ class Journal:
 
     def span_of(self, rows: DataFrame) -> Span | None:
         """The span that ``rows`` would take in the journal, or ``None`` if there are none."""
-        second = F.unix_seconds(self.time)
-        ends_and_periods = rows.agg(F.min(second), F.max(second), F.collect_set(self._period()))
-        first, last, periods = ends_and_periods.first()
-        return Span(first, last + 1, frozenset(periods), self.period_seconds) if periods else None
+        return span_of(rows, self.time, self.period_seconds)
 
     def append(self, rows: DataFrame, batch_id: int, span: Span) -> None:
-        """Store a batch's rows. They must lie in the periods of ``span`` or in stored ones."""
-        filed = rows.withColumns({"period": self._period(), "batch": F.lit(batch_id)})
+        """Store a batch's rows, which must lie in ``span``."""
+        period = floor_div(F.unix_seconds(self.time), self.period_seconds)
+        filed = rows.withColumns({"period": period, "batch": F.lit(batch_id)})
         replace_partitions(filed.hint("rebalance", "period"), self.location, "period", "batch")
-        self._periods.update(span.periods)
+        unknown = span.periods(self.period_seconds) - self._periods
+        if len(unknown) > _MOST_PROBES:
+            del self._periods
+        else:
+            self._periods.update(new for new in unknown if exists(self.spark, self._folder(new)))
 
     def read(self, span: Span | None = None, before_batch: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``: all, or those of a span or of earlier batches."""
         if span is None:
-            rows = self._load([self.location])
+            rows = self._load(self._periods)
         else:
-            rows = self._load(map(self._folder, span.periods)).where(span.bounds(F.col(self.time)))
+            periods = span.periods(self.period_seconds) & self._periods
+            rows = self._load(periods).where(span.holds(F.col(self.time)))
         return rows if before_batch is None else rows.where(F.col("batch") < before_batch)
 
-    def since(self, second: int) -> Span:
-        """The span from an epoch second to the end of the journal."""
-        length = self.period_seconds
-        periods = frozenset(period for period in self._periods if period >= second // length)
-        end = (max(periods) + 1) * length if periods else second
-        return Span(second, end, periods, length)
-
     def unseen(self, messages: DataFrame, batch_id: int, span: Span) -> DataFrame:
         """The messages that no earlier batch stored. Copies share a time, so ``span`` has them."""
         return messages.join(self.read(span, before_batch=batch_id), "message_id", "left_anti")
@@ -128,8 +77,7 @@ class Journal:
         ends = {next(filter(has_earlier_rows, order), None) for order in (periods, periods[::-1])}
         if None in ends:
             return None
-        rows = self._load(map(self._folder, ends)).where(F.col("batch") < before_batch)
-        span = self.span_of(rows)
+        span = self.span_of(self._load(ends).where(F.col("batch") < before_batch))
         return span.start, span.end - 1
 
     @cached_property
@@ -140,12 +88,9 @@ class Journal:
     def _folder(self, period: int) -> str:
         return f"{self.location}/period={period}"
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        if not present:
+    def _load(self, periods: Iterable[int]) -> DataFrame:
+        folders = [self._folder(period) for period in periods]
+        if not folders:
             return local_frame(self.spark, [], self.schema).drop("period")
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(*present).drop("period")
-
-    def _period(self) -> Column:
-        return floor_div(F.unix_seconds(self.time), self.period_seconds)
+        return reader.parquet(*folders).drop("period")

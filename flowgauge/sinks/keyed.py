@@ -1,6 +1,13 @@
-"""Catalog tables with a key, where writing a key again replaces its row."""
+"""Tables with a key, where writing a key again replaces its row.
+
+An upsert adds its rows as a new *commit*, a folder that counts once it holds a marker. The newest
+row of each key wins when the table is read. Stored files never change, so a reader keeps the state
+that it opened. Every 16th commit also takes in the 15 before it, every 256th the 255 before it, and
+so on, which leaves a reader only a few folders however long the table has been written to.
+"""
 
 import hashlib
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -9,42 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flowgauge.functions.times import utc_day
 from flowgauge.operators.topk import latest_per_key
+from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
-from flowgauge.storage import cached, children, make_folder, newest_first, qualified
-
-
-@dataclass(frozen=True)
-class ByDay:
-    """One partition per UTC day of a key column, so an upsert touches only its own days."""
+from flowgauge.storage import exists, make_folder, qualified, replace_partitions
 
-    column: str
-    name = "day"
-    data_type = "DATE"
-
-    def value(self) -> Column:
-        """The partition of a row."""
-        return utc_day(F.unix_seconds(self.column))
-
-
-@dataclass(frozen=True)
-class ByHash:
-    """Partitions by the hash of a key column. Their number must stay fixed for a table's life."""
-
-    column: str
-    n_buckets: int
-    name = "bucket"
-    data_type = "BIGINT"
-
-    def value(self) -> Column:
-        """The partition of a row."""
-        return F.pmod(F.xxhash64(self.column), F.lit(self.n_buckets))
+MERGED_AT_ONCE = 16
+_MARKER = "_committed"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table's declaration.
+    """A keyed table's declaration. Rows are stored in the order of the key, for readers to skip by.
 
     With a ``version`` column, a row never replaces one of a higher version, whenever it arrives.
     """
@@ -52,7 +35,6 @@ class TableSpec:
     name: str
     columns: str
     key: tuple[str, ...]
-    partition: ByDay | ByHash
     version: str | None = None
 
 
@@ -64,14 +46,48 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _n_covered(commit: int) -> int:
+    """How many commits, its own included, the folder of a commit holds the rows of."""
+    return 1 if commit % MERGED_AT_ONCE else MERGED_AT_ONCE * _n_covered(commit // MERGED_AT_ONCE)
+
+
+def _live_commits(last: int) -> list[int]:
+    """The commits whose folders together hold the table, oldest first."""
+    return [*_live_commits(last - _n_covered(last)), last] if last else []
+
+
+def _last_commit(spark: SparkSession, location: str) -> int:
+    """Commits are numbered from 1 without gaps, so the last is found without listing them."""
+    last, stride = 0, 1
+    while stride:
+        if exists(spark, f"{location}/commit={last + stride}/{_MARKER}"):
+            last, stride = last + stride, stride * 2
+        else:
+            stride //= 2
+    return last
+
+
+def _pattern(location: str, commits: Sequence[int]) -> str:
+    escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+    return f"{escaped}/commit={{{','.join(map(str, commits))}}}"
+
+
+def live_folders(spark: SparkSession, location: str) -> str | None:
+    """A path pattern for the current folders of the keyed table at a location, if one is there."""
+    commits = _live_commits(_last_commit(spark, location))
+    return _pattern(location, commits) if commits else None
+
+
 class KeyedTable:
-    """A partitioned Parquet table in ``folder``, with one row per key and one writer at a time.
+    """A table in ``folder`` with one row per key, for one writer at a time and any readers.
 
-    The namespace and the table are created if they are missing, and rows already in the folder are
-    kept. Without a ``namespace``, one is named after the folder.
+    Other jobs read it as ``name``, a view in ``namespace`` that each commit moves on. Both are
+    created if they are missing, and rows already in the folder are kept. Without a ``namespace``,
+    one is named after the folder.
 
-    ``copy_to`` names a namespace of another catalog, such as a Cassandra keyspace, whose table of
-    the same name is sent every upserted row too. That store must itself replace rows by key.
+    ``copy_to`` names a namespace of another catalog, such as a Cassandra keyspace. Its table of the
+    same name is created if missing, and is sent every upserted row too. That store must itself
+    replace rows by key.
     """
 
     def __init__(
@@ -84,83 +100,117 @@ class KeyedTable:
     ) -> None:
         self.spark = spark
         self.spec = spec
-        self.copy_name = copy_to and f"{copy_to}.{_identifier(spec.name)}"
         self.schema = StructType.fromDDL(spec.columns)
         folder = qualified(spark, folder)
+        self.location = f"{folder}/{spec.name}"
         namespace = namespace or f"flows_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
-        self.name = f"{_identifier(namespace)}.{_identifier(spec.name)}"
-        self._create_if_missing(_identifier(namespace), folder)
+        namespace = ".".join(map(_identifier, namespace.split(".")))
+        self.name = f"{namespace}.{_identifier(spec.name)}"
+        self.copy_name = copy_to and f"{copy_to}.{_identifier(spec.name)}"
+        self._last = _last_commit(spark, self.location)
 
-    def _create_if_missing(self, namespace: str, folder: str) -> None:
-        spark, partition = self.spark, self.spec.partition
-        location = f"{folder}/{self.spec.name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_literal(folder)}")
         if qualified(spark, unquote(spark.catalog.getDatabase(namespace).locationUri)) != folder:
             raise SettingsError(f"the namespace {namespace} is not stored in {folder}")
-        make_folder(spark, location)
-        spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {self.name}
-                ({self.spec.columns}, {partition.name} {partition.data_type})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({partition.name}) LOCATION {_literal(location)}
-            """
-        )
-        if any(children(spark, location)):
-            spark.catalog.recoverPartitions(self.name)
-        self._restore_staged_partitions(location)
+        self._publish("ALTER" if spark.catalog.tableExists(self.name) else "CREATE")
+        if copy_to:
+            self._create_copy(copy_to)
 
-    def _restore_staged_partitions(self, location: str) -> None:
-        """Bring back partitions that a killed application left only in Spark's staging folder.
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as they stand now: all, or those that a filter on the stored files lets through.
 
-        Spark ends an overwrite by deleting each old partition and then moving the new one in.
-        """
-        for marker in newest_first(self.spark, f"{location}/.spark-staging-*/_SUCCESS"):
-            staging = marker.removesuffix("/_SUCCESS")
-            lost = set(children(self.spark, staging)) - set(children(self.spark, location))
-            if lost:
-                folders = (f"{staging}/{name}" for name in lost)
-                self.overwrite_partitions(self.spark.read.schema(self.schema).parquet(*folders))
-
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """The stored rows with the declared columns: all, or those of some partitions."""
-        name = self.spec.partition.name
-        rows = self.spark.table(self.name)
-        if partitions is not None:
-            rows = rows.where(F.col(name).isin(list(partitions)))
-        return rows.drop(name)
-
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions that ``rows`` fall in."""
-        return [value for (value,) in rows.select(self.spec.partition.value()).distinct().collect()]
-
-    def upsert(self, rows: DataFrame, partitions: Sequence | None = None) -> None:
-        """Store ``rows``, each replacing the whole stored row of its key.
-
-        Only the partitions of ``rows`` are read and rewritten. A caller who knows a list that
-        includes all of them can pass it to save a pass.
+        ``where`` must hold for a row if it held for one that the row replaced, as any condition on
+        the key does.
         """
-        if partitions is None:
-            with cached(rows):
-                self.upsert(rows, self.partitions_of(rows))
-        elif partitions:
-            stored = self.read(partitions).withColumn("_is_new", F.lit(False))
-            both = stored.unionByName(self._conform(rows).withColumn("_is_new", F.lit(True)))
-            precedence = F.struct(*filter(None, [self.spec.version, "_is_new"]))
-            self.overwrite_partitions(latest_per_key(both, self.spec.key, precedence))
-            if self.copy_name:
-                reordered = self._conform(rows).select(self.spark.table(self.copy_name).columns)
-                reordered.write.insertInto(self.copy_name)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall in.
-
-        Old files stay until every task has succeeded, so ``rows`` may be derived from them.
-        """
-        partition = self.spec.partition
-        placed = self._conform(rows).withColumn(partition.name, partition.value())
-        placed.hint("rebalance", partition.name).write.insertInto(self.name, overwrite=True)
-        self.spark.catalog.refreshTable(self.name)
+        if where is None:
+            return self.spark.table(self.name)
+        current = self._newest(self._stored(_live_commits(self._last)).where(where))
+        return current.where("_stands").select(self.schema.names)
+
+    def ends_with(self, batch_id: int) -> bool:
+        """Whether the last commit was that of a batch, which a retry must then not add again."""
+        return exists(self.spark, f"{self.location}/commit={self._last}/_batch_{batch_id}")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Store ``rows`` in one step, each replacing the whole stored row of its key.
+
+        If they have a column ``withdrawn``, the rows where it is true remove their key instead,
+        unless another row brings it back. Returns the rows that were stored.
+        """
+        commit = self._last + 1
+        stands = ~F.col("withdrawn").eqNullSafe(True) if "withdrawn" in rows.columns else F.lit(True)
+        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        changes = rows.select(*declared, F.lit(commit).cast("long"), stands).toDF(
+            *self.schema.names, "_commit", "_stands"
+        )
+        taken_in = [n for n in _live_commits(self._last) if n > commit - _n_covered(commit)]
+        if taken_in:
+            content = self._newest(changes.union(self._stored(taken_in))).orderBy(*self.spec.key)
+        else:
+            content = self._newest(changes).sortWithinPartitions(*self.spec.key)
+        replace_partitions(content.withColumn("commit", F.lit(commit)), self.location, "commit")
+        if not exists(self.spark, f"{self.location}/commit={commit}"):
+            return self._stored([]).select(self.schema.names)
+        self._mark(commit, batch_id)
+        self._last = commit
+        self._publish("ALTER")
+        stored = self._stored([commit]).where(f"_commit = {commit} AND _stands")
+        if self.copy_name:
+            stored.select(self.spark.table(self.copy_name).columns).write.insertInto(self.copy_name)
+        return stored.select(self.schema.names)
+
+    def _mark(self, commit: int, batch_id: int | None) -> None:
+        if batch_id is not None:
+            make_folder(self.spark, f"{self.location}/commit={commit}/_batch_{batch_id}")
+        make_folder(self.spark, f"{self.location}/commit={commit}/{_MARKER}")
+
+    def _precedence(self) -> list[str]:
+        return [*filter(None, [self.spec.version]), "_commit", "_stands"]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.spec.key, F.struct(*self._precedence()))
+
+    def _stored(self, commits: Sequence[int]) -> DataFrame:
+        columns = f"{self.spec.columns}, _commit BIGINT, _stands BOOLEAN"
+        if not commits:
+            return local_frame(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(_pattern(self.location, commits))
+
+    def _view(self) -> str:
+        """SQL for the current rows. The oldest folder is the bulk, and is only checked for keys."""
+
+        def listed(names: Sequence[str]) -> str:
+            return ", ".join(map(_identifier, names))
+
+        def files(commits: Sequence[int]) -> str:
+            return f"parquet.{_identifier(_pattern(self.location, commits))}"
+
+        commits, columns = _live_commits(self._last), listed(self.schema.names)
+        if not commits:
+            return f"SELECT inline(CAST(array() AS ARRAY<{self.schema.simpleString()}>))"
+        oldest = f"SELECT {columns} FROM {files(commits[:1])} AS old"
+        if len(commits) == 1:
+            return f"{oldest} WHERE _stands"
+        contested = files(commits if self.spec.version else commits[1:])
+        winners = f"""
+            SELECT newest.* FROM (
+                SELECT max_by(IF(_stands, struct({columns}), NULL), struct({listed(self._precedence())}))
+                    AS newest
+                FROM {contested} GROUP BY {listed(self.spec.key)}
+            ) WHERE newest IS NOT NULL"""
+        if self.spec.version:
+            return winners
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(_identifier, self.spec.key))
+        return f"{oldest} ANTI JOIN {contested} AS new ON {same_key} WHERE _stands UNION ALL {winners}"
+
+    def _publish(self, verb: str) -> None:
+        self.spark.sql(f"{verb} VIEW {self.name} AS {self._view()}")
+
+    def _create_copy(self, namespace: str) -> None:
+        statement = f"CREATE TABLE IF NOT EXISTS {self.copy_name} ({self.spec.columns})"
+        plugin = self.spark.conf.get(f"spark.sql.catalog.{namespace.partition('.')[0]}", "")
+        if "cassandra" in plugin.lower():
+            # That catalog takes the partitioning as the primary key, and insists on one.
+            statement += f" PARTITIONED BY ({', '.join(map(_identifier, self.spec.key))})"
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        self.spark.sql(statement)

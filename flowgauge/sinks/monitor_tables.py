@@ -1,12 +1,11 @@
 """The two result tables of the traffic monitor."""
 
-from flowgauge.sinks.keyed import ByDay, TableSpec
+from flowgauge.sinks.keyed import TableSpec
 
 IP_TRACKER = TableSpec(
     name="ip_tracker",
     columns="time TIMESTAMP, ip_address STRING, max FLOAT, min FLOAT, avg FLOAT, std FLOAT",
     key=("time",),
-    partition=ByDay("time"),
 )
 
 POPULARITY = TableSpec(
@@ -16,5 +15,4 @@ POPULARITY = TableSpec(
         "value1 INT, value2 INT, value3 INT"
     ),
     key=("time",),
-    partition=ByDay("time"),
 )

@@ -1,10 +1,13 @@
 """The flow table, from Parquet or straight from CSV exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.schema import FLOW_COLUMNS, FLOWS, HEADERS
 from flowgauge.settings import SettingsError
+from flowgauge.sources.lines import number_places, place_in_files
 from flowgauge.storage import children
 
 FORMATS = ("csv", "parquet", "typed")
@@ -18,26 +21,35 @@ def detect_format(spark: SparkSession, location: str) -> str:
     return "csv" if ".csv" in first else "parquet"
 
 
-def read_flows(spark: SparkSession, location: str, file_format: str | None = None) -> DataFrame:
-    """Flows as ``flow_id`` and 81 text columns, from CSV files or a Parquet table."""
-    file_format = file_format or detect_format(spark, location)
-    if file_format == "csv":
-        return read_csv_flows(spark, location)
-    if file_format == "parquet":
-        return spark.read.schema(FLOWS).parquet(location)
-    raise SettingsError(f"this job reads flows as csv or parquet text columns, not {file_format}")
-
+def read_flows(
+    spark: SparkSession,
+    location: str,
+    file_format: str | None = None,
+    columns: Sequence[str] = FLOW_COLUMNS,
+    numbered: bool = True,
+) -> DataFrame:
+    """Flows as ``flow_id`` and the wanted text ``columns``, from CSV files or a Parquet table.
 
-def read_csv_flows(spark: SparkSession, location: str) -> DataFrame:
-    """Flows from CSV files that share one header line.
-
-    Columns are found by header, so an export may hold more of them or order them differently; one
-    that it lacks is null. ``flow_id`` is unique and rises through each file, with gaps.
+    CSV records are numbered from 1 by file path and line, however the files are split. A job that
+    needs only their order can spare that pass: without ``numbered``, their ``flow_id`` just sorts.
     """
+    file_format = file_format or detect_format(spark, location)
+    if file_format == "csv":
+        flows = _read_exports(spark, location, columns)
+        if numbered:
+            flows = number_places(flows, "flow_id", "flow_id", per_file=False)
+    elif file_format == "parquet":
+        flows = spark.read.schema(FLOWS).parquet(location)
+    else:
+        raise SettingsError(f"this job reads flows as csv or parquet text, not {file_format}")
+    return flows.select("flow_id", *columns)
+
+
+def _read_exports(spark: SparkSession, location: str, columns: Sequence[str]) -> DataFrame:
+    """CSV files that share one header line, which may name more columns or order them otherwise."""
     export = spark.read.csv(location, header=True, escape='"', enforceSchema=False)
-    present = set(export.columns)
-    columns = [
-        (F.col(header) if header in present else F.lit(None).cast("string")).alias(name)
-        for header, name in zip(HEADERS, FLOW_COLUMNS)
-    ]
-    return export.select(F.monotonically_increasing_id().alias("flow_id"), *columns)
+    headers = dict(zip(FLOW_COLUMNS, HEADERS))
+    if missing := [headers[name] for name in columns if headers[name] not in export.columns]:
+        raise SettingsError(f"the header of {location} lacks: {', '.join(map(repr, missing))}")
+    wanted = (F.col(headers[name]).alias(name) for name in columns)
+    return export.select(place_in_files().alias("flow_id"), *wanted)

@@ -1,38 +1,59 @@
-"""Text files as numbered lines, the input of the checked CSV loads."""
+"""Text files as numbered lines, whose numbers do not depend on how the files are split."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator, Sequence
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowgauge.storage import spool
 
+FILES_PER_RUN = 10_000
+
+
+def place_in_files() -> Column:
+    """For rows as they are read from files: a struct that sorts them by path and then by line."""
+    return F.struct(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+
+
+def number_places(rows: DataFrame, place: str, name: str, per_file: bool) -> DataFrame:
+    """Number rows from 1 by their :func:`place_in_files`, within each file or through all of them.
 
-def read_lines(spark: SparkSession, location: str, skip: DataFrame | None = None) -> DataFrame:
+    A large file is read by many tasks. Each counts the rows of its own block, and the sizes of the
+    blocks before it turn those counts into positions. The rows are read once and pinned.
+    """
+    pinned = spool(rows.select("*", f"{place}.*").drop(place))
+    blocks = pinned.groupBy("file_name", "block").agg(
+        F.max("serial").alias("last"), F.count("*").alias("size")
+    )
+    scope = F.col("file_name") if per_file else F.col("size") > 0
+    reached = F.sum("size").over(Window.partitionBy(scope).orderBy("file_name", "block"))
+    shifts = blocks.select("file_name", "block", (reached - F.col("last")).alias("shift"))
+    numbered = pinned.join(spool(shifts), ["file_name", "block"])
+    return numbered.withColumn(name, F.col("serial") + F.col("shift"))
+
+
+def read_lines(spark: SparkSession, location: str, only: Sequence[str] | None = None) -> DataFrame:
     """Every line of the files at ``location``, with ``line_id``, ``file_name`` and ``line_no``.
 
-    A large file is read by many tasks. Each numbers the lines of its own block, and the sizes of
-    the blocks before it turn those numbers into positions in the file. Files that ``skip`` lists by
-    ``file_name`` are left out.
+    Given ``only``, files of other names are not even opened.
     """
     text = spark.read.text(location)
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    if skip is not None:
-        # Listing the files reads none of them, and a filter on the path then leaves old ones shut.
-        listing = spark.read.format("binaryFile").load(location).select(file_name)
-        new_files = [name for (name,) in listing.join(skip, "file_name", "left_anti").collect()]
-        text = text.where(file_name.isin(new_files))
-    lines = spool(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            file_name,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.max("line_id").alias("last_id"), F.count("*").alias("n_lines")
-    )
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(shifts, ["file_name", "block"]).select(
-        "line_id", "file_name", (F.col("line_id") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    if only is not None:
+        text = text.where(F.col("_metadata.file_path").isin(only))
+    placed = text.select(place_in_files().alias("place"), F.col("value").alias("line_text"))
+    lines = number_places(placed, "place", "line_no", per_file=True)
+    return lines.select(F.col("serial").alias("line_id"), "file_name", "line_no", "line_text")
+
+
+def new_files(spark: SparkSession, location: str, known: DataFrame) -> Iterator[list[str]]:
+    """The files that ``known`` does not list by ``file_name``, :data:`FILES_PER_RUN` at a time."""
+    listing = spark.read.format("binaryFile").load(location)
+    names = listing.select(F.col("_metadata.file_path").alias("file_name"))
+    unknown = names.join(known, "file_name", "left_anti").toLocalIterator()
+    while some := [name for (name,) in islice(unknown, FILES_PER_RUN)]:
+        yield some

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from flowgauge.functions.json_text import json_object
+from flowgauge.functions.json_text import as_written, json_object
 from flowgauge.functions.numbers import decimal_number, finite, finite_double_array, float32_array
 from flowgauge.operators.projection import compute_once
 from flowgauge.schema import FEATURE_HEADERS, FEATURES, FLOW_COLUMNS, HEADERS
@@ -37,7 +37,8 @@ def _field_value(field: str) -> Column:
     if field in _NUMBER_FIELDS:
         key = _NUMBER_FIELDS[field]
         return finite(F.coalesce(typed[key], decimal_number(texts[key])))
-    return F.coalesce(typed[_TEXT_FIELDS[field]], texts[_TEXT_FIELDS[field]])
+    key = _TEXT_FIELDS[field]
+    return as_written(F.coalesce(typed[key], texts[key]), F.col("payload"), key)
 
 
 def decode_all(messages: DataFrame, *fields: str) -> DataFrame:

@@ -44,6 +44,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    _, target = _locate(spark, destination)
+    if file_system.exists(target) or not file_system.rename(path, target):
+        raise OSError(f"cannot move {location} to {destination}")
+
+
 def children(spark: SparkSession, location: str) -> Iterator[str]:
     """The names in a folder that Spark does not hide, fetched lazily; for a file, its own name."""
     file_system, path = _locate(spark, location)
@@ -54,13 +62,6 @@ def children(spark: SparkSession, location: str) -> Iterator[str]:
                 yield name
 
 
-def newest_first(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, by falling time of their last change."""
-    file_system, path = _locate(spark, pattern)
-    matches = sorted(file_system.globStatus(path) or [], key=lambda s: -s.getModificationTime())
-    return [status.getPath().toString() for status in matches]
-
-
 def partition_numbers(spark: SparkSession, location: str, column: str) -> list[int]:
     """The values of a table's leading whole-number partition column, in ascending order."""
     prefix = f"{column}="

@@ -1,4 +1,8 @@
-"""Alerts on streaks: runs of consecutive messages from one source that the classifier flags."""
+"""Alerts on streaks: runs of consecutive messages from one source that the classifier flags.
+
+A streak, or a piece of one, is a struct of its ``n_messages``, the time that it ``ended_at`` and its
+``opening``: the times and ids of as many first messages as an alert needs. Null is an empty one.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,79 +10,123 @@ from pyspark.sql import functions as F
 from flowgauge.functions.times import MINUTE
 from flowgauge.ml.examples import usable_messages
 from flowgauge.ml.models import LinearModel
-from flowgauge.operators.joins import with_keys_of
-from flowgauge.operators.ordered import running_sum, with_running
+from flowgauge.operators.joins import might_be_among, with_keys_of
+from flowgauge.operators.ordered import running_sum, with_running_by_slice
+from flowgauge.operators.spans import Span
+from flowgauge.reporting import report_rows
 from flowgauge.session import together
 from flowgauge.sinks.journal import Journal
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.storage import cached
 from flowgauge.streaming.base import StreamJob, arrival_interval
 
 _VERDICTS = (
     "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, flagged BOOLEAN, time TIMESTAMP"
 )
-_PIECES = (
-    "src_ip STRING, time TIMESTAMP, n_breaks_before BIGINT, is_last BOOLEAN, n_messages BIGINT, "
-    "ended_at TIMESTAMP, opening ARRAY<STRUCT<received_at: TIMESTAMP, message_id: BIGINT>>"
+_STREAK = (
+    "STRUCT<n_messages: BIGINT, ended_at: TIMESTAMP, "
+    "opening: ARRAY<STRUCT<received_at: TIMESTAMP, message_id: BIGINT>>>"
+)
+ALERTS = TableSpec(
+    "tunnel_alerts",
+    "first_message_id BIGINT, src_ip STRING, started_at TIMESTAMP, raised_at TIMESTAMP, "
+    "ended_at TIMESTAMP, n_messages BIGINT",
+    key=("started_at", "first_message_id"),
 )
+_MINUTES = TableSpec(
+    "minutes",
+    f"time TIMESTAMP, src_ip STRING, before {_STREAK}, "
+    f"cut STRUCT<head: {_STREAK}, whole: ARRAY<{_STREAK}>, tail: {_STREAK}>",
+    key=("time", "src_ip"),
+)
+# Every source has an empty minute in the year 9999, so what comes before that is its open streak.
+_LAST_MINUTE = 253_370_764_800
 
 
-def _at_edge() -> Column:
-    """Whether a piece touches its minute's start or end, and so may continue in another minute."""
-    return (F.col("n_breaks_before") == 0) | F.col("is_last")
+def _streak(n_messages: Column, ended_at: Column, opening: Column) -> Column:
+    return F.struct(n_messages, ended_at, opening).cast(_STREAK)
 
 
-def streak_pieces(verdicts: DataFrame, min_length: int) -> DataFrame:
-    """Each source's streaks within each minute ``time``, if long enough or at the minute's edge.
+def cut_minutes(verdicts: DataFrame, min_length: int) -> DataFrame:
+    """Each source's minutes ``time``, ``cut`` at the unflagged messages.
 
-    Every unflagged message is a break that starts a new, perhaps empty, piece. ``opening`` holds a
-    piece's first ``min_length`` messages. No source or streak is gathered in one task.
+    ``head`` is the piece before the first break and ``tail`` that after the last, null if there is
+    none. ``whole`` has those between two breaks that are long enough. No source or streak is gathered
+    in one task.
     """
     order = ["received_at", "message_id"]
     is_break = (~F.col("flagged")).cast("int")
-    numbered = with_running(
+    numbered = with_running_by_slice(
         verdicts,
         partition_by=["src_ip", "time"],
+        slice_by=F.unix_seconds("received_at"),
         order_by=order,
-        n_breaks_before=running_sum(is_break),
-        n_breaks_after=running_sum(is_break, backward=True, inclusive=False),
+        n_breaks=running_sum(is_break),
+        n_breaks_on=running_sum(is_break, backward=True),
     )
-    piece = ["src_ip", "time", "n_breaks_before"]
-    pieces = numbered.groupBy(*piece).agg(
-        (F.count_if(F.col("n_breaks_after") > 0) == 0).alias("is_last"),
+    # Each piece is reduced within the slices first, where its rows already lie together.
+    piece = ["src_ip", "time", "n_breaks"]
+    place = F.count_if("flagged").over(Window.partitionBy(*piece, "slice").orderBy(*order))
+    opens = F.when(F.col("flagged") & (F.col("place") <= min_length), F.struct(*order))
+    parts = numbered.withColumn("place", place).groupBy(*piece, "slice").agg(
         F.count_if("flagged").alias("n_messages"),
-        F.max("received_at").alias("ended_at"),
+        F.max(F.when(F.col("flagged"), F.col("received_at"))).alias("ended_at"),
+        F.collect_list(opens).alias("opening"),
+        F.bool_and(F.col("n_breaks_on") == is_break).alias("is_last"),
     )
-    openings = (
-        numbered.where("flagged")
-        .withColumn("place", F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
-        .where(F.col("place") <= min_length)
-        .groupBy(*piece)
-        .agg(F.collect_list(F.struct(*order)).alias("opening"))
+    opening = F.slice(F.sort_array(F.flatten(F.collect_list("opening"))), 1, min_length)
+    pieces = parts.groupBy(*piece).agg(
+        _streak(F.sum("n_messages"), F.max("ended_at"), opening).alias("piece"),
+        F.bool_and("is_last").alias("is_last"),
     )
-    kept = pieces.where((F.col("n_messages") >= min_length) | _at_edge())
-    return kept.join(openings, piece, "left")
+    role = F.when(F.col("n_breaks") == 0, "head").when(F.col("is_last"), "tail")
+    role = role.when(F.col("piece.n_messages") >= min_length, "whole")
 
+    def those(name: str) -> Column:
+        return F.when(role == name, F.col("piece"))
 
-def alerts_from(pieces: DataFrame, min_length: int) -> DataFrame:
-    """One row per streak of at least ``min_length`` messages.
+    cut = F.struct(
+        F.max(those("head")).alias("head"),
+        F.collect_list(those("whole")).alias("whole"),
+        F.max(those("tail")).alias("tail"),
+    )
+    return pieces.groupBy("src_ip", "time").agg(cut.alias("cut"))
+
+
+def chain_minutes(minutes: DataFrame, min_length: int) -> DataFrame:
+    """Add the streak that is open ``before`` each minute; ``seed`` is that of a source's first."""
+    in_order = Window.partitionBy("src_ip").orderBy("time")
+    so_far = Window.partitionBy("src_ip", "streak").orderBy("time")
+    handed_on = F.lag(F.coalesce("cut.tail", "cut.head")).over(in_order)
+    length = F.col("piece.n_messages")
+    # Only the pieces that reach into the opening are listed, and there are min_length at most.
+    opens = F.when((length > 0) & (F.col("n_messages") - length < min_length), F.col("piece.opening"))
+    opening = F.slice(F.flatten(F.collect_list(opens).over(so_far)), 1, min_length)
+    return (
+        minutes.withColumn("piece", F.coalesce(handed_on, "seed"))
+        .withColumn("restarts", F.lag("cut.tail").over(in_order).isNotNull())
+        .withColumn("streak", F.count_if("restarts").over(in_order))
+        .withColumn("n_messages", F.coalesce(F.sum(length).over(so_far), F.lit(0)))
+        .withColumn("before", _streak(F.col("n_messages"), F.max("piece.ended_at").over(so_far), opening))
+        .select(*minutes.columns, "before")
+    )
 
-    Only pieces at the edges have to be chained, and a source has at most two of them per minute.
-    """
-    in_order = Window.partitionBy("src_ip").orderBy("time", "n_breaks_before")
-    chained = (
-        pieces.where(_at_edge())
-        .withColumn("streak", F.count_if(F.col("n_breaks_before") > 0).over(in_order))
-        .groupBy("src_ip", "streak")
-        .agg(
-            F.sum("n_messages").alias("n_messages"),
-            F.max("ended_at").alias("ended_at"),
-            F.flatten(F.collect_list("opening")).alias("opening"),
-        )
-        .drop("streak")
+
+def _alerts(minutes: DataFrame, before: Column, cut: Column, min_length: int) -> DataFrame:
+    """The ``alert`` for each long streak that ends in one of the minutes."""
+    head = cut["head"]
+    continued = _streak(
+        before["n_messages"] + head["n_messages"],
+        head["ended_at"],
+        F.concat(before["opening"], head["opening"]),
+    )
+    ends_here = cut["tail"].isNotNull() | (F.unix_seconds("time") == _LAST_MINUTE)
+    first = F.array(F.when(head.isNull(), before).otherwise(continued))
+    streaks = minutes.where(ends_here).select(
+        "src_ip", F.inline(F.coalesce(F.concat(first, cut["whole"]), first))
     )
-    streaks = chained.unionByName(pieces.where(~_at_edge()).select(*chained.columns))
-    opening = F.sort_array("opening")
-    return streaks.where(F.col("n_messages") >= min_length).select(
+    opening = F.col("opening")
+    alert = F.struct(
         opening[0]["message_id"].alias("first_message_id"),
         "src_ip",
         opening[0]["received_at"].alias("started_at"),
@@ -86,14 +134,29 @@ def alerts_from(pieces: DataFrame, min_length: int) -> DataFrame:
         "ended_at",
         "n_messages",
     )
+    return streaks.where(F.col("n_messages") >= min_length).select(alert.alias("alert"))
+
+
+def _alert_changes(minutes: DataFrame, min_length: int) -> DataFrame:
+    """The alerts that differ from those of the ``stored`` minutes: new, changed or withdrawn."""
+    old = _alerts(minutes, F.col("stored.before"), F.col("stored.cut"), min_length).toDF("old")
+    new = _alerts(minutes, F.col("before"), F.col("cut"), min_length).toDF("new")
+    return (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(F.coalesce("new", "old")["first_message_id"])
+        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        .where("NOT old <=> new")
+        .selectExpr("coalesce(new, old) AS alert", "new IS NULL AS withdrawn", "old IS NULL AS is_new")
+        .select("alert.*", "withdrawn", "is_new")
+    )
 
 
 class TunnelAlerts(StreamJob):
-    """Raises an alert when a source sends ``min_length`` flagged messages in a row.
+    """Keeps ``tunnel_alerts`` current, and reports each alert that it raises or withdraws.
 
     A late message can lengthen or break a streak. So the job keeps every verdict, and a batch cuts
-    the streaks anew in those minutes of a source that it adds to. Its pieces then replace the ones
-    that earlier batches stored there.
+    those minutes of a source anew that it adds to. Each stored minute knows the streak that was open
+    before it, so nothing earlier than the batch is read, however long ago a streak began.
     """
 
     name = "tunnel_alerts"
@@ -104,8 +167,9 @@ class TunnelAlerts(StreamJob):
         super().__init__(spark, output)
         self.model = model
         self.min_length = min_length
+        self.table = KeyedTable(spark, ALERTS, output)
+        self.minutes = KeyedTable(spark, _MINUTES, self.state_folder)
         self.verdicts = Journal(spark, f"{self.state_folder}/verdicts", _VERDICTS, "time")
-        self.pieces = Journal(spark, f"{output}/streak_pieces", _PIECES, "time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         flagged = (self.model.prediction() == 1).alias("flagged")
@@ -114,21 +178,46 @@ class TunnelAlerts(StreamJob):
         return usable.select("message_id", "received_at", "src_ip", flagged, minute)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            touched = self.verdicts.span_of(batch)
-            if touched is None:
-                return
-            earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
-            verdicts = with_keys_of(earlier, batch, ["src_ip", "time"]).unionByName(batch)
-            pieces = streak_pieces(verdicts.distinct(), self.min_length)
-            together(
-                self.spark,
-                lambda: self.verdicts.append(batch.distinct(), batch_id, touched),
-                lambda: self.pieces.append(pieces, batch_id, touched),
-            )
+        with cached(batch.distinct()) as arrived:
+            if touched := self.verdicts.span_of(arrived):
+                together(
+                    self.spark,
+                    lambda: self.verdicts.append(arrived, batch_id, touched),
+                    lambda: self._update(self._affected_minutes(arrived, batch_id, touched)),
+                )
 
     def results(self) -> DataFrame:
         """The alerts as of the last batch, those of streaks that are still open included."""
-        stored = self.pieces.read()
-        newest = stored.groupBy("src_ip", "time").agg(F.max("batch").alias("batch"))
-        return alerts_from(stored.join(newest, newest.columns, "left_semi"), self.min_length)
+        return self.table.read()
+
+    def _affected_minutes(self, arrived: DataFrame, batch_id: int, touched: Span) -> DataFrame:
+        """Each source's minutes from its first new message on, beside what is ``stored`` for them."""
+        earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
+        verdicts = with_keys_of(earlier, arrived, ["src_ip", "time"]).unionByName(arrived)
+        sources = arrived.groupBy("src_ip").agg(F.min("time").alias("since"))
+        is_recent = F.col("time") >= F.timestamp_seconds(F.lit(touched.start))
+        stored = (
+            self.minutes.read(is_recent & might_be_among(arrived, "src_ip"))
+            .join(sources, "src_ip")
+            .where("time >= since")
+            .select("src_ip", "time", F.struct("before", "cut").alias("stored"))
+        )
+        last_minutes = sources.select("src_ip", F.timestamp_seconds(F.lit(_LAST_MINUTE)).alias("time"))
+        first_stored = F.min(F.when(F.isnotnull("stored"), F.struct("time", "stored.before")))
+        return (
+            cut_minutes(verdicts.distinct(), self.min_length)
+            .unionByName(stored, allowMissingColumns=True)
+            .unionByName(last_minutes, allowMissingColumns=True)
+            .repartition("src_ip")
+            .groupBy("src_ip", "time")
+            .agg(F.coalesce(F.max("cut"), F.max("stored.cut")).alias("cut"), F.max("stored").alias("stored"))
+            .withColumn("seed", first_stored.over(Window.partitionBy("src_ip"))["before"])
+        )
+
+    def _update(self, affected: DataFrame) -> None:
+        with cached(chain_minutes(affected, self.min_length)) as minutes:
+            changes = _alert_changes(minutes, self.min_length)
+            news = changes.where("is_new OR withdrawn").drop("is_new").orderBy("raised_at")
+            together(self.spark, lambda: self.table.upsert(changes), lambda: report_rows(news, "Alert: "))
+            # Stored last: until then a retry finds the same changes, and afterwards none.
+            self.minutes.upsert(minutes)

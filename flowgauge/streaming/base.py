@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowgauge.functions.times import interval_start
+from flowgauge.reporting import log
 from flowgauge.session import together
 from flowgauge.settings import INTERVAL_SECONDS, require
 from flowgauge.sinks.journal import Journal
@@ -20,9 +21,11 @@ from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.topics import Topic
 from flowgauge.storage import cached
 
+_IDLE = "No new messages"
+
 
 def arrival_window(seconds: int) -> Column:
-    """The ``window`` of ``received_at`` to group a stream by; a watermark can close it."""
+    """The ``window`` of ``received_at`` to group a stream by."""
     return F.window("received_at", f"{seconds} seconds")
 
 
@@ -81,34 +84,38 @@ class StreamJob(ABC):
 
     def catch_up(self, topic: Topic) -> Self:
         """Process all that the topic holds and has not been processed yet, then stop."""
-        self.start(topic, every_seconds=None).awaitTermination()
+        query = self.start(topic, every_seconds=None)
+        query.awaitTermination()
+        if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+            log.info(_IDLE)
+        return self
+
+    def follow(self, topic: Topic, every_seconds: int = INTERVAL_SECONDS) -> Self:
+        """Process messages as they arrive until the query is stopped, and say when none do."""
+        query = self.start(topic, every_seconds)
+        while not query.awaitTermination(every_seconds):
+            if not query.status["isDataAvailable"]:
+                log.info(_IDLE)
         return self
 
 
 class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed rows are upserted into a table after each batch.
 
-    The rows hold totals, not increments, so a retried batch is not counted twice. ``lateness``,
-    such as ``"1 day"``, bounds the state of aggregations by arrival time at the price of ignoring
-    rows that come later than that. By default no row is ignored.
+    The rows hold totals, not increments, so a retried batch is not counted twice.
     """
 
     output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, output: str, spec: TableSpec, lateness: str | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, output: str, spec: TableSpec) -> None:
         super().__init__(spark, output)
         self.table = KeyedTable(spark, spec, output)
-        self.lateness = lateness
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """The table's rows for the given messages, be they a stream or a batch."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        if self.lateness:
-            messages = messages.withWatermark("received_at", self.lateness)
         return self.aggregate(messages)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,7 +128,8 @@ class RunningAggregate(StreamJob):
 class JournalledTable(StreamJob):
     """A table whose rows are rebuilt from a journal wherever a batch adds to that journal.
 
-    A row draws on the ``entries`` of its own time and of the ``reach_seconds`` after it.
+    A row's key starts with a time. It draws on the ``entries`` of that time and of the
+    ``reach_seconds`` after it.
     """
 
     def __init__(
@@ -153,11 +161,11 @@ class JournalledTable(StreamJob):
             affected = touched.widen(before=self.reach_seconds)
             earlier = self.journal.read(affected.widen(after=self.reach_seconds), batch_id)
             rebuilt = self.rebuild(earlier.drop("batch").unionByName(arrived))
-            complete = rebuilt.where(affected.holds(F.col(self.table.spec.partition.column)))
+            complete = rebuilt.where(affected.holds(F.col(self.table.spec.key[0])))
             together(
                 self.spark,
                 lambda: self.journal.append(arrived, batch_id, touched),
-                lambda: self.table.upsert(complete, affected.days()),
+                lambda: self.table.upsert(complete),
             )
 
     def results(self) -> DataFrame:

@@ -1,21 +1,19 @@
 """Classifying the live stream with a saved model."""
 
-import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowgauge.functions.flows import tunnel_label
 from flowgauge.functions.numbers import percentage
-from flowgauge.functions.times import MINUTE
-from flowgauge.ml.evaluation import model_id
+from flowgauge.functions.times import MINUTE, interval_start
 from flowgauge.ml.examples import is_usable, labelled_messages, usable_messages
-from flowgauge.ml.models import LinearModel, load_models
+from flowgauge.ml.models import LinearModel, load_model, model_table, row_margin
 from flowgauge.operators.stats import total
-from flowgauge.session import log_rows
+from flowgauge.reporting import report_rows
 from flowgauge.settings import INTERVAL_SECONDS, require_positive
 from flowgauge.sinks.journal import Journal
-from flowgauge.sinks.keyed import ByDay, TableSpec
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
+from flowgauge.sources.messages import decode_all
 from flowgauge.storage import cached
 from flowgauge.streaming.base import (
     JournalledTable,
@@ -25,8 +23,7 @@ from flowgauge.streaming.base import (
     arrival_window,
     with_window_start,
 )
-
-log = logging.getLogger(__name__)
+from flowgauge.streaming.replay import RECORD_ORIGIN
 
 
 class IntervalAccuracy(RunningAggregate):
@@ -40,15 +37,13 @@ class IntervalAccuracy(RunningAggregate):
         output: str,
         model: LinearModel,
         interval_seconds: int = INTERVAL_SECONDS,
-        lateness: str | None = None,
     ) -> None:
         require_positive(interval_seconds=interval_seconds)
         columns = (
             "time TIMESTAMP, n_scored BIGINT, n_skipped BIGINT, n_correct BIGINT, "
             "accuracy_pct DOUBLE, n_positive BIGINT"
         )
-        spec = TableSpec(self.name, columns, ("time",), ByDay("time"))
-        super().__init__(spark, output, spec, lateness)
+        super().__init__(spark, output, TableSpec(self.name, columns, ("time",)))
         self.model = model
         self.interval_seconds = interval_seconds
 
@@ -69,9 +64,8 @@ class IntervalAccuracy(RunningAggregate):
         return with_window_start(counts, "time").withColumn("accuracy_pct", accuracy)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.table.upsert(batch, self.table.partitions_of(batch))
-            log_rows(log, batch.select("time", "n_scored", "accuracy_pct").orderBy("time"))
+        stored = self.table.upsert(batch)
+        report_rows(stored.select("time", "n_scored", "accuracy_pct").orderBy("time"))
 
     def results(self) -> DataFrame:
         return self.table.read().drop("n_positive")
@@ -98,11 +92,25 @@ class IntervalAccuracy(RunningAggregate):
         )
 
 
-def _in_force(models: Sequence[LinearModel], value: Callable[[LinearModel], Column]) -> Column:
-    """``value`` of the last model saved by a row's ``received_at``; null before the first."""
-    newest_first = sorted(models, key=lambda m: (m.saved_at_micros, m.model_id), reverse=True)
-    received = F.unix_micros("received_at")
-    return F.coalesce(*(F.when(received >= m.saved_at_micros, value(m)) for m in newest_first))
+def versions_in_force(models: DataFrame, first_second: int, last_second: int) -> DataFrame:
+    """Each version that is in force between two epoch seconds, once per minute ``time`` of that.
+
+    It is in force from ``saved_at`` until ``replaced_at``. Of all earlier versions only one is read.
+    """
+    start, end = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second + 1))
+    saved_at, order = F.col("saved_at"), ["saved_at", "model_id"]
+    at_start = models.where(saved_at <= start).orderBy(order, ascending=False).limit(1)
+    versions = at_start.union(models.where((saved_at > start) & (saved_at < end)))
+    # One task orders these versions, whose number follows the time and not the traffic.
+    successor = F.lead(saved_at).over(Window.partitionBy(saved_at < end).orderBy(order))
+    ends = F.greatest(saved_at, start), F.col("replaced_at")
+    first, last = (interval_start(F.unix_seconds(time), MINUTE) for time in ends)
+    minutes = F.sequence(F.unix_seconds(first), F.unix_seconds(last), F.lit(MINUTE))
+    return (
+        versions.withColumn("replaced_at", F.coalesce(successor, end))
+        .withColumn("time", F.explode(minutes))
+        .withColumn("time", F.timestamp_seconds("time"))
+    )
 
 
 class VersionAccuracy(JournalledTable):
@@ -117,20 +125,30 @@ class VersionAccuracy(JournalledTable):
     def __init__(self, spark: SparkSession, output: str, model_location: str) -> None:
         counts = "n_scored BIGINT, n_correct BIGINT"
         columns = f"model_id BIGINT, minute_start TIMESTAMP, {counts}"
-        spec = TableSpec(self.name, columns, ("model_id", "minute_start"), ByDay("minute_start"))
+        spec = TableSpec(self.name, columns, ("minute_start", "model_id"))
         super().__init__(spark, output, spec, entries=f"model_id BIGINT, time TIMESTAMP, {counts}")
         self.model_location = model_location
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        # Without any model the job would skip every message, so it refuses to start.
+        load_model(self.spark, self.model_location)
         return usable_messages(messages).select("received_at", "label", "features")
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super().process(batch, batch_id)
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        models = load_models(self.spark, self.model_location)
-        is_correct = _in_force(models, LinearModel.prediction) == F.col("label")
+        second = F.unix_seconds("received_at")
+        first, last = batch.agg(F.min(second), F.max(second)).first()
+        versions = versions_in_force(model_table(self.spark, self.model_location), first or 0, last or 0)
+        is_correct = (row_margin() > 0).cast("int") == F.col("label")
         return (
-            batch.groupBy(_in_force(models, model_id).alias("model_id"), arrival_interval(MINUTE))
+            batch.select("*", arrival_interval(MINUTE))
+            .join(versions, "time")
+            .where("received_at >= saved_at AND received_at < replaced_at")
+            .groupBy("model_id", "time")
             .agg(F.count("*").alias("n_scored"), F.count_if(is_correct).alias("n_correct"))
-            .dropna(subset="model_id")
         )
 
     def rebuild(self, entries: DataFrame) -> DataFrame:
@@ -168,3 +186,37 @@ class Predictions(StreamJob):
 
     def results(self) -> DataFrame:
         return self.table.read().drop("batch")
+
+
+class RecordPredictions(StreamJob):
+    """Fills ``record_predictions`` with a row for every replayed record, traced to its export.
+
+    A record that is not usable has no probability or prediction. Count and accuracy are reported
+    after each batch.
+    """
+
+    name = "record_predictions"
+
+    def __init__(self, spark: SparkSession, output: str, model: LinearModel) -> None:
+        super().__init__(spark, output)
+        self.model = model
+        columns = f"{RECORD_ORIGIN}, message_id BIGINT, label INT, probability DOUBLE, prediction INT"
+        self.table = KeyedTable(spark, TableSpec(self.name, columns, ("message_id",)), output)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        records = decode_all(messages, "features", "label1").where("decoded")
+        return records.withColumn("origin", F.from_json("message_key", RECORD_ORIGIN)).select(
+            "origin.*",
+            "message_id",
+            tunnel_label().alias("label"),
+            F.when(is_usable(), self.model.probability()).alias("probability"),
+            F.when(is_usable(), self.model.prediction()).alias("prediction"),
+        )
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        n_scored, n_correct = F.count("prediction"), F.count_if(F.expr("prediction = label"))
+        figures = n_scored.alias("n_scored"), percentage(n_correct, n_scored).alias("accuracy_pct")
+        report_rows(self.table.upsert(batch).agg(*figures))
+
+    def results(self) -> DataFrame:
+        return self.table.read()

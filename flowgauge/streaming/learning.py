@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import percentage
 from flowgauge.ml.examples import usable_messages, with_vector
-from flowgauge.ml.models import LinearModel, load_model
+from flowgauge.ml.models import LinearModel, versions_in
 from flowgauge.schema import MODELS
 from flowgauge.session import local_frame
-from flowgauge.storage import cached, exists, read_or_empty, replace_partitions
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
+from flowgauge.storage import cached
 from flowgauge.streaming.base import StreamJob
 
 _COLUMNS = (
@@ -45,8 +46,8 @@ def learn(model: LinearModel, examples: DataFrame, n_examples: int, inertia: int
 class OnlineLearner(StreamJob):
     """Scores each batch with the current model, then learns from it and saves the next version.
 
-    Each batch writes one partition of the model table ``learned_models``, which scoring jobs can
-    load. A retried batch starts from the version before it again, so nothing is learned twice.
+    Each batch adds one row to the model table ``learned_models``, which scoring jobs can
+    load. A retried batch whose version is stored already is not learned twice.
     """
 
     name = "online_learner"
@@ -57,7 +58,8 @@ class OnlineLearner(StreamJob):
         super().__init__(spark, output)
         self.initial_model = model
         self.inertia = inertia
-        self.model_location = f"{output}/learned_models"
+        self.table = KeyedTable(spark, TableSpec("learned_models", _COLUMNS, ("batch",)), output)
+        self.model_location = self.table.location
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return usable_messages(messages).select("label", "features")
@@ -66,7 +68,7 @@ class OnlineLearner(StreamJob):
         def accuracy(model: LinearModel) -> Column:
             return percentage(F.count_if(model.prediction() == F.col("label")), F.count("*"))
 
-        current = self._model_before(batch_id)
+        current = self._current_model()
         with cached(batch):
             scores = batch.agg(
                 F.count("*"),
@@ -75,24 +77,20 @@ class OnlineLearner(StreamJob):
                 accuracy(self.initial_model),
             ).first()
             n_scored = scores[0]
-            if n_scored == 0:
+            if n_scored == 0 or self.table.ends_with(batch_id):
                 return
             learned = learn(current, batch, n_scored, self.inertia).as_version(current.model_id + 1)
         row = local_frame(self.spark, [(*learned.as_row(), *scores, batch_id)], _COLUMNS)
-        replace_partitions(row, self.model_location, "batch")
+        self.table.upsert(row, batch_id)
 
     def results(self) -> DataFrame:
         """Per batch: the scores from before it was learned, and the version saved afterwards.
 
         ``initial_accuracy_pct`` is what the model would have reached without any learning.
         """
-        history = read_or_empty(self.spark, self.model_location, _COLUMNS)
+        history = self.table.read()
         scores = ("n_scored", "accuracy_pct", "log_loss", "initial_accuracy_pct")
         return history.select(F.col("batch").alias("batch_id"), *scores, "model_id")
 
-    def _model_before(self, batch_id: int) -> LinearModel:
-        for earlier in reversed(range(batch_id)):
-            location = f"{self.model_location}/batch={earlier}"
-            if exists(self.spark, location):
-                return load_model(self.spark, location)
-        return self.initial_model
+    def _current_model(self) -> LinearModel:
+        return next(iter(versions_in(self.table.read(), current_only=True)), self.initial_model)

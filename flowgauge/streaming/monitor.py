@@ -1,7 +1,5 @@
 """The traffic monitor: packet statistics of one address and the busiest sources, per interval."""
 
-import logging
-from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from typing import Self
@@ -9,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.operators.spans import Span
 from flowgauge.operators.stats import (
     PACKET_STATS,
     PARTIAL_STATS_SCHEMA,
@@ -18,9 +17,10 @@ from flowgauge.operators.stats import (
     partial_stats,
 )
 from flowgauge.operators.topk import podium, top_per_group
-from flowgauge.session import local_frame, log_rows, together
+from flowgauge.reporting import log, report_rows
+from flowgauge.session import local_frame, together
 from flowgauge.settings import INTERVAL_SECONDS, require, require_positive
-from flowgauge.sinks.journal import PERIOD_SECONDS, Journal, Span, days_between
+from flowgauge.sinks.journal import PERIOD_SECONDS, Journal
 from flowgauge.sinks.keyed import KeyedTable
 from flowgauge.sinks.monitor_tables import IP_TRACKER, POPULARITY
 from flowgauge.sources.messages import decode, decode_from
@@ -34,8 +34,6 @@ from flowgauge.streaming.base import (
     with_window_start,
 )
 
-log = logging.getLogger(__name__)
-
 _POLL_SECONDS = 0.05
 
 
@@ -65,11 +63,14 @@ def popularity_rows(counts: DataFrame, times: DataFrame) -> DataFrame:
     return ranks.groupBy("time").agg(*podium("src_ip", "n_flows"))
 
 
-def _side_by_side(
-    popularity: KeyedTable, tracker: KeyedTable | None, days: Sequence | None = None
-) -> DataFrame:
-    rows = popularity.read(days)
-    return rows.join(tracker.read(days).drop("ip_address"), "time", "left") if tracker else rows
+def _side_by_side(popularity: KeyedTable, tracker: KeyedTable | None) -> DataFrame:
+    rows = popularity.read()
+    return rows.join(tracker.read().drop("ip_address"), "time", "left") if tracker else rows
+
+
+def _store_and_report(table: KeyedTable, rows: DataFrame) -> None:
+    if not report_rows(table.upsert(rows).orderBy("time"), f"{table.spec.name}: "):
+        log.info("%s: no flows in this batch", table.spec.name)
 
 
 class AddressTracker(RunningAggregate):
@@ -83,17 +84,19 @@ class AddressTracker(RunningAggregate):
         output: str,
         address: str,
         interval_seconds: int = INTERVAL_SECONDS,
-        lateness: str | None = None,
     ) -> None:
         require(output=output, address=address)
         require_positive(interval_seconds=interval_seconds)
-        super().__init__(spark, output, IP_TRACKER, lateness)
+        super().__init__(spark, output, IP_TRACKER)
         self.address = address
         self.interval_seconds = interval_seconds
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         return tracker_rows(messages, self.address, self.interval_seconds)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        _store_and_report(self.table, batch)
+
 
 class Monitor(StreamJob):
     """Fills ``popularity`` and, given an ``address``, ``ip_tracker`` from one pass over a stream.
@@ -147,9 +150,6 @@ class Monitor(StreamJob):
             )
         ends = (*(self._covered or ()), touched.start, touched.end - 1)
         self._covered = min(ends), max(ends)
-        if log.isEnabledFor(logging.INFO):
-            written = _side_by_side(self.popularity, self.tracker, touched.days())
-            log_rows(log, written.where(touched.holds(F.col("time"))).orderBy("time"))
 
     def results(self) -> DataFrame:
         """The popularity rows, with the tracker's figures beside them if there is a tracker."""
@@ -162,7 +162,7 @@ class Monitor(StreamJob):
     def _update_tracker(self, parts: DataFrame, touched: Span) -> None:
         if self.tracker:
             stats = merge_stats(parts.where(F.col("src_ip") == self.address), ["time"])
-            self.tracker.upsert(_as_tracker_rows(stats, self.address), touched.days())
+            _store_and_report(self.tracker, _as_tracker_rows(stats, self.address))
 
     def _update_popularity(self, parts: DataFrame, touched: Span) -> None:
         counts = parts.groupBy("time", "src_ip").agg(F.sum("n_flows").alias("n_flows"))
@@ -173,8 +173,7 @@ class Monitor(StreamJob):
             local_frame(self.spark, [], "id BIGINT"),
         )
         times = starts.select(F.timestamp_seconds("id").alias("time"))
-        days = {day for stretch in stretches for day in days_between(*stretch)}
-        self.popularity.upsert(popularity_rows(counts, times), sorted(days.union(touched.days())))
+        _store_and_report(self.popularity, popularity_rows(counts, times))
 
     def _newly_covered(self, touched: Span) -> list[tuple[int, int]]:
         """The stretches by which a batch extends the monitored time, at its start and its end."""
@@ -219,15 +218,11 @@ class WallClockMonitor(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             times = batch.where("is_heartbeat").select("time")
-            days = self.popularity.partitions_of(times)
             counts = _source_counts(batch.where("NOT is_heartbeat"), F.col("time"), self.address)
-            popular = popularity_rows(counts, times)
-            tracked = _as_tracker_rows(counts, self.address)
             together(
                 self.spark,
-                lambda: self.popularity.upsert(popular, days),
-                lambda: self.tracker.upsert(tracked, days),
-                lambda: log_rows(log, popular.join(tracked, "time", "left")),
+                lambda: _store_and_report(self.popularity, popularity_rows(counts, times)),
+                lambda: _store_and_report(self.tracker, _as_tracker_rows(counts, self.address)),
             )
 
     def results(self) -> DataFrame:

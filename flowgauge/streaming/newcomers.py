@@ -1,18 +1,22 @@
 """Sources that appear on the live stream without having sent a flow before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowgauge.operators.joins import might_be_among
 from flowgauge.session import together
 from flowgauge.sinks.journal import Journal
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.messages import decode
 from flowgauge.storage import cached, spool
 from flowgauge.streaming.base import StreamJob
 
 _COUNTED = "message_id BIGINT, received_at TIMESTAMP"
-_SIGHTINGS = (
+NEW_SOURCES = TableSpec(
+    "new_sources",
     "src_ip STRING, first_seen TIMESTAMP, first_message_id BIGINT, first_dst_ip STRING, "
-    "n_messages BIGINT"
+    "n_messages BIGINT",
+    key=("src_ip",),
 )
 
 
@@ -36,19 +40,20 @@ def _per_source(sightings: DataFrame) -> DataFrame:
 
 
 class NewSources(StreamJob):
-    """Records the sources that no flow in ``history`` was sent by, counting each message once.
+    """Keeps ``new_sources`` current: those that sent no flow in ``history``, each message once.
 
     A batch is reduced to one row per source before it meets the history, so a busy source cannot
-    skew that join.
+    skew that join. Known and new sources are stored in order, so it reads only the pages of its own.
     """
 
     name = "new_sources"
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame) -> None:
         super().__init__(spark, output)
-        self.known = spool(history.select("src_ip").dropna().distinct(), self.state_folder)
+        known = history.select("src_ip").dropna().distinct()
+        self.known = spool(known.orderBy("src_ip"), self.state_folder)
         self.counted = Journal(spark, f"{self.state_folder}/counted", _COUNTED, "received_at")
-        self.sightings = Journal(spark, f"{output}/sightings", _SIGHTINGS, "first_seen")
+        self.table = KeyedTable(spark, NEW_SOURCES, output)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "src_ip", "dst_ip").dropna(subset="src_ip")
@@ -60,15 +65,20 @@ class NewSources(StreamJob):
                 return
             unseen = self.counted.unseen(arrived, batch_id, span)
             ids = unseen.select("message_id", "received_at")
-            # Narrowing the known sources first lets a small batch scan them without a shuffle.
-            familiar = self.known.join(arrived.select("src_ip").distinct(), "src_ip", "left_semi")
-            new = _per_source(_as_sightings(unseen)).join(familiar, "src_ip", "left_anti")
             together(
                 self.spark,
                 lambda: self.counted.append(ids, batch_id, span),
-                lambda: self.sightings.append(new, batch_id, span),
+                lambda: self._add(unseen, might_be_among(arrived, "src_ip"), batch_id),
             )
 
     def results(self) -> DataFrame:
         """One row per new source, with its earliest message and its number of messages."""
-        return _per_source(self.sightings.read())
+        return self.table.read()
+
+    def _add(self, messages: DataFrame, is_in_batch: Column, batch_id: int) -> None:
+        if self.table.ends_with(batch_id):
+            return
+        sightings = _per_source(_as_sightings(messages))
+        new = sightings.join(self.known.where(is_in_batch), "src_ip", "left_anti")
+        stored = self.table.read(is_in_batch).join(sightings, "src_ip", "left_semi")
+        self.table.upsert(_per_source(stored.unionByName(new)), batch_id)

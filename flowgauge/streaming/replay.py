@@ -1,71 +1,128 @@
-"""Publishing stored flows as messages, all at once or in order at a set rate."""
+"""Publishing stored flows as messages, all at once or in order at a set rate.
 
-import logging
+A message's id is its number within a replay, XORed with the replay's identity of 63 random bits. So
+replays can share a topic, and each can still tell which of its own messages are there.
+"""
+
+import hashlib
 import time
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import floor_div
 from flowgauge.functions.times import MICROS_PER_SECOND
-from flowgauge.operators.ordered import number_rows
+from flowgauge.ingest.csv_load import split_lines
+from flowgauge.operators.ordered import number_rows, running_sum, with_running_by_slice
+from flowgauge.operators.projection import as_columns
+from flowgauge.reporting import log
+from flowgauge.schema import FLOW_COLUMNS
 from flowgauge.settings import MESSAGES_PER_SECOND, require_positive
 from flowgauge.sources.messages import with_payload
 from flowgauge.sources.topics import Topic
 from flowgauge.storage import spool
 
-log = logging.getLogger(__name__)
-
 REPORT_EVERY = 100
+# What the key of a replayed CSV record holds, as JSON.
+RECORD_ORIGIN = "file_name STRING, sequence_no BIGINT"
+_LINES_PER_SLICE = 50_000
+
+
+def _identity(*parts: object) -> int:
+    return int.from_bytes(hashlib.sha256(repr(parts).encode()).digest()[:8]) >> 1
 
 
-def _as_messages(flows: DataFrame, message_id: Column, received_at: Column) -> DataFrame:
+def _as_messages(
+    flows: DataFrame, identity: Column, number: Column, received_at: Column, key: Column
+) -> DataFrame:
     return with_payload(flows).select(
-        message_id.alias("message_id"),
-        F.lit(0).cast("bigint").alias("shard_id"),
-        message_id.alias("shard_offset"),
+        number.bitwiseXOR(identity).alias("message_id"),
+        identity.cast("bigint").alias("shard_id"),
+        number.alias("shard_offset"),
         received_at.alias("received_at"),
-        F.col("flow_id").cast("string").alias("message_key"),
+        key.cast("string").alias("message_key"),
         "payload",
     )
 
 
 def publish_flows(flows: DataFrame, topic: Topic) -> int:
-    """Publish one JSON message per flow, keyed by ``flow_id``, and return how many were sent."""
-    topic.publish(_as_messages(flows, F.col("flow_id"), F.current_timestamp()))
+    """Publish one JSON message per flow, keyed by ``flow_id``, and return how many were sent.
+
+    Every call is a replay of its own, so flows that are published again are new messages.
+    """
+    flow_id, identity = F.col("flow_id"), F.lit(_identity(uuid.uuid4()))
+    topic.publish(_as_messages(flows, identity, flow_id, F.current_timestamp(), flow_id))
     n_sent = flows.count()
     log.info("Sent %d messages", n_sent)
     return n_sent
 
 
+def publish_exports(lines: DataFrame, topic: Topic, stop_after: int | None = None) -> int:
+    """Publish those well-formed records of CSV files that the topic lacks; returns how many.
+
+    Each file is a replay of its own, identified by its name. So files can be sent in any grouping,
+    and a run that stopped, or sent only each file's first ``stop_after``, is resumed by another.
+    """
+    well_formed = split_lines(lines).where("status = 'ok'")
+    numbered = with_running_by_slice(
+        spool(well_formed.select("file_name", "line_no", "line_id", "fields")),
+        partition_by=["file_name"],
+        slice_by=floor_div(F.col("line_no"), _LINES_PER_SLICE),
+        order_by=["line_no", "line_id"],
+        sequence_no=running_sum(F.lit(1)),
+    )
+    number, identity = F.col("sequence_no"), F.shiftrightunsigned(F.xxhash64("file_name"), 1)
+    due = numbered if stop_after is None else numbered.where(number <= stop_after)
+    sent = topic.read(lines.sparkSession).select("message_id")
+    outbox = spool(due.join(sent, number.bitwiseXOR(identity) == sent.message_id, "left_anti"))
+    origin = ["file_name", "sequence_no"]
+    records = outbox.orderBy(origin).select(*origin, as_columns("fields", FLOW_COLUMNS))
+    key = F.to_json(F.struct(origin))
+    # Publishing nothing still creates a topic, for its consumers to wait on.
+    if (n_sent := outbox.count()) or sent.isEmpty():
+        topic.publish(_as_messages(records, identity, number, F.current_timestamp(), key))
+    log.info("Sent %d messages", n_sent)
+    return n_sent
+
+
 class PacedReplay:
     """Replays flows by rising ``flow_id`` at ``rate`` messages per second.
 
-    A message's id is its sequence number from 1, and its time the moment it is due, counted from
-    ``start_epoch``. The topic itself is the record of progress: sending again adds exactly the
-    messages that it lacks, so a stopped replay resumes without a skip or a repeat.
+    A message's offset is its sequence number from 1, and its time the moment it is due, counted from
+    ``start_epoch``. The replay is identified by its ``name`` and the content of its flows. The topic
+    itself is the record of progress: sending again adds exactly those messages of this replay that
+    it lacks, so a stopped replay resumes without a skip or a repeat.
     """
 
     def __init__(
-        self, flows: DataFrame, topic: Topic, rate: int = MESSAGES_PER_SECOND, start_epoch: int = 0
+        self,
+        flows: DataFrame,
+        topic: Topic,
+        rate: int = MESSAGES_PER_SECOND,
+        start_epoch: int = 0,
+        name: str = "",
     ) -> None:
         require_positive(rate=rate)
         self.spark = flows.sparkSession
         self.topic = topic
         self.rate = rate
         self.start_epoch = start_epoch
-        self.numbered, self.n_total = number_rows(flows, ["flow_id"], "message_id")
+        self.numbered, self.n_total = number_rows(flows, ["flow_id"], "number")
+        content = F.bit_xor(F.expr(f"xxhash64(number, array({', '.join(FLOW_COLUMNS)}))"))
+        self.identity = _identity(name, *self.numbered.agg(content).first())
 
     def send(self, wait: bool = True, stop_after: int | None = None) -> None:
         """Send what is still unsent, up to message ``stop_after`` if given.
 
-        With ``wait``, about a second's worth of messages goes out whenever its last one is due.
+        With ``wait``, a second's worth of messages goes out whenever its last one is due.
         Without, all are sent at once and only stamped with their due times.
         """
         last = self.n_total if stop_after is None else min(stop_after, self.n_total)
-        sequence = F.col("message_id")
+        number = F.col("number")
         due = F.timestamp_micros(self.start_epoch * MICROS_PER_SECOND + self._due_micros())
-        messages = _as_messages(self._unsent().where(sequence <= last), sequence, due)
+        flows = self._unsent().where(number <= last)
+        messages = _as_messages(flows, F.lit(self.identity), number, due, F.col("flow_id"))
         if wait:
             self._send_when_due(messages, last)
         else:
@@ -73,13 +130,13 @@ class PacedReplay:
             log.info("Sent %d/%d", last, self.n_total)
 
     def progress_reports(self) -> DataFrame:
-        """One row for every 100th message in the topic."""
-        sequence = F.col("message_id")
+        """One row for every 100th message of this replay in the topic."""
+        number = F.col("number")
         return (
-            self.topic.read(self.spark)
-            .where(sequence % REPORT_EVERY == 0)
+            self._sent()
+            .where(number % REPORT_EVERY == 0)
             .select(
-                sequence.alias("n_sent"),
+                number.alias("n_sent"),
                 F.lit(self.n_total).cast("bigint").alias("n_total"),
                 F.col("message_key").cast("bigint").alias("last_flow_id"),
                 floor_div(self._due_micros(), 1_000).alias("due_ms"),
@@ -87,27 +144,31 @@ class PacedReplay:
         )
 
     def _due_micros(self) -> Column:
-        return floor_div((F.col("message_id") - 1) * MICROS_PER_SECOND, self.rate)
+        return floor_div((F.col("number") - 1) * MICROS_PER_SECOND, self.rate)
+
+    def _sent(self) -> DataFrame:
+        number = F.col("message_id").bitwiseXOR(self.identity)
+        own = self.topic.read(self.spark).where(number.between(1, self.n_total))
+        return own.select(number.alias("number"), "message_key")
 
     def _unsent(self) -> DataFrame:
-        sent = self.topic.read(self.spark).select("message_id").where("message_id > 0")
-        n_sent, highest = sent.agg(F.count_distinct("message_id"), F.max("message_id")).first()
+        sent = self._sent()
+        n_sent, highest = sent.agg(F.count_distinct("number"), F.max("number")).first()
         if n_sent == (highest or 0):
-            return self.numbered.where(F.col("message_id") > n_sent)
+            return self.numbered.where(F.col("number") > n_sent)
         # A write that failed halfway has left holes.
-        return self.numbered.join(sent, "message_id", "left_anti").orderBy("message_id")
+        return self.numbered.join(sent, "number", "left_anti").orderBy("number")
 
     def _send_when_due(self, messages: DataFrame, last: int) -> None:
         # Stored in order, the outbox lets each step skip all files but the ones it sends.
         outbox = spool(messages)
-        (first,) = outbox.agg(F.min("message_id")).first()
+        (first,) = outbox.agg(F.min("shard_offset")).first()
         if first is None:
             return
-        step = -(-self.rate // REPORT_EVERY) * REPORT_EVERY
         started = time.monotonic()
-        for done in range((first - 1) // step * step, last, step):
-            low, high = max(done + 1, first), min(done + step, last)
+        for low in range(first, last + 1, self.rate):
+            high = min(low + self.rate - 1, last)
             time.sleep(max(0.0, started + (high - first) / self.rate - time.monotonic()))
-            self.topic.publish(outbox.where(F.col("message_id").between(low, high)))
+            self.topic.publish(outbox.where(F.col("shard_offset").between(low, high)))
             for n_sent in range(-(-low // REPORT_EVERY) * REPORT_EVERY, high + 1, REPORT_EVERY):
                 log.info("Sent %d/%d", n_sent, self.n_total)

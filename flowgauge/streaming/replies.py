@@ -4,17 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.functions.numbers import floor_div
-from flowgauge.functions.times import MICROS_PER_SECOND, micros_between
-from flowgauge.operators.ordered import running_min, with_running
-from flowgauge.sinks.journal import Journal
+from flowgauge.functions.times import MICROS_PER_SECOND, MINUTE, micros_between
+from flowgauge.operators.ordered import running_min, with_running_by_slice
+from flowgauge.operators.spans import span_of
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.messages import decode
 from flowgauge.storage import cached
 from flowgauge.streaming.base import StreamJob
 
 _MESSAGE = ("message_id", "received_at", "src_ip", "dst_ip")
-_FINDINGS = (
+REPLIES = TableSpec(
+    "replies",
     "message_id BIGINT, received_at TIMESTAMP, src_ip STRING, dst_ip STRING, "
-    "reply STRUCT<received_at: TIMESTAMP, message_id: BIGINT>"
+    "reply STRUCT<received_at: TIMESTAMP, message_id: BIGINT>",
+    key=("received_at", "message_id"),
 )
 
 
@@ -33,9 +36,10 @@ def with_first_reply(messages: DataFrame, within_seconds: int) -> DataFrame:
     roles = F.array(role("src_ip", "dst_ip", asks=True), role("dst_ip", "src_ip", asks=False))
     candidate = F.when(~F.col("asks"), F.struct("received_at", "message_id"))
     # At equal times candidates sort first, so that only strictly later ones can be replies.
-    scanned = with_running(
+    scanned = with_running_by_slice(
         messages.select("*", F.inline(roles)),
         partition_by=["asker", "answerer"],
+        slice_by=F.unix_seconds("received_at"),
         order_by=["received_at", "asks", "message_id"],
         following=running_min(candidate, backward=True),
     )
@@ -45,10 +49,10 @@ def with_first_reply(messages: DataFrame, within_seconds: int) -> DataFrame:
 
 
 class ReplyMatcher(StreamJob):
-    """Keeps every message with its earliest reply so far; a late message can bring an earlier one.
+    """Keeps every message in ``replies`` with its earliest reply; a late one can be earlier still.
 
-    A batch is matched with the stored messages around it. Only new messages and improved replies
-    are appended, and the earliest reply ever stored for a message is the one that counts.
+    A batch is matched with the stored messages around it. Only new messages and those whose reply
+    has improved are written.
     """
 
     name = "reply_matcher"
@@ -56,39 +60,34 @@ class ReplyMatcher(StreamJob):
     def __init__(self, spark: SparkSession, output: str, within_seconds: int = 10) -> None:
         super().__init__(spark, output)
         self.within_seconds = within_seconds
-        self.findings = Journal(spark, f"{output}/replies", _FINDINGS, "received_at")
+        self.table = KeyedTable(spark, REPLIES, output)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "src_ip", "dst_ip").where(F.col("src_ip") != F.col("dst_ip"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            touched = self.findings.span_of(batch)
+            touched = span_of(batch, "received_at", MINUTE)
             if touched is None:
                 return
             around = touched.widen(self.within_seconds, self.within_seconds)
             messages = (
-                self.findings.read(around, before_batch=batch_id)
+                self.table.read(around.holds(F.col("received_at")))
+                .withColumn("is_stored", F.lit(True))
                 .unionByName(batch, allowMissingColumns=True)
                 .groupBy(*_MESSAGE)
-                .agg(F.min("reply").alias("stored"), (F.count("batch") == 0).alias("is_new"))
+                .agg(F.min("reply").alias("stored"), (F.count("is_stored") == 0).alias("is_new"))
             )
             matched = with_first_reply(messages, self.within_seconds)
-        improved = ~F.least("reply", "stored").eqNullSafe(F.col("stored"))
-        news = matched.where(F.col("is_new") | improved).select(*_MESSAGE, "reply")
-        self.findings.append(news, batch_id, touched)
+            improved = ~F.least("reply", "stored").eqNullSafe(F.col("stored"))
+            self.table.upsert(matched.where(F.col("is_new") | improved))
 
     def results(self) -> DataFrame:
         delay = micros_between(F.col("received_at"), F.col("reply.received_at"))
-        return (
-            self.findings.read()
-            .groupBy(*_MESSAGE)
-            .agg(F.min("reply").alias("reply"))
-            .select(
-                "message_id",
-                "src_ip",
-                "dst_ip",
-                F.col("reply.message_id").alias("reply_message_id"),
-                floor_div(delay, 1_000).alias("delay_ms"),
-            )
+        return self.table.read().select(
+            "message_id",
+            "src_ip",
+            "dst_ip",
+            F.col("reply.message_id").alias("reply_message_id"),
+            floor_div(delay, 1_000).alias("delay_ms"),
         )

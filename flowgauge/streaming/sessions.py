@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowgauge.functions.times import MICROS_PER_SECOND, interval_start, micros_between
+from flowgauge.operators.spans import span_of
 from flowgauge.operators.stats import total
-from flowgauge.operators.topk import latest_per_key
-from flowgauge.sinks.journal import Journal
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.messages import decode
 from flowgauge.storage import cached
 from flowgauge.streaming.base import StreamJob
 
-_CHANGES = (
+SESSIONS = TableSpec(
+    "source_sessions",
     "src_ip STRING, started_at TIMESTAMP, ended_at TIMESTAMP, n_messages BIGINT, "
-    "total_packets DOUBLE, stands BOOLEAN"
+    "total_packets DOUBLE",
+    key=("started_at", "src_ip"),
 )
 
 
@@ -55,17 +57,11 @@ def join_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     return _unite(marked, F.count_if("opens").over(in_order))
 
 
-def _standing(changes: DataFrame) -> DataFrame:
-    session = ["src_ip", "started_at", "ended_at"]
-    latest = latest_per_key(changes, session, F.struct("batch", "stands"))
-    return latest.where("stands").drop("stands", "batch")
-
-
 class SourceSessions(StreamJob):
-    """Keeps every source's sessions, open ones included. A late message can unite two of them.
+    """Keeps ``source_sessions`` current, open sessions included. A late message can unite two.
 
-    The journal is a log of changes, filed by a session's end: a batch withdraws the sessions that
-    it can reach and adds what they have become. Sessions that ended earlier are not even read.
+    A batch withdraws the sessions that it can reach and adds what they have become. The table is in
+    order of time, so even for a very late message only the sessions around it are read.
     """
 
     name = "source_sessions"
@@ -73,24 +69,23 @@ class SourceSessions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, gap_seconds: int = 30) -> None:
         super().__init__(spark, output)
         self.gap_seconds = gap_seconds
-        self.changes = Journal(spark, f"{output}/session_changes", _CHANGES, "ended_at")
+        self.table = KeyedTable(spark, SESSIONS, output)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return decode(messages, "src_ip", "packets").dropna(subset="src_ip")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_pieces(batch, self.gap_seconds)) as pieces:
-            ends = self.changes.span_of(pieces)
-            if ends is None:
+            ends = span_of(pieces, "ended_at", self.gap_seconds)
+            if ends is None or self.table.ends_with(batch_id):
                 return
-            # A piece starts less than one gap before its end, and reaches one gap further back.
-            in_reach = self.changes.since(ends.start - 2 * self.gap_seconds)
-            recent = self.changes.read(in_reach, before_batch=batch_id)
-            reachable = _standing(recent.join(pieces, "src_ip", "left_semi"))
+            # A piece starts less than one gap before its end, and reaches one gap further each way.
+            reach = ends.widen(before=2 * self.gap_seconds, after=self.gap_seconds)
+            nearby = self.table.read(reach.overlaps(F.col("started_at"), F.col("ended_at")))
+            reachable = nearby.join(pieces, "src_ip", "left_semi")
             sessions = join_pieces(reachable.unionByName(pieces), self.gap_seconds)
-            withdrawn = reachable.withColumn("stands", F.lit(False))
-            changes = withdrawn.unionByName(sessions.withColumn("stands", F.lit(True)))
-            self.changes.append(changes, batch_id, ends)
+            withdrawn = reachable.withColumn("withdrawn", F.lit(True))
+            self.table.upsert(sessions.unionByName(withdrawn, allowMissingColumns=True), batch_id)
 
     def results(self) -> DataFrame:
-        return _standing(self.changes.read())
+        return self.table.read()

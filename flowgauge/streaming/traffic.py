@@ -15,7 +15,7 @@ from flowgauge.operators.stats import (
 )
 from flowgauge.operators.topk import top_per_group
 from flowgauge.settings import INTERVAL_SECONDS, SettingsError
-from flowgauge.sinks.keyed import ByDay, ByHash, TableSpec
+from flowgauge.sinks.keyed import TableSpec
 from flowgauge.sources.messages import decode, decode_all
 from flowgauge.storage import spool
 from flowgauge.streaming.base import (
@@ -35,12 +35,12 @@ class SourceTotals(RunningAggregate):
 
     name = "source_totals"
 
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         columns = (
             "src_ip STRING, n_messages BIGINT, first_seen TIMESTAMP, last_seen TIMESTAMP, "
             + PACKET_STATS_SCHEMA
         )
-        spec = TableSpec(self.name, columns, ("src_ip",), ByHash("src_ip", n_buckets))
+        spec = TableSpec(self.name, columns, ("src_ip",))
         super().__init__(spark, output, spec)
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ class EventTimeStats(RunningAggregate):
             "minute_start TIMESTAMP, label2 STRING, n_on_time BIGINT, n_late BIGINT, "
             + PACKET_STATS_SCHEMA
         )
-        spec = TableSpec(self.name, columns, ("minute_start", "label2"), ByDay("minute_start"))
+        spec = TableSpec(self.name, columns, ("minute_start", "label2"))
         super().__init__(spark, output, spec)
         self.allowed_delay_seconds = allowed_delay_seconds
 
@@ -95,13 +95,13 @@ class MinuteEstimates(RunningAggregate):
 
     name = "minute_estimates"
 
-    def __init__(self, spark: SparkSession, output: str, lateness: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         columns = (
             "minute_start TIMESTAMP, n_messages BIGINT, approx_sources BIGINT, "
             "approx_p95_packets DOUBLE"
         )
-        spec = TableSpec(self.name, columns, ("minute_start",), ByDay("minute_start"))
-        super().__init__(spark, output, spec, lateness)
+        spec = TableSpec(self.name, columns, ("minute_start",))
+        super().__init__(spark, output, spec)
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         minutes = decode(messages, "src_ip", "packets").groupBy(arrival_window(MINUTE))
@@ -130,7 +130,7 @@ class WatchlistTracker(JournalledTable):
     ) -> None:
         key = "time TIMESTAMP, ip_address STRING"
         columns = f"{key}, n_messages BIGINT, {PACKET_STATS_SCHEMA}"
-        spec = TableSpec(self.name, columns, ("time", "ip_address"), ByDay("time"))
+        spec = TableSpec(self.name, columns, ("time", "ip_address"))
         super().__init__(spark, output, spec, entries=f"{key}, {PARTIAL_STATS_SCHEMA}")
         self.watched = spool(watchlist.select("ip_address").dropna().distinct(), self.state_folder)
         self.interval_seconds = interval_seconds
@@ -162,7 +162,7 @@ class SlidingTopSources(JournalledTable):
         if window_seconds % slide_seconds:
             raise SettingsError("the window must be a multiple of the slide")
         columns = "window_start TIMESTAMP, position INT, src_ip STRING, n_messages BIGINT"
-        spec = TableSpec(self.name, columns, ("window_start", "position"), ByDay("window_start"))
+        spec = TableSpec(self.name, columns, ("window_start", "position"))
         entries = "time TIMESTAMP, src_ip STRING, count BIGINT"
         super().__init__(spark, output, spec, entries, reach_seconds=window_seconds - slide_seconds)
         self.window_seconds = window_seconds
@@ -191,7 +191,7 @@ class DistinctTraffic(JournalledTable):
     ) -> None:
         columns = "time TIMESTAMP, n_messages BIGINT, n_redelivered BIGINT, total_packets DOUBLE"
         entries = "time TIMESTAMP, message_id BIGINT, packets DOUBLE, count BIGINT"
-        spec = TableSpec(self.name, columns, ("time",), ByDay("time"))
+        spec = TableSpec(self.name, columns, ("time",))
         super().__init__(spark, output, spec, entries)
         self.interval_seconds = interval_seconds
 

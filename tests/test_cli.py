@@ -3,11 +3,16 @@
 import logging
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from flowgauge.cli import main
-from flowgauge.schema import HEADERS
+from flowgauge.ml.models import LinearModel, save_model
+from flowgauge.schema import FEATURES, HEADERS, MESSAGES
 from flowgauge.settings import TRACKED_ADDRESS
-from tests.builders import MIDNIGHT, csv_line, flow, rows_of
+from flowgauge.sinks.keyed import KeyedTable
+from flowgauge.sinks.monitor_tables import IP_TRACKER
+from flowgauge.streaming.alerts import ALERTS
+from tests.builders import MIDNIGHT, at, csv_line, flow, message, rows_of, write_table
 
 
 @pytest.fixture
@@ -15,8 +20,7 @@ def run(spark, caplog):
     def printed(command, *flags, **options):
         caplog.clear()
         pairs = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
-        with caplog.at_level(logging.INFO, logger="flowgauge"):
-            main([command, *flags, *pairs])
+        main([command, *flags, *pairs])
         return caplog.messages
 
     return printed
@@ -92,10 +96,55 @@ def test_the_single_table_commands(spark, run, export, tmp_path):
         return rows_of(spark.read.parquet(str(output / table)).select(column))
 
     assert stored("popularity", "value1") == stored("stats", "n_flows") == [(35,)]
-    assert stored("ip_tracker", "max") == [(4,)]
+    assert rows_of(KeyedTable(spark, IP_TRACKER, str(output)).read().select("max")) == [(4,)]
     assert stored("quarantine", "status") == [("long",)] * 35
 
 
+def test_findings_are_printed_without_any_logging_setup(spark, export, capsys, monkeypatch):
+    monkeypatch.setattr(logging.getLogger(), "handlers", [])
+    main(["report", f"--input={export}", f"--address={TRACKED_ADDRESS}"])
+    assert "n_flows=3" in capsys.readouterr().out
+
+
+def test_a_header_that_lacks_needed_columns_is_refused(run, export, capsys):
+    export.write_text(export.read_text().replace(",Src IP,Dst IP", ", Src IP, Dst IP"))
+    with pytest.raises(SystemExit):
+        run("report", input=export, address=TRACKED_ADDRESS)
+    assert "lacks: 'Src IP', 'Dst IP'" in capsys.readouterr().err
+
+
+def test_an_alert_is_stored_at_once_and_withdrawn_by_a_late_message(spark, run, tmp_path):
+    model, topic, output = (tmp_path / name for name in ("model", "topic", "out"))
+    flags_long_flows = LinearModel(-5.0, (1.0, *[0.0] * (len(FEATURES) - 1)))
+    save_model(spark, flags_long_flows, str(model))
+
+    def deliver(name, *rows):
+        write_table(topic / f"{name}.parquet", MESSAGES, list(rows))
+        printed = run("stream", "--once", job="tunnel_alerts", topic=topic, output=output, model=model)
+        return printed, rows_of(KeyedTable(spark, ALERTS, str(output)).read())
+
+    flagged = (message(n, 100 * n, flow_duration=9) for n in (1, 2, 3))
+    (notice,), alerts = deliver("flagged", *flagged)
+    assert alerts == [(1, TRACKED_ADDRESS, at(100), at(300), at(300), 3)]
+    assert notice.startswith("Alert: first_message_id=1") and notice.endswith("withdrawn=false")
+    (notice,), alerts = deliver("late", message(4, 150))
+    assert alerts == [] and notice.endswith("withdrawn=true")
+
+
+def test_exports_are_classified_once_and_the_model_is_exported(run, tmp_path):
+    model, topic, output, exports = (tmp_path / name for name in ("model", "topic", "out", "in"))
+    exports.mkdir()
+    records = [flow(label1="VPN", flow_duration=900)] * 5 + [flow()] * 15
+    for name in ("a.csv", "b.csv"):
+        (exports / name).write_text("\n".join([",".join(HEADERS), *map(csv_line, records)]))
+    run("train", input=exports, model=model)
+    run("export-model", model=model, output=tmp_path / "export")
+    assert PipelineModel.load(str(tmp_path / "export")).stages[0].coefficients[0] > 0
+    settings = {"input": exports, "topic": topic, "output": output, "model": tmp_path / "export"}
+    assert run("classify-exports", **settings) == ["Sent 40 messages", "n_scored=40, accuracy_pct=100.0"]
+    assert run("classify-exports", **settings) == ["Sent 0 messages", "No new messages"]
+
+
 def test_a_missing_topic_is_refused(run, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("stream", job="source_sessions", topic=tmp_path / "nowhere", output=tmp_path)

@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from flowgauge import jobs
 from flowgauge.ml import evaluation, logistic, selection, structure, trees
 from flowgauge.ml.examples import usable_flows, with_split, with_vector
-from flowgauge.ml.models import LinearModel, load_model, load_models, save_model
-from flowgauge.schema import FEATURES, MESSAGES
+from flowgauge.ml.models import LinearModel, export_model, load_model, load_models, save_model
+from flowgauge.schema import FEATURES, MESSAGES, MODELS
+from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
 from flowgauge.sources.topics import FolderTopic
-from flowgauge.streaming.classifier import VersionAccuracy
+from flowgauge.streaming.classifier import VersionAccuracy, versions_in_force
 from flowgauge.streaming.learning import OnlineLearner
-from tests.builders import MIDNIGHT, flow, flow_frame, message, rows_of, write_table
+from tests.builders import MIDNIGHT, at, flow, flow_frame, message, rows_of, write_table
 from tests.failures import fail_after_next_batch
 
 NO_WEIGHTS = (0.0,) * len(FEATURES)
@@ -74,6 +75,29 @@ def test_a_spark_ml_pipeline_loads_and_scores_the_same(spark, examples, tmp_path
     assert evaluation.roc_areas(examples, [model]).first().roc_area == pytest.approx(soft)
 
 
+def test_saving_over_a_pipeline_replaces_it_with_a_pipeline(spark, tmp_path):
+    location = str(tmp_path / "export")
+    export_model(spark, LinearModel(1.0, NO_WEIGHTS), location)
+    newer = LinearModel(-0.1, (1 / 3, *NO_WEIGHTS[1:]))
+    save_model(spark, newer, location)
+    assert load_model(spark, location) == newer
+    assert PipelineModel.load(location).stages[0].intercept == -0.1
+
+
+def test_an_export_never_takes_the_place_of_other_data(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(SettingsError, match="something other"):
+        export_model(spark, LinearModel(1.0, NO_WEIGHTS), str(tmp_path))
+
+
+def test_a_batch_meets_only_the_versions_of_its_time(spark):
+    rows = [(number, at(2 * (number // 2)), 0.0, NO_WEIGHTS) for number in range(500)]
+    in_force = versions_in_force(local_frame(spark, rows, MODELS), MIDNIGHT + 301, MIDNIGHT + 303)
+    spells = in_force.where("saved_at < replaced_at").select("model_id", "saved_at", "replaced_at")
+    assert rows_of(spells) == [(301, at(300), at(302)), (303, at(302), at(304))]
+    assert in_force.count() == 3
+
+
 def test_the_split_ignores_partitioning(spark):
     ids = spark.range(500).withColumnRenamed("id", "flow_id")
     reordered = ids.repartition(3).orderBy(F.desc("flow_id"))

@@ -1,6 +1,9 @@
 """The monitor's behaviour across runs, with other intervals and on the wall clock."""
 
 import datetime as dt
+import os
+import time
+from dataclasses import replace
 
 from flowgauge.schema import MESSAGES
 from flowgauge.session import local_frame
@@ -30,7 +33,7 @@ def test_a_monitor_keeps_older_rows_and_replaces_those_of_its_own_times(spark, t
     monitor.catch_up(_publish(tmp_path, "unreadable", (0, 0, 0, at(-30), None, "heartbeat")))
     monitor.catch_up(_publish(tmp_path, "first", message(1, 4.999, src_ip="a")))
     monitor.catch_up(_publish(tmp_path, "second", message(2, 10, src_ip=None)))
-    assert rows_of(spark.table("traffic.popularity").drop("day")) == [
+    assert rows_of(spark.table("traffic.popularity")) == [
         older[0],
         (at(0), "a", "", "", 1, 0, 0),
         (at(5), *PADDING),
@@ -46,12 +49,32 @@ def test_a_restart_reads_only_new_messages(spark, tmp_path):
     assert [(batch.batchId, batch.numInputRows) for batch in query.recentProgress] == [(1, 1)]
 
 
-def test_a_lateness_limit_ignores_only_rows_beyond_it(spark, tmp_path):
-    job = AddressTracker(spark, str(tmp_path / "out"), TRACKED_ADDRESS, lateness="1 minute")
+def test_late_rows_count_even_in_a_file_dated_a_month_back(spark, tmp_path):
+    job = AddressTracker(spark, str(tmp_path / "out"), TRACKED_ADDRESS)
     job.catch_up(_publish(tmp_path, "first", message(1, 0), message(2, 600)))
-    late = (message(3, 0, total_fwd_packet=5), message(4, 590, total_fwd_packet=7))
-    job.catch_up(_publish(tmp_path, "second", *late))
-    assert rows_of(job.results().select("time", "max")) == [(at(0), 1), (at(590), 7), (at(600), 1)]
+    _publish(tmp_path, "restored", message(3, 0, total_fwd_packet=5))
+    os.utime(tmp_path / "topic" / "restored.parquet", (time.time() - 30 * 86_400,) * 2)
+    job.catch_up(_publish(tmp_path, "second", message(4, 590, total_fwd_packet=7)))
+    assert rows_of(job.results().select("time", "max")) == [(at(0), 5), (at(590), 7), (at(600), 1)]
+
+
+def test_the_tracker_reports_each_interval_and_when_it_has_nothing(spark, tmp_path, caplog):
+    job = AddressTracker(spark, str(tmp_path / "out"), TRACKED_ADDRESS)
+    job.catch_up(_publish(tmp_path, "first", message(1, 0), message(2, 2, total_fwd_packet=7)))
+    topic = _publish(tmp_path, "second", message(3, 4, src_ip="other"))
+    job.catch_up(topic).catch_up(topic)
+    first, second, *notices = caplog.messages
+    assert "max=1.0" in first and "max=7.0" in second
+    assert notices == ["ip_tracker: no flows in this batch", "No new messages"]
+
+
+def test_each_busy_wall_clock_batch_gets_a_row_of_its_own(spark, tmp_path):
+    _publish(tmp_path, "first", message(1, 0, src_ip="a"))
+    os.utime(tmp_path / "topic" / "first.parquet", (time.time() - 60,) * 2)
+    topic = _publish(tmp_path, "second", message(2, 0, src_ip="b"), message(3, 0, src_ip="b"))
+    job = WallClockMonitor(spark, str(tmp_path / "out"), TRACKED_ADDRESS)
+    rows = rows_of(job.catch_up(replace(topic, max_files_per_batch=1), every_seconds=1).results())
+    assert [(row[1], row[4]) for row in rows[:3]] == [("a", 1), ("b", 2), ("", 0)]
 
 
 def test_the_wall_clock_monitor_stamps_batches_and_pads_idle_ones(spark, tmp_path):

@@ -5,10 +5,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from flowgauge.cli import find_plan
 from flowgauge.ingest import csv_load, typed_flows
-from flowgauge.reports.address import AddressRequest, requested_flows
+from flowgauge.reports.address import AddressRequest, requested_flows, summary
 from flowgauge.sources.messages import decode, with_payload
 from flowgauge.sources.tables import read_table
 
@@ -37,8 +38,9 @@ def plan_of(static_spark, tiny_dir):
     return lambda name: explain(find_plan(name)(static_spark, tiny_dir))
 
 
-def test_the_address_report_is_one_pruned_and_filtered_scan(plan_of):
-    plan = plan_of("address_report")
+def test_the_address_report_is_one_pruned_and_filtered_scan(static_spark, tiny_dir):
+    chosen = find_plan("address_flows")(static_spark, tiny_dir)
+    plan = explain(summary(chosen, AddressRequest()))
     assert plan.count("FileScan") == 1
     assert "EqualTo(src_ip,10.152.152.11)" in plan and "EqualTo(label2,P2P)" in plan
     assert "struct<src_ip:string,flow_time:string,total_fwd_packet:string,label2:string>" in plan
@@ -79,18 +81,41 @@ def test_scoring_needs_no_shuffle(plan_of):
 def test_filters_on_decoded_fields_do_not_parse_again(static_spark, tiny_dir):
     decoded = decode(read_table(static_spark, tiny_dir, "flow_messages"), "src_ip", "packets")
     plan = explain(decoded.where("src_ip = 'a' AND packets > 1"))
-    # One parse as numbers, and one as text for the payloads that the first one fails for.
-    assert plan.count("from_json(") == 2
+    # One parse as numbers, one as text for the payloads that the first one fails for, and one for
+    # those whose address is a number.
+    assert plan.count("from_json(") == 3
 
 
-@pytest.mark.parametrize("name", ["hourly_top_sources", "top_destinations_per_source"])
-def test_rankings_are_cut_before_their_shuffle(plan_of, name):
-    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(name))
+@pytest.mark.parametrize(("name", "k"), [("hourly_top_sources", 3), ("top_destinations_per_source", 4)])
+def test_rankings_are_cut_before_their_shuffle(plan_of, name, k):
+    assert re.search(rf"WindowGroupLimit .*, {k}, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize(
-    "name", ["source_ranking", "packet_percentiles", "trailing_hour_stats", "topic_offset_audit"]
-)
+def test_top_destinations_and_their_totals_come_from_one_scan(plan_of):
+    plan = plan_of("top_destinations_per_source")
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_trailing_windows_shuffle_the_flows_once(plan_of):
+    over_rows, _, over_totals = plan_of("trailing_hour_stats").partition("FileScan")
+    assert over_rows.count("Exchange") == 1 and "ExistingRDD" not in over_rows + over_totals
+    assert all("_slice" in line for line in over_rows.splitlines() if "Window" in line)
+    assert "partial_sum" in over_totals.rpartition("Exchange")[2]
+
+
+def test_a_full_load_splits_each_line_once_for_both_tables(static_spark, tiny_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, location):
+        plans.append(explain(writer._df))
+        write(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    find_plan("csv_ingest")(static_spark, tiny_dir)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["source_ranking", "packet_percentiles", "topic_offset_audit"])
 def test_windows_run_within_a_slice_or_over_slice_totals(plan_of, name):
     plan = plan_of(name)
     over_rows, _, over_totals = plan.partition("BroadcastExchange")

@@ -1,18 +1,20 @@
 """Replays, and the topics that they publish to."""
 
 import json
-import logging
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.plans import sql, streams
 from flowgauge.schema import HEADERS, MESSAGES
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
+from flowgauge.sources.flows import read_flows
 from flowgauge.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from flowgauge.streaming.replay import PacedReplay, publish_flows
-from tests.builders import MIDNIGHT, at, flow, flow_frame, rows_of
+from tests.builders import MIDNIGHT, at, csv_line, flow, flow_frame, rows_of
+from tests.compare import assert_same_table, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +45,10 @@ def test_a_resumed_replay_equals_an_unbroken_one(spark, flows, tmp_path):
     PacedReplay(flows, unbroken, rate=40, start_epoch=MIDNIGHT).send(wait=False)
     PacedReplay(flows, stopped, rate=40, start_epoch=MIDNIGHT).send(wait=False, stop_after=130)
     assert stopped.read(spark).count() == 130
-    torn.publish(unbroken.read(spark).where("message_id < 20 OR message_id BETWEEN 90 AND 110"))
+    torn.publish(unbroken.read(spark).where("shard_offset < 20 OR shard_offset BETWEEN 90 AND 110"))
 
     expected = rows_of(unbroken.read(spark))
-    assert [(row[0], row[3], row[4]) for row in expected] == [
+    assert sorted(row[2:5] for row in expected) == [
         (n + 1, at(n / 40), str(250 + 3 * n)) for n in range(250)
     ]
     for topic in (stopped, torn):
@@ -57,22 +59,56 @@ def test_a_resumed_replay_equals_an_unbroken_one(spark, flows, tmp_path):
         assert reports == [(100, 250, 547, 2_475), (200, 250, 847, 4_975)]
 
 
-def test_a_waiting_replay_never_sends_early(spark, flows, tmp_path, caplog):
+@pytest.mark.parametrize(("rate", "n_sent"), [(5, 12), (90, 250)])
+def test_a_waiting_replay_sends_every_second_and_never_early(flows, tmp_path, caplog, rate, n_sent):
     steps = []
 
     class WatchedTopic(FolderTopic):
         def publish(self, messages):
-            sent_at = time.monotonic()
-            steps.append((sent_at, *messages.agg(F.min("message_id"), F.max("message_id")).first()))
+            sent_at, number = time.monotonic(), F.col("shard_offset")
+            steps.append((sent_at, *messages.agg(F.min(number), F.max(number)).first()))
             super().publish(messages)
 
-    replay = PacedReplay(flows, WatchedTopic(str(tmp_path)), rate=50)
+    replay = PacedReplay(flows, WatchedTopic(str(tmp_path)), rate)
     started = time.monotonic()
-    with caplog.at_level(logging.INFO, logger="flowgauge"):
-        replay.send()
-    assert [step[1:] for step in steps] == [(1, 100), (101, 200), (201, 250)]
-    assert all(sent_at - started >= (last - 1) / 50 for sent_at, _, last in steps)
-    assert caplog.messages == ["Sent 100/250", "Sent 200/250"]
+    replay.send(stop_after=n_sent)
+    assert [step[1:] for step in steps] == [(1, rate), (rate + 1, 2 * rate), (2 * rate + 1, n_sent)]
+    assert all(sent_at - started >= (last - 1) / rate for sent_at, _, last in steps)
+    assert caplog.messages == ["Sent 100/250", "Sent 200/250"][: n_sent // 100]
+
+
+def test_a_replay_of_csv_files_resumes_under_another_split_size(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, numbers in {"a.csv": range(1, 101), "b.csv": range(101, 501)}.items():
+        lines = (csv_line(flow(flow_duration=number)) for number in numbers)
+        (tmp_path / "in" / name).write_text("\n".join([",".join(HEADERS), *lines]))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    for split_size, stop_after in {"128m": 250, "7k": None}.items():
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+        PacedReplay(read_flows(session, str(tmp_path / "in")), topic).send(False, stop_after)
+    sent = rows_of(topic.read(spark).select("shard_offset", "message_key", "payload"))
+    found = [(number, int(key), json.loads(text)["Flow Duration"]) for number, key, text in sent]
+    assert found == [(n, n, n) for n in range(1, 501)]
+
+
+def test_replays_that_share_a_topic_keep_their_messages_apart(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    monday, tuesday = (flow_frame(spark, [flow(src_ip=source)] * 100) for source in "ab")
+    for flows, name in [(monday, ""), (tuesday, ""), (monday, "copy"), (monday, "")]:
+        PacedReplay(flows, topic, name=name).send(wait=False)
+    for _ in range(2):
+        publish_flows(monday, topic)
+    assert topic.read(spark).agg(F.count("*"), F.count_distinct("message_id")).first() == (500, 500)
+
+
+@pytest.mark.parametrize("data", ["tiny_dir", "awkward_dir", "empty_dir"])
+def test_every_record_of_every_export_is_classified_once(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    actual = streams.csv_replay_to_classifier(spark, data_dir).toArrow()
+    assert len(actual["message_id"].unique()) == actual.num_rows
+    expected = run_sql(sql.statement("_record_predictions"), data_dir)
+    assert_same_table(actual.drop_columns("message_id"), expected)
 
 
 def test_topic_addresses():

@@ -1,36 +1,68 @@
 """Keyed tables, journals and shared storage."""
 
+import random
 from dataclasses import replace
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from flowgauge.operators.spans import MAX_STRETCHES, Span, span_of
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
-from flowgauge.sinks.journal import Journal, Span
-from flowgauge.sinks.keyed import ByDay, KeyedTable, TableSpec
+from flowgauge.sinks import keyed
+from flowgauge.sinks.journal import Journal
+from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.storage import scratch_folder, shared_folder
-from tests.builders import MIDNIGHT, at, rows_of, write_table
+from tests.builders import MIDNIGHT, at, rows_of
 
 COLUMNS = "time TIMESTAMP, version INT, note STRING"
-SPEC = TableSpec("notes", COLUMNS, ("time",), ByDay("time"))
+SPEC = TableSpec("notes", COLUMNS, ("time",))
 
 
 def _files(folder):
     return set(folder.rglob("*.parquet"))
 
 
-def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_days(spark, tmp_path):
-    folder = tmp_path / "it's 100% odd"
-    table = KeyedTable(spark, SPEC, str(folder))
+def _numbered(spark, n_rows, step=1):
+    numbers = spark.range(0, n_rows * step, step)
+    return numbers.selectExpr("timestamp_seconds(id) AS time", f"{step} AS version", "'' AS note")
+
+
+def test_an_upsert_replaces_whole_rows(spark, tmp_path):
+    table = KeyedTable(spark, SPEC, str(tmp_path / "it's 100% [odd]"))
     assert table.read().dtypes == [("time", "timestamp"), ("version", "int"), ("note", "string")]
-    table.upsert(local_frame(spark, [(at(-1), 5, "a"), (at(0), 5, "b"), (at(1), 5, "c")], COLUMNS))
-    day_before = _files(folder / "notes" / "day=2016-02-23")
-    table.upsert(local_frame(spark, [(at(0), 1, None)], COLUMNS))
+    table.upsert(local_frame(spark, [(at(-1), 5, "a"), (at(0), 5, "b"), (None, 5, "c")], COLUMNS))
+    table.upsert(local_frame(spark, [(at(0), 1, None), (None, 2, "d")], COLUMNS))
     table.upsert(local_frame(spark, [], COLUMNS))
-    assert rows_of(table.read()) == [(at(-1), 5, "a"), (at(0), 1, None), (at(1), 5, "c")]
-    assert len(day_before) == 1 and day_before <= _files(folder)
+    assert rows_of(table.read()) == [(None, 2, "d"), (at(-1), 5, "a"), (at(0), 1, None)]
+
+
+def test_a_small_upsert_writes_its_own_rows_and_spares_open_readers(spark, tmp_path):
+    table = KeyedTable(spark, SPEC, str(tmp_path))
+    table.upsert(_numbered(spark, 200_000))
+    opened_before, files_before = spark.table(table.name), _files(tmp_path)
+    table.upsert(_numbered(spark, 200, step=999))
+    assert files_before < _files(tmp_path)
+    assert sum(pq.read_metadata(path).num_rows for path in _files(tmp_path) - files_before) == 200
+    assert rows_of(opened_before.groupBy("version").count()) == [(1, 200_000)]
+    assert rows_of(table.read().groupBy("version").count()) == [(1, 199_800), (999, 200)]
+
+
+def test_merging_keeps_the_rows_and_leaves_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGED_AT_ONCE", 3)
+    rng, expected, n_folders = random.Random(1), {}, []
+    for commit in range(1, 11):
+        rows = [(at(key), commit, "", rng.random() < 0.3) for key in rng.sample(range(12), 5)]
+        table = KeyedTable(spark, SPEC, str(tmp_path))
+        stored = table.upsert(local_frame(spark, rows, f"{COLUMNS}, withdrawn BOOLEAN"))
+        expected |= {row[0]: row for row in rows}
+        standing = sorted(row[:3] for row in expected.values() if not row[3])
+        assert rows_of(table.read()) == rows_of(table.read(F.lit(True))) == standing
+        assert rows_of(stored) == [row for row in standing if row[1] == commit]
+        n_folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
 
 
 def test_a_lower_version_never_replaces_a_higher_one(spark, tmp_path):
@@ -45,20 +77,30 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(local_frame(spark, [(at(0), 1, "safe")], COLUMNS))
     failing = table.read().withColumn("note", F.raise_error("task lost"))
     with pytest.raises(Exception, match="task lost"):
-        table.overwrite_partitions(failing)
+        table.upsert(failing)
     assert rows_of(table.read()) == [(at(0), 1, "safe")]
 
 
-def test_a_partition_is_restored_after_a_kill_between_delete_and_move(spark, tmp_path):
-    KeyedTable(spark, SPEC, str(tmp_path)).upsert(local_frame(spark, [(at(-1), 1, "a")], COLUMNS))
-    # What two killed writes leave behind: one had staged all its files, the other had not.
-    complete, partial = (tmp_path / "notes" / f".spark-staging-{job}" for job in (1, 2))
-    write_table(complete / "day=2016-02-24" / "0.parquet", COLUMNS, [(at(0), 1, "restored")])
-    write_table(complete / "day=2016-02-23" / "0.parquet", COLUMNS, [(at(-1), 1, "stale")])
-    write_table(partial / "day=2016-02-25" / "0.parquet", COLUMNS, [(at(86_400), 1, "partial")])
-    (complete / "_SUCCESS").touch()
-    reopened = KeyedTable(spark, SPEC, str(tmp_path))
-    assert rows_of(reopened.read()) == [(at(-1), 1, "a"), (at(0), 1, "restored")]
+def test_rows_that_were_written_but_not_committed_never_appear(spark, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("failure made up for the test")
+
+    def upsert(*row):
+        KeyedTable(spark, SPEC, str(tmp_path)).upsert(local_frame(spark, [row], COLUMNS))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(keyed, "make_folder", fail)
+        upsert(at(0), 1, "lost")
+    assert rows_of(KeyedTable(spark, SPEC, str(tmp_path)).read()) == []
+    upsert(at(1), 1, "kept")
+    assert rows_of(KeyedTable(spark, SPEC, str(tmp_path)).read()) == [(at(1), 1, "kept")]
+
+
+def test_a_missing_copy_is_created_before_the_first_write(spark, tmp_path):
+    table = KeyedTable(spark, SPEC, str(tmp_path), copy_to="spark_catalog.brand_new")
+    assert spark.table("brand_new.notes").dtypes == table.read().dtypes
+    table.upsert(local_frame(spark, [(at(0), 1, "a")], COLUMNS))
+    assert rows_of(spark.table("brand_new.notes")) == [(at(0), 1, "a")]
 
 
 def test_upserted_rows_are_copied_by_name_to_another_store(spark, tmp_path):
@@ -86,6 +128,7 @@ def test_a_journal_replaces_a_retried_batch_and_reads_only_a_span(spark, tmp_pat
         span = journal.span_of(rows)
         journal.append(rows, batch_id, span)
 
+    span = span.widen(5, 5)
     assert [row[0] for row in rows_of(journal.read(span))] == [at(-75), at(-70), at(130), at(135)]
     assert [row[0] for row in rows_of(journal.read(span, before_batch=2))] == [at(-70), at(130)]
     assert not any(f"period={MIDNIGHT // 60}/" in path for path in journal.read(span).inputFiles())
@@ -93,10 +136,17 @@ def test_a_journal_replaces_a_retried_batch_and_reads_only_a_span(spark, tmp_pat
     assert journal.extent(before_batch=1) is None
 
 
-def test_a_span_widens_into_neighbouring_periods_only():
-    span = Span(start=65, end=650, periods=frozenset({1, 10}), period_seconds=60)
-    assert span.widen(before=10) == Span(55, 650, frozenset({0, 1, 9, 10}), 60)
-    assert span.widen(after=10) == Span(65, 660, frozenset({1, 2, 10}), 60)
+def test_a_span_widens_each_stretch_and_merges_those_that_meet():
+    span = Span(((65, 70), (80, 90), (600, 650)))
+    assert span.widen(before=5) == Span(((60, 70), (75, 90), (595, 650)))
+    assert span.widen(after=10) == Span(((65, 100), (600, 660)))
+
+
+def test_the_span_of_a_long_backlog_is_short_and_complete(spark):
+    backlog = _numbered(spark, 5_000, step=500)
+    span = span_of(backlog, "time", cell_seconds=120)
+    assert len(span.stretches) <= MAX_STRETCHES
+    assert backlog.where(span.holds(F.col("time"))).count() == 5_000
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
