@@ -17,6 +17,7 @@ from flowgauge.session import local_frame
 from flowgauge.storage import cached, checkpoint, spool
 
 EDGES_PER_TASK = 100_000
+_ITERATIONS_PER_DRAW = 4
 _MOST_HOPS_PER_STRIDE = 8
 
 
@@ -43,31 +44,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(*ends).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the lowest node of its undirected ``component`` and that one's ``size``.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``leader``, one node that stands for its whole undirected component.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): nodes merge into a leader among
     their neighbours until no link is left. The graph shrinks geometrically, so even a long chain
-    takes a logarithmic number of iterations. The result does not depend on the random choices.
+    takes a logarithmic number of iterations. Lots are kept for a few iterations, in which a hub
+    inherits the best lot around it and so takes in all its neighbours at once.
     """
     links = spool(_undirected(edges))
     elections = []
-    for seed in count():
-        leaders = checkpoint(_elect_leaders(links, seed))
+    for iteration in count():
+        leaders = spool(_elect_leaders(links, seed=iteration // _ITERATIONS_PER_DRAW))
         elections.append(leaders)
         contracted = _rename(_rename(links, "src", leaders), "dst", leaders)
         links = spool(_undirected(contracted.where("src != dst")))
         if links.isEmpty():
             break
+    return reduce(lambda roots, leaders: _rename(leaders, "leader", roots), reversed(elections))
+
 
-    roots = elections.pop()
-    while elections:
-        roots = _rename(elections.pop(), "leader", roots)
-    roots = checkpoint(roots)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the lowest node of its undirected ``component`` and that one's ``size``."""
+    roots = spool(component_leaders(edges))
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return roots.join(checkpoint(groups), "leader").drop("leader")
+    return roots.join(spool(groups), "leader").drop("leader")
 
 
 def _with_loops(edges: DataFrame) -> DataFrame:
