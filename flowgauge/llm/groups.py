@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.llm.frames import settle
-from flowgauge.operators.graph import connected_components
+from flowgauge.operators.graph import component_leaders
 
 
 def deal_into_tiles(members: DataFrame, part_rows: int) -> DataFrame:
@@ -66,7 +66,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 def group_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` that has links, with the lowest ``first`` of its connected group as ``leader``."""
-    components = connected_components(links).select("node", "component")
+    components = component_leaders(links).withColumnRenamed("leader", "component")
     members = settle(nodes.select("node", "first").join(components.hint("shuffle_hash"), "node"))
     lowest = members.groupBy("component").agg(F.min("first").alias("leader"))
     return members.join(lowest.hint("rebalance"), "component").drop("component")

@@ -16,7 +16,7 @@ from flowgauge.llm.columns import document_key, let
 from flowgauge.llm.frames import attach, settle, with_fields
 from flowgauge.llm.groups import deal_into_tiles, group_leaders
 from flowgauge.llm.line_simhash import BlockSimHash, voters
-from flowgauge.operators.graph import connected_components
+from flowgauge.operators.graph import component_leaders
 
 # Both only schedule the work: the size from which a bucket gets a pivot, and that of its parts.
 _CROWD = 6
@@ -135,8 +135,8 @@ def _links(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
         one = F.struct("node", "blocks", "length")
         return rows.withColumn("one", one).withColumn("bucket", F.explode("buckets"))
 
-    crowds = connected_components(_verified(_meet_pivots(members(candidates)), candidates, similarity))
-    known = settle(crowds.select(F.col("node").alias("src"), F.col("component").alias("dst")))
+    crowds = component_leaders(_verified(_meet_pivots(members(candidates)), candidates, similarity))
+    known = settle(crowds.select(F.col("node").alias("src"), F.col("leader").alias("dst")))
     labelled = candidates.join(known, F.col("node") == F.col("src"), "left")
     meetings = _meet_other_groups(members(labelled.withColumn("label", F.coalesce("dst", "node"))))
     return known.union(_verified(meetings, candidates, similarity))
