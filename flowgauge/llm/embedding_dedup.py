@@ -164,12 +164,12 @@ def similar_vector_groups(
 
     Rows are linked only if their cosine, in double precision, is at least ``min_cosine``. A pair at
     that bound is found with probability ``recall``, closer pairs more surely, and equal vectors
-    always. ``n_links`` counts the other rows linked directly. ``component_id`` is the lowest id that
-    links reach, null only if all those ids are, and the rows that have it are kept.
+    always. ``n_links`` counts the other rows linked directly. ``component_id`` is the lowest id
+    that links reach, null only if all those ids are, and the rows that have it are kept.
 
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
-    nothing; nor do vectors of different lengths link. Repeated rows each get a result and are linked
-    with each other. Other columns are ignored. ``part_rows`` only sizes the units of work.
+    nothing; nor do vectors of different lengths link. Repeated rows each get a result and are
+    linked with each other. Other columns are ignored. ``part_rows`` only sizes the units of work.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise SettingsError("min_cosine must lie in (0, 1] and recall in (0, 1)")

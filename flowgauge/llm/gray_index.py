@@ -79,12 +79,14 @@ def _close_pairs(
     frontier = [(height, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while frontier:
         level, one, other = frontier.pop()
-        (left_mask, left_pattern), (right_mask, right_pattern) = left_levels[level], right_levels[level]
+        left_mask, left_pattern = left_levels[level]
+        right_mask, right_pattern = right_levels[level]
         wanted = (one < len(left_mask)) & (other < len(right_mask))
         if left is right:
             wanted &= one <= other
         one, other = one[wanted], other[wanted]
-        differences = (left_pattern[one] ^ right_pattern[other]) & left_mask[one] & right_mask[other]
+        known = left_mask[one] & right_mask[other]
+        differences = (left_pattern[one] ^ right_pattern[other]) & known
         for allowed, depth in enumerate(depths):
             close = np.bitwise_count(differences >> np.uint64(64 - depth)) <= allowed
             one, other, differences = one[close], other[close], differences[close]
@@ -101,7 +103,8 @@ def _close_pairs(
 def _search(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each segment, or pair of segments, a spanning forest of the links that it holds."""
     for batch in batches:
-        for rotation, own, partner in zip(batch["rotation"].to_pylist(), batch["own"], batch["partner"]):
+        rotations = batch["rotation"].to_pylist()
+        for rotation, own, partner in zip(rotations, batch["own"], batch["partner"]):
             both = left = right = own.values.to_numpy().view(np.uint64)
             if partner.is_valid:
                 right = partner.values.to_numpy().view(np.uint64)
@@ -128,7 +131,7 @@ def _segments(fingerprints: DataFrame, max_distance: int, segment_rows: int) ->
         return rank.bitwiseXOR(F.shiftrightunsigned(rank, 1))
 
     bits = gray_code(F.col("rank"))
-    return numbered.groupBy("rotation", F.expr(f"position DIV {segment_rows}").alias("segment")).agg(
+    return numbered.groupBy("rotation", F.expr(f"position DIV {segment_rows} AS segment")).agg(
         F.transform(F.sort_array(F.collect_list("rank")), gray_code).alias("members"),
         F.bitwise_not(F.bit_and(bits).bitwiseXOR(F.bit_or(bits))).alias("mask"),
         F.bit_and(bits).alias("pattern"),
@@ -164,10 +167,11 @@ def _segment_pairs(segments: DataFrame, max_distance: int) -> DataFrame:
 def hamming_links(
     fingerprints: DataFrame, max_distance: int, segment_rows: int = SEGMENT_ROWS
 ) -> DataFrame:
-    """Links (``src``, ``dst``) that connect distinct values of ``fingerprint`` as all close pairs do.
+    """Links of ``src`` and ``dst`` that connect distinct fingerprints as all close pairs do.
 
-    Each unit of work reduces its pairs to a spanning forest, so a dense cluster yields about as many
-    links as it has fingerprints. ``segment_rows`` bounds a unit and does not affect the groups.
+    Each unit of work reduces its pairs to a spanning forest, so a dense cluster yields about as
+    many links as it has fingerprints. ``segment_rows`` bounds a unit and does not affect the
+    groups.
     """
     segments = settle(_segments(fingerprints, max_distance, segment_rows))
     own = segments.select("rotation", "segment", F.col("members").alias("own"))

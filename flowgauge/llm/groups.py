@@ -34,7 +34,8 @@ def deal_into_tiles(members: DataFrame, part_rows: int) -> DataFrame:
     )
     main_parts, other_parts, lot = F.col("main_parts"), F.col("other_parts"), F.xxhash64("node")
     in_main = (main_parts > 0) & (F.col("label") == F.col("main_label"))
-    part = F.when(in_main, other_parts + F.pmod(lot, main_parts)).otherwise(F.pmod(lot, other_parts))
+    main_part = other_parts + F.pmod(lot, main_parts)
+    part = F.when(in_main, main_part).otherwise(F.pmod(lot, other_parts))
     n_partners = F.when(in_main, other_parts).otherwise(other_parts + main_parts)
     dealt = members.join(layouts.hint("rebalance"), "bucket").select(
         *members.columns,
@@ -65,7 +66,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def group_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` that has links, with the lowest ``first`` of its connected group as ``leader``."""
+    """Each linked ``node`` with its ``first``, and the lowest of its group as ``leader``."""
     components = component_leaders(links).withColumnRenamed("leader", "component")
     members = settle(nodes.select("node", "first").join(components.hint("shuffle_hash"), "node"))
     lowest = members.groupBy("component").agg(F.min("first").alias("leader"))

@@ -98,7 +98,7 @@ def is_private_key(data: bytes) -> bool:
 
 
 def is_sealed_key(headers: Sequence[str], data: bytes) -> bool:
-    """Whether armour headers announce an encrypted key (RFC 1421) and whole cipher blocks follow."""
+    """Whether armour headers announce an encrypted key (RFC 1421), and cipher blocks follow."""
     has_cipher = any(re.fullmatch(r"DEK-Info: [\w-]+,[0-9A-Fa-f]{16,32}", line) for line in headers)
     return has_cipher and len(data) >= 32 and len(data) % 8 == 0
 

@@ -1,8 +1,9 @@
 """SimHash fingerprints of lines and their pigeonhole keys, in generated code only.
 
 The random hyperplanes are sparse: each word votes on the bits of one block, which its hash picks.
-With dense ones, a typo in a line of twenty words flips a tenth of the bits and leaves hardly a block
-whole. Here a word that is added or removed disturbs at most one block, and a replaced one two.
+With dense ones, a typo in a line of twenty words flips a tenth of the bits and leaves hardly a
+block whole. Here a word that is added or removed disturbs at most one block, and a replaced one
+two.
 """
 
 from dataclasses import dataclass
@@ -50,7 +51,10 @@ def _block(tallies: list[Column], n_voters: Column) -> Column:
         return top_bits.bitwiseAND(_LANE_ONES << shift)
 
     spread = _either(majorities(shift, lanes) for shift, lanes in enumerate(tallies))
-    nibbles = (F.shiftright(spread, lane * (_LANE_BITS - 4)).bitwiseAND(0xF << 4 * lane) for lane in range(4))
+    nibbles = (
+        F.shiftright(spread, lane * (_LANE_BITS - 4)).bitwiseAND(0xF << 4 * lane)
+        for lane in range(4)
+    )
     return _either([F.shiftleft(n_voters, _BLOCK_BITS), *nibbles])
 
 
@@ -72,10 +76,11 @@ class BlockSimHash:
         return max(8, self.min_key_words * self.n_blocks // 2 + 1)
 
     def _with_ballots(self, lines: DataFrame) -> DataFrame:
-        """A row for every few ``voters`` from ``start`` on, with their ballots added up by block."""
+        """A row for every few ``voters`` from ``start`` on, with their ballots by block."""
         last = F.greatest(F.size("voters") - 1, F.lit(0))
         starts = F.explode(F.sequence(F.lit(0), last, F.lit(_BALLOTS_AT_ONCE)))
-        words = {f"hash{at}": F.get("voters", F.col("start") + at) for at in range(_BALLOTS_AT_ONCE)}
+        start = F.col("start")
+        words = {f"hash{at}": F.get("voters", start + at) for at in range(_BALLOTS_AT_ONCE)}
         hashes = {name: F.when(word.isNotNull(), F.xxhash64(word)) for name, word in words.items()}
 
         def ballot(word_hash: Column, block: int) -> Column:
@@ -89,7 +94,7 @@ class BlockSimHash:
         return lines.withColumn("start", starts).withColumns(hashes).withColumns(ballots)
 
     def fingerprint(self, lines: DataFrame) -> DataFrame:
-        """Replace ``voters`` by ``blocks``. The other columns identify a line; its repeats merge."""
+        """Replace ``voters`` by ``blocks``. The other columns identify a line; repeats merge."""
         names = [name for name in lines.columns if name != "voters"]
         counters = {}
         for block in range(self.n_blocks):
@@ -102,12 +107,12 @@ class BlockSimHash:
             F.count_if(F.col("start") == 0).alias("repeats"),
             *(F.sum(counter).alias(name) for name, counter in counters.items()),
         )
-        once = sums.withColumns({name: F.expr(f"coalesce({name} DIV repeats, 0)") for name in counters})
+        once = {name: F.expr(f"coalesce({name} DIV repeats, 0)") for name in counters}
         blocks = (
             _block([F.col(f"lanes{block}_{shift}") for shift in range(4)], F.col(f"n{block}"))
             for block in range(self.n_blocks)
         )
-        return once.select(*names, F.array(*blocks).alias("blocks"))
+        return sums.withColumns(once).select(*names, F.array(*blocks).alias("blocks"))
 
     def with_buckets(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``bucket`` of its ``blocks``."""
@@ -115,9 +120,11 @@ class BlockSimHash:
         one, other = (F.col("blocks")[F.col("pair")[side]] for side in (0, 1))
         n_one, n_other = F.shiftright(one, _BLOCK_BITS), F.shiftright(other, _BLOCK_BITS)
         # A key with an empty block has half the bits, so it serves only the lines that may need it.
-        needed = F.when(F.least(n_one, n_other) > 0, self.min_key_words).otherwise(self.words_for_a_key)
-        parts = F.col("table").cast("long"), one.bitwiseAND(_BLOCK_MASK), other.bitwiseAND(_BLOCK_MASK)
-        bucket = reduce(lambda high, low: F.shiftleft(high, _BLOCK_BITS).bitwiseOR(low), parts)
+        both_voted = F.least(n_one, n_other) > 0
+        needed = F.when(both_voted, self.min_key_words).otherwise(self.words_for_a_key)
+        bucket = F.col("table").cast("long")
+        for block in (one, other):
+            bucket = F.shiftleft(bucket, _BLOCK_BITS).bitwiseOR(block.bitwiseAND(_BLOCK_MASK))
         return (
             rows.select("*", F.posexplode(tables).alias("table", "pair"))
             .where(n_one + n_other >= needed)

@@ -50,7 +50,8 @@ def _with_weights(sources: DataFrame, mixture: Mixture) -> DataFrame:
         weight = F.when(F.isnull("source.name"), mixture.weights.get(None)).otherwise(named)
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     turns = F.lit([float(weight) for weight in mixture.weights])
-    numbered, _ = number_rows(sources.withColumn("last", F.isnull("source.name")), ["last", "source"], "turn")
+    sortable = sources.withColumn("is_null", F.isnull("source.name"))
+    numbered, _ = number_rows(sortable, ["is_null", "source"], "turn")
     weight = turns[((F.col("turn") - 1) % len(mixture.weights)).cast("int")]
     return numbered.select(*sources.columns, weight.alias("weight"))
 
@@ -77,7 +78,9 @@ def _with_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.withColumn("target", F.least(cap, weight * (level or 0.0))).drop("weight")
 
 
-def _plan(docs: DataFrame, mixture: Mixture, key: Column, source: Column, size: Column) -> DataFrame:
+def _plan(
+    docs: DataFrame, mixture: Mixture, key: Column, source: Column, size: Column
+) -> DataFrame:
     sized = settle(
         docs.select(
             key.alias("key"),
@@ -90,7 +93,9 @@ def _plan(docs: DataFrame, mixture: Mixture, key: Column, source: Column, size:
     targets = settle(_with_targets(_with_weights(sources, mixture), mixture))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES)
     expecting = settle(sized.join(targets, "source").withColumn("expected", rate))
-    summed = with_running(expecting, ["source"], ["size", "key", "row"], reach=running_sum("expected"))
+    summed = with_running(
+        expecting, ["source"], order_by=["size", "key", "row"], reach=running_sum("expected")
+    )
 
     lot = F.pmod(F.xxhash64(F.lit(mixture.seed), "source"), F.lit(_OFFSET_STEPS))
     end = F.col("reach") + (lot / _OFFSET_STEPS).cast(_COPIES)
@@ -148,7 +153,8 @@ def mix_sources(
     size = _word_count(text_column) if size is None else size
     key, source = document_key(id_column, text_column), _source(source_column)
     plan = _plan(docs, mixture, key, source, size).where("copies > 0")
-    taken = plan.groupBy(F.struct("key", "source").alias("key")).agg(F.sum("copies").alias("copies"))
+    by_document = plan.groupBy(F.struct("key", "source").alias("key"))
+    taken = by_document.agg(F.sum("copies").alias("copies"))
     full_key = F.struct(key.alias("key"), source.alias("source"))
     chosen, facts = attach(docs, full_key, settle(taken), "inner", once=True)
     copy = spare_name(chosen, "copy")

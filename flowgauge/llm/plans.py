@@ -1,10 +1,10 @@
 """Ready-made runs of the corpus operators over the whole tables of a data folder.
 
-Each is a function of ``(spark, data_dir)``. Where an operator's own output is bulky, the run reports
-it by counts and digests.
+Each is a function of ``(spark, data_dir)``. Where an operator's own output is bulky, the run
+reports it by counts and digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge.llm import bpe, warc
@@ -28,7 +28,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     vocabulary = bpe.load_vocabulary(VOCABULARY)
     encoded = bpe.encode(read_corpus_table(spark, data_dir), vocabulary, decode_again=True)
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
@@ -44,7 +44,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has seen no label of the held-out fifth."""
     docs = read_corpus_table(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = train_toxicity_model(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -97,10 +98,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, with counts and a digest of those that patterns alone find."""
 
-    def of_kinds(*kinds: str):
+    def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    def as_text(spans):
+    def as_text(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 

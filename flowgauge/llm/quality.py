@@ -107,7 +107,7 @@ def _count(items: Column, test: Callable[[Column], Column]) -> Column:
 
 
 def text_measures(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """A struct of the counts that rules can refer to. Only lines that hold a word count as lines."""
+    """A struct of the counts that rules can refer to. Only lines that hold a word count."""
     text = F.coalesce(text, F.lit(""))
 
     def is_stop_word(word: Column) -> Column:

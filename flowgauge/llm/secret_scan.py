@@ -94,13 +94,14 @@ def _scan(texts: pa.Array) -> pa.Array:
     """The spans of each text. Only texts in which RE2 sees a candidate become Python strings."""
     found = [[] for _ in range(len(texts))]
     for detector in _DETECTORS:
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
+        has_candidate = pc.match_substring_regex(texts, detector.pattern)
+        for row in pc.indices_nonzero(has_candidate).to_pylist():
             found[row] += detector.spans(texts[row].as_py())
     return pa.array([list(_outermost(spans)) for spans in found], pa.list_(_SPAN))
 
 
 def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each find in the whole text.
+    """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each find in a text.
 
     Positions count code points from 0, and ``end`` is exclusive. Spans are ordered by start; at one
     start the kinds of pattern come first, in this order:

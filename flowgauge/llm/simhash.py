@@ -56,7 +56,7 @@ def _fingerprint_groups(
     text_column: str,
     segment_rows: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``; and each fingerprint's ``first`` key and ``leader``."""
+    """Each row's ``key`` and ``fingerprint``; each fingerprint's ``first`` key and ``leader``."""
     prints = settle(
         docs.select(
             document_key(id_column, text_column).alias("key"),
@@ -67,7 +67,7 @@ def _fingerprint_groups(
     nodes = distinct.withColumn("node", F.col("fingerprint"))
     leaders = group_leaders(nodes, hamming_links(distinct, max_distance, segment_rows))
     groups = nodes.join(leaders.drop("first"), "node", "left")
-    return prints, groups.select("fingerprint", "first", F.coalesce("leader", "first").alias("leader"))
+    return prints, groups.withColumn("leader", F.coalesce("leader", "first"))
 
 
 def near_duplicate_groups(
@@ -83,8 +83,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no such
     link is missed. ``component_id`` is the lowest id that links reach; it is null only if all those
     ids are. Null and empty texts share a fingerprint, and so a group. Repeated rows each get a
-    result, and other columns are ignored. Texts are read once and never shuffled; copies are reduced
-    to one fingerprint before the search.
+    result, and other columns are ignored. Texts are read once and never shuffled; copies are
+    reduced to one fingerprint before the search.
     """
     prints, groups = _fingerprint_groups(
         docs, shingle_words, max_distance, id_column, text_column, segment_rows

@@ -13,13 +13,17 @@ import pyarrow as pa
 from flowgauge.llm.batches import chunks
 from flowgauge.llm.subwords import subword_bags
 
+# The shares in a smaller bag are noisy, so it counts for less when buckets are chosen.
+_FULL_WEIGHT_BAG = 4_000
+
 
 @dataclass(frozen=True)
 class Training:
     """The shape of a model and how it is fitted.
 
-    Only the ``n_embedded`` buckets that go most clearly with the label get a vector other than zero.
-    A few words make a text toxic, and a free vector for every n-gram would learn the rest by heart.
+    Only the ``n_embedded`` buckets that go most clearly with the label get a vector other than
+    zero. A few words make a text toxic, and a free vector for every n-gram would learn the rest by
+    heart.
     """
 
     bucket_bits: int = 21
@@ -66,15 +70,17 @@ def _telling_buckets(texts: pa.Array, labels: np.ndarray, training: Training) ->
     for chunk in chunks(texts):
         bags = subword_bags(chunk, training.bucket_bits)
         surprise, start = surprises[start : start + len(chunk)], start + len(chunk)
-        # The shares of a short text are noisy, so it counts for less.
-        weight = np.minimum(bags.bag_sizes, 4_000)
+        weight = np.minimum(bags.bag_sizes, _FULL_WEIGHT_BAG)
         covariance += bags.spread(weight * surprise)
         variance += bags.spread(weight**2 * (surprise**2 + surprises.var()) / bags.bag_sizes)
     seen = np.flatnonzero(variance)
-    return seen[np.argsort(-covariance[seen] ** 2 / variance[seen], kind="stable")[: training.n_embedded]]
+    evidence = covariance[seen] ** 2 / variance[seen]
+    return seen[np.argsort(-evidence, kind="stable")[: training.n_embedded]]
 
 
-def _descend(shares: np.ndarray, labels: np.ndarray, start: SubwordModel, training: Training) -> None:
+def _descend(
+    shares: np.ndarray, labels: np.ndarray, start: SubwordModel, training: Training
+) -> None:
     """Minimise the cross-entropy with Adam, in place, shrinking whole embeddings towards zero."""
     embeddings, output, bias = parameters = start.embeddings, start.output, start.bias
     momenta = [np.zeros_like(values) for values in parameters]
@@ -85,7 +91,8 @@ def _descend(shares: np.ndarray, labels: np.ndarray, start: SubwordModel, traini
         errors = (_softmax(logits) - np.eye(2)[labels]) / len(labels)
         by_bucket = (errors.astype(np.float32).T @ shares).T
         decay = penalty * np.linalg.norm(embeddings, axis=1).sum() / 2
-        gradients = by_bucket @ output.T, embeddings.T @ by_bucket + decay * output, errors.sum(axis=0)
+        by_output = embeddings.T @ by_bucket + decay * output
+        gradients = by_bucket @ output.T, by_output, errors.sum(axis=0)
         rate = training.learning_rate * min(step / 20, 1 - (step - 1) / training.steps)
         for at, (values, gradient) in enumerate(zip(parameters, gradients)):
             momenta[at] = 0.9 * momenta[at] + 0.1 * gradient
@@ -112,11 +119,8 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
     if not len(buckets):
         return model
 
-    shares = np.empty((len(texts), len(buckets)), np.float32)
-    start = 0
-    for chunk in chunks(texts):
-        shares[start : start + len(chunk)] = subword_bags(chunk, training.bucket_bits).columns(buckets)
-        start += len(chunk)
+    bags = (subword_bags(chunk, training.bucket_bits) for chunk in chunks(texts))
+    shares = np.vstack([some.columns(buckets) for some in bags])
     # Descent runs on standardised shares, and the standardisation is then folded into the model.
     means = shares.mean(axis=0)
     shares -= means

@@ -37,7 +37,8 @@ class SubwordBags:
         """The transpose of :meth:`average`: each text's value, shared out over its bag."""
         shares = np.repeat(values / self.bag_sizes, self.words_per_text)
         by_word = np.bincount(self.words, shares, len(self.subwords_per_word))
-        return np.bincount(self.subwords, np.repeat(by_word, self.subwords_per_word), self.n_buckets)
+        by_subword = np.repeat(by_word, self.subwords_per_word)
+        return np.bincount(self.subwords, by_subword, self.n_buckets)
 
     def columns(self, buckets: np.ndarray) -> np.ndarray:
         """Some columns of the matrix in full: the share of each bucket in each text's bag."""
@@ -45,12 +46,13 @@ class SubwordBags:
         column_of[buckets] = np.arange(len(buckets))
         found = column_of[self.subwords]
         per_word = _sums((found >= 0).astype(np.int32), self.subwords_per_word)
-        by_word = pa.ListArray.from_arrays(np.append(0, per_word.cumsum()).astype(np.int32), found[found >= 0])
-        in_order = by_word.take(self.words)
+        offsets = np.append(0, per_word.cumsum()).astype(np.int32)
+        in_order = pa.ListArray.from_arrays(offsets, found[found >= 0]).take(self.words)
         texts = np.repeat(np.arange(len(self.bag_sizes)), self.words_per_text)
-        cells = texts[pc.list_parent_indices(in_order)] * len(buckets) + in_order.flatten().to_numpy()
-        counts = np.bincount(cells, minlength=len(self.bag_sizes) * len(buckets))
-        return (counts.reshape(len(self.bag_sizes), -1) / self.bag_sizes[:, None]).astype(np.float32)
+        shares = np.zeros((len(self.bag_sizes), len(buckets)), np.float32)
+        np.add.at(shares, (texts[pc.list_parent_indices(in_order)], in_order.flatten()), 1)
+        shares /= self.bag_sizes[:, None]
+        return shares
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -95,4 +97,6 @@ def subword_bags(texts: pa.Array, bucket_bits: int) -> SubwordBags:
     words_per_text, words = np.bincount(owners, minlength=len(texts)), distinct.indices.to_numpy()
     subwords, subwords_per_word = _subwords(distinct.dictionary, bucket_bits)
     bag_sizes = _sums(subwords_per_word[words], words_per_text) + PADDING
-    return SubwordBags(1 << bucket_bits, words_per_text, words, subwords_per_word, subwords, bag_sizes)
+    return SubwordBags(
+        1 << bucket_bits, words_per_text, words, subwords_per_word, subwords, bag_sizes
+    )

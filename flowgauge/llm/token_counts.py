@@ -43,8 +43,8 @@ def count_tokens(
         return pa.array(counts.tolist(), pa.list_(pa.int64()))
 
     counts = apply_kernel(count, text_or_empty(text_column), "array<bigint>")
-    by_name = F.map_from_arrays(F.lit(list(tokenizers)), counts)
-    return docs.select("doc_id", "source", "lang", F.explode(by_name).alias("tokenizer", "n_tokens"))
+    by_name = F.explode(F.map_from_arrays(F.lit(list(tokenizers)), counts))
+    return docs.select("doc_id", "source", "lang", by_name.alias("tokenizer", "n_tokens"))
 
 
 def _net(rows: DataFrame, *keys: str) -> DataFrame:
@@ -76,7 +76,7 @@ class TokenLedger:
         self.folder = folder
 
     def totals(self) -> DataFrame:
-        """``n_docs`` and ``n_tokens`` per ``source``, ``lang`` and ``tokenizer`` that has documents."""
+        """``n_docs`` and ``n_tokens`` per ``source``, ``lang`` and ``tokenizer`` in use."""
         return self._read(self._commits()[-1:], "totals", _TOTALS)
 
     def commit(
@@ -84,11 +84,11 @@ class TokenLedger:
     ) -> bool:
         """Apply a batch, unless one with its id has been applied; returns whether it was new.
 
-        ``deletes`` lists each ``doc_id`` that leaves, under all tokenizers; unknown and repeated ids
-        do no harm. ``counts``, as from :func:`count_tokens`, then replace what is held for their
-        document and tokenizer, which also moves a document to a new source or language. Rows of one
-        batch that share an id all count, and are revised or deleted together. Null is an id, source,
-        language or tokenizer like any other, and a null count is 0.
+        ``deletes`` lists each ``doc_id`` that leaves, under all tokenizers; unknown and repeated
+        ids do no harm. ``counts``, as from :func:`count_tokens`, then replace what is held for
+        their document and tokenizer, which also moves a document to a new source or language. Rows
+        of one batch that share an id all count, and are revised or deleted together. Null is an id,
+        source, language or tokenizer like any other, and a null count is 0.
         """
         earlier = self._commits()
         if any(commit.batch_id == batch_id for commit in earlier):
@@ -105,9 +105,10 @@ class TokenLedger:
     def _deltas(
         self, earlier: list[_Commit], counts: DataFrame | None, deletes: DataFrame | None
     ) -> DataFrame:
-        nothing = local_frame(self.spark, [], _DELTAS)
-        measures = {"n_docs": F.lit(1), "n_tokens": F.coalesce("n_tokens", F.lit(0))}
-        added = nothing if counts is None else settle(counts.withColumns(measures).to(nothing.schema))
+        added = nothing = local_frame(self.spark, [], _DELTAS)
+        if counts is not None:
+            measures = {"n_docs": F.lit(1), "n_tokens": F.coalesce("n_tokens", F.lit(0))}
+            added = settle(counts.withColumns(measures).to(nothing.schema))
         leaving = (nothing if deletes is None else deletes).select("doc_id")
         if not earlier:
             return _net(added, "doc_id", *_GROUP)
@@ -121,7 +122,7 @@ class TokenLedger:
             added.select("doc_id", F.struct("tokenizer").alias("revised"))
             .unionByName(leaving, allowMissingColumns=True)
             .groupBy(F.col("doc_id").alias("ordered_id"))
-            .agg(F.collect_set("revised").alias("revised"), F.bool_or(F.isnull("revised")).alias("gone"))
+            .agg(F.collect_set("revised").alias("revised"), F.expr("any(revised IS NULL) AS gone"))
         )
         retracted = (
             held.join(orders.hint("rebalance"), F.col("doc_id").eqNullSafe(F.col("ordered_id")))
@@ -132,7 +133,7 @@ class TokenLedger:
 
     def _commits(self) -> list[_Commit]:
         markers = (name.split("_") for name in children(self.spark, f"{self.folder}/commits"))
-        return sorted(_Commit(int(sequence), attempt, int(batch)) for sequence, attempt, batch in markers)
+        return sorted(_Commit(int(at), attempt, int(batch)) for at, attempt, batch in markers)
 
     def _path(self, commit: _Commit, table: str) -> str:
         return f"{self.folder}/attempts/{commit.attempt}/{table}"

@@ -11,26 +11,27 @@ from flowgauge.llm.batches import apply_kernel
 from flowgauge.llm.columns import text_or_empty
 from flowgauge.llm.frames import settle
 from flowgauge.llm.subword_model import SubwordModel, Training, fit
+from flowgauge.session import local_frame
 
 
 def _examples(texts: DataFrame, verdicts: DataFrame, per_label: int, max_bytes: int) -> pa.Table:
     """Up to ``per_label`` whole texts of each label, drawn by lot, of ``max_bytes`` in all."""
 
-    def draw(rows: DataFrame, *identity: str) -> DataFrame:
-        lots = rows.withColumn("lot", F.xxhash64(*identity))
-        clean, toxic = (lots.where(F.col("label") == label).orderBy("lot") for label in (0, 1))
+    def draw(rows: DataFrame) -> DataFrame:
+        clean, toxic = (rows.where(F.col("label") == label).orderBy("lot") for label in (0, 1))
         return clean.limit(per_label).union(toxic.limit(per_label))
 
-    # Ids are drawn first, so that only their texts move. An id may have many texts: hence two draws.
-    found = settle(texts.join(F.broadcast(draw(verdicts, "id").drop("lot")), "id").distinct())
-    found = found.withColumn("lot", F.xxhash64("id", "text"))
-    sizes = draw(found.select("id", "text", "label"), "id", "text").select("lot", F.octet_length("text"))
+    # Ids are drawn first, so that only their texts move. An id may have many, hence two draws.
+    ids = draw(verdicts.withColumn("lot", F.xxhash64("id")))
+    labelled = texts.join(F.broadcast(ids), "id").distinct()
+    found = settle(labelled.withColumn("lot", F.xxhash64("id", "text")))
+    sizes = draw(found.select("lot", F.octet_length("text"), "label")).drop("label")
     admitted, room = [], max_bytes
     for lot, n_bytes in sorted(sizes.collect()):
         if n_bytes <= room:
             admitted.append(lot)
             room -= n_bytes
-    lots = texts.sparkSession.createDataFrame(pa.table({"lot": pa.array(admitted, pa.int64())}))
+    lots = local_frame(texts.sparkSession, zip(admitted), "lot BIGINT")
     return found.join(F.broadcast(lots), "lot").toArrow().sort_by("lot")
 
 
@@ -54,7 +55,7 @@ def train_toxicity_model(
     conflicting labels is toxic, and repeated rows count once. With no labels every score is 0.5.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+    marks = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label")
     by_id = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     verdicts = settle(by_id.join(texts.select("id").distinct(), "id"))
     sample = _examples(texts, verdicts, max_examples_per_label, max_sample_bytes)
@@ -69,7 +70,8 @@ def train_toxicity_model(
 def score_toxicity(docs: DataFrame, model: SubwordModel, text_column: str = "text") -> DataFrame:
     """Add or replace ``toxicity``, the probability from 0 to 1 that the whole text is toxic.
 
-    Each row is scored alone, repeated or not, without a shuffle. A null or empty text gets the score
-    of a text in which the model knows no subword.
+    Each row is scored alone, repeated or not, without a shuffle. A null or empty text gets the
+    score of a text in which the model knows no subword.
     """
-    return docs.withColumn("toxicity", apply_kernel(model.score, text_or_empty(text_column), "double"))
+    score = apply_kernel(model.score, text_or_empty(text_column), "double")
+    return docs.withColumn("toxicity", score)

@@ -174,7 +174,9 @@ def coalesce_ranges(
         yield group
 
 
-def _read_files(places: Iterator[tuple], uri: str, max_gap: int, max_bytes: int) -> Iterator[Record]:
+def _read_files(
+    places: Iterator[tuple], uri: str, max_gap: int, max_bytes: int
+) -> Iterator[Record]:
     file_system, folder = FileSystem.from_uri(uri)
     for name, in_file in groupby(places, key=itemgetter(0)):
         ranges = ((offset, offset + length) for _, offset, length in in_file)
@@ -200,8 +202,9 @@ def read_records(
     )
     # The rows are tiny beside what they point to, so Spark must not merge their partitions by size.
     n_tasks = int(selection.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    places = selection.select("file", "offset", "length").repartitionByRange(n_tasks, "file", "offset")
-    return places.sortWithinPartitions("file", "offset").mapInArrow(
+    order = ["file", "offset"]
+    places = selection.select(*order, "length").repartitionByRange(n_tasks, *order)
+    return places.sortWithinPartitions(order).mapInArrow(
         lambda batches: _batches(read(_rows(batches)), _RECORDS), from_arrow_schema(_RECORDS)
     )
 
