@@ -51,13 +51,14 @@ def json_object(text: Column, fields: StructType) -> Column:
 
 
 def as_written(value: Column, text: Column, key: str) -> Column:
-    """The string ``value`` that :func:`json_object` gave for ``key``, a number spelled as in the text.
+    """The ``value`` that :func:`json_object` read for ``key``, with a number spelled as written.
 
-    The parser spells numbers anew, such as 1e3 as 1000.0. A value that may be one is read again from
-    the text with all its numbers in quotes.
+    The parser spells numbers anew, such as 1e3 as 1000.0. A value that may be one is read again
+    from the text with all its numbers in quotes.
     """
     quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
-    again = _using(quoted, lambda whole: F.from_json(whole, StructType().add(key, StringType()))[key])
+    shape = StructType().add(key, StringType())
+    again = _using(quoted, lambda whole: F.from_json(whole, shape)[key])
     return _using(value, lambda read: F.when(read.rlike(_RESPELLED_NUMBER), again).otherwise(read))
 
 

@@ -185,7 +185,7 @@ def classify_exports(
     output: str,
     stop_after: int | None = None,
 ) -> RecordPredictions:
-    """Send the unsent records of CSV files, given by location or as lines, and classify the topic."""
+    """Send the unsent records of CSV files, given by location or as lines, and classify them."""
     require(topic=topic, model=model_location, output=output)
     job = RecordPredictions(spark, output, load_model(spark, model_location))
     lines = read_lines(spark, exports) if isinstance(exports, str) else exports

@@ -86,7 +86,7 @@ def _is_pipeline(spark: SparkSession, location: str) -> bool:
 
 
 def model_table(spark: SparkSession, location: str) -> DataFrame:
-    """The versions in a model table, or the one of a pipeline that ends in a logistic regression."""
+    """The versions in a model table, or that of a pipeline which ends in a logistic regression."""
     if _is_pipeline(spark, location):
         regression = PipelineModel.load(location).stages[-1]
         weights = tuple(regression.coefficients.toArray().tolist())
@@ -125,7 +125,7 @@ def load_model(spark: SparkSession, location: str) -> LinearModel:
 
 
 def export_model(spark: SparkSession, model: LinearModel, location: str) -> None:
-    """Save ``model`` as a ``PipelineModel`` that any Spark job can load, in place of an earlier one.
+    """Save ``model`` as a ``PipelineModel`` for any Spark job to load, replacing an earlier one.
 
     It reads the vector ``features`` and adds ``probability`` and ``prediction``. It is written in
     full before it is moved into place, and the earlier one is kept in ``<location>.exports``.

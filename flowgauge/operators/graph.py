@@ -65,7 +65,7 @@ def component_leaders(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the lowest node of its undirected ``component`` and that one's ``size``."""
+    """Each ``node`` with the lowest node of its undirected ``component``, and its ``size``."""
     roots = spool(component_leaders(edges))
     groups = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")

@@ -24,7 +24,7 @@ def join_with_summary(
 
 
 def might_be_among(rows: DataFrame, column: str, max_values: int = 1_000) -> Column:
-    """A filter that passes all values that ``rows`` have in ``column``, for Parquet to skip pages by.
+    """A filter that passes every value of ``column`` in ``rows``, for Parquet to skip pages by.
 
     With more than ``max_values`` of them little could be skipped, and it passes everything.
     """

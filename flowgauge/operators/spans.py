@@ -63,8 +63,11 @@ class Span:
 
     def periods(self, seconds: int) -> set[int]:
         """The numbers of the epoch-aligned periods that the span overlaps."""
-        ranges = (range(start // seconds, (end - 1) // seconds + 1) for start, end in self.stretches)
-        return set().union(*ranges)
+        return {
+            period
+            for start, end in self.stretches
+            for period in range(start // seconds, (end - 1) // seconds + 1)
+        }
 
 
 def span_of(rows: DataFrame, time: str, cell_seconds: int) -> Span | None:

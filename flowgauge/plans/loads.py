@@ -73,14 +73,16 @@ def monitor_tables_live_read(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace, n_stretches = f"monitor_{uuid.uuid4().hex}", 4
     output = scratch_folder(spark, "monitor")
     tables = jobs.open_monitor_tables(spark, output, "spark_catalog", namespace)
+    logs = (read_table(spark, data_dir, name) for name in ("tracker_writes", "popularity_writes"))
     readers = []
-    for table, log_name in zip(tables, ["tracker_writes", "popularity_writes"]):
-        writes, n_writes = number_rows(read_table(spark, data_dir, log_name), ["write_id"], "number")
+    for table, log in zip(tables, logs):
+        writes, n_writes = number_rows(log, ["write_id"], "number")
         for stretch in range(1, n_stretches + 1):
             done, last = (n_writes * step // n_stretches for step in (stretch - 1, stretch))
             tracker.apply_writes(table, writes.where(F.col("number").between(done + 1, last)))
-            opened = F.lit(table.spec.name).alias("table_name"), F.lit(stretch).alias("opened_after")
-            readers.append(spark.table(f"{namespace}.{table.spec.name}").select(*opened, "*"))
+            name = table.spec.name
+            opened = F.lit(name).alias("table_name"), F.lit(stretch).alias("opened_after")
+            readers.append(spark.table(f"{namespace}.{name}").select(*opened, "*"))
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), readers)
 
 

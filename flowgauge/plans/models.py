@@ -78,7 +78,8 @@ def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
             export_model(spark, model, location)
             pipeline = PipelineModel.load(location)
             terms = pipeline.stages[0].intercept, pipeline.stages[0].coefficients.toArray()
-            rows.append((model.model_id, *terms, *pipeline.transform(vectors).agg(*figures).first()))
+            verdicts = pipeline.transform(vectors).agg(*figures).first()
+            rows.append((model.model_id, *terms, *verdicts))
     columns = (
         "model_id BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>, n_scored BIGINT, "
         "n_flagged BIGINT, min_probability DOUBLE, avg_probability DOUBLE, max_probability DOUBLE"

@@ -138,7 +138,7 @@ class KeyedTable:
         unless another row brings it back. Returns the rows that were stored.
         """
         commit = self._last + 1
-        stands = ~F.col("withdrawn").eqNullSafe(True) if "withdrawn" in rows.columns else F.lit(True)
+        stands = F.expr("withdrawn IS NOT TRUE" if "withdrawn" in rows.columns else "true")
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
         changes = rows.select(*declared, F.lit(commit).cast("long"), stands).toDF(
             *self.schema.names, "_commit", "_stands"
@@ -192,16 +192,16 @@ class KeyedTable:
         if len(commits) == 1:
             return f"{oldest} WHERE _stands"
         contested = files(commits if self.spec.version else commits[1:])
+        precedence = f"struct({listed(self._precedence())})"
         winners = f"""
             SELECT newest.* FROM (
-                SELECT max_by(IF(_stands, struct({columns}), NULL), struct({listed(self._precedence())}))
-                    AS newest
+                SELECT max_by(IF(_stands, struct({columns}), NULL), {precedence}) AS newest
                 FROM {contested} GROUP BY {listed(self.spec.key)}
             ) WHERE newest IS NOT NULL"""
         if self.spec.version:
             return winners
-        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in map(_identifier, self.spec.key))
-        return f"{oldest} ANTI JOIN {contested} AS new ON {same_key} WHERE _stands UNION ALL {winners}"
+        same = " AND ".join(f"old.{key} <=> new.{key}" for key in map(_identifier, self.spec.key))
+        return f"{oldest} ANTI JOIN {contested} AS new ON {same} WHERE _stands UNION ALL {winners}"
 
     def _publish(self, verb: str) -> None:
         self.spark.sql(f"{verb} VIEW {self.name} AS {self._view()}")

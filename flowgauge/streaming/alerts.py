@@ -1,7 +1,8 @@
 """Alerts on streaks: runs of consecutive messages from one source that the classifier flags.
 
-A streak, or a piece of one, is a struct of its ``n_messages``, the time that it ``ended_at`` and its
-``opening``: the times and ids of as many first messages as an alert needs. Null is an empty one.
+A streak, or a piece of one, is a struct of its ``n_messages``, the time that it ``ended_at`` and
+its ``opening``: the times and ids of as many first messages as an alert needs. Null is an empty
+one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,8 +52,8 @@ def cut_minutes(verdicts: DataFrame, min_length: int) -> DataFrame:
     """Each source's minutes ``time``, ``cut`` at the unflagged messages.
 
     ``head`` is the piece before the first break and ``tail`` that after the last, null if there is
-    none. ``whole`` has those between two breaks that are long enough. No source or streak is gathered
-    in one task.
+    none. ``whole`` has those between two breaks that are long enough. No source or streak is
+    gathered in one task.
     """
     order = ["received_at", "message_id"]
     is_break = (~F.col("flagged")).cast("int")
@@ -98,16 +99,16 @@ def chain_minutes(minutes: DataFrame, min_length: int) -> DataFrame:
     in_order = Window.partitionBy("src_ip").orderBy("time")
     so_far = Window.partitionBy("src_ip", "streak").orderBy("time")
     handed_on = F.lag(F.coalesce("cut.tail", "cut.head")).over(in_order)
-    length = F.col("piece.n_messages")
+    length, total = F.col("piece.n_messages"), F.col("n_messages")
     # Only the pieces that reach into the opening are listed, and there are min_length at most.
-    opens = F.when((length > 0) & (F.col("n_messages") - length < min_length), F.col("piece.opening"))
+    opens = F.when((length > 0) & (total - length < min_length), F.col("piece.opening"))
     opening = F.slice(F.flatten(F.collect_list(opens).over(so_far)), 1, min_length)
     return (
         minutes.withColumn("piece", F.coalesce(handed_on, "seed"))
         .withColumn("restarts", F.lag("cut.tail").over(in_order).isNotNull())
         .withColumn("streak", F.count_if("restarts").over(in_order))
         .withColumn("n_messages", F.coalesce(F.sum(length).over(so_far), F.lit(0)))
-        .withColumn("before", _streak(F.col("n_messages"), F.max("piece.ended_at").over(so_far), opening))
+        .withColumn("before", _streak(total, F.max("piece.ended_at").over(so_far), opening))
         .select(*minutes.columns, "before")
     )
 
@@ -146,8 +147,8 @@ def _alert_changes(minutes: DataFrame, min_length: int) -> DataFrame:
         .groupBy(F.coalesce("new", "old")["first_message_id"])
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))
         .where("NOT old <=> new")
-        .selectExpr("coalesce(new, old) AS alert", "new IS NULL AS withdrawn", "old IS NULL AS is_new")
-        .select("alert.*", "withdrawn", "is_new")
+        .withColumn("alert", F.coalesce("new", "old"))
+        .selectExpr("alert.*", "new IS NULL AS withdrawn", "old IS NULL AS is_new")
     )
 
 
@@ -155,8 +156,8 @@ class TunnelAlerts(StreamJob):
     """Keeps ``tunnel_alerts`` current, and reports each alert that it raises or withdraws.
 
     A late message can lengthen or break a streak. So the job keeps every verdict, and a batch cuts
-    those minutes of a source anew that it adds to. Each stored minute knows the streak that was open
-    before it, so nothing earlier than the batch is read, however long ago a streak began.
+    those minutes of a source anew that it adds to. Each stored minute knows the streak that was
+    open before it, so nothing earlier than the batch is read, however long ago a streak began.
     """
 
     name = "tunnel_alerts"
@@ -202,7 +203,8 @@ class TunnelAlerts(StreamJob):
             .where("time >= since")
             .select("src_ip", "time", F.struct("before", "cut").alias("stored"))
         )
-        last_minutes = sources.select("src_ip", F.timestamp_seconds(F.lit(_LAST_MINUTE)).alias("time"))
+        last_minutes = sources.selectExpr("src_ip", f"timestamp_seconds({_LAST_MINUTE}) AS time")
+        latest_cut = F.coalesce(F.max("cut"), F.max("stored.cut"))
         first_stored = F.min(F.when(F.isnotnull("stored"), F.struct("time", "stored.before")))
         return (
             cut_minutes(verdicts.distinct(), self.min_length)
@@ -210,7 +212,7 @@ class TunnelAlerts(StreamJob):
             .unionByName(last_minutes, allowMissingColumns=True)
             .repartition("src_ip")
             .groupBy("src_ip", "time")
-            .agg(F.coalesce(F.max("cut"), F.max("stored.cut")).alias("cut"), F.max("stored").alias("stored"))
+            .agg(latest_cut.alias("cut"), F.max("stored").alias("stored"))
             .withColumn("seed", first_stored.over(Window.partitionBy("src_ip"))["before"])
         )
 
@@ -218,6 +220,8 @@ class TunnelAlerts(StreamJob):
         with cached(chain_minutes(affected, self.min_length)) as minutes:
             changes = _alert_changes(minutes, self.min_length)
             news = changes.where("is_new OR withdrawn").drop("is_new").orderBy("raised_at")
-            together(self.spark, lambda: self.table.upsert(changes), lambda: report_rows(news, "Alert: "))
+            together(
+                self.spark, lambda: self.table.upsert(changes), lambda: report_rows(news, "Alert: ")
+            )
             # Stored last: until then a retry finds the same changes, and afterwards none.
             self.minutes.upsert(minutes)

@@ -25,6 +25,8 @@ from flowgauge.streaming.base import (
 )
 from flowgauge.streaming.replay import RECORD_ORIGIN
 
+_VERDICT = "label INT, probability DOUBLE, prediction INT"
+
 
 class IntervalAccuracy(RunningAggregate):
     """Predictions made and their accuracy per interval, stored and logged after each batch."""
@@ -95,7 +97,8 @@ class IntervalAccuracy(RunningAggregate):
 def versions_in_force(models: DataFrame, first_second: int, last_second: int) -> DataFrame:
     """Each version that is in force between two epoch seconds, once per minute ``time`` of that.
 
-    It is in force from ``saved_at`` until ``replaced_at``. Of all earlier versions only one is read.
+    It is in force from ``saved_at`` until ``replaced_at``. Of all earlier versions only one is
+    read.
     """
     start, end = (F.timestamp_seconds(F.lit(second)) for second in (first_second, last_second + 1))
     saved_at, order = F.col("saved_at"), ["saved_at", "model_id"]
@@ -141,7 +144,8 @@ class VersionAccuracy(JournalledTable):
     def summarise(self, batch: DataFrame) -> DataFrame:
         second = F.unix_seconds("received_at")
         first, last = batch.agg(F.min(second), F.max(second)).first()
-        versions = versions_in_force(model_table(self.spark, self.model_location), first or 0, last or 0)
+        models = model_table(self.spark, self.model_location)
+        versions = versions_in_force(models, first or 0, last or 0)
         is_correct = (row_margin() > 0).cast("int") == F.col("label")
         return (
             batch.select("*", arrival_interval(MINUTE))
@@ -169,10 +173,7 @@ class Predictions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, model: LinearModel) -> None:
         super().__init__(spark, output)
         self.model = model
-        columns = (
-            "message_id BIGINT, received_at TIMESTAMP, "
-            "label INT, probability DOUBLE, prediction INT"
-        )
+        columns = f"message_id BIGINT, received_at TIMESTAMP, {_VERDICT}"
         self.table = Journal(spark, f"{output}/{self.name}", columns, "received_at")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -200,7 +201,7 @@ class RecordPredictions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, model: LinearModel) -> None:
         super().__init__(spark, output)
         self.model = model
-        columns = f"{RECORD_ORIGIN}, message_id BIGINT, label INT, probability DOUBLE, prediction INT"
+        columns = f"{RECORD_ORIGIN}, message_id BIGINT, {_VERDICT}"
         self.table = KeyedTable(spark, TableSpec(self.name, columns, ("message_id",)), output)
 
     def prepare(self, messages: DataFrame) -> DataFrame:

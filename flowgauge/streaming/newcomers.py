@@ -43,7 +43,8 @@ class NewSources(StreamJob):
     """Keeps ``new_sources`` current: those that sent no flow in ``history``, each message once.
 
     A batch is reduced to one row per source before it meets the history, so a busy source cannot
-    skew that join. Known and new sources are stored in order, so it reads only the pages of its own.
+    skew that join. Known and new sources are stored in order, so it reads only the pages of its
+    own.
     """
 
     name = "new_sources"

@@ -89,10 +89,10 @@ def publish_exports(lines: DataFrame, topic: Topic, stop_after: int | None = Non
 class PacedReplay:
     """Replays flows by rising ``flow_id`` at ``rate`` messages per second.
 
-    A message's offset is its sequence number from 1, and its time the moment it is due, counted from
-    ``start_epoch``. The replay is identified by its ``name`` and the content of its flows. The topic
-    itself is the record of progress: sending again adds exactly those messages of this replay that
-    it lacks, so a stopped replay resumes without a skip or a repeat.
+    A message's offset is its sequence number from 1, and its time the moment it is due, counted
+    from ``start_epoch``. The replay is identified by its ``name`` and the content of its flows. The
+    topic itself is the record of progress: sending again adds exactly those messages of this replay
+    that it lacks, so a stopped replay resumes without a skip or a repeat.
     """
 
     def __init__(
