@@ -11,10 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm import line_matching as matching
 from flowgauge.llm.columns import document_key, let
 from flowgauge.llm.frames import attach, settle, with_fields
 from flowgauge.llm.groups import deal_into_tiles, group_leaders
+from flowgauge.llm.line_matching import (
+    allowed_edits,
+    has_words,
+    is_edit_similar,
+    normal_words,
+    shorthand,
+)
 from flowgauge.llm.line_simhash import BlockSimHash, voters
 from flowgauge.operators.graph import component_leaders
 
@@ -28,7 +34,7 @@ class LineSimilarity:
     """When two lines that differ after normalisation are linked.
 
     Their fingerprints must share a bucket of ``hashing`` and differ in at most ``max_distance``
-    bits, and their edit similarity must be ``min_similarity`` or more.
+    bits, and their edit similarity over words must be ``min_similarity`` or more.
     """
 
     min_similarity: float = 0.8
@@ -38,7 +44,7 @@ class LineSimilarity:
     def is_plausible(self, one: Column, other: Column) -> Column:
         """Whether ``blocks`` and ``length`` of two candidates leave room for a link."""
         distance = self.hashing.distance(one["blocks"], other["blocks"])
-        edits = matching.allowed_edits(one["length"], other["length"], self.min_similarity)
+        edits = allowed_edits(one["length"], other["length"], self.min_similarity)
         return (distance <= self.max_distance) & (F.abs(one["length"] - other["length"]) <= edits)
 
 
@@ -48,10 +54,11 @@ def _variants(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     # The spellings of a line that has keys meet in its buckets, which spares normalising them all.
     will_meet = F.size("voters") >= hashing.words_for_a_key
+    line_hash = F.when(will_meet, F.xxhash64(line)).otherwise(F.xxhash64(normal_words(line)))
     identified = lines.withColumn("voters", voters(line)).select(
         "key.*",
         "line_no",
-        F.xxhash64(F.when(will_meet, line).otherwise(matching.normalised(line))).alias("line_hash"),
+        line_hash.alias("line_hash"),
         "voters",
     )
     place = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "line_no")
@@ -72,7 +79,7 @@ def _shared_buckets(variants: DataFrame, similarity: LineSimilarity) -> DataFram
 
 
 def _candidates(variants: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The variants that share a bucket, each with its normalised ``line`` from its first place."""
+    """The variants that share a bucket, each with the shorthand of its ``line``."""
     wanted = (
         variants.join(_shared_buckets(variants, similarity).hint("shuffle_hash"), "node")
         .groupBy(F.col("first.key").alias("key"))
@@ -82,7 +89,7 @@ def _candidates(variants: DataFrame, texts: DataFrame, similarity: LineSimilarit
     def spelled_out(lines: Column) -> Column:
         return F.transform(
             "nodes",
-            lambda node: node.withField("line", matching.normalised(lines[node.first.line_no])),
+            lambda node: node.withField("line", shorthand(normal_words(lines[node.first.line_no]))),
         )
 
     found = texts.join(wanted.hint("rebalance").hint("shuffle_hash"), "key")
@@ -102,7 +109,7 @@ def _verified(meetings: DataFrame, candidates: DataFrame, similarity: LineSimila
     for end in ("src", "dst"):
         lines = candidates.select(F.col("node").alias(end), F.col("line").alias(f"{end}_line"))
         pairs = pairs.join(lines.hint("shuffle_hash"), end)
-    similar = matching.is_edit_similar(pairs.src_line, pairs.dst_line, similarity.min_similarity)
+    similar = is_edit_similar(pairs.src_line, pairs.dst_line, similarity.min_similarity)
     return pairs.where(similar).select("src", "dst")
 
 
@@ -188,7 +195,7 @@ def dedup_lines(
 
     def rewritten(lines: Column) -> Column:
         numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
-        going = F.filter(F.array_except(numbers, firsts), lambda at: matching.has_words(lines[at]))
+        going = F.filter(F.array_except(numbers, firsts), lambda at: has_words(lines[at]))
         return let(F.array_except(numbers, going), lambda staying: outcome(lines, staying))
 
     return with_fields(joined, let(F.split(text_column, "\n"), rewritten)).drop(facts)

@@ -1,12 +1,11 @@
-"""Column expressions that normalise lines and compare them by edit distance."""
+"""Column expressions that normalise lines and compare them by edit distance over words."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowgauge.llm.columns import let
-
 _WORD = r"[\p{IsAlphabetic}\p{N}]++"
-_SNIPPET = 12
+_PIECE_WORDS = 512
+_FIRST_SIGN, _N_SIGNS = 0x10000, 1 << 20
 
 
 def has_words(line: Column) -> Column:
@@ -14,10 +13,21 @@ def has_words(line: Column) -> Column:
     return line.rlike(_WORD)
 
 
-def normalised(line: Column) -> Column:
+def normal_words(line: Column) -> Column:
     """A line's runs of letters and digits, in lower case, with 0 for every digit from 1 to 9."""
-    folded = F.regexp_replace(F.lower(line), "[1-9]", "0")
-    return F.array_join(F.regexp_extract_all(folded, F.lit(_WORD), 0), " ")
+    return F.regexp_extract_all(F.regexp_replace(F.lower(line), "[1-9]", "0"), F.lit(_WORD), 0)
+
+
+def shorthand(words: Column) -> Column:
+    """A string with one character per word, so that ``levenshtein`` counts edits of words.
+
+    The character is picked by hash, so two different words are confused once in a million.
+    """
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(F.xxhash64(word).bitwiseAND(_N_SIGNS - 1) + _FIRST_SIGN), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
 def allowed_edits(left_length: Column, right_length: Column, min_similarity: float) -> Column:
@@ -26,49 +36,26 @@ def allowed_edits(left_length: Column, right_length: Column, min_similarity: flo
     return F.floor(longer * (1 - min_similarity) + 1e-6).cast("int")
 
 
-def _piecewise_distance(left: Column, right: Column, lengths: Column) -> Column:
-    """An upper bound on the edit distance, which is nearly tight if the edits are scattered.
+def _piecewise_distance(left: Column, right: Column, n_pieces: Column) -> Column:
+    """An upper bound on the edit distance in linear time: the sum over corresponding pieces."""
 
-    Walking along the left line, both are cut wherever a snippet of it turns up near its expected
-    place on the right. Editing piece by piece is one way to turn one line into the other.
-    """
-    stride = F.greatest(F.sqrt(lengths[0]).cast("int"), F.lit(3 * _SNIPPET))
-    slack = stride + F.abs(lengths[0] - lengths[1])
-
-    def cut(left_at: Column, right_at: Column, cost: Column) -> Column:
-        return F.struct(left_at.alias("left"), right_at.alias("right"), cost.alias("cost"))
-
-    def advance(last: Column, left_at: Column, right_at: Column) -> Column:
-        one = F.substr(left, last.left, left_at - last.left)
-        other = F.substr(right, last.right, right_at - last.right)
-        return cut(left_at, right_at, last.cost + F.levenshtein(one, other))
-
-    def step(last: Column, at: Column) -> Column:
-        size = at - last.left
-        expected = last.right + size
-        found = F.position(F.substr(left, at, F.lit(_SNIPPET)), right, F.greatest(last.right, expected - slack))
-        resumed = let(
-            found,
-            lambda there: F.when(there.between(1, expected + slack), advance(last, at, there)).otherwise(last),
-        )
-        unchanged = F.substr(left, last.left, size) == F.substr(right, last.right, size)
-        return F.when(unchanged, cut(at, expected, last.cost)).otherwise(resumed)
+    def piece(line: Column, number: Column) -> Column:
+        size = F.ceil(F.length(line) / n_pieces).cast("int")
+        return F.substr(line, number * size + 1, size)
 
     return F.aggregate(
-        F.sequence(F.lit(1), F.greatest(lengths[0] - _SNIPPET, F.lit(1)), stride),
-        cut(F.lit(1), F.lit(1), F.lit(0)),
-        step,
-        lambda last: advance(last, lengths[0] + 1, lengths[1] + 1).cost,
+        F.sequence(F.lit(0), n_pieces - 1),
+        F.lit(0),
+        lambda total, number: total + F.levenshtein(piece(left, number), piece(right, number)),
     )
 
 
 def is_edit_similar(left: Column, right: Column, min_similarity: float) -> Column:
-    """Whether two lines lie within :func:`allowed_edits`, counted in characters.
+    """Whether two lines in :func:`shorthand` lie within :func:`allowed_edits`.
 
-    The answer is exact, but the quadratic computation is left for when a cheap bound cannot tell.
+    The answer is exact, but long lines are spared the quadratic computation if a bound can tell.
     """
-    lengths = F.length(left), F.length(right)
-    allowed = allowed_edits(*lengths, min_similarity)
-    exactly = F.call_function("levenshtein", left, right, allowed) >= 0
-    at_most = let(F.array(*lengths), lambda both: _piecewise_distance(left, right, both))
-    return F.when(at_most <= allowed, True).otherwise(exactly)
+    allowed = allowed_edits(F.length(left), F.length(right), min_similarity)
+    n_pieces = F.ceil(F.length(left) / _PIECE_WORDS).cast("int")
+    surely = (n_pieces > 1) & (_piecewise_distance(left, right, n_pieces) <= allowed)
+    return F.when(surely, True).otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowgauge.llm import frames, line_dedup
 from flowgauge.llm.line_dedup import LineSimilarity, dedup_lines
-from flowgauge.llm.line_matching import is_edit_similar
+from flowgauge.llm.line_matching import is_edit_similar, normal_words, shorthand
 from flowgauge.llm.line_simhash import BlockSimHash, voters
 from flowgauge.session import local_frame
 from tests.builders import rows_of
@@ -24,15 +24,16 @@ from tests.llm.corpus import (
 
 
 def _edit_distance(one, other):
-    letters, places = np.array(list(other), str), np.arange(len(other) + 1)
+    words, places = np.array(other, str), np.arange(len(other) + 1)
     row = places
-    for at, letter in enumerate(one, start=1):
-        row = np.append(at, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
+    for at, word in enumerate(one, start=1):
+        row = np.append(at, np.minimum(row[1:] + 1, row[:-1] + (words != word)))
         row = np.minimum.accumulate(row - places) + places
     return row[-1]
 
 
-def _is_similar(one, other):
+def _is_similar(*lines):
+    one, other = map(str.split, lines)
     return 5 * _edit_distance(one, other) <= max(len(one), len(other))
 
 
@@ -66,10 +67,15 @@ def test_every_bit_follows_the_majority_of_its_block(spark):
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(2)
     lines = [prose(n, rng.randint(12, 90)) for n in range(150)]
-    pairs = [(line, _with_other_words(rng, line, len(line) // rng.randint(15, 40))) for line in lines]
-    pairs += [("abcde", "abcdx"), ("abcd", "abcx"), ("", ""), ("é漢😀ab", "é漢ab"), ("ab " * 90, "ab " * 75)]
-    frame = local_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n INT, a STRING, b STRING")
-    actual = [similar for _, similar in rows_of(frame.select("n", is_edit_similar(frame.a, frame.b, 0.8)))]
+    edited = (_with_other_words(rng, line, len(line) // rng.randint(15, 40)) for line in lines)
+    pairs = list(zip(lines, edited))
+    long_line = prose("long", 1_500)
+    pairs += [("a b c d e", "a b c d é"), ("a b c d", "a b c"), ("", "")]
+    pairs += [(long_line, f"{prose(n, n)} {long_line}") for n in (1, 375, 376)]
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    frame = local_frame(spark, rows, "n INT, a STRING, b STRING")
+    similar = is_edit_similar(*(shorthand(normal_words(frame[side])) for side in "ab"), 0.8)
+    actual = [verdict for _, verdict in rows_of(frame.select("n", similar))]
     assert actual == [_is_similar(*pair) for pair in pairs]
     assert 30 < sum(actual) < 130
 
@@ -86,7 +92,8 @@ def test_groups_equal_verifying_all_pairs_in_every_bucket(spread_spark, monkeypa
 
     prints = _fingerprints(spread_spark, lines)
     blocks = dict(prints.collect())
-    buckets = dict(BlockSimHash().with_buckets(prints).groupBy("n").agg(F.collect_set("bucket")).collect())
+    entries = BlockSimHash().with_buckets(prints)
+    buckets = dict(entries.groupBy("n").agg(F.collect_set("bucket")).collect())
 
     def is_linked(a, b):
         distance = sum(((x ^ y) & 0xFFFF).bit_count() for x, y in zip(blocks[a], blocks[b]))
@@ -98,7 +105,7 @@ def test_groups_equal_verifying_all_pairs_in_every_bucket(spread_spark, monkeypa
     texts = ["\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3)]
     result = rows_of(dedup_lines(documents(spread_spark, texts)))
     assert [line for row in result for line in row[1].splitlines()] == [lines[at] for at in firsts]
-    assert sum(row[-1] for row in result) == len(lines) - len(firsts) > 140
+    assert sum(row[-1] for row in result) == len(lines) - len(firsts) > 100
 
 
 def test_small_edits_are_caught_and_other_lines_stay(spark):
@@ -120,18 +127,23 @@ def test_a_crowd_of_variants_needs_few_comparisons_and_no_python(spark, monkeypa
         n_compared.append(meetings.count())
         return plausible_pairs(meetings, similarity)
 
+    def explaining(rows):
+        plans.append(physical_plan(rows))
+        return spool(rows)
+
     monkeypatch.setattr(line_dedup, "_plausible_pairs", counting)
-    monkeypatch.setattr(frames, "spool", lambda rows: plans.append(physical_plan(rows)) or spool(rows))
+    monkeypatch.setattr(frames, "spool", explaining)
     result = dedup_lines(documents(spark, texts))
     assert rows_of(result.where("text != ''").select("doc_id")) == [(0,)]
     assert sum(n_compared) < 20 * len(texts)
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop", " ".join([*plans, physical_plan(result)]))
+    plans.append(physical_plan(result))
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", " ".join(plans))
 
 
 def test_odd_rows_and_columns(spread_spark):
     line, other = prose(1, 30), prose(2, 30)
     cases = [
-        (1, f"Page 1 of 20\n\n---\n{line}\r\npage 7 OF 31!\n", f"Page 1 of 20\n\n---\n{line}\r\n", 1),
+        (1, f"Page 1/20\n\n---\n{line}\r\nPAGE 7, 31!\n", f"Page 1/20\n\n---\n{line}\r\n", 1),
         (2, f"---\n\n  {line.upper().replace(' ', ',  ')}", "---\n", 1),
         (3, other, other, 0),
         (3, other, other, 0),
