@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pads the rows of ids, and is the rank of every pair that cannot merge.
 _NONE = np.iinfo(np.int32).max
+# One merge per step takes quadratic time, which would be hours for a megabyte without a break.
+_WIDEST_MATRIX = 4_096
 
 
 class _PairTable:
@@ -115,6 +117,27 @@ class ByteBpe:
             beside = best[:, None] + [-1, 0]
             ranks[rows, beside] = self._pairs.lookup(ids[rows, beside], ids[rows, beside + 1])
 
+    def _merge_long_row(self, ids: np.ndarray) -> np.ndarray:
+        """Merge one padded row as :meth:`_merge_rows` would, but with equal pairs in one step.
+
+        That is sound up to the first merge which makes a pair of lower rank, so a step ends there.
+        """
+        ranks = self._pairs.lookup(ids[:-1], ids[1:])
+        while (lowest := ranks.min()) != _NONE:
+            at = np.flatnonzero(ranks == lowest)
+            overlap_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-1) > 1, at, 0))
+            at = at[(at - overlap_start) % 2 == 0]
+            merged = np.full(len(at), lowest)
+            before = np.where(np.diff(at, prepend=-2) == 2, lowest, ids[at - 1])
+            made = self._pairs.lookup(np.array([before, merged]), np.array([merged, ids[at + 2]]))
+            if len(urgent := np.flatnonzero(made.min(axis=0) < lowest)):
+                at = at[: urgent[0] + 1]
+            ids[at] = lowest
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+            beside = (at - np.arange(len(at)))[:, None] + [-1, 0]
+            ranks[beside] = self._pairs.lookup(ids[beside], ids[beside + 1])
+        return ids[ids != _NONE]
+
     def encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The ids of each piece. One that is a token as a whole is not merged."""
         whole = pc.index_in(pieces, self._tokens).fill_null(_NONE).to_numpy()
@@ -131,6 +154,11 @@ class ByteBpe:
             inside = (places >= 0) & (places < lengths[members, None])
             matrix = np.full(inside.shape, _NONE, np.int32)
             matrix[inside] = byte_ids[(starts[members, None] + places)[inside]]
+            if len(places) > _WIDEST_MATRIX:
+                for member, row in zip(members, matrix):
+                    tokens.append(self._merge_long_row(row))
+                    owners.append(np.full(len(tokens[-1]), member))
+                continue
             for numbers, finished in self._merge_rows(matrix):
                 present = finished != _NONE
                 owners.append(np.repeat(members[numbers], present.sum(axis=1)))
@@ -170,8 +198,7 @@ def encode(
     """Add the ``token_ids`` of every whole text, and with ``decode_again`` their ``decoded`` bytes.
 
     Rows are encoded one for one, repeated or not, without a shuffle. A null or empty text has no
-    ids. Columns that have the names of the new ones are replaced. Time is linear in the length of
-    a text, but quadratic in that of a single piece, such as an unbroken run of letters.
+    ids. Columns that have the names of the new ones are replaced.
     """
     text = text_or_empty(text_column)
     if not decode_again:

@@ -3,6 +3,7 @@
 import random
 import unicodedata
 from hashlib import sha256
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -24,7 +25,8 @@ def vocabulary():
 
 
 def test_whole_texts_encode_as_tiktoken_does(spark, folder_of, sample_texts, public_encoder):
-    texts = [*sample_texts, prose(1, 400_000), "a" * 5_001, " " * 3_000 + "x", "é漢" * 900]
+    texts = [*sample_texts, prose(1, 400_000), "a" * 200_001, " " * 3_000 + "x", "é漢" * 900]
+    texts.append(prose(2, 8_000).replace(" ", ""))
 
     def expected(text):
         ids = public_encoder()(text)
@@ -48,16 +50,18 @@ def test_all_kinds_of_characters_split_and_merge_alike(public_encoder, name):
     assert [text for text, ids in zip(texts, actual) if ids != public_encoder(name)(text)] == []
 
 
-@settings(deadline=None, max_examples=150, database=None)
+@settings(deadline=None, max_examples=300, database=None)
 @given(
     tokens=strategies.lists(strategies.text("ab", min_size=2, max_size=5), unique=True),
     texts=strategies.lists(strategies.text("ab ", max_size=30), max_size=6),
 )
 def test_any_ranking_merges_leftmost_lowest_first(tokens, texts):
     ranks = SINGLE_BYTES | {token.encode(): 256 + rank for rank, token in enumerate(tokens)}
-    public = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    actual = bpe.ByteBpe(ranks).encode(pa.array(texts, pa.string()))
-    assert actual.to_pylist() == [public.encode_ordinary(text) for text in texts]
+    vocabulary = {"pat_str": bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    expected = list(map(tiktoken.Encoding("made up", **vocabulary).encode_ordinary, texts))
+    for widest_matrix in (100, 0):
+        with patch.object(bpe, "_WIDEST_MATRIX", widest_matrix):
+            assert bpe.ByteBpe(ranks).encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 def test_decoding_gives_bytes_or_null(spark, vocabulary, public_encoder):
