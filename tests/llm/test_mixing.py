@@ -46,7 +46,8 @@ def test_each_source_comes_within_a_document_of_its_target(spread_spark, folder_
     assert sum(map(len, by_source.values())) == len(texts)
     for name, target in _targets(sizes).items():
         rows, rate = by_source[name], target / (sizes[name] or 1)
-        assert all(row.source_size == sizes[name] and math.isclose(row.target, target) for row in rows)
+        assert all(row.source_size == sizes[name] for row in rows)
+        assert all(math.isclose(row.target, target) for row in rows)
         assert all(math.floor(rate) <= row.copies <= math.ceil(rate) <= 2 for row in rows)
         assert abs(sum(row.copies for row in rows) - rate * len(rows)) < 1
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows)

@@ -17,10 +17,11 @@ def _measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeats = {at + step for at, seen in enumerate(windows) if counts[seen] > 1 for step in range(3)}
+    repeats = {at + n for at, seen in enumerate(windows) if counts[seen] > 1 for n in range(3)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeats), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), sum(map(len, words)), n_symbols, n_dup_lines, len(repeats), failed
 
 
 def test_measures_equal_plain_python(spark, folder_of, sample_texts):
@@ -29,7 +30,8 @@ def test_measures_equal_plain_python(spark, folder_of, sample_texts):
     texts = [*sample_texts, *babble, "a a a a", "a b c a b c", "x " * 100_000, prose(1, 200_000, 9)]
     actual = rows_of(plans.quality_verdicts(spark, folder_of(texts)))
     assert [row[1:7] for row in actual] == [_measures(text or "") for text in texts]
-    assert all(kept == (not broken) and not (failed and kept) for *_, failed, kept, broken in actual)
+    for *_, failed, kept, broken in actual:
+        assert kept == (not broken) and not (failed and kept)
 
 
 def test_each_rule_rejects_its_kind_of_junk(spark):
@@ -54,7 +56,8 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
 def test_a_ratio_exactly_on_its_bound_passes(spark):
     rules = [Rule("symbols", "n_symbols", per="n_words", at_least=0.07, at_most=0.29)]
     texts = [prose(1, 100) + "#" * n for n in (6, 7, 29, 30)]
-    assert rows_of(drop_low_quality(documents(spark, texts), rules).select("doc_id")) == [(1,), (2,)]
+    kept = drop_low_quality(documents(spark, texts), rules)
+    assert rows_of(kept.select("doc_id")) == [(1,), (2,)]
 
 
 def test_odd_rows_and_columns(spark):

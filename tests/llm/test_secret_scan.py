@@ -26,7 +26,8 @@ def _base64(data):
 
 
 def _armoured(data, label="PRIVATE KEY", headers=""):
-    return f"-----BEGIN {label}-----\n{headers}{base64.encodebytes(data).decode()}-----END {label}-----"
+    body = base64.encodebytes(data).decode()
+    return f"-----BEGIN {label}-----\n{headers}{body}-----END {label}-----"
 
 
 def _token(header, signature_bytes):
@@ -92,8 +93,12 @@ def test_structure_tells_secrets_from_look_alikes(spark):
 
 
 def _pattern_spans(text):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", f"(?ai){assign}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(kinds)
@@ -129,5 +134,6 @@ def test_long_and_hostile_texts_take_linear_time(spark):
 def test_odd_rows_and_columns(spark):
     docs = documents(spark, ["secret=abcdef"] * 2 + [None, ""], ids=[1, 1, None, 2])
     scanned = scan_secrets(with_clashing_columns(docs).withColumnRenamed("key", "secrets"))
-    assert rows_of(scanned.select("doc_id", "secrets.end")) == [(None, []), (1, [13]), (1, [13]), (2, [])]
+    ends = rows_of(scanned.select("doc_id", "secrets.end"))
+    assert ends == [(None, []), (1, [13]), (1, [13]), (2, [])]
     assert scan_secrets(documents(spark, [])).collect() == []

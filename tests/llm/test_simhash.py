@@ -22,7 +22,7 @@ def _fingerprint(text):
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
     hashes = [xxhash.xxh64(" ".join(shingle).encode(), 42).intdigest() for shingle in shingles]
     votes = np.array(hashes, np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (votes >> np.uint64(bit) & 1).sum() > len(votes))
+    return sum(1 << bit for bit in range(64) if 2 * (votes >> bit & 1).sum() > len(votes))
 
 
 def test_groups_equal_comparing_all_pairs(spark, folder_of, sample_texts):
@@ -30,13 +30,14 @@ def test_groups_equal_comparing_all_pairs(spark, folder_of, sample_texts):
     texts = [*sample_texts, long_text, long_text.upper() + " more", "a b c d e", "x " * 70_000]
     prints = list(map(_fingerprint, texts))
     groups = lowest_reachable(len(texts), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
-    assert len(set(groups)) < len(set(prints)) or groups[-3] == groups[-4]
+    assert groups[-3] == groups[-4]
     expected = [(n, f"{bits:016x}", groups[n]) for n, bits in enumerate(prints)]
     assert rows_of(plans.simhash_groups(spark, folder_of(texts))) == expected
 
 
-@pytest.mark.parametrize(("max_distance", "segment_rows"), [(4, 10_000), (4, 7), (1, 50), (7, 64), (0, 9)])
-def test_the_index_finds_exactly_the_groups_of_all_close_pairs(spread_spark, max_distance, segment_rows):
+@pytest.mark.parametrize("settings", [(4, 10_000), (4, 7), (1, 50), (7, 64), (0, 9)], ids=str)
+def test_the_index_finds_exactly_the_groups_of_all_close_pairs(spread_spark, settings):
+    max_distance, segment_rows = settings
     rng = random.Random(max_distance)
 
     def flipped(bits, n_flips, among=range(64)):
@@ -46,12 +47,13 @@ def test_the_index_finds_exactly_the_groups_of_all_close_pairs(spread_spark, max
     on_the_edge = [flipped(bits, max_distance + at % 2) for at, bits in enumerate(centres)]
     crowd = [flipped(centres[0], rng.randrange(9), range(0, 64, 3)) for _ in range(300)]
     prints = sorted({0, 2**64 - 1, 2**63, *centres, *on_the_edge, *crowd})
-    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    unsigned = np.array(prints, np.uint64)
+    signed = unsigned.view(np.int64).tolist()
     frame = local_frame(spread_spark, zip(signed), "fingerprint BIGINT")
     links = {frozenset(link) for link in hamming_links(frame, max_distance, segment_rows).collect()}
-    assert lowest_reachable(len(prints), lambda a, b: {signed[a], signed[b]} in links) == (
-        lowest_reachable(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= max_distance)
-    )
+    distances = np.bitwise_count(unsigned[:, None] ^ unsigned)
+    expected = lowest_reachable(len(prints), lambda a, b: distances[a, b] <= max_distance)
+    assert lowest_reachable(len(prints), lambda a, b: {signed[a], signed[b]} in links) == expected
 
 
 def test_a_dense_cluster_yields_a_forest_and_not_its_pairs(spark):

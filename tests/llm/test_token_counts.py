@@ -36,9 +36,10 @@ def test_counts_equal_those_of_tiktoken(spark, sample_texts, public_encoder):
 def test_totals_follow_inserts_revisions_and_deletes(spread_spark, tmp_path):
     rng = random.Random(1)
     held = []
-    for batch_id, ids in {7: range(30), -2: range(20, 60), 3: range(100, 110), 4: range(50)}.items():
-        choices = [[None, *ids], [None, "a", "b"], [None, "en"], [None, "v1", "v2"], [None, 0, 5, 2**40]]
-        counts = [tuple(map(rng.choice, choices)) for _ in range(60)]
+    values = [[None, "a", "b"], [None, "en"], [None, "v1", "v2"], [None, 0, 5, 2**40]]
+    batches = {7: range(30), -2: range(20, 60), 3: range(100, 110), 4: range(50)}
+    for batch_id, ids in batches.items():
+        counts = [tuple(map(rng.choice, [[None, *ids], *values])) for _ in range(60)]
         counts += counts[:3]
         deletes = rng.choices([None, *ids], k=10)
         revised = {(row[0], row[3]) for row in counts}
