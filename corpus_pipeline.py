@@ -4,6 +4,8 @@ Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 again for the next, so a lost executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from flowgauge.llm.mixing import mix_sources
 from flowgauge.llm.plans import MIXTURE, VOCABULARY, read_corpus_table
 from flowgauge.llm.quality import drop_low_quality
 from flowgauge.llm.simhash import drop_near_duplicates
+from flowgauge.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
