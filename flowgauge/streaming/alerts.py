@@ -192,7 +192,7 @@ class TunnelAlerts(StreamJob):
         return self.table.read()
 
     def _affected_minutes(self, arrived: DataFrame, batch_id: int, touched: Span) -> DataFrame:
-        """Each source's minutes from its first new message on, beside what is ``stored`` for them."""
+        """Each source's minutes from its first new message on, beside what is ``stored``."""
         earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
         verdicts = with_keys_of(earlier, arrived, ["src_ip", "time"]).unionByName(arrived)
         sources = arrived.groupBy("src_ip").agg(F.min("time").alias("since"))

@@ -120,7 +120,7 @@ def test_an_alert_is_stored_at_once_and_withdrawn_by_a_late_message(spark, run,
 
     def deliver(name, *rows):
         write_table(topic / f"{name}.parquet", MESSAGES, list(rows))
-        printed = run("stream", "--once", job="tunnel_alerts", topic=topic, output=output, model=model)
+        printed = run("stream", "--once", job=ALERTS.name, topic=topic, output=output, model=model)
         return printed, rows_of(KeyedTable(spark, ALERTS, str(output)).read())
 
     flagged = (message(n, 100 * n, flow_duration=9) for n in (1, 2, 3))
@@ -141,8 +141,9 @@ def test_exports_are_classified_once_and_the_model_is_exported(run, tmp_path):
     run("export-model", model=model, output=tmp_path / "export")
     assert PipelineModel.load(str(tmp_path / "export")).stages[0].coefficients[0] > 0
     settings = {"input": exports, "topic": topic, "output": output, "model": tmp_path / "export"}
-    assert run("classify-exports", **settings) == ["Sent 40 messages", "n_scored=40, accuracy_pct=100.0"]
-    assert run("classify-exports", **settings) == ["Sent 0 messages", "No new messages"]
+    first, again = (run("classify-exports", **settings) for _ in range(2))
+    assert first == ["Sent 40 messages", "n_scored=40, accuracy_pct=100.0"]
+    assert again == ["Sent 0 messages", "No new messages"]
 
 
 def test_a_missing_topic_is_refused(run, tmp_path, capsys):

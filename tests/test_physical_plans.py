@@ -86,7 +86,10 @@ def test_filters_on_decoded_fields_do_not_parse_again(static_spark, tiny_dir):
     assert plan.count("from_json(") == 3
 
 
-@pytest.mark.parametrize(("name", "k"), [("hourly_top_sources", 3), ("top_destinations_per_source", 4)])
+# A source's total is ranked along with its three destinations.
+@pytest.mark.parametrize(
+    ("name", "k"), [("hourly_top_sources", 3), ("top_destinations_per_source", 4)]
+)
 def test_rankings_are_cut_before_their_shuffle(plan_of, name, k):
     assert re.search(rf"WindowGroupLimit .*, {k}, Partial", plan_of(name))
 
