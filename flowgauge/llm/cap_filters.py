@@ -8,6 +8,7 @@ directions in nearest neighbor searching with applications to lattice sieving",
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +17,11 @@ _N_BLOCKS = 3
 # Shorter vectors are padded with zeros, since a block needs room for many different words.
 _MIN_BLOCK_WIDTH = 16
 _MIN_WORDS = 32
-# How many filters of one code a vector passes on average, and how many unrelated vectors share each.
-_PASSES_PER_CODE = 2
+# How many filters of a code a vector passes on average, and how many strangers it meets in each.
+# The filters of one code share words, so many sparse codes find more than a few dense ones.
+_PASSES_PER_CODE = 0.5
 _STRANGERS_PER_FILTER = 0.05
-_TRIAL_PAIRS = 4_000
+_TRIAL_PAIRS, _TRIAL_CODES = 2_000, 15
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -35,20 +37,19 @@ def _cap_height(share: float, width: int) -> float:
 
 @dataclass(frozen=True)
 class ProductCode:
-    """The directions made of one word per block of coordinates, after a random rotation."""
+    """The directions made of one word per block; ``blocks`` deals out the coordinates at random."""
 
-    rotation: np.ndarray
+    blocks: np.ndarray
     codebooks: np.ndarray
     height: float
 
     @classmethod
     def draw(cls, random: np.random.Generator, width: int, n_words: int) -> "ProductCode":
-        """A code of ``n_words`` words per block for vectors of up to ``width`` components."""
-        rotation, _ = np.linalg.qr(random.standard_normal((width, width)))
-        words = _unit(random.standard_normal((_N_BLOCKS, n_words, width // _N_BLOCKS)))
-        codebooks = words / math.sqrt(_N_BLOCKS)
+        """A code of ``n_words`` words per block for vectors of ``width`` components."""
+        blocks = random.permutation(width).reshape(_N_BLOCKS, -1)
+        words = _unit(random.standard_normal((_N_BLOCKS, n_words, blocks.shape[1]), np.float32))
         height = _cap_height(_PASSES_PER_CODE / n_words**_N_BLOCKS, width)
-        return cls(rotation.astype(np.float32), codebooks.astype(np.float32), height)
+        return cls(blocks, words / math.sqrt(_N_BLOCKS), height)
 
     def list_decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All pairs of a unit vector's row and the number of a direction that it passes.
@@ -56,8 +57,7 @@ class ProductCode:
         Directions are built block by block. A beginning is kept only if the best words of the
         remaining blocks would carry it over the height, so none is explored in vain.
         """
-        blocks = np.split(vectors @ self.rotation[: vectors.shape[1]], _N_BLOCKS, axis=1)
-        scores = [block @ codebook.T for block, codebook in zip(blocks, self.codebooks)]
+        scores = [vectors[:, block] @ words.T for block, words in zip(self.blocks, self.codebooks)]
         bests = [score.max(axis=1) for score in scores]
         slack = sum(bests) - self.height
         rows = np.flatnonzero(slack >= 0)
@@ -70,37 +70,56 @@ class ProductCode:
         return rows, numbers
 
 
-def _meeting_rate(code: ProductCode, random: np.random.Generator, cosine: float) -> float:
-    """A cautious estimate of how often two vectors of a given cosine share a filter of the code."""
-    one, noise = random.standard_normal((2, _TRIAL_PAIRS, len(code.rotation)))
+def _meeting_rate(random: np.random.Generator, width: int, n_words: int, cosine: float) -> float:
+    """A cautious estimate of how often two vectors of a given cosine share a filter of one code."""
+    one, noise = random.standard_normal((2, _TRIAL_PAIRS, width), np.float32)
     one = _unit(one)
     across = _unit(noise - one * (noise * one).sum(axis=1, keepdims=True))
     other = cosine * one + math.sqrt(1 - cosine**2) * across
-    passes = [set(zip(*code.list_decode(side))) for side in (one, other)]
-    n_met = len({row for row, _ in passes[0] & passes[1]})
-    return max(n_met - 2 * math.sqrt(n_met), 1) / _TRIAL_PAIRS
-
-
-def design_codes(
-    n_vectors: int, dimension: int, min_cosine: float, recall: float, seed: int
-) -> list[ProductCode]:
-    """Enough codes that a pair at ``min_cosine`` shares a filter with probability ``recall``.
-
-    The codes grow with ``n_vectors``, so chance meetings per vector stay rare at any size. Each has
-    its own rotation, which makes that probability the same wherever on the sphere a pair lies.
-    """
-    random = np.random.default_rng(seed)
-    width = _N_BLOCKS * max(math.ceil(dimension / _N_BLOCKS), _MIN_BLOCK_WIDTH)
-    n_directions = n_vectors * _PASSES_PER_CODE / _STRANGERS_PER_FILTER
-    n_words = max(math.ceil(n_directions ** (1 / _N_BLOCKS)), _MIN_WORDS)
-    rate = _meeting_rate(ProductCode.draw(random, width, n_words), random, min_cosine)
-    n_codes = math.ceil(math.log(1 - recall) / math.log(1 - rate))
-    return [ProductCode.draw(random, width, n_words) for _ in range(n_codes)]
-
-
-def passed_filters(codes: list[ProductCode], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of a vector's row and a filter that it passes, numbered across the codes."""
-    directions = _unit(vectors).astype(np.float32)
-    rows, numbers = zip(*(code.list_decode(directions) for code in codes))
-    filters = [found * len(codes) + place for place, found in enumerate(numbers)]
-    return np.concatenate(rows), np.concatenate(filters)
+    n_met = 0
+    for _ in range(_TRIAL_CODES):
+        code = ProductCode.draw(random, width, n_words)
+        shared = set(zip(*code.list_decode(one))) & set(zip(*code.list_decode(other)))
+        n_met += len({row for row, _ in shared})
+    return max(n_met - 2 * math.sqrt(n_met), 1) / (_TRIAL_PAIRS * _TRIAL_CODES)
+
+
+@dataclass(frozen=True)
+class FilterDesign:
+    """The sizes and the seed from which every task draws the same codes."""
+
+    width: int
+    n_words: int
+    n_codes: int
+    seed: int
+
+    @classmethod
+    def fitting(
+        cls, n_vectors: int, dimension: int, min_cosine: float, recall: float, seed: int
+    ) -> "FilterDesign":
+        """Enough codes that a pair at ``min_cosine`` shares a filter with probability ``recall``.
+
+        The codes grow with ``n_vectors``, so chance meetings per vector stay rare at any size.
+        """
+        width = _N_BLOCKS * max(math.ceil(dimension / _N_BLOCKS), _MIN_BLOCK_WIDTH)
+        n_directions = n_vectors * _PASSES_PER_CODE / _STRANGERS_PER_FILTER
+        n_words = max(math.ceil(n_directions ** (1 / _N_BLOCKS)), _MIN_WORDS)
+        rate = _meeting_rate(np.random.default_rng(seed), width, n_words, min_cosine)
+        return cls(width, n_words, math.ceil(math.log(1 - recall, 1 - rate)), seed)
+
+    def decoder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """A function from vectors to all pairs of a row and a filter that it passes.
+
+        Vectors are first rotated at random, so a pair has the same chance wherever it lies.
+        """
+        random = np.random.default_rng(self.seed)
+        rotation, _ = np.linalg.qr(random.standard_normal((self.width, self.width)))
+        codes = [ProductCode.draw(random, self.width, self.n_words) for _ in range(self.n_codes)]
+
+        def decode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            directions = (_unit(vectors) @ rotation[: vectors.shape[1]]).astype(np.float32)
+            rows, numbers = zip(*(code.list_decode(directions) for code in codes))
+            filters = [found * len(codes) + place for place, found in enumerate(numbers)]
+            return np.concatenate(rows), np.concatenate(filters)
+
+        return decode

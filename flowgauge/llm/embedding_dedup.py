@@ -1,4 +1,4 @@
-"""Embedding near-dedup: vectors meet in the spherical-cap filters that they share, and are verified.
+"""Embedding near-dedup: vectors meet in shared spherical-cap filters, and are verified there.
 
 Links are counted and reduced to spanning forests where they are found, so pairs are never shuffled.
 Three things keep a crowd of copies from costing quadratic work:
@@ -20,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowgauge.llm.cap_filters import ProductCode, design_codes, passed_filters
+from flowgauge.llm.batches import chunks
+from flowgauge.llm.cap_filters import FilterDesign
 from flowgauge.llm.columns import let
 from flowgauge.llm.frames import settle
 from flowgauge.llm.groups import deal_into_tiles, group_leaders, unite
 from flowgauge.settings import SEED, SettingsError
 
 _DECODED_AT_ONCE = 2_048
+_ROUNDING_MARGIN = 1e-9
+_FOUND = "node BIGINT, n_links BIGINT, root BIGINT"
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -41,18 +44,19 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _decode(codes: list[ProductCode], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode(design: FilterDesign, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decode = design.decoder()
     for batch in batches:
         for start in range(0, len(batch), _DECODED_AT_ONCE):
             nodes = batch.slice(start, _DECODED_AT_ONCE)
-            rows, filters = passed_filters(codes, _matrix(nodes["vector"]))
+            rows, filters = decode(_matrix(nodes["vector"]))
             yield nodes.drop_columns("vector").take(rows).append_column("filter", pa.array(filters))
 
 
-def _shared_filters(nodes: DataFrame, codes: list[ProductCode]) -> DataFrame:
-    """Each ``node`` with the ``buckets`` that it shares, fullest first: a filter and a dimension."""
+def _shared_filters(nodes: DataFrame, design: FilterDesign) -> DataFrame:
+    """Each ``node`` with the ``buckets``, by filter and dimension, it shares, fullest first."""
     passes = nodes.select("node", F.size("vector").alias("dimension"), "vector").mapInArrow(
-        partial(_decode, codes), "node BIGINT, dimension INT, filter BIGINT"
+        partial(_decode, design), "node BIGINT, dimension INT, filter BIGINT"
     )
     entries = settle(passes.select("node", F.xxhash64("filter", "dimension").alias("bucket")))
     shared = entries.groupBy("bucket").count().where("count > 1")
@@ -61,32 +65,35 @@ def _shared_filters(nodes: DataFrame, codes: list[ProductCode]) -> DataFrame:
     return members.groupBy("node").agg(in_order["bucket"].alias("buckets"))
 
 
+def _dot(one: Column, other: Column) -> Column:
+    products = F.zip_with(one, other, lambda x, y: x * y)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _direction(vector: Column) -> Column:
     def divided(values: Column, by: Column) -> Column:
         return let(by, lambda divisor: F.transform(values, lambda value: value / divisor))
 
-    def normalised(values: Column) -> Column:
-        return divided(values, F.sqrt(F.aggregate(values, F.lit(0.0), lambda sum_, x: sum_ + x * x)))
-
-    return let(divided(vector, F.array_max(F.transform(vector, lambda x: F.abs(x)))), normalised)
+    scaled = divided(vector, F.array_max(F.transform(vector, lambda value: F.abs(value))))
+    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
 
 
 def _with_balls(candidates: DataFrame, min_cosine: float) -> DataFrame:
-    """Add ``home``, and ``ball``: its home's pivot for a node close to that, else the node itself."""
+    """Add ``home``, and ``ball``: the home's pivot if the node is close to it, else the node."""
     homed = settle(candidates.withColumn("home", F.col("buckets")[0]))
     pivots = homed.groupBy("home").agg(F.max(F.struct("weight", "node", "vector")).alias("pivot"))
-    products = F.zip_with(_direction(F.col("vector")), _direction(F.col("pivot.vector")), lambda x, y: x * y)
-    cosine = F.aggregate(products, F.lit(0.0), lambda sum_, x: sum_ + x)
-    is_close = (F.col("node") != F.col("pivot.node")) & (cosine > math.sqrt((1 + min_cosine) / 2) + 1e-9)
-    ball = F.when(is_close, F.col("pivot.node")).otherwise(F.col("node"))
-    return settle(homed.join(pivots.hint("rebalance"), "home").withColumn("ball", ball).drop("pivot"))
+    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    is_close = _dot(_direction(F.col("vector")), _direction(F.col("pivot.vector"))) > half_angle
+    node, pivot = F.col("node"), F.col("pivot.node")
+    ball = F.when((node != pivot) & is_close, pivot).otherwise(node).alias("ball")
+    return settle(homed.join(pivots.hint("rebalance"), "home").select(*homed.columns, ball))
 
 
 def _met_before(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each row of ``left`` and each of ``right``, whether their lists have a bucket in common."""
+    """For each row of ``left`` and each of ``right``, whether their lists share a bucket."""
     buckets, columns = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
     incidence = np.zeros((len(earlier), len(buckets)), bool)
-    incidence[np.repeat(np.arange(len(earlier)), earlier.value_lengths().to_numpy()), columns] = True
+    incidence[np.repeat(np.arange(len(earlier)), earlier.value_lengths()), columns] = True
     one, other = incidence[left], incidence[right]
     common = one.any(axis=0) & other.any(axis=0) & (incidence.sum(axis=0) > 1)
     return one[:, common].astype(np.float32) @ other[:, common].astype(np.float32).T > 0
@@ -94,29 +101,31 @@ def _met_before(earlier: pa.ListArray, left: np.ndarray, right: np.ndarray) -> n
 
 def _verify(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per tile and node with links there: the weight of its partners, and the root of its group."""
-    for batch in batches:
-        members = batch["members"].flatten()
+    for tiles in (some for batch in batches for some in chunks(batch.to_struct_array())):
+        members = tiles.field("members").flatten()
         vectors = _matrix(members.field("vector"))
         norms = np.linalg.norm(vectors, axis=1)
         node, weight, ball, upper = (
             members.field(name).to_numpy(zero_copy_only=False)
             for name in ("node", "weight", "ball", "upper")
         )
-        sizes = batch["members"].value_lengths().to_numpy()
-        for start, size, crosses in zip(sizes.cumsum() - sizes, sizes, batch["crosses"].to_pylist()):
+        sizes = tiles.field("members").value_lengths().to_numpy()
+        starts = sizes.cumsum() - sizes
+        for start, size, crosses in zip(starts, sizes, tiles.field("crosses").to_pylist()):
             rows = np.arange(start, start + size)
             left, right = (rows[~upper[rows]], rows[upper[rows]]) if crosses else (rows, rows)
             cosines = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right])
             linked = (cosines >= min_cosine) & (ball[left, None] != ball[right])
             if not linked.any():
                 continue
+            left, right = left - start, right - start
             linked &= crosses | (left[:, None] < right)
-            linked &= ~_met_before(members.field("earlier").slice(start, size), left - start, right - start)
+            linked &= ~_met_before(members.field("earlier").slice(start, size), left, right)
             n_links, roots = np.zeros(size, np.int64), np.arange(size)
-            n_links[left - start] += linked @ weight[right]
-            n_links[right - start] += weight[left] @ linked
+            n_links[left] += linked @ weight[rows[right]]
+            n_links[right] += weight[rows[left]] @ linked
             one, other = np.nonzero(linked)
-            unite(roots, left[one] - start, right[other] - start)
+            unite(roots, left[one], right[other])
             found = {"node": node[rows], "n_links": n_links, "root": node[rows[roots]]}
             yield pa.record_batch(found).filter(n_links > 0)
 
@@ -135,12 +144,14 @@ def _links_across_balls(candidates: DataFrame, min_cosine: float, part_rows: int
     member = F.struct("node", "weight", "ball", "upper", "vector", earlier)
     tiles = seats.select("tile", member.alias("member")).repartition("tile").groupBy("tile")
     filled = tiles.agg(F.collect_list("member").alias("members")).select("tile.crosses", "members")
-    return filled.mapInArrow(partial(_verify, min_cosine), "node BIGINT, n_links BIGINT, root BIGINT")
+    return filled.mapInArrow(partial(_verify, min_cosine), _FOUND)
 
 
-def _linked_nodes(nodes: DataFrame, codes: list[ProductCode], min_cosine: float, part_rows: int):
-    """Per ``key`` that has links to others: their weight as ``n_others``, and the ``leader``."""
-    candidates = _with_balls(nodes.join(_shared_filters(nodes, codes), "node"), min_cosine)
+def _linked_nodes(
+    nodes: DataFrame, design: FilterDesign, min_cosine: float, part_rows: int
+) -> DataFrame:
+    """Per ``node`` that has links to others: their weight as ``n_others``, and its ``leader``."""
+    candidates = _with_balls(nodes.join(_shared_filters(nodes, design), "node"), min_cosine)
     across = settle(_links_across_balls(candidates, min_cosine, part_rows))
     balls = candidates.groupBy("ball").agg(F.sum("weight").alias("all"), F.count("*").alias("size"))
     within = candidates.join(balls.where("size > 1").hint("rebalance"), "ball").selectExpr(
@@ -186,9 +197,11 @@ def similar_vector_groups(
     )
     nodes = settle(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    n_nodes, dimension = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    codes = design_codes(n_nodes, dimension or 0, min_cosine, recall, seed)
-    linked = _linked_nodes(nodes, codes, min_cosine, part_rows).drop("first")
+    shared_lengths = nodes.groupBy(F.size("vector").alias("length")).count().where("count > 1")
+    n_nodes, longest = (n or 0 for n in shared_lengths.agg(F.sum("count"), F.max("length")).first())
+    design = FilterDesign.fitting(n_nodes, longest, min_cosine, recall, seed)
+    comparable = nodes.where(F.size("vector") <= longest)
+    linked = _linked_nodes(comparable, design, min_cosine, part_rows).drop("first")
     outcomes = nodes.join(linked, "node", "left").select(
         "key",
         (F.col("weight") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links"),

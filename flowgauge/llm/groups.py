@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 from flowgauge.llm.frames import settle
 from flowgauge.operators.graph import component_leaders
 
+_MAIN_ROWS_PER_OTHER = 32
+
 
 def deal_into_tiles(members: DataFrame, part_rows: int) -> DataFrame:
     """Spread the comparisons within each ``bucket`` over tiles of bounded size.
 
-    A bucket is cut into parts of about ``part_rows`` nodes, and a ``tile`` holds one part or two;
-    ``upper`` marks the rows of its second part, and ``tile.crosses`` says that it has one. Every
-    two nodes of a bucket meet in exactly one tile, except that those of its commonest ``label``
-    need not meet each other. So a hot bucket whose nodes nearly all share a label costs linear
-    work, and a bucket of one label costs none.
+    A bucket is cut into parts of at most about ``part_rows`` nodes, and a ``tile`` holds one part
+    or two; ``upper`` marks the rows of its second part, and ``tile.crosses`` says that it has one.
+    Every two nodes of a bucket meet in exactly one tile, except that those of its commonest
+    ``label`` need not meet each other. So a hot bucket whose nodes nearly all share a label costs
+    linear work, and a bucket of one label costs none.
     """
     n_all, n_main = F.col("n_all"), F.col("main.count")
-    is_small = n_all <= part_rows
+    # Against a few others, small parts of the commonest label spread its rows at little cost.
+    main_rows = F.least(F.lit(part_rows), _MAIN_ROWS_PER_OTHER * (n_all - n_main))
     layouts = (
         members.groupBy("bucket", "label")
         .count()
@@ -28,7 +31,7 @@ def deal_into_tiles(members: DataFrame, part_rows: int) -> DataFrame:
         .select(
             "bucket",
             F.col("main.label").alias("main_label"),
-            F.when(is_small, 0).otherwise(F.ceil(n_main / part_rows)).alias("main_parts"),
+            F.when(n_all > main_rows, F.ceil(n_main / main_rows)).otherwise(0).alias("main_parts"),
             F.ceil((n_all - n_main) / part_rows).alias("other_parts"),
         )
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flowgauge.llm import embedding_dedup, plans
-from flowgauge.llm.cap_filters import ProductCode, design_codes, passed_filters
+from flowgauge.llm.cap_filters import FilterDesign, ProductCode
 from flowgauge.llm.embedding_dedup import similar_vector_groups
 from flowgauge.session import local_frame
 from tests.builders import rows_of
@@ -32,17 +32,17 @@ def test_list_decoding_gives_exactly_the_directions_above_the_height():
     code = ProductCode.draw(rng, width=48, n_words=9)
     directions = np.array([np.concatenate(words) for words in product(*code.codebooks)])
     vectors = _unit(rng.standard_normal((500, 48)))
-    expected = np.nonzero(vectors @ code.rotation @ directions.T >= code.height)
+    expected = np.nonzero(vectors[:, code.blocks.ravel()] @ directions.T >= code.height)
     assert sorted(zip(*code.list_decode(vectors))) == list(zip(*expected))
-    assert 1.5 < len(expected[0]) / len(vectors) < 2.5
+    assert 0.3 < len(expected[0]) / len(vectors) < 0.7
 
 
 @pytest.mark.parametrize("n_vectors", [1_000, 1_000_000])
 def test_pairs_at_the_bound_meet_as_often_as_promised(n_vectors):
     rng = np.random.default_rng(2)
-    codes = design_codes(n_vectors, 64, min_cosine=0.9, recall=0.999, seed=7)
+    decode = FilterDesign.fitting(n_vectors, 64, min_cosine=0.9, recall=0.999, seed=7).decoder()
     one = _unit(rng.standard_normal((2_000, 64)) + 1)
-    passes = [set(zip(*passed_filters(codes, side))) for side in (one, _turned(rng, one, 0.9))]
+    passes = [set(zip(*decode(side))) for side in (one, _turned(rng, one, 0.9))]
     assert len({row for row, _ in passes[0] & passes[1]}) >= 0.997 * len(one)
 
 
@@ -52,7 +52,8 @@ def test_links_and_groups_equal_comparing_all_pairs(spread_spark):
     chain = [centres[:1]]
     for _ in range(12):
         chain.append(_turned(rng, chain[-1], 0.93))
-    crowds = [_turned(rng, centres[[at] * 70], cosine) for at, cosine in [(1, 0.995), (1, 0.96), (2, 0.95)]]
+    spreads = [(1, 0.995), (1, 0.96), (2, 0.95)]
+    crowds = [_turned(rng, centres[[at] * 70], cosine) for at, cosine in spreads]
     near_the_bound = [_turned(rng, centres[10:50], 0.905), _turned(rng, centres[50:90], 0.8999)]
     units = np.vstack([centres, *chain, *crowds, *near_the_bound, centres[:12], crowds[2][:9]])
     vectors = rng.permutation(np.vstack([units, 7 * centres[:5]]))
@@ -74,7 +75,8 @@ def test_a_tight_crowd_is_counted_with_few_comparisons(spark, monkeypatch):
         return deal(members, part_rows)
 
     monkeypatch.setattr(embedding_dedup, "deal_into_tiles", counting)
-    result = similar_vector_groups(local_frame(spark, enumerate(crowd.tolist()), VECTORS), part_rows=50)
+    frame = local_frame(spark, enumerate(crowd.tolist()), VECTORS)
+    result = similar_vector_groups(frame, part_rows=50)
     assert rows_of(result.select("n_links", "component_id").distinct()) == [(1_999, 0)]
     assert sum(n_seats) < len(crowd)
 
@@ -89,6 +91,7 @@ def test_odd_rows_and_columns(spark):
         (4, [1e300, 1e299], 4, 3, False),
         (5, [1e-300, 0.0], 4, 3, False),
         (None, [-1.0, 0.0], 0, None, True),
+        (8, [1.0] * 200_000, 0, 8, True),
         (6, [1.0, 0.0, 0.0, 0.0], 1, 6, True),
         (7, [9.0, 3.0, 3.0, 1.0], 1, 6, False),
     ]

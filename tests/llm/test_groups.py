@@ -18,7 +18,8 @@ def test_nodes_of_different_labels_meet_once_in_tiles_of_bounded_size(spark):
         "small": [0, 0, 1],
     }
     rows = [(name, *member) for name, own in labels.items() for member in enumerate(own)]
-    seats = deal_into_tiles(local_frame(spark, rows, "bucket STRING, node INT, label INT"), 10).collect()
+    members = local_frame(spark, rows, "bucket STRING, node INT, label INT")
+    seats = deal_into_tiles(members, part_rows=10).collect()
     tiles = defaultdict(lambda: ([], []))
     for seat in seats:
         tiles[seat.tile][seat.upper].append(seat.node)
