@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]++"
-_PIECE_WORDS = 512
 _FIRST_SIGN, _N_SIGNS = 0x10000, 1 << 20
 
 
@@ -37,7 +36,7 @@ def allowed_edits(left_length: Column, right_length: Column, min_similarity: flo
 
 
 def _piecewise_distance(left: Column, right: Column, n_pieces: Column) -> Column:
-    """An upper bound on the edit distance in linear time: the sum over corresponding pieces."""
+    """A cheap upper bound on the edit distance: the sum over corresponding pieces."""
 
     def piece(line: Column, number: Column) -> Column:
         size = F.ceil(F.length(line) / n_pieces).cast("int")
@@ -56,6 +55,7 @@ def is_edit_similar(left: Column, right: Column, min_similarity: float) -> Colum
     The answer is exact, but long lines are spared the quadratic computation if a bound can tell.
     """
     allowed = allowed_edits(F.length(left), F.length(right), min_similarity)
-    n_pieces = F.ceil(F.length(left) / _PIECE_WORDS).cast("int")
+    # Pieces grow with the root of the length, as does the drift that scattered edits cause.
+    n_pieces = F.floor(F.sqrt(F.length(left)) / 5).cast("int")
     surely = (n_pieces > 1) & (_piecewise_distance(left, right, n_pieces) <= allowed)
     return F.when(surely, True).otherwise(F.call_function("levenshtein", left, right, allowed) >= 0)

@@ -79,19 +79,21 @@ class BlockSimHash:
         """A row for every few ``voters`` from ``start`` on, with their ballots by block."""
         last = F.greatest(F.size("voters") - 1, F.lit(0))
         starts = F.explode(F.sequence(F.lit(0), last, F.lit(_BALLOTS_AT_ONCE)))
-        start = F.col("start")
-        words = {f"hash{at}": F.get("voters", start + at) for at in range(_BALLOTS_AT_ONCE)}
-        hashes = {name: F.when(word.isNotNull(), F.xxhash64(word)) for name, word in words.items()}
+        places = range(_BALLOTS_AT_ONCE)
+        hashes = {f"hash{at}": F.xxhash64(F.get("voters", F.col("start") + at)) for at in places}
 
-        def ballot(word_hash: Column, block: int) -> Column:
-            filled_in = word_hash.bitwiseAND(_VOTES).bitwiseOR(1 << _VOTER_PLACE)
-            return F.when(F.pmod(word_hash, F.lit(self.n_blocks)) == block, filled_in).otherwise(0)
+        def block_of(at: int) -> Column:
+            picked = F.pmod(f"hash{at}", F.lit(self.n_blocks))
+            return F.coalesce(F.when(F.col("start") + at < F.size("voters"), picked), F.lit(-1))
 
-        ballots = {
-            f"ballots{block}": sum(ballot(F.col(name), block) for name in hashes)
-            for block in range(self.n_blocks)
-        }
-        return lines.withColumn("start", starts).withColumns(hashes).withColumns(ballots)
+        def ballot(at: int, block: int) -> Column:
+            filled_in = F.col(f"hash{at}").bitwiseAND(_VOTES).bitwiseOR(1 << _VOTER_PLACE)
+            return F.when(F.col(f"block{at}") == block, filled_in).otherwise(0)
+
+        ballots = {f"ballots{n}": sum(ballot(at, n) for at in places) for n in range(self.n_blocks)}
+        blocks = {f"block{at}": block_of(at) for at in places}
+        hashed = lines.withColumn("start", starts).withColumns(hashes)
+        return hashed.withColumns(blocks).withColumns(ballots)
 
     def fingerprint(self, lines: DataFrame) -> DataFrame:
         """Replace ``voters`` by ``blocks``. The other columns identify a line; repeats merge."""
