@@ -37,12 +37,3 @@ def might_be_among(rows: DataFrame, column: str, max_values: int = 1_000) -> Col
 
     found = rows.select(column).distinct().limit(max_values + 1).collect()
     return any_of([value for (value,) in found]) if len(found) <= max_values else F.lit(True)
-
-
-def with_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``rows`` whose keys occur in ``other``.
-
-    Adaptive execution splits a hot key only if both sides come straight from the join's own
-    shuffle, so the distinct keys are dealt out anew instead of staying partitioned.
-    """
-    return rows.join(other.select(*keys).distinct().hint("rebalance"), keys, "left_semi")

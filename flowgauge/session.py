@@ -25,6 +25,8 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets adaptive execution merge the tiny partitions of a cached micro-batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream generates the same code in every batch, but more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

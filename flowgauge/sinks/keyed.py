@@ -56,9 +56,9 @@ def _live_commits(last: int) -> list[int]:
     return [*_live_commits(last - _n_covered(last)), last] if last else []
 
 
-def _last_commit(spark: SparkSession, location: str) -> int:
+def _last_commit(spark: SparkSession, location: str, known: int = 0) -> int:
     """Commits are numbered from 1 without gaps, so the last is found without listing them."""
-    last, stride = 0, 1
+    last, stride = known, 1
     while stride:
         if exists(spark, f"{location}/commit={last + stride}/{_MARKER}"):
             last, stride = last + stride, stride * 2
@@ -122,6 +122,7 @@ class KeyedTable:
         ``where`` must hold for a row if it held for one that the row replaced, as any condition on
         the key does.
         """
+        self._catch_up()
         if where is None:
             return self.spark.table(self.name)
         current = self._newest(self._stored(_live_commits(self._last)).where(where))
@@ -137,19 +138,14 @@ class KeyedTable:
         If they have a column ``withdrawn``, the rows where it is true remove their key instead,
         unless another row brings it back. Returns the rows that were stored.
         """
+        self._catch_up()
         commit = self._last + 1
         stands = F.expr("withdrawn IS NOT TRUE" if "withdrawn" in rows.columns else "true")
         declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
         changes = rows.select(*declared, F.lit(commit).cast("long"), stands).toDF(
             *self.schema.names, "_commit", "_stands"
         )
-        taken_in = [n for n in _live_commits(self._last) if n > commit - _n_covered(commit)]
-        if taken_in:
-            content = self._newest(changes.union(self._stored(taken_in))).orderBy(*self.spec.key)
-        else:
-            content = self._newest(changes).sortWithinPartitions(*self.spec.key)
-        replace_partitions(content.withColumn("commit", F.lit(commit)), self.location, "commit")
-        if not exists(self.spark, f"{self.location}/commit={commit}"):
+        if not self._write(changes, commit):
             return self._stored([]).select(self.schema.names)
         self._mark(commit, batch_id)
         self._last = commit
@@ -159,6 +155,26 @@ class KeyedTable:
             stored.select(self.spark.table(self.copy_name).columns).write.insertInto(self.copy_name)
         return stored.select(self.schema.names)
 
+    def _catch_up(self) -> None:
+        """Take note of commits that another process has made."""
+        last = _last_commit(self.spark, self.location, self._last)
+        if last > self._last:
+            self._last = last
+            self._publish("ALTER")
+
+    def _write(self, changes: DataFrame, commit: int) -> bool:
+        """Fill a commit's folder, in place of any failed attempt, unless there are no rows."""
+        folder = f"{self.location}/commit={commit}"
+        if exists(self.spark, folder) and changes.isEmpty():
+            return False
+        taken_in = [n for n in _live_commits(self._last) if n > commit - _n_covered(commit)]
+        if taken_in:
+            content = self._newest(changes.union(self._stored(taken_in))).orderBy(*self.spec.key)
+        else:
+            content = self._newest(changes).sortWithinPartitions(*self.spec.key)
+        replace_partitions(content.withColumn("commit", F.lit(commit)), self.location, "commit")
+        return exists(self.spark, folder)
+
     def _mark(self, commit: int, batch_id: int | None) -> None:
         if batch_id is not None:
             make_folder(self.spark, f"{self.location}/commit={commit}/_batch_{batch_id}")

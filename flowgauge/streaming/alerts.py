@@ -2,17 +2,15 @@
 
 A streak, or a piece of one, is a struct of its ``n_messages``, the time that it ``ended_at`` and
 its ``opening``: the times and ids of as many first messages as an alert needs. Null is an empty
-one.
+one. A *cell* is one second ``time`` of one source, so even the busiest source has few of them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowgauge.functions.times import MINUTE
 from flowgauge.ml.examples import usable_messages
 from flowgauge.ml.models import LinearModel
-from flowgauge.operators.joins import might_be_among, with_keys_of
-from flowgauge.operators.ordered import running_sum, with_running_by_slice
+from flowgauge.operators.joins import might_be_among
 from flowgauge.operators.spans import Span
 from flowgauge.reporting import report_rows
 from flowgauge.session import together
@@ -34,68 +32,81 @@ ALERTS = TableSpec(
     "ended_at TIMESTAMP, n_messages BIGINT",
     key=("started_at", "first_message_id"),
 )
-_MINUTES = TableSpec(
-    "minutes",
+_CELLS = TableSpec(
+    "cells",
     f"time TIMESTAMP, src_ip STRING, before {_STREAK}, "
     f"cut STRUCT<head: {_STREAK}, whole: ARRAY<{_STREAK}>, tail: {_STREAK}>",
     key=("time", "src_ip"),
 )
-# Every source has an empty minute in the year 9999, so what comes before that is its open streak.
-_LAST_MINUTE = 253_370_764_800
+# Every source has an empty cell in the year 9999, so what comes before that is its open streak.
+_LAST_SECOND = 253_370_764_800
 
 
 def _streak(n_messages: Column, ended_at: Column, opening: Column) -> Column:
     return F.struct(n_messages, ended_at, opening).cast(_STREAK)
 
 
-def cut_minutes(verdicts: DataFrame, min_length: int) -> DataFrame:
-    """Each source's minutes ``time``, ``cut`` at the unflagged messages.
+def cut_cells(verdicts: DataFrame, min_length: int) -> DataFrame:
+    """The cells in which a verdict ``is_new``, each ``cut`` at its unflagged messages.
 
     ``head`` is the piece before the first break and ``tail`` that after the last, null if there is
-    none. ``whole`` has those between two breaks that are long enough. No source or streak is
-    gathered in one task.
+    none. ``whole`` has those between two breaks that are long enough.
     """
-    order = ["received_at", "message_id"]
-    is_break = (~F.col("flagged")).cast("int")
-    numbered = with_running_by_slice(
-        verdicts,
-        partition_by=["src_ip", "time"],
-        slice_by=F.unix_seconds("received_at"),
-        order_by=order,
-        n_breaks=running_sum(is_break),
-        n_breaks_on=running_sum(is_break, backward=True),
+    cell, order = ["src_ip", "time"], ["received_at", "message_id"]
+    flagged, n_breaks = F.col("flagged"), F.col("n_breaks")
+    in_piece = Window.partitionBy(*cell, n_breaks).orderBy(order)
+    opening = F.collect_list(F.when(flagged & (F.col("place") <= min_length), F.struct(order)))
+    piece = _streak(F.count_if(flagged), F.max(F.when(flagged, F.col("received_at"))), opening)
+    pieces = (
+        verdicts.repartition(*cell)
+        .groupBy(*cell, *order, flagged)
+        .agg(F.bool_or("is_new").alias("is_new"))
+        .withColumn("n_breaks", F.count_if(~flagged).over(Window.partitionBy(cell).orderBy(order)))
+        .withColumn("place", F.count_if(flagged).over(in_piece))
+        .groupBy(*cell, n_breaks)
+        .agg(piece.alias("piece"), F.bool_or("is_new").alias("is_new"))
+        .withColumn("is_last", n_breaks == F.max(n_breaks).over(Window.partitionBy(cell)))
     )
-    # Each piece is reduced within the slices first, where its rows already lie together.
-    piece = ["src_ip", "time", "n_breaks"]
-    place = F.count_if("flagged").over(Window.partitionBy(*piece, "slice").orderBy(*order))
-    opens = F.when(F.col("flagged") & (F.col("place") <= min_length), F.struct(*order))
-    parts = numbered.withColumn("place", place).groupBy(*piece, "slice").agg(
-        F.count_if("flagged").alias("n_messages"),
-        F.max(F.when(F.col("flagged"), F.col("received_at"))).alias("ended_at"),
-        F.collect_list(opens).alias("opening"),
-        F.bool_and(F.col("n_breaks_on") == is_break).alias("is_last"),
-    )
-    opening = F.slice(F.sort_array(F.flatten(F.collect_list("opening"))), 1, min_length)
-    pieces = parts.groupBy(*piece).agg(
-        _streak(F.sum("n_messages"), F.max("ended_at"), opening).alias("piece"),
-        F.bool_and("is_last").alias("is_last"),
-    )
-    role = F.when(F.col("n_breaks") == 0, "head").when(F.col("is_last"), "tail")
+    role = F.when(n_breaks == 0, "head").when(F.col("is_last"), "tail")
     role = role.when(F.col("piece.n_messages") >= min_length, "whole")
 
     def those(name: str) -> Column:
-        return F.when(role == name, F.col("piece"))
+        in_order = F.col("piece").withField("opening", F.sort_array("piece.opening"))
+        return F.when(role == name, in_order)
 
     cut = F.struct(
         F.max(those("head")).alias("head"),
-        F.collect_list(those("whole")).alias("whole"),
+        F.sort_array(F.collect_list(those("whole"))).alias("whole"),
         F.max(those("tail")).alias("tail"),
     )
-    return pieces.groupBy("src_ip", "time").agg(cut.alias("cut"))
+    cells = pieces.groupBy(cell).agg(cut.alias("cut"), F.bool_or("is_new").alias("is_new"))
+    return cells.where("is_new").drop("is_new")
+
 
+def _from_first_change(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each source's cells from its first fresh one on, beside what is ``stored`` for them.
 
-def chain_minutes(minutes: DataFrame, min_length: int) -> DataFrame:
-    """Add the streak that is open ``before`` each minute; ``seed`` is that of a source's first."""
+    ``seed`` is the streak that is open before them all, which the first stored one knows.
+    """
+    by_source = Window.partitionBy("src_ip")
+    last = F.expr(f"struct(timestamp_seconds({_LAST_SECOND}) AS time, NULL AS cut)")
+    first_stored = F.min(F.when(F.isnotnull("stored"), F.struct("time", "stored.before")))
+    known = stored.select("src_ip", "time", F.struct("before", "cut").alias("stored"))
+    return (
+        fresh.select("src_ip", F.inline(F.array(F.struct("time", "cut"), last)))
+        .unionByName(known, allowMissingColumns=True)
+        .repartition("src_ip")
+        .groupBy("src_ip", "time")
+        .agg(F.max("cut").alias("cut"), F.max("stored").alias("stored"))
+        .withColumn("since", F.min(F.when(F.isnotnull("cut"), F.col("time"))).over(by_source))
+        .where("time >= since")
+        .withColumn("cut", F.coalesce("cut", "stored.cut"))
+        .withColumn("seed", first_stored.over(by_source)["before"])
+    )
+
+
+def chain_cells(cells: DataFrame, min_length: int) -> DataFrame:
+    """Add the streak that is open ``before`` each cell; ``seed`` is that of a source's first."""
     in_order = Window.partitionBy("src_ip").orderBy("time")
     so_far = Window.partitionBy("src_ip", "streak").orderBy("time")
     handed_on = F.lag(F.coalesce("cut.tail", "cut.head")).over(in_order)
@@ -104,26 +115,26 @@ def chain_minutes(minutes: DataFrame, min_length: int) -> DataFrame:
     opens = F.when((length > 0) & (total - length < min_length), F.col("piece.opening"))
     opening = F.slice(F.flatten(F.collect_list(opens).over(so_far)), 1, min_length)
     return (
-        minutes.withColumn("piece", F.coalesce(handed_on, "seed"))
+        cells.withColumn("piece", F.coalesce(handed_on, "seed"))
         .withColumn("restarts", F.lag("cut.tail").over(in_order).isNotNull())
         .withColumn("streak", F.count_if("restarts").over(in_order))
         .withColumn("n_messages", F.coalesce(F.sum(length).over(so_far), F.lit(0)))
         .withColumn("before", _streak(total, F.max("piece.ended_at").over(so_far), opening))
-        .select(*minutes.columns, "before")
+        .select(*cells.columns, "before")
     )
 
 
-def _alerts(minutes: DataFrame, before: Column, cut: Column, min_length: int) -> DataFrame:
-    """The ``alert`` for each long streak that ends in one of the minutes."""
+def _alerts(cells: DataFrame, before: Column, cut: Column, min_length: int) -> DataFrame:
+    """The ``alert`` for each long streak that ends in one of the cells."""
     head = cut["head"]
     continued = _streak(
         before["n_messages"] + head["n_messages"],
         head["ended_at"],
         F.concat(before["opening"], head["opening"]),
     )
-    ends_here = cut["tail"].isNotNull() | (F.unix_seconds("time") == _LAST_MINUTE)
+    ends_here = cut["tail"].isNotNull() | (F.unix_seconds("time") == _LAST_SECOND)
     first = F.array(F.when(head.isNull(), before).otherwise(continued))
-    streaks = minutes.where(ends_here).select(
+    streaks = cells.where(ends_here).select(
         "src_ip", F.inline(F.coalesce(F.concat(first, cut["whole"]), first))
     )
     opening = F.col("opening")
@@ -138,10 +149,10 @@ def _alerts(minutes: DataFrame, before: Column, cut: Column, min_length: int) ->
     return streaks.where(F.col("n_messages") >= min_length).select(alert.alias("alert"))
 
 
-def _alert_changes(minutes: DataFrame, min_length: int) -> DataFrame:
-    """The alerts that differ from those of the ``stored`` minutes: new, changed or withdrawn."""
-    old = _alerts(minutes, F.col("stored.before"), F.col("stored.cut"), min_length).toDF("old")
-    new = _alerts(minutes, F.col("before"), F.col("cut"), min_length).toDF("new")
+def _alert_changes(cells: DataFrame, min_length: int) -> DataFrame:
+    """The alerts that differ from those of the ``stored`` cells: new, changed or withdrawn."""
+    old = _alerts(cells, F.col("stored.before"), F.col("stored.cut"), min_length).toDF("old")
+    new = _alerts(cells, F.col("before"), F.col("cut"), min_length).toDF("new")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy(F.coalesce("new", "old")["first_message_id"])
@@ -156,8 +167,8 @@ class TunnelAlerts(StreamJob):
     """Keeps ``tunnel_alerts`` current, and reports each alert that it raises or withdraws.
 
     A late message can lengthen or break a streak. So the job keeps every verdict, and a batch cuts
-    those minutes of a source anew that it adds to. Each stored minute knows the streak that was
-    open before it, so nothing earlier than the batch is read, however long ago a streak began.
+    those cells anew that it adds to. Each stored cell knows the streak that was open before it, so
+    nothing earlier than the batch is read, however long ago a streak began.
     """
 
     name = "tunnel_alerts"
@@ -169,59 +180,42 @@ class TunnelAlerts(StreamJob):
         self.model = model
         self.min_length = min_length
         self.table = KeyedTable(spark, ALERTS, output)
-        self.minutes = KeyedTable(spark, _MINUTES, self.state_folder)
+        self.cells = KeyedTable(spark, _CELLS, self.state_folder)
         self.verdicts = Journal(spark, f"{self.state_folder}/verdicts", _VERDICTS, "time")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         flagged = (self.model.prediction() == 1).alias("flagged")
-        minute = arrival_interval(MINUTE)
         usable = usable_messages(messages, "src_ip").dropna(subset="src_ip")
-        return usable.select("message_id", "received_at", "src_ip", flagged, minute)
+        return usable.select("message_id", "received_at", "src_ip", flagged, arrival_interval(1))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            if touched := self.verdicts.span_of(arrived):
+        with cached(batch):
+            if touched := self.verdicts.span_of(batch):
                 together(
                     self.spark,
-                    lambda: self.verdicts.append(arrived, batch_id, touched),
-                    lambda: self._update(self._affected_minutes(arrived, batch_id, touched)),
+                    lambda: self.verdicts.append(batch, batch_id, touched),
+                    lambda: self._store(self._changed_cells(batch, batch_id, touched)),
                 )
 
     def results(self) -> DataFrame:
         """The alerts as of the last batch, those of streaks that are still open included."""
         return self.table.read()
 
-    def _affected_minutes(self, arrived: DataFrame, batch_id: int, touched: Span) -> DataFrame:
-        """Each source's minutes from its first new message on, beside what is ``stored``."""
-        earlier = self.verdicts.read(touched, before_batch=batch_id).drop("batch")
-        verdicts = with_keys_of(earlier, arrived, ["src_ip", "time"]).unionByName(arrived)
-        sources = arrived.groupBy("src_ip").agg(F.min("time").alias("since"))
+    def _changed_cells(self, batch: DataFrame, batch_id: int, touched: Span) -> DataFrame:
+        earlier = self.verdicts.read(touched, before_batch=batch_id)
+        verdicts = earlier.unionByName(batch, allowMissingColumns=True)
+        fresh = cut_cells(verdicts.withColumn("is_new", F.isnull("batch")), self.min_length)
         is_recent = F.col("time") >= F.timestamp_seconds(F.lit(touched.start))
-        stored = (
-            self.minutes.read(is_recent & might_be_among(arrived, "src_ip"))
-            .join(sources, "src_ip")
-            .where("time >= since")
-            .select("src_ip", "time", F.struct("before", "cut").alias("stored"))
-        )
-        last_minutes = sources.selectExpr("src_ip", f"timestamp_seconds({_LAST_MINUTE}) AS time")
-        latest_cut = F.coalesce(F.max("cut"), F.max("stored.cut"))
-        first_stored = F.min(F.when(F.isnotnull("stored"), F.struct("time", "stored.before")))
-        return (
-            cut_minutes(verdicts.distinct(), self.min_length)
-            .unionByName(stored, allowMissingColumns=True)
-            .unionByName(last_minutes, allowMissingColumns=True)
-            .repartition("src_ip")
-            .groupBy("src_ip", "time")
-            .agg(latest_cut.alias("cut"), F.max("stored").alias("stored"))
-            .withColumn("seed", first_stored.over(Window.partitionBy("src_ip"))["before"])
-        )
-
-    def _update(self, affected: DataFrame) -> None:
-        with cached(chain_minutes(affected, self.min_length)) as minutes:
-            changes = _alert_changes(minutes, self.min_length)
+        stored = self.cells.read(is_recent & might_be_among(batch, "src_ip"))
+        chained = chain_cells(_from_first_change(fresh, stored), self.min_length)
+        return chained.where("NOT stored <=> struct(before, cut)").drop("since", "seed")
+
+    def _store(self, changed_cells: DataFrame) -> None:
+        with cached(changed_cells) as cells:
+            changes = _alert_changes(cells, self.min_length)
             news = changes.where("is_new OR withdrawn").drop("is_new").orderBy("raised_at")
             together(
                 self.spark, lambda: self.table.upsert(changes), lambda: report_rows(news, "Alert: ")
             )
             # Stored last: until then a retry finds the same changes, and afterwards none.
-            self.minutes.upsert(minutes)
+            self.cells.upsert(cells)

@@ -8,10 +8,10 @@ from flowgauge.functions.numbers import percentage
 from flowgauge.functions.times import MINUTE, interval_start
 from flowgauge.ml.examples import is_usable, labelled_messages, usable_messages
 from flowgauge.ml.models import LinearModel, load_model, model_table, row_margin
+from flowgauge.operators.spans import span_of
 from flowgauge.operators.stats import total
 from flowgauge.reporting import report_rows
 from flowgauge.settings import INTERVAL_SECONDS, require_positive
-from flowgauge.sinks.journal import Journal
 from flowgauge.sinks.keyed import KeyedTable, TableSpec
 from flowgauge.sources.messages import decode_all
 from flowgauge.storage import cached
@@ -174,19 +174,22 @@ class Predictions(StreamJob):
         super().__init__(spark, output)
         self.model = model
         columns = f"message_id BIGINT, received_at TIMESTAMP, {_VERDICT}"
-        self.table = Journal(spark, f"{output}/{self.name}", columns, "received_at")
+        spec = TableSpec(self.name, columns, ("received_at", "message_id"))
+        self.table = KeyedTable(spark, spec, output)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         scored = self.model.score(usable_messages(messages))
         return scored.select("message_id", "received_at", "label", "probability", "prediction")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.dropDuplicates(["message_id"])) as scored:
-            if span := self.table.span_of(scored):
-                self.table.append(self.table.unseen(scored, batch_id, span), batch_id, span)
+        with cached(batch):
+            # Copies share a time, so the stored rows of this span show what was scored before.
+            if span := span_of(batch, "received_at", MINUTE):
+                scored = self.table.read(span.holds(F.col("received_at")))
+                self.table.upsert(batch.join(scored, "message_id", "left_anti"))
 
     def results(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return self.table.read()
 
 
 class RecordPredictions(StreamJob):

@@ -91,9 +91,11 @@ def test_rows_that_were_written_but_not_committed_never_appear(spark, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(keyed, "make_folder", fail)
         upsert(at(0), 1, "lost")
-    assert rows_of(KeyedTable(spark, SPEC, str(tmp_path)).read()) == []
+    other = KeyedTable(spark, SPEC, str(tmp_path), "another_catalog")
+    other.upsert(local_frame(spark, [], COLUMNS))
+    assert rows_of(other.read()) == []
     upsert(at(1), 1, "kept")
-    assert rows_of(KeyedTable(spark, SPEC, str(tmp_path)).read()) == [(at(1), 1, "kept")]
+    assert rows_of(other.read()) == [(at(1), 1, "kept")]
 
 
 def test_a_missing_copy_is_created_before_the_first_write(spark, tmp_path):

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from flowgauge.operators.joins import join_with_summary, with_keys_of
+from flowgauge.operators.joins import join_with_summary
+from flowgauge.reports.packets import trailing_stats
 from flowgauge.reports.requests import answer_requests
 from flowgauge.settings import TRACKED_ADDRESS
 from tests.builders import flow, flow_frame
@@ -39,8 +40,9 @@ def test_join_with_a_summary(rows):
     assert_spread(join_with_summary(rows, rows.groupBy("key").count(), "key", size="count"))
 
 
-def test_semi_join(rows):
-    assert_spread(with_keys_of(rows, rows.where("id >= 0"), ["key"]))
+def test_trailing_windows_of_a_busy_source(rows):
+    columns = "id AS flow_id", "key AS src_ip", "string(id % 3600) AS flow_time"
+    assert_spread(trailing_stats(rows.selectExpr(*columns, "'1' AS total_fwd_packet")))
 
 
 def test_a_much_repeated_request(session, rows):
