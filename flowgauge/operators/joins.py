@@ -23,7 +23,7 @@ def join_with_summary(
     return rows.join(hot, key).unionByName(others)
 
 
-def might_be_among(rows: DataFrame, column: str, max_values: int = 1_000) -> Column:
+def might_be_among(rows: DataFrame, column: str, max_values: int = 200) -> Column:
     """A filter that passes every value of ``column`` in ``rows``, for Parquet to skip pages by.
 
     With more than ``max_values`` of them little could be skipped, and it passes everything.
@@ -35,5 +35,8 @@ def might_be_among(rows: DataFrame, column: str, max_values: int = 1_000) -> Col
             return F.col(column).isin(some)
         return any_of(some[: len(some) // 2]) | any_of(some[len(some) // 2 :])
 
-    found = rows.select(column).distinct().limit(max_values + 1).collect()
-    return any_of([value for (value,) in found]) if len(found) <= max_values else F.lit(True)
+    values = [value for (value,) in rows.select(column).distinct().head(max_values + 1)]
+    if len(values) > max_values:
+        return F.lit(True)
+    # The long list comes first: Spark looks rows up in it by hash, and few get any further.
+    return F.col(column).isin(values) & any_of(values)

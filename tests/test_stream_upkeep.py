@@ -6,9 +6,11 @@ from itertools import groupby
 from pyspark.sql import DataFrameReader
 
 from flowgauge.ml.models import LinearModel
+from flowgauge.operators.joins import might_be_among
 from flowgauge.schema import FEATURES, MESSAGES
 from flowgauge.session import local_frame
 from flowgauge.sinks import keyed
+from flowgauge.storage import spool
 from flowgauge.streaming.alerts import TunnelAlerts
 from tests.builders import at, message, rows_of
 
@@ -50,3 +52,15 @@ def test_alerts_are_current_after_every_batch_at_a_steady_cost(spark, tmp_path,
         assert rows_of(spark.table(job.table.name)) == _alerts(events)
     assert len(files_read[5]) <= len(files_read[3]) < len(files_read[7])
     assert not any("verdicts" in path for path in files_read[5])
+
+
+def test_a_lookup_reads_a_page_per_source_however_many_are_known(spark):
+    def sources(*numbers):
+        return spark.range(*numbers, numPartitions=1).selectExpr("string(1000000 + id) AS src_ip")
+
+    known = spool(sources(0, 1_000_000))
+    found = known.where(might_be_among(sources(0, 1_000_000, 80_000), "src_ip"))
+    assert len(found.collect()) == 13
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 13 * 20_000
+    assert known.where(might_be_among(sources(0, 500), "src_ip")).count() == 1_000_000
