@@ -51,7 +51,8 @@ def attach(
     ``once``, only one row of each key is kept, and repeats are thinned out before the shuffle.
     """
     held, place, name = (spare_name(rows, wish) for wish in ("key", "place", "facts"))
-    keyed = rows.withColumn(held, key)
+    # Were the types to differ, even in nullability, the join would cast the key and shuffle again.
+    keyed = rows.withColumn(held, key.cast(facts.schema["key"].dataType))
     if once:
         lot = F.xxhash64(F.struct("*").cast("string"))
         number = F.row_number().over(Window.partitionBy(held).orderBy(place))
