@@ -198,7 +198,8 @@ def encode(
     """Add the ``token_ids`` of every whole text, and with ``decode_again`` their ``decoded`` bytes.
 
     Rows are encoded one for one, repeated or not, without a shuffle. A null or empty text has no
-    ids. Columns that have the names of the new ones are replaced.
+    ids. Columns that have the names of the new ones are replaced. An empty table gives an empty
+    result.
     """
     text = text_or_empty(text_column)
     if not decode_again:

@@ -181,6 +181,7 @@ def similar_vector_groups(
     A vector that is null, empty or zero, or has a component that is null or not finite, links with
     nothing; nor do vectors of different lengths link. Repeated rows each get a result and are
     linked with each other. Other columns are ignored. ``part_rows`` only sizes the units of work.
+    An empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise SettingsError("min_cosine must lie in (0, 1] and recall in (0, 1)")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from flowgauge.llm.frames import settle
 from flowgauge.llm.groups import unite
 from flowgauge.operators.ordered import number_rows
+from flowgauge.settings import SettingsError
 
 SEGMENT_ROWS = 1 << 16
 _FANOUT = 4
@@ -173,6 +174,8 @@ def hamming_links(
     many links as it has fingerprints. ``segment_rows`` bounds a unit and does not affect the
     groups.
     """
+    if not 0 <= max_distance < 64:
+        raise SettingsError("max_distance must lie between 0 and 63")
     segments = settle(_segments(fingerprints, max_distance, segment_rows))
     own = segments.select("rotation", "segment", F.col("members").alias("own"))
     partners = own.toDF("rotation", "later", "partner")

@@ -56,10 +56,7 @@ def _variants(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     will_meet = F.size("voters") >= hashing.words_for_a_key
     line_hash = F.when(will_meet, F.xxhash64(line)).otherwise(F.xxhash64(normal_words(line)))
     identified = lines.withColumn("voters", voters(line)).select(
-        "key.*",
-        "line_no",
-        line_hash.alias("line_hash"),
-        "voters",
+        "key.*", "line_no", line_hash.alias("line_hash"), "voters"
     )
     place = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "line_no")
     distinct = (
@@ -180,7 +177,8 @@ def dedup_lines(
     Every row is returned, with the number of lines that it lost in ``removed_column``, which
     replaces any column of that name. A text that loses all its lines becomes empty, and a null text
     stays null. Rows that share an id are ordered by a hash of their text; if the text is equal too,
-    they are one document and get the same result. ``docs`` is read three times.
+    they are one document and get the same result. Texts and lines of any length count whole. An
+    empty table gives an empty result. ``docs`` is read three times.
     """
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))

@@ -46,7 +46,8 @@ def _with_weights(sources: DataFrame, mixture: Mixture) -> DataFrame:
     if isinstance(mixture.weights, Mapping):
         names = F.lit([name for name in mixture.weights if name is not None]).cast("array<string>")
         values = [float(value) for name, value in mixture.weights.items() if name is not None]
-        named = F.try_element_at(F.map_from_arrays(names, F.lit(values)), F.col("source.name"))
+        by_name = F.map_from_arrays(names, F.lit(values).cast("array<double>"))
+        named = F.try_element_at(by_name, F.col("source.name"))
         weight = F.when(F.isnull("source.name"), mixture.weights.get(None)).otherwise(named)
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     turns = F.lit([float(weight) for weight in mixture.weights])
@@ -125,11 +126,12 @@ def plan_mix(
     Every document of a source expects ``target / source_size`` copies. Those are summed along the
     source, shifted by one random offset, and a document is taken once for each whole number that
     its stretch crosses. So it gets its expectation rounded up or down. Documents are lined up by
-    size, which keeps a source's words within one largest document of its target.
+    size, which keeps a source's words within one largest document of its target; ties go by id.
 
     ``size`` defaults to the number of words; null counts as 0. Null is a source like any other, and
     one of size 0 gets no copies. Repeated rows are separate documents. The same rows and seed give
-    the same plan, however they are partitioned. Other columns are ignored.
+    the same plan, however they are partitioned. Other columns are ignored. An empty table gives an
+    empty result.
     """
     size = _word_count(text_column) if size is None else size
     plan = _plan(docs, mixture, document_key(id_column, text_column), _source(source_column), size)

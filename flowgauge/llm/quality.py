@@ -142,7 +142,7 @@ def assess_quality(
 
     Every row is judged alone, on its whole text, so repeated rows get equal verdicts and other
     columns do not matter. A null text counts as empty: all its measures are 0. Columns that have
-    the names of the new ones are replaced.
+    the names of the new ones are replaced. An empty table gives an empty result.
     """
 
     def verdict(measures: Column) -> Column:

@@ -115,6 +115,7 @@ def scan_secrets(docs: DataFrame, text_column: str = "text") -> DataFrame:
     - ``encoded_secret``: base64 or hex of text that holds one of the above, other than ``hex``.
 
     Spans of different kinds may overlap. Each row is scanned alone, repeated or not, without a
-    shuffle. A null or empty text has no spans.
+    shuffle. A null or empty text has no spans, and a long one is scanned to its end. An empty table
+    gives an empty result.
     """
     return docs.withColumn("secrets", apply_kernel(_scan, text_or_empty(text_column), _SPANS))

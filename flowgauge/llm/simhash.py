@@ -84,7 +84,7 @@ def near_duplicate_groups(
     link is missed. ``component_id`` is the lowest id that links reach; it is null only if all those
     ids are. Null and empty texts share a fingerprint, and so a group. Repeated rows each get a
     result, and other columns are ignored. Texts are read once and never shuffled; copies are
-    reduced to one fingerprint before the search.
+    reduced to one fingerprint before the search. An empty table gives an empty result.
     """
     prints, groups = _fingerprint_groups(
         docs, shingle_words, max_distance, id_column, text_column, segment_rows

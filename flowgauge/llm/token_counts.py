@@ -28,7 +28,8 @@ def count_tokens(
     """Per row and named ``tokenizer``: ``doc_id``, ``source``, ``lang`` and ``n_tokens``.
 
     Whole texts are counted, in one pass, and split once per pattern. A null or empty text has 0
-    tokens. Other columns are ignored.
+    tokens. Repeated rows are each counted, and other columns are ignored. An empty table gives an
+    empty result.
     """
     vocabularies = list(tokenizers.values())
 
@@ -88,7 +89,8 @@ class TokenLedger:
         ids do no harm. ``counts``, as from :func:`count_tokens`, then replace what is held for
         their document and tokenizer, which also moves a document to a new source or language. Rows
         of one batch that share an id all count, and are revised or deleted together. Null is an id,
-        source, language or tokenizer like any other, and a null count is 0.
+        source, language or tokenizer like any other, and a null count is 0. An empty batch changes
+        no total.
         """
         earlier = self._commits()
         if any(commit.batch_id == batch_id for commit in earlier):

@@ -71,7 +71,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel, text_column: str = "tex
     """Add or replace ``toxicity``, the probability from 0 to 1 that the whole text is toxic.
 
     Each row is scored alone, repeated or not, without a shuffle. A null or empty text gets the
-    score of a text in which the model knows no subword.
+    score of a text in which the model knows no subword. An empty table gives an empty result.
     """
     score = apply_kernel(model.score, text_or_empty(text_column), "double")
     return docs.withColumn("toxicity", score)

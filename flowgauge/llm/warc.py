@@ -110,7 +110,8 @@ def write_warc(
     ``min_revisit_bytes``, the one with the lowest id is a ``response`` and the others ``revisit``
     it. Rows that tie for that id are all responses, and a page with a null id is never revisited.
     Repeated rows give repeated records. A null or empty URL is archived as ``about:blank`` and read
-    back as null. Other columns are ignored.
+    back as null. Other columns are ignored. A long page is never cut, and an empty table gives an
+    empty index.
 
     Every attempt of a task writes files of its own, and the index is committed by Spark. So the
     index lists exactly the files that count; a failed attempt may leave others behind.
