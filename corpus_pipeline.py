@@ -2,6 +2,10 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again for the next, so a lost executor costs part of one stage at most.
+
+Each stage takes nulls, texts of any length, ties and repeated rows as its operator describes, and
+gives an empty result for an empty table. All but the last return the columns that they get, extra
+ones included.
 """
 
 import argparse
