@@ -3,7 +3,7 @@
 An upsert adds its rows as a new *commit*, a folder that counts once it holds a marker. The newest
 row of each key wins when the table is read. Stored files never change, so a reader keeps the state
 that it opened. Every 16th commit also takes in the 15 before it, every 256th the 255 before it, and
-so on, which leaves a reader only a few folders however long the table has been written to.
+so on, which leaves a reader a few dozen folders at most, however old the table is.
 """
 
 import hashlib

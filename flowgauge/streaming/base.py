@@ -94,7 +94,7 @@ class StreamJob(ABC):
         """Process messages as they arrive until the query is stopped, and say when none do."""
         query = self.start(topic, every_seconds)
         while not query.awaitTermination(every_seconds):
-            if not query.status["isDataAvailable"]:
+            if query.lastProgress and not query.status["isDataAvailable"]:
                 log.info(_IDLE)
         return self
 

@@ -68,6 +68,19 @@ def test_the_tracker_reports_each_interval_and_when_it_has_nothing(spark, tmp_pa
     assert notices == ["ip_tracker: no flows in this batch", "No new messages"]
 
 
+def test_a_running_job_says_when_it_is_idle(spark, tmp_path, caplog, pool):
+    session = spark.newSession()
+    job = AddressTracker(session, str(tmp_path / "out"), TRACKED_ADDRESS)
+    running = pool.submit(job.follow, _publish(tmp_path, "first", message(1, 0)), 1)
+    deadline = time.monotonic() + 120
+    while "No new messages" not in caplog.messages and time.monotonic() < deadline:
+        time.sleep(0.1)
+    for query in session.streams.active:
+        query.stop()
+    assert running.result() is job
+    assert "max=1.0" in caplog.messages[0] and caplog.messages[1] == "No new messages"
+
+
 def test_each_busy_wall_clock_batch_gets_a_row_of_its_own(spark, tmp_path):
     _publish(tmp_path, "first", message(1, 0, src_ip="a"))
     os.utime(tmp_path / "topic" / "first.parquet", (time.time() - 60,) * 2)
