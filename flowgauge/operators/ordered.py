@@ -114,12 +114,13 @@ def with_running_by_slice(
 ) -> DataFrame:
     """Like :func:`with_running`, where the order has natural slices, such as minutes of a time.
 
-    ``slice_by`` must never fall along the order, and is added as ``slice``; no key may be null.
-    Nothing is sampled or checkpointed, and the rows cross one shuffle. They are read a second time
-    for the totals of the slices, which are aggregated before they move.
+    ``slice_by`` must never fall along the order, or be null for a whole group that is small enough
+    to stay in one piece; no key may be null. Nothing is sampled or checkpointed, and the rows cross
+    one shuffle. Those of sliced groups are read a second time for the totals of the slices, which
+    are aggregated before they move.
     """
     sliced, keys = rows.withColumn(_SLICE, slice_by), [_SLICE, *partition_by]
-    carried = _carried_in(sliced, partition_by, columns)
+    carried = _carried_in(sliced.dropna(subset=_SLICE), partition_by, columns)
     keyed = carried.select(*(f"_carried.{key}" for key in keys), "_carried")
     totals = {
         name: running.combine(
@@ -127,8 +128,7 @@ def with_running_by_slice(
         )
         for name, running in columns.items()
     }
-    scanned = sliced.join(keyed, keys, "left").withColumns(totals)
-    return scanned.drop("_carried").withColumnRenamed(_SLICE, "slice")
+    return sliced.join(keyed, keys, "left").withColumns(totals).drop(_SLICE, "_carried")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> tuple[DataFrame, int]:

@@ -20,6 +20,8 @@ from flowgauge.operators.projection import compute_once
 from flowgauge.operators.stats import partial_stats
 from flowgauge.reports.traffic import timed_flows
 
+_MOST_SLICED_SOURCES = 20_000
+
 
 def _measured(flows: DataFrame) -> DataFrame:
     return compute_once(flows, packets=forward_packets()).where(F.col("packets").isNotNull())
@@ -73,14 +75,19 @@ def _part_of_window(counted: Column, prefix: str, backward: bool) -> dict[str, R
     }
 
 
-def trailing_stats(flows: DataFrame, seconds: int = HOUR) -> DataFrame:
+def trailing_stats(flows: DataFrame, seconds: int = HOUR, sliced_from: int = 10_000) -> DataFrame:
     """For each flow, its source's flows and packets over the preceding ``seconds``, ends included.
 
     With time cut into blocks as long as the window, every window is the head of the flow's own
     block plus the tail of the block before. Laying the two blocks over each other makes these a
     forward and a backward running aggregate, which take linear time and can be split across tasks.
     A sliding frame would need quadratic time and one task per source.
+
+    Only the busiest sources, from ``sliced_from`` flows on, have their blocks cut into minutes. For
+    the long tail the totals of the minutes would be as many as the flows. Results are the same.
     """
+    senders = flows.groupBy("src_ip").count().where(F.col("count") >= sliced_from)
+    busiest = senders.orderBy(F.desc("count"), "src_ip").limit(_MOST_SLICED_SOURCES)
     offset = F.col("epoch") % seconds
     in_own_block = F.col("in_own_block")
     block = F.col("epoch") - offset + F.when(in_own_block, 0).otherwise(seconds)
@@ -90,11 +97,12 @@ def trailing_stats(flows: DataFrame, seconds: int = HOUR) -> DataFrame:
         .withColumn("in_own_block", F.explode(F.lit([True, False])))
         .withColumns({"block": block.cast("long"), "offset": offset})
         .select("flow_id", "src_ip", "packets", "in_own_block", "block", "offset")
+        .join(F.broadcast(busiest), "src_ip", "left")
     )
     scanned = with_running_by_slice(
         parts,
         partition_by=["src_ip", "block"],
-        slice_by=F.floor(F.col("offset") / MINUTE),
+        slice_by=F.when(F.isnotnull("count"), F.floor(F.col("offset") / MINUTE)),
         order_by=["offset"],
         **_part_of_window(in_own_block, "head", backward=False),
         **_part_of_window(~in_own_block, "tail", backward=True),

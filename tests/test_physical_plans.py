@@ -103,7 +103,8 @@ def test_trailing_windows_shuffle_the_flows_once(plan_of):
     over_rows, _, over_totals = plan_of("trailing_hour_stats").partition("FileScan")
     assert over_rows.count("Exchange") == 1 and "ExistingRDD" not in over_rows + over_totals
     assert all("_slice" in line for line in over_rows.splitlines() if "Window" in line)
-    assert "partial_sum" in over_totals.rpartition("Exchange")[2]
+    assert re.search(r"Aggregate\(keys?=\[_slice.*partial_sum", over_totals)
+    assert "flow_id" not in over_totals.partition("\n")[2]
 
 
 def test_a_full_load_splits_each_line_once_for_both_tables(static_spark, tiny_dir, monkeypatch):

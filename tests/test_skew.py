@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.operators.joins import join_with_summary
+from flowgauge.plans import sql
 from flowgauge.reports.packets import trailing_stats
 from flowgauge.reports.requests import answer_requests
 from flowgauge.settings import TRACKED_ADDRESS
+from flowgauge.sources.tables import read_table
 from tests.builders import flow, flow_frame
+from tests.compare import assert_same_table, run_sql
 
 N_ROWS = 40_000
 
@@ -45,6 +48,11 @@ def test_trailing_windows_of_a_busy_source(rows):
     assert_spread(trailing_stats(rows.selectExpr(*columns, "'1' AS total_fwd_packet")))
 
 
+def test_slicing_sources_does_not_change_their_trailing_windows(spark, awkward_dir):
+    sliced = trailing_stats(read_table(spark, awkward_dir, "flows"), sliced_from=3)
+    assert_same_table(sliced.toArrow(), run_sql(sql.statement("trailing_hour_stats"), awkward_dir))
+
+
 def test_a_much_repeated_request(session, rows):
     requests = rows.selectExpr(
         "id AS request_id",
