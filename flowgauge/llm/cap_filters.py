@@ -107,6 +107,16 @@ class FilterDesign:
         rate = _meeting_rate(np.random.default_rng(seed), width, n_words, min_cosine)
         return cls(width, n_words, math.ceil(math.log(1 - recall, 1 - rate)), seed)
 
+    @property
+    def n_filters(self) -> int:
+        """How many filters all codes have together; they are numbered from 0."""
+        return self.n_codes * self.n_words**_N_BLOCKS
+
+    @property
+    def passes_per_vector(self) -> float:
+        """How many filters a vector passes on average."""
+        return self.n_codes * _PASSES_PER_CODE
+
     def decoder(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """A function from vectors to all pairs of a row and a filter that it passes.
 

@@ -23,48 +23,15 @@ from pyspark.sql import functions as F
 from flowgauge.llm.batches import chunks
 from flowgauge.llm.cap_filters import FilterDesign
 from flowgauge.llm.columns import let
+from flowgauge.llm.filter_join import as_matrix, shared_filters
 from flowgauge.llm.frames import settle
 from flowgauge.llm.groups import deal_into_tiles, group_leaders, unite
 from flowgauge.settings import SEED, SettingsError
 
-_DECODED_AT_ONCE = 2_048
 _ROUNDING_MARGIN = 1e-9
 _FOUND = "node BIGINT, n_links BIGINT, root BIGINT"
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros.
-
-    Each is scaled by a power of two, which is exact and keeps its squares from overflowing.
-    """
-    lengths = vectors.value_lengths().to_numpy()
-    present = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    matrix = np.zeros(present.shape)
-    matrix[present] = vectors.flatten().to_numpy()
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _decode(design: FilterDesign, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = design.decoder()
-    for batch in batches:
-        for start in range(0, len(batch), _DECODED_AT_ONCE):
-            nodes = batch.slice(start, _DECODED_AT_ONCE)
-            rows, filters = decode(_matrix(nodes["vector"]))
-            yield nodes.drop_columns("vector").take(rows).append_column("filter", pa.array(filters))
-
-
-def _shared_filters(nodes: DataFrame, design: FilterDesign) -> DataFrame:
-    """Each ``node`` with the ``buckets``, by filter and dimension, it shares, fullest first."""
-    passes = nodes.select("node", F.size("vector").alias("dimension"), "vector").mapInArrow(
-        partial(_decode, design), "node BIGINT, dimension INT, filter BIGINT"
-    )
-    entries = settle(passes.select("node", F.xxhash64("filter", "dimension").alias("bucket")))
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    in_order = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
-    members = entries.join(shared.hint("rebalance").hint("shuffle_hash"), "bucket")
-    return members.groupBy("node").agg(in_order["bucket"].alias("buckets"))
-
-
 def _dot(one: Column, other: Column) -> Column:
     products = F.zip_with(one, other, lambda x, y: x * y)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -103,7 +70,7 @@ def _verify(min_cosine: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """Per tile and node with links there: the weight of its partners, and the root of its group."""
     for tiles in (some for batch in batches for some in chunks(batch.to_struct_array())):
         members = tiles.field("members").flatten()
-        vectors = _matrix(members.field("vector"))
+        vectors = as_matrix(members.field("vector"))
         norms = np.linalg.norm(vectors, axis=1)
         node, weight, ball, upper = (
             members.field(name).to_numpy(zero_copy_only=False)
@@ -148,10 +115,10 @@ def _links_across_balls(candidates: DataFrame, min_cosine: float, part_rows: int
 
 
 def _linked_nodes(
-    nodes: DataFrame, design: FilterDesign, min_cosine: float, part_rows: int
+    nodes: DataFrame, shared: DataFrame, min_cosine: float, part_rows: int
 ) -> DataFrame:
     """Per ``node`` that has links to others: their weight as ``n_others``, and its ``leader``."""
-    candidates = _with_balls(nodes.join(_shared_filters(nodes, design), "node"), min_cosine)
+    candidates = _with_balls(nodes.join(shared, "node"), min_cosine)
     across = settle(_links_across_balls(candidates, min_cosine, part_rows))
     balls = candidates.groupBy("ball").agg(F.sum("weight").alias("all"), F.count("*").alias("size"))
     within = candidates.join(balls.where("size > 1").hint("rebalance"), "ball").selectExpr(
@@ -202,7 +169,8 @@ def similar_vector_groups(
     n_nodes, longest = (n or 0 for n in shared_lengths.agg(F.sum("count"), F.max("length")).first())
     design = FilterDesign.fitting(n_nodes, longest, min_cosine, recall, seed)
     comparable = nodes.where(F.size("vector") <= longest)
-    linked = _linked_nodes(comparable, design, min_cosine, part_rows).drop("first")
+    shared = shared_filters(comparable, n_nodes, design)
+    linked = _linked_nodes(comparable, shared, min_cosine, part_rows).drop("first")
     outcomes = nodes.join(linked, "node", "left").select(
         "key",
         (F.col("weight") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links"),
