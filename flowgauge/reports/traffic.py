@@ -8,11 +8,11 @@ from flowgauge.functions.numbers import percentage
 from flowgauge.functions.times import HOUR, interval_start, utc_day
 from flowgauge.operators.ordered import running_sum, with_running
 from flowgauge.operators.projection import compute_once
-from flowgauge.operators.stats import describe, partial_stats, total
+from flowgauge.operators.stats import PACKET_STATS, merge_stats, partial_stats, total
 from flowgauge.operators.topk import podium, top_overall, top_per_group
 from flowgauge.session import local_frame
 
-# Names of the levels of the rollup, in the order of their grouping ids.
+# Names of the levels of the rollup, finest first.
 _GRAINS = ["type_label", "type", "label", "all"]
 
 
@@ -28,27 +28,35 @@ def daily_stats(flows: DataFrame) -> DataFrame:
     return measured.groupBy("src_ip", "label2", day).agg(*partial_stats())
 
 
+def _at_every_grain(groups: DataFrame) -> DataFrame:
+    """Each row once per ``grain``, with null in the columns that the grain does not group by."""
+    grain = F.col("grain")
+    return groups.withColumn("grain", F.explode(F.lit(_GRAINS))).withColumns(
+        {
+            "label2": F.when(grain.isin("type_label", "type"), F.col("label2")),
+            "label": F.when(grain.isin("type_label", "label"), F.col("label")),
+        }
+    )
+
+
 def rollup_by_type_and_label(flows: DataFrame) -> DataFrame:
     """Flows, distinct sources and packet statistics by traffic type and tunnel label.
 
-    ``grain`` tells subtotals from null values. The ``all`` row exists even without flows.
+    ``grain`` tells subtotals from null values. The ``all`` row exists even without flows. Packets
+    and sources are each read once and reduced to the finest grain, which gives the subtotals.
     """
-    measured = flows.select(
-        "label2", "src_ip", tunnel_label().alias("label"), forward_packets().alias("packets")
-    )
-    blank = local_frame(flows.sparkSession, [(None,)], "label INT")
-    return (
-        measured.unionByName(blank, allowMissingColumns=True)
-        .cube("label2", "label")
-        .agg(
-            F.lit(_GRAINS)[F.grouping_id()].alias("grain"),
-            F.count("label").alias("n_flows"),
-            F.count_distinct("src_ip").alias("n_sources"),
-            *describe("packets"),
-        )
-        .where("n_flows > 0 OR grain = 'all'")
-        .select("grain", F.expr("* EXCEPT (grain)"))
+    keys = ["grain", "label2", "label"]
+    measured = flows.withColumns({"label": tunnel_label(), "packets": forward_packets()})
+    packets = _at_every_grain(measured.groupBy("label2", "label").agg(*partial_stats()))
+    senders = _at_every_grain(measured.select("label2", "label", "src_ip").distinct())
+    sources = senders.groupBy(*keys).agg(F.count_distinct("src_ip").alias("n_sources"))
+    blank = local_frame(
+        flows.sparkSession, [("all", 0, 0)], "grain STRING, n_flows BIGINT, n_sources BIGINT"
     )
+    counts = sources.unionByName(blank, allowMissingColumns=True)
+    parts = packets.unionByName(counts, allowMissingColumns=True)
+    merged = merge_stats(parts, keys, F.sum("n_sources").alias("n_sources"))
+    return merged.select(*keys, "n_flows", "n_sources", *PACKET_STATS)
 
 
 def rank_sources(flows: DataFrame) -> DataFrame:

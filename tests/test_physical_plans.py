@@ -99,6 +99,14 @@ def test_top_destinations_and_their_totals_come_from_one_scan(plan_of):
     assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
+def test_the_rollup_repeats_only_aggregated_rows_for_its_subtotals(plan_of):
+    plan = plan_of("traffic_rollup")
+    *above_scans, _ = plan.split("FileScan")
+    assert all("Exchange" in steps.rpartition("Generate")[2] for steps in above_scans)
+    assert "Expand" not in plan
+    assert plan.count("src_ip:string") == plan.count("total_fwd_packet:string") == 1
+
+
 def test_trailing_windows_shuffle_the_flows_once(plan_of):
     over_rows, _, over_totals = plan_of("trailing_hour_stats").partition("FileScan")
     assert over_rows.count("Exchange") == 1 and "ExistingRDD" not in over_rows + over_totals
