@@ -46,14 +46,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _n_covered(commit: int) -> int:
+def n_covered(commit: int) -> int:
     """How many commits, its own included, the folder of a commit holds the rows of."""
-    return 1 if commit % MERGED_AT_ONCE else MERGED_AT_ONCE * _n_covered(commit // MERGED_AT_ONCE)
+    return 1 if commit % MERGED_AT_ONCE else MERGED_AT_ONCE * n_covered(commit // MERGED_AT_ONCE)
 
 
-def _live_commits(last: int) -> list[int]:
+def live_commits(last: int) -> list[int]:
     """The commits whose folders together hold the table, oldest first."""
-    return [*_live_commits(last - _n_covered(last)), last] if last else []
+    return [*live_commits(last - n_covered(last)), last] if last else []
 
 
 def _last_commit(spark: SparkSession, location: str, known: int = 0) -> int:
@@ -74,7 +74,7 @@ def _pattern(location: str, commits: Sequence[int]) -> str:
 
 def live_folders(spark: SparkSession, location: str) -> str | None:
     """A path pattern for the current folders of the keyed table at a location, if one is there."""
-    commits = _live_commits(_last_commit(spark, location))
+    commits = live_commits(_last_commit(spark, location))
     return _pattern(location, commits) if commits else None
 
 
@@ -125,7 +125,7 @@ class KeyedTable:
         self._catch_up()
         if where is None:
             return self.spark.table(self.name)
-        current = self._newest(self._stored(_live_commits(self._last)).where(where))
+        current = self._newest(self._stored(live_commits(self._last)).where(where))
         return current.where("_stands").select(self.schema.names)
 
     def ends_with(self, batch_id: int) -> bool:
@@ -167,7 +167,7 @@ class KeyedTable:
         folder = f"{self.location}/commit={commit}"
         if exists(self.spark, folder) and changes.isEmpty():
             return False
-        taken_in = [n for n in _live_commits(self._last) if n > commit - _n_covered(commit)]
+        taken_in = [n for n in live_commits(self._last) if n > commit - n_covered(commit)]
         if taken_in:
             content = self._newest(changes.union(self._stored(taken_in))).orderBy(*self.spec.key)
         else:
@@ -201,7 +201,7 @@ class KeyedTable:
         def files(commits: Sequence[int]) -> str:
             return f"parquet.{_identifier(_pattern(self.location, commits))}"
 
-        commits, columns = _live_commits(self._last), listed(self.schema.names)
+        commits, columns = live_commits(self._last), listed(self.schema.names)
         if not commits:
             return f"SELECT inline(CAST(array() AS ARRAY<{self.schema.simpleString()}>))"
         oldest = f"SELECT {columns} FROM {files(commits[:1])} AS old"
