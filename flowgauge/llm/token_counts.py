@@ -14,6 +14,7 @@ from flowgauge.llm.bpe import ByteBpe, split_pieces
 from flowgauge.llm.columns import text_or_empty
 from flowgauge.llm.frames import settle
 from flowgauge.session import local_frame
+from flowgauge.sinks.keyed import live_commits, n_covered
 from flowgauge.storage import children, make_folder
 
 _GROUP = ("source", "lang", "tokenizer")
@@ -65,7 +66,9 @@ class TokenLedger:
 
     A batch becomes signed deltas: minus what the ledger holds for the documents that it deletes or
     revises, and plus the counts that it brings. Their sums are added to the previous totals, so no
-    text is read again and no total is recomputed.
+    text is read again and no total is recomputed. Every 16th batch also nets its deltas with those
+    of the 15 before it, every 256th with the 255 before it, and so on. So a batch consults a few
+    dozen folders at most, however old the ledger is.
 
     Each attempt writes to a folder of its own, which counts only once a marker names it. A failed
     attempt therefore changes nothing, readers never see half a batch, and a batch that is sent
@@ -101,6 +104,7 @@ class TokenLedger:
         changes = self._read([commit], "deltas", _DELTAS).drop("doc_id")
         totals = _net(self._read(earlier[-1:], "totals", _TOTALS).union(changes), *_GROUP)
         totals.write.parquet(self._path(commit, "totals"))
+        self._merge([*earlier, commit])
         make_folder(self.spark, f"{self.folder}/commits/{'_'.join(map(str, commit))}")
         return True
 
@@ -119,7 +123,7 @@ class TokenLedger:
         touched = added.select("doc_id").union(leaving)
         lowest, highest = touched.agg(F.min("doc_id"), F.max("doc_id")).first()
         in_range = F.col("doc_id").between(lowest, highest) | F.isnull("doc_id")
-        held = self._read(earlier, "deltas", _DELTAS).where(in_range)
+        held = self._held(earlier).where(in_range)
         orders = (
             added.select("doc_id", F.struct("tokenizer").alias("revised"))
             .unionByName(leaving, allowMissingColumns=True)
@@ -133,6 +137,23 @@ class TokenLedger:
         )
         return _net(added.union(retracted), "doc_id", *_GROUP)
 
+    def _held(self, commits: list[_Commit], skipped: int = 0) -> DataFrame:
+        """The deltas of all but the first ``skipped`` commits, merged where they have been."""
+        paths = (
+            self._path(commits[number - 1], "merged" if n_covered(number) > 1 else "deltas")
+            for number in live_commits(len(commits))
+            if number > skipped
+        )
+        return self.spark.read.schema(_DELTAS).parquet(*paths)
+
+    def _merge(self, commits: list[_Commit]) -> None:
+        """Net the last commit's deltas with those before it, if it is its turn."""
+        *earlier, last = commits
+        if (n_merged := n_covered(len(commits))) > 1:
+            taken_in = self._held(earlier, skipped=len(commits) - n_merged)
+            merged = _net(taken_in.union(self._read([last], "deltas", _DELTAS)), "doc_id", *_GROUP)
+            merged.orderBy("doc_id").write.parquet(self._path(last, "merged"))
+
     def _commits(self) -> list[_Commit]:
         markers = (name.split("_") for name in children(self.spark, f"{self.folder}/commits"))
         return sorted(_Commit(int(at), attempt, int(batch)) for at, attempt, batch in markers)

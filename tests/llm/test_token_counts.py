@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from flowgauge.llm import token_counts
 from flowgauge.llm.bpe import load_vocabulary
 from flowgauge.llm.token_counts import TokenLedger, count_tokens
 from flowgauge.session import local_frame
+from flowgauge.sinks import keyed
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_order, prose, with_clashing_columns
 
@@ -55,6 +57,18 @@ def test_totals_follow_inserts_revisions_and_deletes(spread_spark, tmp_path):
         assert rows_of(ledger.totals()) == _totals(held)
 
 
+def test_merged_deltas_stand_in_for_the_batches_that_they_cover(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MERGED_AT_ONCE", 2)
+    ledger, held = TokenLedger(spark, str(tmp_path)), {}
+    for batch_id, ids in enumerate([(1, 2, 3), (2, 4), (1, 5), (2, 5), (3, 4, 5)]):
+        counts = [(doc_id, f"source{batch_id}", "en", "v1", doc_id + batch_id) for doc_id in ids]
+        held.update(zip(ids, counts))
+        ledger.commit(batch_id, local_frame(spark, counts, COUNTS))
+    assert rows_of(ledger.totals()) == _totals(held.values())
+    folders = {Path(name).parent for name in ledger._held(ledger._commits()).inputFiles()}
+    assert sorted(folder.name for folder in folders) == ["deltas", "merged"]
+
+
 def test_a_batch_counts_once_despite_failures_and_repeats(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("failure made up for the test")
