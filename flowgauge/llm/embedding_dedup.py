@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 from flowgauge.llm.batches import chunks
 from flowgauge.llm.cap_filters import FilterDesign
 from flowgauge.llm.columns import let
-from flowgauge.llm.filter_join import as_matrix, shared_filters
+from flowgauge.llm.filter_join import ROUNDING_MARGIN, as_matrix, shared_filters
 from flowgauge.llm.frames import settle
 from flowgauge.llm.groups import deal_into_tiles, group_leaders, unite
 from flowgauge.settings import SEED, SettingsError
 
-_ROUNDING_MARGIN = 1e-9
 _FOUND = "node BIGINT, n_links BIGINT, root BIGINT"
 
 
@@ -49,7 +48,7 @@ def _with_balls(candidates: DataFrame, min_cosine: float) -> DataFrame:
     """Add ``home``, and ``ball``: the home's pivot if the node is close to it, else the node."""
     homed = settle(candidates.withColumn("home", F.col("buckets")[0]))
     pivots = homed.groupBy("home").agg(F.max(F.struct("weight", "node", "vector")).alias("pivot"))
-    half_angle = math.sqrt((1 + min_cosine) / 2) + _ROUNDING_MARGIN
+    half_angle = math.sqrt((1 + min_cosine) / 2) + ROUNDING_MARGIN
     is_close = _dot(_direction(F.col("vector")), _direction(F.col("pivot.vector"))) > half_angle
     node, pivot = F.col("node"), F.col("pivot.node")
     ball = F.when((node != pivot) & is_close, pivot).otherwise(node).alias("ball")
@@ -169,7 +168,7 @@ def similar_vector_groups(
     n_nodes, longest = (n or 0 for n in shared_lengths.agg(F.sum("count"), F.max("length")).first())
     design = FilterDesign.fitting(n_nodes, longest, min_cosine, recall, seed)
     comparable = nodes.where(F.size("vector") <= longest)
-    shared = shared_filters(comparable, n_nodes, design)
+    shared = shared_filters(comparable, n_nodes, design, min_cosine)
     linked = _linked_nodes(comparable, shared, min_cosine, part_rows).drop("first")
     outcomes = nodes.join(linked, "node", "left").select(
         "key",

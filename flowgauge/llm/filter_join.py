@@ -2,7 +2,8 @@
 
 A vector passes a hundred filters or more, and is alone in nearly all of them. So its *entries*, one
 per filter, first cross a single shuffle packed into arrays, and a sieve drops the lone ones. Only
-the few that remain become rows.
+the few that remain become rows. Most of those are strangers that met by chance, which short
+sketches tell, so that whole vectors travel only to where they may have a partner.
 """
 
 import math
@@ -12,17 +13,26 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowgauge.llm.batches import apply_kernel
 from flowgauge.llm.cap_filters import FilterDesign
 from flowgauge.llm.frames import settle
 
+ROUNDING_MARGIN = 1e-9
+
 _DECODED_AT_ONCE = 2_048
 _ENTRIES_PER_SHARD = 2_000_000
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _PACKS = "shard BIGINT, nodes ARRAY<BIGINT>, buckets ARRAY<BIGINT>"
 
+_SKETCH_WORDS = 4
+_SKETCH_BITS = 64 * _SKETCH_WORDS
+_SKETCH_MISSES = 1e-9
+# Chance hardly fills a larger bucket, so all members of one go on to be verified.
+_SMALL_BUCKET = 8
+
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors as rows of doubles, padded with zeros.
@@ -89,10 +99,57 @@ def _shared_entries(nodes: DataFrame, n_nodes: int, design: FilterDesign) -> Dat
     return settle(packs.groupBy("shard").applyInArrow(sieve, "node BIGINT, bucket BIGINT"))
 
 
-def shared_filters(nodes: DataFrame, n_nodes: int, design: FilterDesign) -> DataFrame:
-    """Each ``node`` with the ``buckets``, by filter and dimension, it shares, fullest first."""
+def sketch(design: FilterDesign, vectors: pa.ListArray) -> pa.ListArray:
+    """For each vector, its side of every one of some random hyperplanes, as 64-bit words."""
+    random = np.random.default_rng([design.seed, _SKETCH_BITS])
+    normals = random.standard_normal((design.width, _SKETCH_BITS))
+    matrix = as_matrix(vectors)
+    words = np.packbits(matrix @ normals[: matrix.shape[1]] > 0).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * _SKETCH_WORDS, words)
+
+
+def most_differing_bits(min_cosine: float) -> int:
+    """The distance that the sketches of two linked vectors exceed at most once in a billion.
+
+    Each hyperplane parts two vectors with a chance of their angle over pi, so it is binomial.
+    """
+    chance = math.acos(min_cosine - ROUNDING_MARGIN) / math.pi
+    bits, tail = _SKETCH_BITS + 1, 0.0
+    while tail <= _SKETCH_MISSES:
+        bits -= 1
+        tail += math.comb(_SKETCH_BITS, bits) * chance**bits * (1 - chance) ** (_SKETCH_BITS - bits)
+    return bits
+
+
+def _without_strangers(members: DataFrame, sketches: DataFrame, max_bits: int) -> DataFrame:
+    """The members of small buckets whose sketch is close to that of another member."""
+
+    def are_close(one: Column, other: Column) -> Column:
+        changes = (one.sketch[at].bitwiseXOR(other.sketch[at]) for at in range(_SKETCH_WORDS))
+        return (one.node != other.node) & (sum(map(F.bit_count, changes)) <= max_bits)
+
+    sketched = members.join(sketches.hint("shuffle_hash"), "node").repartition("bucket")
+    met = sketched.groupBy("bucket", "count").agg(
+        F.collect_list(F.struct("node", "sketch")).alias("met")
+    )
+    staying = F.filter("met", lambda one: F.exists("met", lambda other: are_close(one, other)))
+    return met.select("bucket", "count", F.explode(staying["node"]).alias("node"))
+
+
+def shared_filters(
+    nodes: DataFrame, n_nodes: int, design: FilterDesign, min_cosine: float
+) -> DataFrame:
+    """Each ``node`` with the ``buckets`` in which it may have a partner, fullest first.
+
+    A bucket holds the vectors of one dimension that pass one filter.
+    """
     entries = _shared_entries(nodes, n_nodes, design)
     sizes = entries.groupBy("bucket").count()
     members = entries.join(sizes.hint("rebalance").hint("shuffle_hash"), "bucket")
+    bits = apply_kernel(partial(sketch, design), F.col("vector"), "array<bigint>")
+    sketches = nodes.select("node", bits.alias("sketch"))
+    is_small, max_bits = F.col("count") <= _SMALL_BUCKET, most_differing_bits(min_cosine)
+    screened = _without_strangers(members.where(is_small), sketches, max_bits)
     in_order = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)
-    return members.groupBy("node").agg(in_order["bucket"].alias("buckets"))
+    by_node = members.where(~is_small).unionByName(screened).groupBy("node")
+    return settle(by_node.agg(in_order["bucket"].alias("buckets")))

@@ -5,8 +5,17 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
-from flowgauge.llm.filter_join import pack_entries, sieve
+from flowgauge.llm.cap_filters import FilterDesign
+from flowgauge.llm.filter_join import (
+    most_differing_bits,
+    pack_entries,
+    shared_filters,
+    sieve,
+    sketch,
+)
+from flowgauge.session import local_frame
 
 HOT_BUCKET = 7
 
@@ -40,3 +49,25 @@ def test_a_hot_bucket_is_spread_over_all_shards():
 
 def test_vectors_that_pass_no_filter_give_no_rows():
     assert len(pack_entries(*_entries(0), n_shards=4)) == 0
+
+
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 1.0])
+def test_sketches_of_vectors_at_the_bound_stay_within_the_allowed_bits(cosine):
+    angles = np.random.default_rng(2).uniform(0, 2 * np.pi, 5_000)
+    design = FilterDesign(width=48, n_words=32, n_codes=1, seed=3)
+    one, other = (
+        sketch(design, pa.array(np.c_[np.cos(turned), np.sin(turned)].tolist())).values.to_numpy()
+        for turned in (angles, angles + np.arccos(cosine))
+    )
+    distances = np.unpackbits((one ^ other).view(np.uint8)).reshape(len(angles), -1).sum(axis=1)
+    assert distances.max() <= most_differing_bits(cosine) < distances.mean() + 50
+
+
+def test_vectors_that_meet_only_strangers_are_left_out(spark):
+    rng = np.random.default_rng(4)
+    originals = rng.standard_normal((2_000, 64))
+    vectors = np.vstack([originals, originals[:20] + 0.2 * rng.standard_normal((20, 64))])
+    nodes = local_frame(spark, enumerate(vectors.tolist()), "node BIGINT, vector ARRAY<DOUBLE>")
+    design = FilterDesign.fitting(len(vectors), 64, min_cosine=0.9, recall=0.999, seed=5)
+    found = {row.node for row in shared_filters(nodes, len(vectors), design, 0.9).collect()}
+    assert found >= {*range(20), *range(2_000, 2_020)} and len(found) < 150
