@@ -1,9 +1,9 @@
 """Fuzzy line dedup: of all lines in a corpus that are nearly the same, the first one stays.
 
 Only DataFrame functions are used. Equal lines are reduced to one *variant* before the search.
-Variants meet in buckets keyed by blocks of their SimHash, candidates are verified by edit
-similarity, and verified links form connected groups. Texts move twice: to fetch the lines that are
-candidates, and to meet the list of the lines that they keep.
+Variants meet in buckets keyed by their rarest runs of words, which no similar pair escapes.
+Candidates are verified by edit similarity, and verified links form connected groups. Texts move
+once, to meet the list of the lines that they keep.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowgauge.llm.columns import document_key, let
 from flowgauge.llm.frames import attach, settle, with_fields
 from flowgauge.llm.groups import deal_into_tiles, group_leaders
+from flowgauge.llm.line_keys import rarest_grams
 from flowgauge.llm.line_matching import (
     allowed_edits,
     has_words,
@@ -21,7 +22,6 @@ from flowgauge.llm.line_matching import (
     normal_words,
     shorthand,
 )
-from flowgauge.llm.line_simhash import BlockSimHash, voters
 from flowgauge.operators.graph import component_leaders
 
 # Both only schedule the work: the size from which a bucket gets a pivot, and that of its parts.
@@ -33,65 +33,44 @@ _PART_ROWS = 256
 class LineSimilarity:
     """When two lines that differ after normalisation are linked.
 
-    Their fingerprints must share a bucket of ``hashing`` and differ in at most ``max_distance``
-    bits, and their edit similarity over words must be ``min_similarity`` or more.
+    Their edit similarity over words must be ``min_similarity`` or more.
     """
 
     min_similarity: float = 0.8
-    max_distance: int = 18
-    hashing: BlockSimHash = BlockSimHash()
+
+    def __post_init__(self) -> None:
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
+    def allows_an_edit(self, length: Column) -> Column:
+        """Whether a line of ``length`` words is still similar once one of them is edited."""
+        return allowed_edits(length, length, self.min_similarity) > 0
 
     def is_plausible(self, one: Column, other: Column) -> Column:
-        """Whether ``blocks`` and ``length`` of two candidates leave room for a link."""
-        distance = self.hashing.distance(one["blocks"], other["blocks"])
+        """Whether the ``length`` of two candidates leaves room for a link."""
         edits = allowed_edits(one["length"], other["length"], self.min_similarity)
-        return (distance <= self.max_distance) & (F.abs(one["length"] - other["length"]) <= edits)
+        return (edits > 0) & (F.abs(one["length"] - other["length"]) <= edits)
 
 
-def _variants(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct line as a ``node``, with its ``blocks``, ``first`` place and ``n_places``."""
-    line, hashing = F.col("line"), similarity.hashing
+def _variants(texts: DataFrame) -> DataFrame:
+    """Each distinct ``line`` in shorthand as a ``node``, with ``first`` place and ``n_places``."""
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    # The spellings of a line that has keys meet in its buckets, which spares normalising them all.
-    will_meet = F.size("voters") >= hashing.words_for_a_key
-    line_hash = F.when(will_meet, F.xxhash64(line)).otherwise(F.xxhash64(normal_words(line)))
-    identified = lines.withColumn("voters", voters(line)).select(
-        "key.*", "line_no", line_hash.alias("line_hash"), "voters"
-    )
-    place = F.struct(F.struct(*texts.schema["key"].dataType.names).alias("key"), "line_no")
     distinct = (
-        hashing.fingerprint(identified)
-        .groupBy("line_hash", "blocks")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n_places"))
+        lines.withColumn("words", normal_words(F.col("line")))
+        .withColumns({"line": shorthand(F.col("words")), "length": F.size("words")})
+        .groupBy(F.xxhash64("words").alias("line_hash"), "line", "length")
+        .agg(F.min(F.struct("key", "line_no")).alias("first"), F.count("*").alias("n_places"))
     )
     return settle(distinct.drop("line_hash").withColumn("node", F.monotonically_increasing_id()))
 
 
-def _shared_buckets(variants: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``node`` with those of its ``buckets`` that hold another node too."""
-    entries = similarity.hashing.with_buckets(variants).select("node", "bucket")
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = entries.join(settle(shared).hint("shuffle_hash"), "bucket")
-    return settle(members.groupBy("node").agg(F.collect_list("bucket").alias("buckets")))
-
-
-def _candidates(variants: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The variants that share a bucket, each with the shorthand of its ``line``."""
-    wanted = (
-        variants.join(_shared_buckets(variants, similarity).hint("shuffle_hash"), "node")
-        .groupBy(F.col("first.key").alias("key"))
-        .agg(F.collect_list(F.struct("*")).alias("nodes"))
-    )
-
-    def spelled_out(lines: Column) -> Column:
-        return F.transform(
-            "nodes",
-            lambda node: node.withField("line", shorthand(normal_words(lines[node.first.line_no]))),
-        )
-
-    found = texts.join(wanted.hint("rebalance").hint("shuffle_hash"), "key")
-    fetched = found.select(F.inline(let(F.split("text", "\n"), spelled_out)))
-    return settle(fetched.distinct().withColumn("length", F.length("line")))
+def _candidates(variants: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The variants that may resemble another, each with its ``buckets``."""
+    # A line that allows no edit itself may still be a longer one with a word left out.
+    lines = variants.where(similarity.allows_an_edit(F.col("length") + 1) & (F.col("length") > 0))
+    lines = lines.select("node", "n_places", "line", "length")
+    buckets = settle(rarest_grams(lines, similarity.min_similarity))
+    return settle(lines.join(buckets.hint("shuffle_hash"), "node"))
 
 
 def _plausible_pairs(meetings: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -116,7 +95,8 @@ def _meet_pivots(members: DataFrame) -> DataFrame:
         F.max(F.struct("n_places", "one"))["one"].alias("other"), F.count("*").alias("size")
     )
     crowds = pivots.where(F.col("size") >= _CROWD).hint("rebalance")
-    return members.join(crowds, "bucket").where("one.node != other.node")
+    meetings = members.join(crowds, "bucket").where("one.node != other.node")
+    return meetings.select("one", "other").distinct()
 
 
 def _meet_other_groups(members: DataFrame) -> DataFrame:
@@ -136,7 +116,7 @@ def _links(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
 
     def members(rows: DataFrame) -> DataFrame:
-        one = F.struct("node", "blocks", "length")
+        one = F.struct("node", "length")
         return rows.withColumn("one", one).withColumn("bucket", F.explode("buckets"))
 
     crowds = component_leaders(_verified(_meet_pivots(members(candidates)), candidates, similarity))
@@ -148,9 +128,9 @@ def _links(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _first_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document ``key``, the ``line_nos`` of the lines that are the first of their groups."""
-    variants = _variants(texts, similarity)
-    candidates = _candidates(variants, texts, similarity)
-    followers = group_leaders(candidates, _links(candidates, similarity)).where("first != leader")
+    variants = _variants(texts)
+    links = _links(_candidates(variants, similarity), similarity)
+    followers = group_leaders(variants, links).where("first != leader")
     places = variants.select("first.key", F.col("first.line_no").alias("first")).unionByName(
         followers.select("first.key", F.col("first.line_no").alias("follower")),
         allowMissingColumns=True,
@@ -178,7 +158,7 @@ def dedup_lines(
     replaces any column of that name. A text that loses all its lines becomes empty, and a null text
     stays null. Rows that share an id are ordered by a hash of their text; if the text is equal too,
     they are one document and get the same result. Texts and lines of any length count whole. An
-    empty table gives an empty result. ``docs`` is read three times.
+    empty table gives an empty result. ``docs`` is read twice.
     """
     key = document_key(id_column, text_column)
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))

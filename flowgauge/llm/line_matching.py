@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 _WORD = r"[\p{IsAlphabetic}\p{N}]++"
 _FIRST_SIGN, _N_SIGNS = 0x10000, 1 << 20
+# In UTF-8, every character from the first sign on takes as many.
+SIGN_BYTES = 4
 
 
 def has_words(line: Column) -> Column:

@@ -80,7 +80,7 @@ def test_edit_similarity_is_exact(spark):
     assert 30 < sum(actual) < 130
 
 
-def test_groups_equal_verifying_all_pairs_in_every_bucket(spread_spark, monkeypatch):
+def test_groups_equal_verifying_all_pairs(spread_spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_PART_ROWS", 4)
     rng = random.Random(4)
     crowd = [_with_other_words(rng, prose("crowd", 14), rng.randint(1, 4)) for _ in range(150)]
@@ -90,16 +90,8 @@ def test_groups_equal_verifying_all_pairs_in_every_bucket(spread_spark, monkeypa
     lines = [*crowd, *chain, *(prose(n, n) for n in range(3, 40)), *chain[:5]]
     rng.shuffle(lines)
 
-    prints = _fingerprints(spread_spark, lines)
-    blocks = dict(prints.collect())
-    entries = BlockSimHash().with_buckets(prints)
-    buckets = dict(entries.groupBy("n").agg(F.collect_set("bucket")).collect())
-
     def is_linked(a, b):
-        distance = sum(((x ^ y) & 0xFFFF).bit_count() for x, y in zip(blocks[a], blocks[b]))
-        meet = set(buckets.get(a, ())) & set(buckets.get(b, ()))
-        plausible = meet and distance <= LineSimilarity().max_distance
-        return lines[a] == lines[b] or plausible and _is_similar(lines[a], lines[b])
+        return _is_similar(lines[a], lines[b])
 
     firsts = sorted(set(lowest_reachable(len(lines), is_linked)))
     texts = ["\n".join(lines[at : at + 3]) for at in range(0, len(lines), 3)]
@@ -117,6 +109,24 @@ def test_small_edits_are_caught_and_other_lines_stay(spark):
     assert result[1][-1] >= 0.98 * len(copies) and len(result[1][1]) < 10_000
 
 
+def test_long_lines_go_up_to_the_last_allowed_edit(spark):
+    # Made-up lines, corrupted on purpose. Evenly spread edits spoil the most runs of words.
+    originals, copies = [], []
+    for n_words in (30, 50, 100, 250, 2_000):
+        for n_edits in (n_words // 20, n_words // 10, n_words // 5, n_words // 5 + 1):
+            even, scattered = (prose(f"{way} {n_words} {n_edits}", n_words) for way in "ab")
+            words = even.split()
+            for n in range(n_edits):
+                words[(2 * n + 1) * n_words // (2 * n_edits)] += "x"
+            originals += [even, scattered]
+            copies += [" ".join(words), _with_other_words(random.Random(even), scattered, n_edits)]
+    staying = [copy for line, copy in zip(originals, copies) if not _is_similar(line, copy)]
+    result = rows_of(dedup_lines(documents(spark, ["\n".join(originals), "\n".join(copies)])))
+    assert result[1][-1] == len(copies) - len(staying)
+    assert [row[1].splitlines() for row in result] == [originals, staying]
+    assert 5 <= len(staying) <= 10
+
+
 def test_a_crowd_of_variants_needs_few_comparisons_and_no_python(spark, monkeypatch):
     rng = random.Random(8)
     texts = [_with_other_words(rng, prose("crowd", 60), 1) for _ in range(1_500)]
