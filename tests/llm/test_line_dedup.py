@@ -4,13 +4,10 @@ import random
 import re
 
 import numpy as np
-import xxhash
-from pyspark.sql import functions as F
 
 from flowgauge.llm import frames, line_dedup
 from flowgauge.llm.line_dedup import LineSimilarity, dedup_lines
 from flowgauge.llm.line_matching import is_edit_similar, normal_words, shorthand
-from flowgauge.llm.line_simhash import BlockSimHash, voters
 from flowgauge.session import local_frame
 from tests.builders import rows_of
 from tests.llm.corpus import (
@@ -46,24 +43,6 @@ def _with_other_words(rng, line, n_words):
     return " ".join(words)
 
 
-def _fingerprints(spark, lines):
-    frame = local_frame(spark, enumerate(lines), "n INT, line STRING")
-    return BlockSimHash().fingerprint(frame.select("n", voters(F.col("line")).alias("voters")))
-
-
-def test_every_bit_follows_the_majority_of_its_block(spark):
-    lines = [prose(n, n) for n in (0, 1, 6, 7, 8, 15, 200, 60_000)]
-    for line, (_, blocks) in zip(lines, rows_of(_fingerprints(spark, lines)), strict=True):
-        words = set(re.findall("[a-z]{4,}", line))
-        hashes = np.array([xxhash.xxh64_intdigest(word.encode(), 42) for word in words], np.uint64)
-        for number, block in enumerate(blocks):
-            own = [vote for vote in hashes.view(np.int64).tolist() if vote % 5 == number]
-            assert block >> 16 == len(own)
-            for bit in range(16):
-                lead = sum(1 if vote >> 3 * bit & 1 else -1 for vote in own)
-                assert lead == 0 or block >> bit & 1 == (lead > 0)
-
-
 def test_edit_similarity_is_exact(spark):
     rng = random.Random(2)
     lines = [prose(n, rng.randint(12, 90)) for n in range(150)]
@@ -127,6 +106,17 @@ def test_long_lines_go_up_to_the_last_allowed_edit(spark):
     assert 5 <= len(staying) <= 10
 
 
+def test_lines_of_few_or_small_words_are_caught(spark):
+    # Made-up lines, each with a copy in which one word is corrupted on purpose.
+    rng = random.Random(7)
+    originals = [prose(f"few {n}", 5 + n % 10) for n in range(100)]
+    copies = [_with_other_words(rng, line, 1) for line in originals]
+    originals += ["The ble edst the rest edator in.", "it is up to you", "no no no no no no"]
+    copies += ["The edst the rest edator in.", "it is up to me", "no no no no no"]
+    result = rows_of(dedup_lines(documents(spark, ["\n".join(originals), "\n".join(copies)])))
+    assert [row[-1] for row in result] == [0, len(copies)]
+
+
 def test_a_crowd_of_variants_needs_few_comparisons_and_no_python(spark, monkeypatch):
     rng = random.Random(8)
     texts = [_with_other_words(rng, prose("crowd", 60), 1) for _ in range(1_500)]
