@@ -4,6 +4,9 @@ Only DataFrame functions are used. Equal lines are reduced to one *variant* befo
 Variants meet in buckets keyed by their rarest runs of words, which no similar pair escapes.
 Candidates are verified by edit similarity, and verified links form connected groups. Texts move
 once, to meet the list of the lines that they keep.
+
+Lines of too few words to allow an edit are compared by characters. Brief ones meet on pieces of
+their text; long ones are spelled out and searched as if each character were a word.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from flowgauge.llm.columns import document_key, let
 from flowgauge.llm.frames import attach, settle, with_fields
 from flowgauge.llm.groups import deal_into_tiles, group_leaders
-from flowgauge.llm.line_keys import rarest_grams
+from flowgauge.llm.line_keys import piece_keys, rarest_grams
 from flowgauge.llm.line_matching import (
     allowed_edits,
     has_words,
@@ -27,13 +30,16 @@ from flowgauge.operators.graph import component_leaders
 # Both only schedule the work: the size from which a bucket gets a pivot, and that of its parts.
 _CROWD = 6
 _PART_ROWS = 256
+# The number of characters up to which lines meet on pieces. Both searches find the same links.
+_BRIEF = 48
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines that differ after normalisation are linked.
 
-    Their edit similarity over words must be ``min_similarity`` or more.
+    Their edit similarity over words must be ``min_similarity`` or more. If both have so few words
+    that this allows no edit, four or fewer by default, it is taken over characters instead.
     """
 
     min_similarity: float = 0.8
@@ -47,28 +53,39 @@ class LineSimilarity:
         return allowed_edits(length, length, self.min_similarity) > 0
 
     def is_plausible(self, one: Column, other: Column) -> Column:
-        """Whether the ``length`` of two candidates leaves room for a link."""
+        """Whether two candidates count ``length`` in one unit, and it leaves room for a link."""
+        same_unit = (one["node"] < 0) == (other["node"] < 0)
         edits = allowed_edits(one["length"], other["length"], self.min_similarity)
-        return (edits > 0) & (F.abs(one["length"] - other["length"]) <= edits)
+        return same_unit & (edits > 0) & (F.abs(one["length"] - other["length"]) <= edits)
+
 
+def _variants(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct ``line`` in shorthand as a ``node``, with ``first`` place and ``n_places``.
 
-def _variants(texts: DataFrame) -> DataFrame:
-    """Each distinct ``line`` in shorthand as a ``node``, with ``first`` place and ``n_places``."""
+    Those that are compared by characters also have their normalised text as ``letters``.
+    """
+    letters = F.when(~similarity.allows_an_edit(F.col("length")), F.array_join("words", " "))
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     distinct = (
         lines.withColumn("words", normal_words(F.col("line")))
         .withColumns({"line": shorthand(F.col("words")), "length": F.size("words")})
-        .groupBy(F.xxhash64("words").alias("line_hash"), "line", "length")
+        .groupBy(F.xxhash64("words").alias("line_hash"), "line", "length", letters.alias("letters"))
         .agg(F.min(F.struct("key", "line_no")).alias("first"), F.count("*").alias("n_places"))
     )
     return settle(distinct.drop("line_hash").withColumn("node", F.monotonically_increasing_id()))
 
 
 def _candidates(variants: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The variants that may resemble another, each with its ``buckets``."""
+    """The variants that may resemble another, each with its ``buckets``.
+
+    A line that is spelled out goes by the bitwise complement of its ``node``, which is negative.
+    """
     # A line that allows no edit itself may still be a longer one with a word left out.
-    lines = variants.where(similarity.allows_an_edit(F.col("length") + 1) & (F.col("length") > 0))
-    lines = lines.select("node", "n_places", "line", "length")
+    worded = variants.where(similarity.allows_an_edit(F.col("length") + 1) & (F.col("length") > 0))
+    spelled = variants.where(F.length("letters") > _BRIEF * similarity.min_similarity).select(
+        F.bitwise_not("node"), "n_places", shorthand(F.split("letters", "")), F.length("letters")
+    )
+    lines = worded.select("node", "n_places", "line", "length").union(spelled)
     buckets = settle(rarest_grams(lines, similarity.min_similarity))
     return settle(lines.join(buckets.hint("shuffle_hash"), "node"))
 
@@ -126,10 +143,25 @@ def _links(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return known.union(_verified(meetings, candidates, similarity))
 
 
+def _brief_links(variants: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The links by characters among brief lines, which are verified where they meet."""
+    brief = variants.where(F.length("letters").between(1, _BRIEF))
+    pieces, lookups = piece_keys(brief, similarity.min_similarity)
+    one, other = F.col("one.letters"), F.col("other.letters")
+    src, dst = F.col("one.node"), F.col("other.node")
+    in_order = (src < dst) | (F.length(one) < F.length(other))
+    allowed = allowed_edits(F.length(one), F.length(other), similarity.min_similarity)
+    similar = F.call_function("levenshtein", one, other, allowed) >= 0
+    meetings = lookups.alias("one").join(pieces.alias("other").hint("shuffle_hash"), "bucket")
+    return meetings.where(in_order & similar).select(src.alias("src"), dst.alias("dst"))
+
+
 def _first_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per document ``key``, the ``line_nos`` of the lines that are the first of their groups."""
-    variants = _variants(texts)
-    links = _links(_candidates(variants, similarity), similarity)
+    variants = _variants(texts, similarity)
+    found = _links(_candidates(variants, similarity), similarity)
+    nodes = (F.greatest(end, F.bitwise_not(end)).alias(end) for end in ("src", "dst"))
+    links = found.select(*nodes).union(settle(_brief_links(variants, similarity)))
     followers = group_leaders(variants, links).where("first != leader")
     places = variants.select("first.key", F.col("first.line_no").alias("first")).unionByName(
         followers.select("first.key", F.col("first.line_no").alias("follower")),

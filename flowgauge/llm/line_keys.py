@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowgauge.llm.frames import settle
-from flowgauge.llm.line_matching import SIGN_BYTES
+from flowgauge.llm.line_matching import SIGN_BYTES, allowed_edits
 
 # Grams are counted a share at a time, so that only that share's shuffle files are on disk at once.
 _PASSES = 3
@@ -53,3 +53,31 @@ def rarest_grams(lines: DataFrame, min_similarity: float) -> DataFrame:
     buckets = F.array_distinct(F.slice(F.sort_array("grams"), 1, n_wanted)["bucket"])
     sized = repeated.join(lines.select("node", "length").hint("shuffle_hash"), "node")
     return sized.where(n_wanted > 0).select("node", buckets.alias("buckets"))
+
+
+def piece_keys(lines: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Each line with the ``bucket`` of every piece of its ``letters``, and with those to look up.
+
+    A line is cut into one piece more than it allows edits. A similar line that is no longer holds
+    one of them whole, moved by no more places than there are pieces on either side (Pass-Join; Li,
+    Deng, Wang and Feng, 2011). This tells brief lines apart, which have no rare grams, but the
+    lookups grow with the cube of the length.
+    """
+    own, full, piece = F.length("letters"), F.col("full"), F.col("piece")
+    edits = allowed_edits(full, full, min_similarity)
+    start, end = (F.floor(n * full / (edits + 1)).cast("int") for n in (piece, piece + 1))
+
+    def cut(lengths: Column) -> DataFrame:
+        within_reach = lines.withColumn("full", lengths).where(full - own <= edits)
+        return within_reach.withColumn("piece", F.explode(F.sequence(F.lit(0), edits)))
+
+    def keyed(pieces: DataFrame, at: Column) -> DataFrame:
+        bucket = F.xxhash64(full, piece, F.substr("letters", at + 1, end - start))
+        inside = pieces.where(at.between(0, own - (end - start)))
+        return inside.select("node", "letters", bucket.alias("bucket"))
+
+    lengths = F.sequence(own, F.ceil(own / min_similarity).cast("int"))
+    after = edits - piece
+    shifts = F.sequence(F.greatest(-piece, own - full - after), F.least(piece, own - full + after))
+    moved = cut(F.explode(lengths)).withColumn("shift", F.explode(shifts))
+    return keyed(cut(own), start), keyed(moved, start + F.col("shift"))

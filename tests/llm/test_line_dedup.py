@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from flowgauge.llm import frames, line_dedup
 from flowgauge.llm.line_dedup import LineSimilarity, dedup_lines
@@ -117,6 +118,41 @@ def test_lines_of_few_or_small_words_are_caught(spark):
     assert [row[-1] for row in result] == [0, len(copies)]
 
 
+def test_lines_too_short_for_a_word_edit_are_compared_by_characters(spark):
+    # Made-up lines, with copies that are misspelled on purpose.
+    unspaced = prose("unspaced", 600).replace(" ", "")
+    originals = ["All rights reserved worldwide", "Contact", "Home", "版权所有翻印必究", unspaced]
+    copies = ["All right reserved worldwide", "Contacts", "版权所有翻版必究", f"x{unspaced[:-90]}"]
+    others = ["All rights reserved here", "Hose"]
+    texts = ["\n".join(lines) for lines in (originals, copies, others)]
+    assert [row[-1] for row in rows_of(dedup_lines(documents(spark, texts)))] == [0, len(copies), 0]
+
+
+@pytest.mark.parametrize("percent", [60, 80])
+def test_groups_by_words_and_characters_equal_verifying_all_pairs(spark, percent):
+    # Made-up lines, with copies whose characters are corrupted on purpose.
+    rng = random.Random(percent)
+    lines = []
+    for _ in range(70):
+        sizes = [rng.randint(2, 16) for _ in range(rng.randint(1, 6))]
+        letters = list(" ".join("".join(rng.choices("abcdeé漢𠀀", k=size)) for size in sizes))
+        for _ in range(3):
+            lines.append(" ".join("".join(letters).split()))
+            for _ in range(rng.randint(1, 1 + len(letters) * (110 - percent) // 100)):
+                at = rng.randint(0, len(letters))
+                letters[at : at + 1] = rng.choice([["x"], ["x", *letters[at : at + 1]], []])
+
+    def is_linked(a, b):
+        one, other = lines[a].split(), lines[b].split()
+        if max(len(one), len(other)) * (100 - percent) < 100:
+            one, other = list(lines[a]), list(lines[b])
+        return 100 * _edit_distance(one, other) <= max(len(one), len(other)) * (100 - percent)
+
+    result = dedup_lines(documents(spark, lines), LineSimilarity(percent / 100))
+    firsts = sorted(set(lowest_reachable(len(lines), is_linked)))
+    assert [row[0] for row in rows_of(result) if not row[-1]] == firsts
+
+
 def test_a_crowd_of_variants_needs_few_comparisons_and_no_python(spark, monkeypatch):
     rng = random.Random(8)
     texts = [_with_other_words(rng, prose("crowd", 60), 1) for _ in range(1_500)]
