@@ -15,8 +15,10 @@ from flowgauge.ml.examples import with_vector
 from flowgauge.schema import FEATURES
 from flowgauge.session import local_frame
 from flowgauge.settings import SEED
-from flowgauge.storage import cached, checkpoint
+from flowgauge.storage import cached, checkpoint, in_bounded_parts
 
+# A task of k-means reads its cached points twice, at about 630 bytes each.
+_POINTS_PER_TASK = 50_000
 _PAIRS = "feature_a STRING, feature_b STRING, n_flows BIGINT, correlation DOUBLE"
 _COMPONENTS = (
     "component INT, n_features INT, eigenvalue DOUBLE, explained_pct DOUBLE, "
@@ -90,7 +92,8 @@ def behaviour_clusters(examples: DataFrame, k: int = 8, max_iterations: int = 40
     clusters alone, and then scaled to population deviation 1.
     """
     compressed = F.transform("features", lambda x: F.signum(x) * F.log1p(F.abs(x)))
-    with cached(examples.select("flow_id", compressed.alias("features"))) as rows:
+    flows = in_bounded_parts(examples.select("flow_id", "features"), _POINTS_PER_TASK)
+    with cached(flows.select("flow_id", compressed.alias("features"))) as rows:
         n_rows, varies, scaled = _standardise(rows, len(FEATURES))
         if not varies.any():
             return rows.selectExpr("flow_id", "0 AS cluster_no", "0D AS distance")
