@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import product
+from itertools import accumulate, product
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,12 +13,17 @@ from flowgauge.functions.flows import flow_day
 from flowgauge.ml.evaluation import confusion, hard_auc, one_row_each
 from flowgauge.ml.examples import with_fold
 from flowgauge.ml.logistic import fit
+from flowgauge.ml.models import row_margin
+from flowgauge.ml.retraining import daily_moments, fit_pasts
 from flowgauge.session import in_parallel, local_frame
 from flowgauge.storage import cached
 
 CANDIDATE_STRENGTHS = (Decimal("0.002"), Decimal("0.02"), Decimal("0.2"))
 
 _CACHED_ROWS_PER_CORE = 400_000
+# Bounds what a task holds and returns: a Hessian of 47 kB for each day.
+_DAYS_AT_ONCE = 64
+_DAILY_MODELS = "day DATE, intercept DOUBLE, weights ARRAY<DOUBLE>"
 _BACKTEST = "day DATE, n_train BIGINT, n_test BIGINT, n_positive BIGINT, accuracy_pct DOUBLE"
 
 
@@ -73,25 +78,23 @@ def cross_validate(
 def daily_backtest(examples: DataFrame) -> DataFrame:
     """For each UTC day, the accuracy of a model fitted on all earlier days.
 
-    Days whose past lacks one of the labels have no row. The calendar bounds the number of fits.
+    Days whose past lacks one of the labels have no row. The calendar bounds the number of fits, and
+    they share their passes over the flows.
     """
     spark = examples.sparkSession
-    day = F.col("day")
+    is_correct = (row_margin() > 0).cast("int") == F.col("label")
+    rows = []
     with cached(examples.select(flow_day().alias("day"), "label", "features").dropna()) as dated:
-        calendar = sorted(dated.groupBy(day).agg(F.count("*"), F.sum("label")).collect())
-        trials = []
-        n_train = n_train_positive = 0
-        for date, n_test, n_positive in calendar:
-            if 0 < n_train_positive < n_train:
-                trials.append((date, n_train, n_test, n_positive))
-            n_train += n_test
-            n_train_positive += n_positive
-
-        def with_accuracy(trial: tuple) -> tuple:
-            date, _, n_test, _ = trial
-            model = fit(dated.where(day < date))
-            correct = dated.where((day == date) & (model.prediction() == F.col("label")))
-            return *trial, 100 * correct.count() / n_test
-
-        rows = in_parallel(spark, with_accuracy, trials, _fits_at_once(dated))
+        calendar = daily_moments(dated)
+        pasts = zip(list(calendar)[1:], accumulate(calendar.values()))
+        trials = [(day, past) for day, past in pasts if 0 < past.n_positive < past.n_rows]
+        for start in range(0, len(trials), _DAYS_AT_ONCE):
+            turn = trials[start : start + _DAYS_AT_ONCE]
+            fitted = zip(turn, fit_pasts(dated, turn))
+            models = [(day, model.intercept, model.weights) for (day, _), model in fitted]
+            tested = dated.join(F.broadcast(local_frame(spark, models, _DAILY_MODELS)), "day")
+            n_correct = dict(tested.groupBy("day").agg(F.count_if(is_correct)).collect())
+            for day, past in turn:
+                n_test, n_positive = calendar[day].n_rows, calendar[day].n_positive
+                rows.append((day, past.n_rows, n_test, n_positive, 100 * n_correct[day] / n_test))
     return local_frame(spark, rows, _BACKTEST)
