@@ -176,6 +176,60 @@ def test_a_crowd_of_variants_needs_few_comparisons_and_no_python(spark, monkeypa
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", " ".join(plans))
 
 
+@pytest.fixture
+def n_meetings(monkeypatch):
+    """How many pairs of lines each step of the search brings together."""
+    counts, plausible_pairs = [], line_dedup._plausible_pairs
+
+    def counting(meetings, similarity):
+        counts.append(meetings.count())
+        return plausible_pairs(meetings, similarity)
+
+    monkeypatch.setattr(line_dedup, "_plausible_pairs", counting)
+    return counts
+
+
+def test_unlike_lines_that_share_a_passage_need_few_comparisons(spark, n_meetings):
+    # Made-up lines that all end in one passage. Only those with little else are alike.
+    passage = prose("passage", 60)
+    unlike = [f"{prose(n, 25 + n % 20)} {passage}" for n in range(800)]
+    alike = [f"{prose(f'alike {n}', 3 + n % 10)} {passage}" for n in range(400)]
+    result = dedup_lines(documents(spark, unlike + alike)).where("text != ''")
+    assert [row[1] for row in rows_of(result)] == [*unlike, alike[0]]
+    assert sum(n_meetings) < 20 * len(unlike + alike)
+
+
+@pytest.mark.parametrize("percent", [60, 80])
+def test_groups_in_a_split_crowd_equal_verifying_all_pairs(spark, monkeypatch, percent):
+    # Made-up lines around one passage, each with a copy that is corrupted up to about the bound.
+    rng = random.Random(percent)
+    lines = []
+    for n in range(100):
+        line = f"{prose(n, rng.randint(9, 16))} {prose('passage', percent // 4)}"
+        words = line.split()
+        n_edits = len(words) * (100 - percent) // 100 + rng.randint(0, 1)
+        copies = [_with_other_words(rng, line, n_edits), " ".join(words[n_edits:])]
+        lines += [line, copies[n % 2]]
+    rng.shuffle(lines)
+    n_split, rarest_signs = [], line_dedup.rarest_signs
+
+    def counting(crowded, min_similarity):
+        n_split.append(crowded.count())
+        return rarest_signs(crowded, min_similarity)
+
+    def is_linked(a, b):
+        one, other = lines[a].split(), lines[b].split()
+        return 100 * _edit_distance(one, other) <= max(len(one), len(other)) * (100 - percent)
+
+    monkeypatch.setattr(line_dedup, "rarest_signs", counting)
+    # Without pivots, every link within the crowd has to come from its split buckets.
+    monkeypatch.setattr(line_dedup, "_CROWD", len(lines) + 1)
+    result = dedup_lines(documents(spark, lines), LineSimilarity(percent / 100))
+    firsts = sorted(set(lowest_reachable(len(lines), is_linked)))
+    assert [row[0] for row in rows_of(result) if not row[-1]] == firsts
+    assert sum(n_split) >= len(lines) / 2
+
+
 def test_odd_rows_and_columns(spread_spark):
     line, other = prose(1, 30), prose(2, 30)
     cases = [
