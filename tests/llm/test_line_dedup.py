@@ -230,6 +230,21 @@ def test_groups_in_a_split_crowd_equal_verifying_all_pairs(spark, monkeypatch, p
     assert sum(n_split) >= len(lines) / 2
 
 
+def test_lines_that_can_have_no_partner_store_no_row_per_run_of_words(spark, monkeypatch):
+    # Made-up lines whose last quarter is the same.
+    texts = [f"{prose(n, 90)} {prose('footer', 30)}" for n in range(300)]
+    n_stored, spool = [], frames.spool
+
+    def counting(rows):
+        stored = spool(rows)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "spool", counting)
+    assert [row[1] for row in rows_of(dedup_lines(documents(spark, texts)))] == texts
+    assert sum(n_stored) < 10 * len(texts)
+
+
 def test_odd_rows_and_columns(spread_spark):
     line, other = prose(1, 30), prose(2, 30)
     cases = [
