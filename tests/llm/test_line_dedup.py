@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from flowgauge.llm import frames, line_dedup
+from flowgauge.llm import frames, line_dedup, line_keys
 from flowgauge.llm.line_dedup import LineSimilarity, dedup_lines
 from flowgauge.llm.line_matching import is_edit_similar, normal_words, shorthand
 from flowgauge.session import local_frame
@@ -230,6 +231,48 @@ def test_groups_in_a_split_crowd_equal_verifying_all_pairs(spark, monkeypatch, p
     assert sum(n_split) >= len(lines) / 2
 
 
+def _in_shorthand(spark, lines):
+    words = normal_words(F.col("text"))
+    frame = local_frame(spark, enumerate(lines), "node BIGINT, text STRING")
+    return frame.select("node", shorthand(words).alias("line"), F.size(words).alias("length"))
+
+
+def _as_crowd(spark, lines):
+    return _in_shorthand(spark, lines).withColumns({"label": F.col("node"), "crowd": F.lit(0)})
+
+
+def test_small_buckets_of_a_crowd_are_not_copied_into_bands_of_length(spark):
+    # Made-up lines of 90 words that end in one passage and share each other word with a few lines.
+    rng = random.Random(9)
+    vocabulary = sorted(set(prose("vocabulary", 2_000).split()))
+    lines = [" ".join([*rng.sample(vocabulary, 30), prose("passage", 60)]) for _ in range(300)]
+    n_listed = 90 // 5 + 1
+    assert 0 < line_keys.rarest_signs(_as_crowd(spark, lines), 0.8).count() <= n_listed * len(lines)
+
+
+def test_lines_of_a_crowd_that_are_all_connected_need_no_bucket(spark):
+    # Made-up copies of one line, each with two words corrupted on purpose.
+    rng = random.Random(11)
+    lines = [_with_other_words(rng, prose("crowd", 60), 2) for _ in range(300)]
+    connected = _as_crowd(spark, lines).withColumn("label", F.col("crowd"))
+    assert line_keys.rarest_signs(connected, 0.8).count() == 0
+
+
+@pytest.mark.parametrize("unbanded_rows", [0, 256])
+def test_all_similar_lines_of_a_crowd_meet_with_or_without_bands(spark, monkeypatch, unbanded_rows):
+    # Made-up copies of one line, corrupted on purpose up to about the bound.
+    rng = random.Random(10)
+    passage = f"{prose('passage', 20)} no no no no"
+    lines = [_with_other_words(rng, passage, rng.randint(0, 5)) for _ in range(60)]
+    lines += [f"{passage}{' no' * n}" for n in range(12)]
+    monkeypatch.setattr(line_keys, "_UNBANDED_ROWS", unbanded_rows)
+    meetings = line_dedup._meet_other_groups(line_keys.rarest_signs(_as_crowd(spark, lines), 0.8))
+    met = {tuple(sorted(pair)) for pair in meetings.select("one.node", "other.node").collect()}
+    pairs = ((a, b) for b in range(len(lines)) for a in range(b))
+    similar = {(a, b) for a, b in pairs if _is_similar(lines[a], lines[b])}
+    assert len(similar) > 300 and similar <= met
+
+
 def test_lines_that_can_have_no_partner_store_no_row_per_run_of_words(spark, monkeypatch):
     # Made-up lines whose last quarter is the same.
     texts = [f"{prose(n, 90)} {prose('footer', 30)}" for n in range(300)]
