@@ -288,6 +288,22 @@ def test_lines_that_can_have_no_partner_store_no_row_per_run_of_words(spark, mon
     assert sum(n_stored) < 10 * len(texts)
 
 
+def test_runs_of_words_are_listed_rarest_first_without_sorting_structs(spark, monkeypatch):
+    # Made-up pairs of equal lines. All of them end in one footer, which no list has room for.
+    lines = [f"{prose(n // 2, 40)} {prose('footer', 10)}" for n in range(100)]
+    plans, spool = [], frames.spool
+
+    def explaining(rows):
+        plans.append(physical_plan(rows))
+        return spool(rows)
+
+    monkeypatch.setattr(frames, "spool", explaining)
+    _, members = line_keys.rarest_grams(_in_shorthand(spark, lines), 0.8)
+    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert {tuple(nodes) for _, nodes in buckets} == {(n, n + 1) for n in range(0, 100, 2)}
+    assert "collect_list(struct(" not in " ".join(plans)
+
+
 def test_odd_rows_and_columns(spread_spark):
     line, other = prose(1, 30), prose(2, 30)
     cases = [
