@@ -304,6 +304,24 @@ def test_runs_of_words_are_listed_rarest_first_without_sorting_structs(spark, mo
     assert "collect_list(struct(" not in " ".join(plans)
 
 
+def test_only_lines_of_common_runs_have_their_runs_ranked(spark, monkeypatch):
+    # Made-up lines, with copies in which words are corrupted on purpose.
+    rng = random.Random(12)
+    originals = [prose(n, 40) for n in range(200)]
+    copies = [_with_other_words(rng, line, 3) for line in originals[1:50]]
+    crowd = [f"{originals[0]} {prose(f'ending {n}', 3)}" for n in range(10)]
+    n_ranked, rarest_grams = [], line_dedup.rarest_grams
+
+    def counting(lines, min_similarity):
+        n_ranked.append(lines.count())
+        return rarest_grams(lines, min_similarity)
+
+    monkeypatch.setattr(line_dedup, "rarest_grams", counting)
+    result = dedup_lines(documents(spark, originals + copies + crowd)).where("text != ''")
+    assert [row[1] for row in rows_of(result)] == originals
+    assert n_ranked == [len(crowd) + 1]
+
+
 def test_odd_rows_and_columns(spread_spark):
     line, other = prose(1, 30), prose(2, 30)
     cases = [
