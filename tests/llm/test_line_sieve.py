@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from flowgauge.llm import line_sieve
+from flowgauge.llm import frames, line_sieve
 from flowgauge.llm.line_matching import shorthand
 from flowgauge.session import local_frame
 from tests.llm.corpus import prose
@@ -54,3 +54,22 @@ def test_lines_that_share_enough_runs_meet_or_are_both_open(spread_spark, monkey
     left_open = {pair for pair in alike if all(map(is_open.get, pair))}
     assert alike - left_open <= met and set().union(*met) <= set(is_open)
     assert len(left_open) > 20 and 20 < len(met) < 2 * len(alike - left_open)
+
+
+def test_lines_that_can_have_no_partner_are_not_stored(spark, monkeypatch):
+    # Made-up lines without a word in common, and a copy of the first that lacks its last word.
+    lines = [[f"{n}-{at}" for at in range(20)] for n in range(300)]
+    lines.append(lines[0][:-1])
+    frame = local_frame(spark, enumerate(lines), "node BIGINT, words ARRAY<STRING>")
+    signed = frame.withColumns({"line": shorthand(frame.words), "length": F.size("words")})
+    n_stored, spool = [], frames.spool
+
+    def counting(rows):
+        stored = spool(rows)
+        n_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "spool", counting)
+    _, meetings = line_sieve.sieve_lines(signed, 0.8)
+    assert meetings.select("one.node", "other.node").collect() == [(0, 300)]
+    assert sum(n_stored) < 10
