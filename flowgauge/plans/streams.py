@@ -88,7 +88,7 @@ def paced_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_to_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's rows for a paced replay of the flow history."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    PacedReplay(read_table(spark, data_dir, "flows"), topic).send(wait=False)
+    PacedReplay(read_table(spark, data_dir, "flows"), topic, shared_topic=False).send(wait=False)
     # Without waiting, one batch covers a long stretch of due times, so the journal is filed by day.
     monitor = Monitor(spark, scratch_folder(spark, "monitor"), TRACKED_ADDRESS, period_seconds=DAY)
     rows = monitor.catch_up(topic).results()

@@ -93,6 +93,9 @@ class PacedReplay:
     from ``start_epoch``. The replay is identified by its ``name`` and the content of its flows. The
     topic itself is the record of progress: sending again adds exactly those messages of this replay
     that it lacks, so a stopped replay resumes without a skip or a repeat.
+
+    Hashing the content takes a pass over all flows, and serves only to tell replays in one topic
+    apart. If no other replay writes to the topic, ``shared_topic=False`` goes by the name alone.
     """
 
     def __init__(
@@ -102,6 +105,7 @@ class PacedReplay:
         rate: int = MESSAGES_PER_SECOND,
         start_epoch: int = 0,
         name: str = "",
+        shared_topic: bool = True,
     ) -> None:
         require_positive(rate=rate)
         self.spark = flows.sparkSession
@@ -109,8 +113,7 @@ class PacedReplay:
         self.rate = rate
         self.start_epoch = start_epoch
         self.numbered, self.n_total = number_rows(flows, ["flow_id"], "number")
-        content = F.bit_xor(F.expr(f"xxhash64(number, array({', '.join(FLOW_COLUMNS)}))"))
-        self.identity = _identity(name, *self.numbered.agg(content).first())
+        self.identity = _identity(name, self._content_hash()) if shared_topic else _identity(name)
 
     def send(self, wait: bool = True, stop_after: int | None = None) -> None:
         """Send what is still unsent, up to message ``stop_after`` if given.
@@ -143,6 +146,10 @@ class PacedReplay:
             )
         )
 
+    def _content_hash(self) -> int | None:
+        content = F.bit_xor(F.expr(f"xxhash64(number, array({', '.join(FLOW_COLUMNS)}))"))
+        return self.numbered.agg(content).first()[0]
+
     def _due_micros(self) -> Column:
         return floor_div((F.col("number") - 1) * MICROS_PER_SECOND, self.rate)
 

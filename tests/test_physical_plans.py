@@ -38,6 +38,20 @@ def plan_of(static_spark, tiny_dir):
     return lambda name: explain(find_plan(name)(static_spark, tiny_dir))
 
 
+@pytest.fixture
+def fetched_plans(static_spark, monkeypatch):
+    """The plans of the frames whose rows are fetched during a test."""
+    frame_type = type(static_spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def watched(frame):
+        plans.append(explain(frame))
+        return collect(frame)
+
+    monkeypatch.setattr(frame_type, "collect", watched)
+    return plans
+
+
 def test_the_address_report_is_one_pruned_and_filtered_scan(static_spark, tiny_dir):
     chosen = find_plan("address_flows")(static_spark, tiny_dir)
     plan = explain(summary(chosen, AddressRequest()))
@@ -136,6 +150,12 @@ def test_windows_run_within_a_slice_or_over_slice_totals(plan_of, name):
     assert re.search(r"Aggregate\(keys?=\[_slice", over_totals)
 
 
+def test_a_monitored_replay_only_counts_the_flows_before_sending(plan_of, fetched_plans):
+    plan_of("replay_to_monitor")
+    passes = [plan for plan in fetched_plans if "ExistingRDD[flow_id" in plan]
+    assert len(passes) == 1 and "xxhash64" not in passes[0]
+
+
 def test_wide_conversions_compile_to_small_methods(static_spark, tiny_dir):
     flows = read_table(static_spark, tiny_dir, "flows")
     conversions = [

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowgauge.plans import sql, streams
-from flowgauge.schema import HEADERS, MESSAGES
+from flowgauge.schema import FLOW_COLUMNS, FLOWS, HEADERS, MESSAGES
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
 from flowgauge.sources.flows import read_flows
@@ -102,6 +102,27 @@ def test_replays_that_share_a_topic_keep_their_messages_apart(spark, tmp_path):
     assert topic.read(spark).agg(F.count("*"), F.count_distinct("message_id")).first() == (500, 500)
 
 
+@pytest.mark.parametrize("ids", [[], [9, None, 4, 4, -(2**62), 4, None]])
+def test_a_replay_with_its_own_topic_sends_the_same_and_resumes(spread_spark, tmp_path, ids):
+    # Made up for the test: a flow of nulls, one of empty texts and one with unreadable numbers.
+    records = {
+        None: dict.fromkeys(FLOW_COLUMNS),
+        9: dict.fromkeys(FLOW_COLUMNS, ""),
+        4: flow(src_ip=None, total_fwd_packet="many", idle_min="NaN"),
+    }
+    rows = [(flow_id, *records.get(flow_id, flow()).values()) for flow_id in ids]
+    flows = local_frame(spread_spark, rows, FLOWS)
+    shared, own = (FolderTopic(str(tmp_path / name)) for name in "ab")
+    PacedReplay(flows, shared).send(wait=False)
+    for stop_after in (3, None):
+        PacedReplay(flows, own, shared_topic=False).send(wait=False, stop_after=stop_after)
+
+    columns = ["shard_offset", "received_at", "message_key", "payload"]
+    sent, expected = own.read(spread_spark), shared.read(spread_spark)
+    assert rows_of(sent.select(columns)) == rows_of(expected.select(columns))
+    assert sent.select("message_id").distinct().count() == len(ids)
+
+
 @pytest.mark.parametrize("data", ["tiny_dir", "awkward_dir", "empty_dir"])
 def test_every_record_of_every_export_is_classified_once(spark, request, data):
     data_dir = request.getfixturevalue(data)
