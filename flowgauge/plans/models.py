Score the exports of model_export in one pass

Symptom: model_export cached the features of all flows, then read them and built their vectors again for every saved model.
Evidence: With 4 models and 365,400 flows, one scan filled a 116 MB cache and four more read 466 MB from it, each with its own aggregation and exchange.
Fix: Each model is still exported and loaded in turn, but up to eight loaded pipelines now score the flows in one query. The features are cached only if more models make a second pass necessary.
Effect: at 1 GB of input CPU 289 -> 266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 0.66 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1166 -> 944 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.87 -> 3.94 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 312 -> 316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 0.65 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,8 +1,11 @@
 """Training classifiers, and scoring and judging the saved ones."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowgauge import jobs
@@ -14,6 +17,9 @@ from flowgauge.session import local_frame
 from flowgauge.sources.tables import read_table, table_path
 from flowgauge.storage import cached, checkpoint, scratch_folder
 
+# Many more pipelines in one query would be slow to plan and too large to compile.
+_EXPORTS_PER_PASS = 8
+
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_flows(read_table(spark, data_dir, "flows"))
@@ -65,21 +71,40 @@ def classifier_daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.daily_backtest(_examples(spark, data_dir))
 
 
+def _verdict_figures(vectors: DataFrame, pipelines: Sequence[PipelineModel]) -> list[Row]:
+    """Per pipeline, the flows scored and flagged and their min, mean and max probability."""
+    scored, kept, figures = vectors, ["features"], []
+    for at, pipeline in enumerate(pipelines):
+        flagged, probability = f"flagged_{at}", f"probability_{at}"
+        scored = pipeline.transform(scored).select(
+            *kept,
+            (F.col("prediction") == 1).alias(flagged),
+            vector_to_array("probability")[1].alias(probability),
+        )
+        kept += [flagged, probability]
+        spread = (measure(probability) for measure in (F.min, F.avg, F.max))
+        figures.append([F.count("*"), F.count_if(flagged), *spread])
+    return evaluation.one_row_each(scored, figures).collect()
+
+
 def model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each saved classifier in turn, and show how plain Spark ML loads and applies it."""
     location = scratch_folder(spark, "export")
-    probability = vector_to_array("probability")[1]
-    figures = [F.count("*"), F.count_if(F.col("prediction") == 1)]
-    figures += [measure(probability) for measure in (F.min, F.avg, F.max)]
+    exports = []
+    for model in _versions(spark, data_dir):
+        export_model(spark, model, location)
+        # A loaded pipeline holds its weights, so it can still score once its files are replaced.
+        exports.append((model.model_id, PipelineModel.load(location)))
     rows = []
-    with cached(_examples(spark, data_dir).select("features")) as examples:
+    kept_for_reuse = cached if len(exports) > _EXPORTS_PER_PASS else nullcontext
+    with kept_for_reuse(_examples(spark, data_dir).select("features")) as examples:
         vectors = examples.withColumn("features", array_to_vector("features"))
-        for model in _versions(spark, data_dir):
-            export_model(spark, model, location)
-            pipeline = PipelineModel.load(location)
-            terms = pipeline.stages[0].intercept, pipeline.stages[0].coefficients.toArray()
-            verdicts = pipeline.transform(vectors).agg(*figures).first()
-            rows.append((model.model_id, *terms, *verdicts))
+        for first in range(0, len(exports), _EXPORTS_PER_PASS):
+            ids, pipelines = zip(*exports[first : first + _EXPORTS_PER_PASS])
+            figures = _verdict_figures(vectors, pipelines)
+            for model_id, pipeline, verdicts in zip(ids, pipelines, figures, strict=True):
+                terms = pipeline.stages[0].intercept, pipeline.stages[0].coefficients.toArray()
+                rows.append((model_id, *terms, *verdicts))
     columns = (
         "model_id BIGINT, intercept DOUBLE, weights ARRAY<DOUBLE>, n_scored BIGINT, "
         "n_flagged BIGINT, min_probability DOUBLE, avg_probability DOUBLE, max_probability DOUBLE"

@@ -1,6 +1,8 @@
 """Saving and loading models, learning online, and training on degenerate input."""
 
+import math
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
@@ -12,7 +14,8 @@ from flowgauge import jobs
 from flowgauge.ml import evaluation, logistic, selection, structure, trees
 from flowgauge.ml.examples import usable_flows, with_split, with_vector
 from flowgauge.ml.models import LinearModel, export_model, load_model, load_models, save_model
-from flowgauge.schema import FEATURES, MESSAGES, MODELS
+from flowgauge.plans.models import model_export
+from flowgauge.schema import FEATURES, FLOWS, MESSAGES, MODELS
 from flowgauge.session import local_frame
 from flowgauge.settings import SettingsError
 from flowgauge.sources.topics import FolderTopic
@@ -90,6 +93,24 @@ def test_an_export_never_takes_the_place_of_other_data(spark, tmp_path):
         export_model(spark, LinearModel(1.0, NO_WEIGHTS), str(tmp_path))
 
 
+@pytest.mark.parametrize(("n_models", "durations"), [(2, []), (10, [-3, 0, 2, 2, 5, 1e30])])
+def test_every_export_reports_its_own_figures(spark, tmp_path, n_models, durations):
+    # Made up for the test: unreadable features, and ids that are null or come twice.
+    texts = [*map(str, durations), None, "", "NaN", "1e39", "0x1p3"]
+    flows = [(n % 2 or None, *flow(flow_duration=text).values()) for n, text in enumerate(texts)]
+    models = [(max(n, 1), at(n), 2.0 - n, [1.0, *NO_WEIGHTS[1:]]) for n in range(n_models)]
+    write_table(tmp_path / "flows.parquet", FLOWS, flows)
+    write_table(tmp_path / "saved_models.parquet", MODELS, models)
+
+    rows = model_export(spark, str(tmp_path)).collect()
+    for row, (model_id, _, intercept, weights) in zip(rows, models, strict=True):
+        chances = [1 / (1 + math.exp(-intercept - duration)) for duration in durations]
+        n_flagged = sum(chance > 0.5 for chance in chances)
+        spread = [measure(chances) if chances else None for measure in (min, fmean, max)]
+        assert row[:5] == (model_id, intercept, weights, len(durations), n_flagged)
+        assert list(row[5:]) == pytest.approx(spread)
+
+
 def test_a_batch_meets_only_the_versions_of_its_time(spark):
     rows = [(number, at(2 * (number // 2)), 0.0, NO_WEIGHTS) for number in range(500)]
     in_force = versions_in_force(local_frame(spark, rows, MODELS), MIDNIGHT + 301, MIDNIGHT + 303)

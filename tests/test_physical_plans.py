@@ -88,6 +88,14 @@ def test_features_are_read_and_parsed_once_inside_the_jvm(plan_of, name):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_exports_share_one_pass_over_the_flows_without_a_cache(plan_of, fetched_plans):
+    plan_of("model_export")
+    (plan,) = (plan for plan in fetched_plans if "flows.parquet" in plan)
+    assert plan.count("FileScan") == plan.count("as array<float>") == 1
+    assert len(re.findall(r"UDF\(features#\d+\) AS features", plan)) == 1
+    assert "InMemoryTableScan" not in plan
+
+
 def test_scoring_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of("batch_score")
 
