Compute feature_correlations in two passes

Symptom: feature_correlations filled a cache and then read it four times: to count, to fit a scaler, to take the means again and to sum the products.
Evidence: On 365,400 flows it ran 10 jobs with 14 stages and read 507 MB from a cache of 119 MB.
Fix: One summary gives count, means and deviations while it fills the cache. The scaled columns are centred already, so one Gramian matrix gives the correlations. feature_components shares both steps, cluster_flows the first.
Effect: at 1 GB of input CPU 327 -> 362 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.85 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1049 -> 1080 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 32.85 -> 11.10 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 359 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 1.85 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,9 +5,13 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.ml.wrapper import JavaWrapper
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +30,36 @@ _COMPONENTS = (
 )
 
 
+def _as_matrix(rows: DataFrame, vector: str, width: int) -> RowMatrix:
+    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select(vector)), numCols=width)
+
+
+def _with_scaled(vectors: DataFrame, means: np.ndarray, deviations: np.ndarray) -> DataFrame:
+    # PySpark has no constructor for a scaler with given statistics, but the JVM class has.
+    scaler = StandardScalerModel(
+        JavaWrapper._new_java_obj(
+            "org.apache.spark.ml.feature.StandardScalerModel",
+            "feature_scaler",
+            Vectors.dense(deviations),
+            Vectors.dense(means),
+        )
+    )
+    settings = {scaler.inputCol: "vector", scaler.outputCol: "scaled", scaler.withMean: True}
+    return scaler.transform(vectors, settings)
+
+
 def _standardise(rows: DataFrame, width: int) -> tuple[int, np.ndarray, DataFrame]:
-    """Count the rows and tell which of their ``width`` features vary.
+    """Count the rows and tell which of their ``width`` features vary, in one pass.
 
     If any do, the rows come back with a ``scaled`` vector of mean 0 and sample deviation 1.
     """
-    n_rows = rows.count()
+    vectors = with_vector(rows)
+    summary = _as_matrix(vectors, "vector", width).computeColumnSummaryStatistics()
+    n_rows = summary.count()
     if n_rows < 2:
         return n_rows, np.zeros(width, dtype=bool), rows
-    vectors = with_vector(rows)
-    scaler = StandardScaler(inputCol="vector", outputCol="scaled", withMean=True).fit(vectors)
-    return n_rows, scaler.std.toArray() > 0, scaler.transform(vectors)
+    deviations = np.sqrt(summary.variance())
+    return n_rows, deviations > 0, _with_scaled(vectors, summary.mean(), deviations)
 
 
 def _correlate(rows: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray]:
@@ -48,9 +71,12 @@ def _correlate(rows: DataFrame, width: int) -> tuple[int, np.ndarray, np.ndarray
         n_rows, varies, scaled = _standardise(rows, width)
         if not varies.any():
             return n_rows, varies, np.identity(width)
-        (matrix,) = Correlation.corr(scaled, "scaled").first()
+        products = _as_matrix(scaled, "scaled", width).computeGramianMatrix().toArray()
+    # The columns are centred already, so their correlations are the cosines between them.
+    lengths = np.sqrt(np.where(varies, products.diagonal(), 1))
+    matrix = products / np.outer(lengths, lengths)
     # Dropping the last digits makes a copy correlate at exactly 1.
-    return n_rows, varies, matrix.toArray().round(14).clip(-1, 1)
+    return n_rows, varies, matrix.round(14).clip(-1, 1)
 
 
 def correlations(examples: DataFrame) -> DataFrame:
